@@ -1,0 +1,89 @@
+"""The whole batch run, from CSV files to the sales and satisfaction tables.
+
+Below the target, raw tables lie in `raw`, the sales tables in `sales` and the mart in `mart`.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartlens.functions.labels import ALL
+from cartlens.operators.checks import failed_checks
+from cartlens.plans.ingest.jobs import ingest_folder
+from cartlens.plans.ingest.queries import stage_tables
+from cartlens.plans.mart.jobs import build_review_mart, model_path
+from cartlens.plans.sales.jobs import build_line_facts, build_sales_report
+from cartlens.plans.sales.report import MONTHLY, slice_metrics
+from cartlens.sources import files
+from cartlens.sources.schemas import EXPORT_SCHEMAS
+from cartlens.sources.scratch import scratch_path
+from cartlens.sources.tables import read_table, table_path
+
+logger = logging.getLogger(__name__)
+
+
+def monthly_overview(sales_report: DataFrame, satisfaction: DataFrame) -> DataFrame:
+    """Each month's overall sales beside its overall review score."""
+    sales = slice_metrics(sales_report, MONTHLY, "total").select(
+        F.col("period_end_date").alias("month_end_date"),
+        F.col("number_of_orders").alias("sold_lines"),
+        "total_value",
+    )
+    is_total = (F.col("review_score_desc") == ALL) & (F.col("delivery_status") == ALL)
+    reviews = satisfaction.where(is_total).select(
+        "month_end_date", F.col("number_of_orders").alias("reviewed_orders"), "avg_review_score"
+    )
+    return sales.join(reviews, "month_end_date", "full")
+
+
+def refresh_all(
+    spark: SparkSession, raw_folder: str, state_lookup: str, target: str, restart: bool = False
+) -> DataFrame:
+    """Load a raw folder, rebuild everything from it and return the monthly overview.
+
+    A run that stopped is resumed at its first unfinished stage, unless `restart` is set. After a
+    run has finished, the next one starts from the beginning. Every stage checks that its input
+    tables exist and replaces its outputs, so repeating one is harmless. Failing checks are logged
+    and stored with the mart; they do not stop the run.
+    """
+    raw, mart = f"{target}/raw", f"{target}/mart"
+    fact_table = table_path(f"{target}/sales", "order_line_facts")
+    report_table = table_path(f"{target}/sales", "sales_analysis")
+
+    def build_mart() -> None:
+        _, report = build_review_mart(spark, raw, mart, state_lookup)
+        for check in failed_checks(report):
+            logger.warning("Check failed: %s", check)
+
+    stages: dict[str, Callable[[], object]] = {
+        "raw_tables": lambda: ingest_folder(spark, raw_folder, raw),
+        "sales_fact": lambda: build_line_facts(spark, raw, fact_table),
+        "sales_report": lambda: build_sales_report(spark, fact_table, report_table),
+        "review_mart": build_mart,
+    }
+
+    note = f"{target}/_progress.json"
+    finished = [] if restart else files.read_note(spark, note) or []
+    files.write_note(spark, note, finished)
+    for name, run in stages.items():
+        if name in finished:
+            logger.info("Stage %s is already finished", name)
+            continue
+        logger.info("Running stage %s", name)
+        run()
+        finished.append(name)
+        files.write_note(spark, note, finished)
+    files.write_note(spark, note, [])
+
+    satisfaction = read_table(spark, model_path(mart, "fct_orders_reviews"))
+    return monthly_overview(read_table(spark, report_table), satisfaction)
+
+
+def full_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Run everything on the landed files of a source location, into scratch space."""
+    raw_folder = stage_tables(spark, source, EXPORT_SCHEMAS)
+    return refresh_all(spark, raw_folder, source, scratch_path(spark, "warehouse"))
