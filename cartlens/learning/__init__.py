@@ -7,4 +7,3 @@ or after it, so its result doubles as a backtest.
 from datetime import date
 
 DEFAULT_CUTOFF = date(2018, 6, 1)
-SEED = 7

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +11,8 @@ from cartlens.functions.dates import delay_days, month_end
 from cartlens.functions.labels import bucket_delivery_delay, is_low_score, or_unknown
 from cartlens.functions.parsing import is_clean_score
 from cartlens.functions.text import distinct_terms
-from cartlens.learning import DEFAULT_CUTOFF, SEED
+from cartlens.learning import DEFAULT_CUTOFF
+from cartlens.learning.themes import find_themes
 from cartlens.operators.cleaning import dedupe_by_key
 from cartlens.operators.joins import skew_join
 from cartlens.operators.ranking import first_n
@@ -31,10 +29,9 @@ _PRIOR_REVIEWS = 10
 # Evidence is summed in these integer units, so that the order of addition cannot change a result.
 _UNITS_PER_LOGIT = 10**9
 
-_MIN_THEME_LIFT = 1.25
-_THEME_STEPS = 20
-_COMMENTS_PER_STEP = 1_000_000
-NO_THEME = 0
+# How much likelier a word must make a low score, and by how many standard deviations, to mark one.
+_MIN_LIFT = 1.25
+_MIN_DEVIATIONS = 3.5
 
 
 def _comments(reviews: DataFrame) -> DataFrame:
@@ -77,58 +74,33 @@ def review_text_sentiment(reviews: DataFrame, cutoff: date = DEFAULT_CUTOFF) ->
     )
 
 
-def _assign_themes(complaints: DataFrame, vocabulary: list[str], themes: int) -> DataFrame:
-    """Add each complaint's strongest theme, from 1, and the words that describe that theme."""
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    vectors = counted.transform(complaints)
-    lda = LDA(
-        k=themes,
-        seed=SEED,
-        maxIter=_THEME_STEPS,
-        learningOffset=1.0,
-        subsamplingRate=min(1.0, _COMMENTS_PER_STEP / complaints.count()),
-    ).fit(vectors)
-    descriptions = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(lda.describeTopics(8).collect())
-    ]
-    mix = vector_to_array("topicDistribution")
-    strongest = F.array_position(mix, F.array_max(mix)).cast("int")
-    return (
-        lda.transform(vectors)
-        .withColumn("theme_id", F.when(F.array_max(mix) > 0, strongest).otherwise(NO_THEME))
-        .withColumn("theme_terms", F.get(F.lit(descriptions), F.col("theme_id") - 1))
-    )
-
-
 def complaint_topics(
-    reviews: DataFrame, orders: DataFrame, themes: int = 4, vocabulary_size: int = 5000
+    reviews: DataFrame, orders: DataFrame, max_themes: int = 8, vocabulary_size: int = 5000
 ) -> DataFrame:
     """Group the comments of bad reviews into themes, and give each theme's share of them.
 
     Shares are per month of the review and punctuality of its order, which is 'N/A' if the order
-    was not delivered. Themes are found by latent Dirichlet allocation over the words that mark bad
-    reviews, which keeps filler out in any language. A comment without such words has theme 0.
+    was not delivered. Themes are built from the commonest words that mark bad reviews beyond
+    chance, which keeps filler out in any language. A comment without such words has theme 0.
     """
-    marks = complaint_terms(reviews).where(F.col("lift") >= _MIN_THEME_LIFT)
+    expected = F.try_divide("low_count", "lift")
+    is_significant = F.col("low_count") - expected >= _MIN_DEVIATIONS * F.sqrt(expected)
+    marks = complaint_terms(reviews).where((F.col("lift") >= _MIN_LIFT) & is_significant)
     commonest = first_n(marks, [F.desc("low_count"), "term"], vocabulary_size)
-    vocabulary = [row.term for row in commonest.collect()]
     complaints = snapshot(_comments(reviews).where("is_negative"))
-    if vocabulary:
-        themed = _assign_themes(complaints, vocabulary, themes)
-    else:
-        no_theme = {"theme_id": F.lit(NO_THEME), "theme_terms": F.lit(None).cast("string")}
-        themed = complaints.withColumns(no_theme)
+    themes = find_themes(complaints, "terms", [row.term for row in commonest.collect()], max_themes)
 
     punctuality = bucket_delivery_delay(delay_days()).alias("delivery_status")
+    outcomes = delivered_orders(orders).select("order_id", punctuality)
+    themed = complaints.withColumn("theme_id", themes.theme_of("terms"))
     peers = Window.partitionBy("month_end_date", "delivery_status")
     return (
-        skew_join(themed, delivered_orders(orders).select("order_id", punctuality), "order_id", "left")
+        skew_join(themed, outcomes, "order_id", "left")
         .groupBy(
             month_end("created").alias("month_end_date"),
             or_unknown("delivery_status").alias("delivery_status"),
             "theme_id",
-            "theme_terms",
+            F.get(F.lit(themes.descriptions()), F.col("theme_id") - 1).alias("theme_terms"),
         )
         .agg(F.count("*").alias("review_count"))
         .withColumn("share", F.col("review_count") / F.sum("review_count").over(peers))

@@ -4,28 +4,29 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.learning import SEED
 from cartlens.operators.cleaning import merge_by_key
 from cartlens.plans.insights.geography import zip_centroids
+from cartlens.session import map_concurrently
 from cartlens.sources.scratch import snapshot
 
 Position = tuple[float, float]
 
 # Hubs have settled once none is further than this from the centre of the demand that it serves.
 _SETTLED_DEGREES = 0.02
+_ATTEMPTS = 3
+_AXES = ("latitude", "longitude")
 
 
 def demand_points(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Each located zip prefix with its position and its number of customer ids, `demand`."""
-    homes = customers.select("customer_id", F.col("customer_zip_code_prefix").alias("zip_code_prefix"))
-    demand = merge_by_key(homes, "customer_id").groupBy("zip_code_prefix").count()
-    located = demand.join(zip_centroids(geolocation), "zip_code_prefix")
-    return located.select("zip_code_prefix", F.col("count").alias("demand"), "latitude", "longitude")
+    homes = merge_by_key(customers, "customer_id")
+    demand = homes.groupBy("customer_zip_code_prefix").count().toDF("zip_code_prefix", "demand")
+    return demand.join(zip_centroids(geolocation), "zip_code_prefix").drop("point_count")
 
 
 def _assign(points: DataFrame, hubs: list[Position]) -> DataFrame:
@@ -50,9 +51,9 @@ def _settle(points: DataFrame, hubs: list[Position], count: int) -> list[Positio
     MLlib may stop early or leave a cluster empty. An unused hub moves to the worst-served point.
     Every step lowers the total cost, so this ends, and usually the first step only confirms.
     """
-    centre = [F.sum(F.col(axis) * F.col("demand")) / F.sum("demand") for axis in ("latitude", "longitude")]
-    position = F.struct("latitude", "longitude")
-    worst = F.max(F.struct(F.col("gap") * F.col("demand"), "latitude", "longitude"))
+    centre = [F.sum(F.col(axis) * F.col("demand")) / F.sum("demand") for axis in _AXES]
+    position = F.struct(*_AXES)
+    worst = F.max(F.struct(F.col("gap") * F.col("demand"), *_AXES))
     while True:
         areas = (
             _assign(points, hubs)
@@ -70,6 +71,19 @@ def _settle(points: DataFrame, hubs: list[Position], count: int) -> list[Positio
         hubs = [tuple(area.centre) for area in areas] + opened
 
 
+def _k_means(points: DataFrame, count: int) -> list[Position]:
+    """The best centres of a few runs, as any one may end in a poor local optimum."""
+    vectors = points.withColumn("features", array_to_vector(F.array(*_AXES)))
+
+    def run(attempt: int) -> KMeansModel:
+        learner = KMeans(k=count, weightCol="demand", maxIter=100, tol=_SETTLED_DEGREES / 2)
+        return learner.setSeed(attempt).fit(vectors)
+
+    models = map_concurrently(points.sparkSession, run, range(_ATTEMPTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [(float(north), float(east)) for north, east in best.clusterCenters()]
+
+
 def delivery_hub_clusters(points: DataFrame, count: int = 12) -> DataFrame:
     """Assign each of the `demand_points` to one of `count` hubs, by demand-weighted k-means.
 
@@ -78,9 +92,5 @@ def delivery_hub_clusters(points: DataFrame, count: int = 12) -> DataFrame:
     points = snapshot(points)
     hubs = [(0.0, 0.0)]
     if not points.isEmpty():
-        if count > 1:
-            vectors = points.withColumn("features", array_to_vector(F.array("latitude", "longitude")))
-            learner = KMeans(k=count, weightCol="demand", seed=SEED, maxIter=200, tol=_SETTLED_DEGREES / 2)
-            hubs = [tuple(map(float, centre)) for centre in learner.fit(vectors).clusterCenters()]
-        hubs = _settle(points, hubs, count)
-    return _assign(points, hubs).drop("latitude", "longitude", "gap")
+        hubs = _settle(points, _k_means(points, count) if count > 1 else hubs, count)
+    return _assign(points, hubs).drop(*_AXES, "gap")

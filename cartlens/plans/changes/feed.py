@@ -26,6 +26,8 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:
     """Split a backlog of updates into `count` batches of similar size, in order of arrival."""
+    if count == 1:
+        return [updates]
     arrival = elapsed_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01'"), "received_at").cast("long")
     shares = [position / count for position in range(1, count)]
     cuts = updates.select(arrival.alias("second")).approxQuantile("second", shares, 0.01)

@@ -2,51 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlens.plans.ingest import audit, jobs
-from cartlens.sources import csv_files, files, landing
+from cartlens.sources import csv_files, landing
 from cartlens.sources.schemas import EXPORT_SCHEMAS
 from cartlens.sources.scratch import scratch_path
 from cartlens.sources.tables import read_raw_table
 
 
-def stage_tables(spark: SparkSession, source: str, tables: Collection[str]) -> str:
-    """Stage the landed files of some tables in a new raw folder, and return its path."""
-    raw_folder = scratch_path(spark, "raw")
-    landed = read_raw_table(spark, source, "landing_files")
-    landing.stage_landing_files(landed.where(F.col("table_name").isin(*tables)), raw_folder)
-    return raw_folder
-
-
-def stage_table(spark: SparkSession, source: str, table: str) -> str:
-    """Stage one table's landed files and return their folder, which is empty if there are none."""
-    folder = landing.staged_folder(stage_tables(spark, source, [table]), table)
-    files.make_folder(spark, folder)
-    return folder
-
-
 def ingest_raw_tables(spark: SparkSession, source: str) -> DataFrame:
     """Load all landed files into raw tables, and report on every loaded column."""
+    raw_folder = landing.stage_tables(spark, source, EXPORT_SCHEMAS)
     target = scratch_path(spark, "loaded")
-    loaded = jobs.ingest_folder(spark, stage_tables(spark, source, EXPORT_SCHEMAS), target)
-    return jobs.load_summary(spark, loaded, target)
+    return jobs.load_summary(spark, jobs.ingest_folder(spark, raw_folder, target), target)
 
 
 def csv_infer_schemas(spark: SparkSession, source: str) -> DataFrame:
     """Load the landed files with detected types, and list those types."""
     tables = [table for table in EXPORT_SCHEMAS if table not in jobs.ALWAYS_DECLARED]
-    raw_folder = stage_tables(spark, source, tables)
+    raw_folder = landing.stage_tables(spark, source, tables)
     loaded = jobs.ingest_folder(spark, raw_folder, scratch_path(spark, "loaded"), infer=True)
     return jobs.schema_summary(spark, loaded)
 
 
 def csv_read_reviews(spark: SparkSession, source: str) -> DataFrame:
     """The well-formed records of the landed review files, with their free text intact."""
-    schema, folder = EXPORT_SCHEMAS["order_reviews"], stage_table(spark, source, "order_reviews")
+    schema = EXPORT_SCHEMAS["order_reviews"]
+    folder = landing.stage_table(spark, source, "order_reviews")
     with landing.batched_listing(spark):
         records = csv_files.scan_csv(spark, folder, schema.names)
     return csv_files.accepted_records(records, schema, landing.staged_file_id())
@@ -54,14 +37,14 @@ def csv_read_reviews(spark: SparkSession, source: str) -> DataFrame:
 
 def declared_customers(spark: SparkSession, source: str) -> DataFrame:
     """The landed customers under their declared schema, which keeps leading zeros."""
-    folder = stage_table(spark, source, "customers")
+    folder = landing.stage_table(spark, source, "customers")
     with landing.batched_listing(spark):
         return csv_files.read_csv_typed(spark, folder, EXPORT_SCHEMAS["customers"])
 
 
 def inferred_customers(spark: SparkSession, source: str) -> DataFrame:
     """The landed customers with detected types, to see what loading without a schema loses."""
-    folder = stage_table(spark, source, "customers")
+    folder = landing.stage_table(spark, source, "customers")
     with landing.batched_listing(spark):
         return csv_files.read_csv_inferred(spark, folder)
 

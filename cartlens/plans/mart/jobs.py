@@ -81,6 +81,18 @@ def read_states(spark: SparkSession, lookup: str) -> DataFrame:
     return dimensions.dim_states(read_raw_table(spark, lookup, "state_lookup"))
 
 
+def review_facts(spark: SparkSession, staged: Models) -> DataFrame:
+    """The review fact of staged orders and reviews, for the default period and not yet stored."""
+    dates = dimensions.dim_dates(spark)
+    return facts.fct_reviews(staged["stg_orders"], staged["stg_reviews"], dates)
+
+
+def facts_and_customers(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """A location's review fact and staged customers, which the mart's summaries start from."""
+    staged = staging_models(spark, source)
+    return review_facts(spark, staged), staged["stg_customers"]
+
+
 def publish(spark: SparkSession, target: str, models: Mapping[str, DataFrame]) -> Models:
     """Create or replace models that do not depend on each other, and return them as published.
 
@@ -141,8 +153,7 @@ def check_review_mart(
     """Run every check on the mart that a source location gives, without publishing anything."""
     models = {"dim_states": read_states(spark, state_lookup or source)}
     models |= _evaluate_once(spark, staging_models(spark, source))
-    dates = dimensions.dim_dates(spark)
-    reviews = facts.fct_reviews(models["stg_orders"], models["stg_reviews"], dates)
+    reviews = review_facts(spark, models)
     models["fct_orders_reviews"] = facts.fct_orders_reviews(reviews, models["stg_customers"])
     return quality_report(models, MART_CHECKS)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.plans.mart import dimensions, facts, jobs, quality
+from cartlens.plans.mart import facts, jobs, quality
 from cartlens.sources.scratch import scratch_path
 
 
@@ -16,17 +16,6 @@ def _staging_view(spark: SparkSession, source: str, model: str) -> DataFrame:
     return _published(spark, model, jobs.staging_models(spark, source, model)[model])
 
 
-def _review_facts(spark: SparkSession, models: jobs.Models) -> DataFrame:
-    dates = dimensions.dim_dates(spark)
-    return facts.fct_reviews(models["stg_orders"], models["stg_reviews"], dates)
-
-
-def facts_and_customers(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    """The review fact and the staged customers, which the mart's summaries start from."""
-    models = jobs.staging_models(spark, source)
-    return _review_facts(spark, models), models["stg_customers"]
-
-
 def stg_orders(spark: SparkSession, source: str) -> DataFrame:
     """Publish the view of orders without exact copies."""
     return _staging_view(spark, source, "stg_orders")
@@ -50,26 +39,26 @@ def dim_states(spark: SparkSession, source: str) -> DataFrame:
 def fct_reviews(spark: SparkSession, source: str) -> DataFrame:
     """Store the fact of delivered orders and their reviews in scratch space and return it."""
     models = jobs.staging_models(spark, source, "stg_orders", "stg_reviews")
-    return _published(spark, "fct_reviews", _review_facts(spark, models))
+    return _published(spark, "fct_reviews", jobs.review_facts(spark, models))
 
 
 def fct_orders_reviews(spark: SparkSession, source: str) -> DataFrame:
     """Store monthly satisfaction by score and delay in scratch space and return it."""
-    rows = facts.fct_orders_reviews(*facts_and_customers(spark, source))
+    rows = facts.fct_orders_reviews(*jobs.facts_and_customers(spark, source))
     return _published(spark, "fct_orders_reviews", rows)
 
 
 def fct_state_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Store monthly orders and median delivery days per state in scratch space and return them."""
     states = jobs.read_states(spark, source)
-    rows = facts.fct_state_distribution(*facts_and_customers(spark, source), states)
+    rows = facts.fct_state_distribution(*jobs.facts_and_customers(spark, source), states)
     return _published(spark, "fct_state_distribution", rows)
 
 
 def state_delivery_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """The exact median and tail of delivery days per month and state."""
     states = jobs.read_states(spark, source)
-    return facts.state_delivery_percentiles(*facts_and_customers(spark, source), states)
+    return facts.state_delivery_percentiles(*jobs.facts_and_customers(spark, source), states)
 
 
 def review_mart_build(spark: SparkSession, source: str) -> DataFrame:

@@ -11,7 +11,6 @@ from cartlens.operators.checks import check_not_empty
 from cartlens.operators.cleaning import filter_period
 from cartlens.plans.mart import facts, jobs
 from cartlens.plans.mart.dimensions import dim_dates
-from cartlens.plans.mart.queries import facts_and_customers
 
 
 def orders_with_reviews(spark: SparkSession, source: str) -> DataFrame:
@@ -34,21 +33,21 @@ def orders_in_reporting_period(spark: SparkSession, source: str) -> DataFrame:
 
 def reviewed_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """The rows that monthly satisfaction counts, with their customer and punctuality class."""
-    return facts.reviewed_deliveries(*facts_and_customers(spark, source))
+    return facts.reviewed_deliveries(*jobs.facts_and_customers(spark, source))
 
 
 def deliveries_by_state(spark: SparkSession, source: str) -> DataFrame:
     """The rows that the state distribution counts, with their state and delivery days."""
     states = jobs.read_states(spark, source)
-    return facts.attach_geography(*facts_and_customers(spark, source), states)
+    return facts.attach_geography(*jobs.facts_and_customers(spark, source), states)
 
 
 def exact_state_distribution(spark: SparkSession, source: str) -> DataFrame:
     """The state distribution with exact medians, to judge the approximate ones by."""
-    states = jobs.read_states(spark, source)
-    return facts.fct_state_distribution(*facts_and_customers(spark, source), states, exact=True)
+    inputs = *jobs.facts_and_customers(spark, source), jobs.read_states(spark, source)
+    return facts.fct_state_distribution(*inputs, exact=True)
 
 
 def empty_satisfaction_fact(spark: SparkSession, source: str) -> DataFrame:
     """One row if monthly satisfaction comes out empty, and none otherwise."""
-    return check_not_empty(facts.fct_orders_reviews(*facts_and_customers(spark, source)))
+    return check_not_empty(facts.fct_orders_reviews(*jobs.facts_and_customers(spark, source)))

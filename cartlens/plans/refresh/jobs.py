@@ -1,4 +1,4 @@
-"""The whole batch run, from CSV files to the sales and satisfaction tables.
+"""The job that runs ingestion, the sales jobs and the mart in order, and resumes after a stop.
 
 Below the target, raw tables lie in `raw`, the sales tables in `sales` and the mart in `mart`.
 """
@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 from cartlens.functions.labels import ALL
 from cartlens.operators.checks import failed_checks
 from cartlens.plans.ingest.jobs import ingest_folder
-from cartlens.plans.ingest.queries import stage_tables
 from cartlens.plans.mart.jobs import build_review_mart, model_path
 from cartlens.plans.sales.jobs import build_line_facts, build_sales_report
 from cartlens.plans.sales.report import MONTHLY, slice_metrics
 from cartlens.sources import files
-from cartlens.sources.schemas import EXPORT_SCHEMAS
-from cartlens.sources.scratch import scratch_path
 from cartlens.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
@@ -81,9 +78,3 @@ def refresh_all(
 
     satisfaction = read_table(spark, model_path(mart, "fct_orders_reviews"))
     return monthly_overview(read_table(spark, report_table), satisfaction)
-
-
-def full_refresh(spark: SparkSession, source: str) -> DataFrame:
-    """Run everything on the landed files of a source location, into scratch space."""
-    raw_folder = stage_tables(spark, source, EXPORT_SCHEMAS)
-    return refresh_all(spark, raw_folder, source, scratch_path(spark, "warehouse"))

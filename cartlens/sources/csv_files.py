@@ -37,10 +37,6 @@ _SCAN_OPTIONS = {
 _INFERABLE_TYPES = (T.LongType(), T.DoubleType(), T.TimestampNTZType())
 
 
-def _without_carriage_return(name: str) -> Column:
-    return F.nullif(F.regexp_replace(F.col(name), r"\r\z", ""), F.lit(""))
-
-
 def scan_csv(
     spark: SparkSession, path: str, columns: Sequence[str], streaming: bool = False, **options: str
 ) -> DataFrame:
@@ -52,11 +48,12 @@ def scan_csv(
     schema = T.StructType([T.StructField(n, T.StringType()) for n in (*columns, REJECTED_RECORD)])
     reader = spark.readStream if streaming else spark.read
     records = reader.schema(schema).options(**{**_SCAN_OPTIONS, **options}).csv(path)
-    return records.where(~F.col(REJECTED_RECORD).eqNullSafe("\r")).select(
+    last_field = F.nullif(F.regexp_replace(F.col(columns[-1]), r"\r\z", ""), F.lit(""))
+    return records.where(~F.col(REJECTED_RECORD).eqNullSafe("")).select(
         F.col("_metadata.file_path").alias(SOURCE_FILE),
         *columns[:-1],
-        _without_carriage_return(columns[-1]).alias(columns[-1]),
-        _without_carriage_return(REJECTED_RECORD).alias(REJECTED_RECORD),
+        last_field.alias(columns[-1]),
+        REJECTED_RECORD,
     )
 
 

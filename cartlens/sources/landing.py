@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.session import session_settings
+from cartlens.sources import files
 from cartlens.sources.csv_files import SOURCE_FILE
+from cartlens.sources.scratch import scratch_path
+from cartlens.sources.tables import read_raw_table
 
 
 def staged_folder(raw_folder: str, table: str) -> str:
@@ -34,6 +38,21 @@ def stage_landing_files(landing_files: DataFrame, raw_folder: str) -> None:
     )
 
 
+def stage_tables(spark: SparkSession, source: str, tables: Collection[str]) -> str:
+    """Stage the landed files of some tables in a new raw folder, and return its path."""
+    raw_folder = scratch_path(spark, "raw")
+    landed = read_raw_table(spark, source, "landing_files")
+    stage_landing_files(landed.where(F.col("table_name").isin(*tables)), raw_folder)
+    return raw_folder
+
+
+def stage_table(spark: SparkSession, source: str, table: str) -> str:
+    """Stage one table's landed files and return their folder, which is empty if there are none."""
+    folder = staged_folder(stage_tables(spark, source, [table]), table)
+    files.make_folder(spark, folder)
+    return folder
+
+
 def staged_file_id() -> Column:
     """The landing `file_id` of a scanned record; null for a file that arrived another way."""
     digits = F.regexp_extract(SOURCE_FILE, r"/file_id=(-?[0-9]+)/[^/]+\z", 1)

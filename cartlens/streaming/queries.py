@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators.cleaning import union_all
-from cartlens.plans.ingest.queries import stage_table
+from cartlens.sources.landing import stage_table
 from cartlens.sources.scratch import scratch_path
 from cartlens.streaming import jobs, orders, reviews, sales
 from cartlens.streaming.runtime import StreamTarget, wait_for

@@ -1,6 +1,8 @@
 """Fixtures that all tests share."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -58,3 +60,23 @@ def large(data_dir):
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     return write_location(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Within the block, a job dies just before a given call of one of its module's functions."""
+
+    @contextmanager
+    def stopping(module, name, call=1):
+        original, calls = getattr(module, name), count(1)
+
+        def dying(*arguments, **options):
+            if next(calls) == call:
+                raise RuntimeError("stopped by the test")
+            return original(*arguments, **options)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(module, name, dying)
+            yield
+
+    return stopping

@@ -1,6 +1,5 @@
 """Building small tables, and comparing results."""
 
-import inspect
 import math
 from datetime import date, datetime
 from pathlib import Path
@@ -74,20 +73,6 @@ def update(update_id, changed, state, received=None, deleted=False):
     return {"update_id": update_id, **times, "is_deleted": deleted, **state}
 
 
-def queries_of(*modules):
-    """The public functions of some modules that map a source location to a result."""
-    return [
-        function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and function.__annotations__["return"] == "DataFrame"
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-    ]
-
-
 def run_sql(location, sql):
     """Run DuckDB SQL over the raw tables that a location holds."""
     with duckdb.connect() as database:
