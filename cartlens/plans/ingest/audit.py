@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cartlens.functions.parsing import parse_value
+from cartlens.functions.records import split_fields, split_records
+from cartlens.operators.cleaning import use_all_cores
 from cartlens.sources.schemas import EXPORT_SCHEMAS
 
-# A quote opens a field only at the field's start. The quantifiers are possessive, so matching
-# takes linear time and constant stack however long a text is.
-_FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
-
-
-def _fields(record: Column) -> Column:
-    """A record's fields as written, quotes included."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-
 
 def _has_mistyped_value(table: Column, fields: Column) -> Column:
-    mistyped = F.lit(False)
+    """Whether any non-empty field is not written as the type that its table declares for it."""
+    tables_expecting = defaultdict(list)
     for name, schema in EXPORT_SCHEMAS.items():
         for position, field in enumerate(schema):
             if not isinstance(field.dataType, StringType):
-                text = F.regexp_replace(F.get(fields, position), r'(?s)\A"(.*)"\z', "$1")
-                misfit = (text != "") & parse_value(text, field.dataType).isNull()
-                mistyped = mistyped | ((table == name) & misfit)
+                tables_expecting[position, field.dataType].append(name)
+
+    mistyped = F.lit(False)
+    for (position, data_type), names in tables_expecting.items():
+        text = F.regexp_replace(F.get(fields, position), r'(?s)\A"(.*)"\z', "$1")
+        mistyped |= table.isin(names) & (text != "") & parse_value(text, data_type).isNull()
     return mistyped
 
 
@@ -35,20 +33,18 @@ def audit_landing_files(landing_files: DataFrame) -> DataFrame:
     """Count each file's records that are too short, too long, mistyped or good.
 
     The verdicts are those that loading would reach, but nothing is staged or written. A file is
-    counted where it is read, so only one row per file is shuffled.
+    counted where it is split, so its records are never shuffled.
     """
-    lines = F.regexp_extract_all("content", F.lit(_RECORD), 1)
     records = (
-        landing_files.select("file_id", "table_name", lines.alias("lines"))
-        .withColumn("header_fields", F.size(_fields(F.get("lines", 0))))
-        .select("*", F.posexplode_outer("lines").alias("position", "line"))
-        .withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-        .withColumn("fields", _fields(F.col("line")))
+        use_all_cores(landing_files, "file_id")
+        .select("file_id", "table_name", split_records("content").alias("records"))
+        .withColumn("header_fields", F.size(split_fields(F.get("records", 0))))
+        .select("*", F.posexplode_outer("records").alias("position", "record"))
+        .withColumn("fields", split_fields("record"))
     )
     surplus = F.size("fields") - F.col("header_fields")
     verdict = (
-        F.when((F.col("position") == 0) | (F.col("line") == ""), None)
-        .when(surplus < 0, "short")
+        F.when(surplus < 0, "short")
         .when(surplus > 0, "long")
         .when(_has_mistyped_value(F.col("table_name"), F.col("fields")), "mistyped")
         .otherwise("good")
@@ -58,7 +54,7 @@ def audit_landing_files(landing_files: DataFrame) -> DataFrame:
         for kind in ("short", "long", "mistyped", "good")
     ]
     return (
-        records.withColumn("verdict", verdict)
+        records.withColumn("verdict", F.when(F.col("position") > 0, verdict))
         .groupBy("file_id", "table_name")
         .agg(F.count("verdict").alias("record_count"), *counts)
     )

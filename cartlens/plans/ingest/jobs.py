@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from cartlens.operators.profiling import for_each_table, profile_columns
 from cartlens.session import map_concurrently
 from cartlens.sources import csv_files, files
-from cartlens.sources.landing import batched_listing, staged_folder
+from cartlens.sources.landing import staged_folder
 from cartlens.sources.schemas import EXPORT_SCHEMAS
 from cartlens.sources.tables import table_path, write_table
 
@@ -88,9 +88,9 @@ def ingest_tables(spark: SparkSession, manifest: Manifest, target: str) -> dict[
         except Exception as error:
             return error
 
-    with batched_listing(spark):
-        outcomes = dict(zip(manifest, map_concurrently(spark, attempt, manifest)))
-    if failures := {name: error for name, error in outcomes.items() if isinstance(error, Exception)}:
+    outcomes = dict(zip(manifest, map_concurrently(spark, attempt, manifest)))
+    failures = {name: error for name, error in outcomes.items() if isinstance(error, Exception)}
+    if failures:
         raise LoadError(failures) from next(iter(failures.values()))
     return outcomes
 
@@ -112,7 +112,7 @@ def ingest_folder(
 
 
 def load_summary(spark: SparkSession, loaded: Mapping[str, DataFrame], target: str) -> DataFrame:
-    """Per loaded column: its table's loaded and rejected rows, and its nulls and distinct values."""
+    """Each loaded column's nulls and distinct values, and its table's loaded and rejected rows."""
     if not loaded:
         return spark.createDataFrame(
             [],

@@ -30,23 +30,20 @@ def csv_read_reviews(spark: SparkSession, source: str) -> DataFrame:
     """The well-formed records of the landed review files, with their free text intact."""
     schema = EXPORT_SCHEMAS["order_reviews"]
     folder = landing.stage_table(spark, source, "order_reviews")
-    with landing.batched_listing(spark):
-        records = csv_files.scan_csv(spark, folder, schema.names)
-    return csv_files.accepted_records(records, schema, landing.staged_file_id())
+    records = csv_files.scan_csv(spark, folder, schema.names)
+    return csv_files.accepted_records(records, schema, csv_files.FILE_ID)
 
 
 def declared_customers(spark: SparkSession, source: str) -> DataFrame:
     """The landed customers under their declared schema, which keeps leading zeros."""
     folder = landing.stage_table(spark, source, "customers")
-    with landing.batched_listing(spark):
-        return csv_files.read_csv_typed(spark, folder, EXPORT_SCHEMAS["customers"])
+    return csv_files.read_csv_typed(spark, folder, EXPORT_SCHEMAS["customers"])
 
 
 def inferred_customers(spark: SparkSession, source: str) -> DataFrame:
     """The landed customers with detected types, to see what loading without a schema loses."""
     folder = landing.stage_table(spark, source, "customers")
-    with landing.batched_listing(spark):
-        return csv_files.read_csv_inferred(spark, folder)
+    return csv_files.read_csv_inferred(spark, folder)
 
 
 def csv_file_audit(spark: SparkSession, source: str) -> DataFrame:

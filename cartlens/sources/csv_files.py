@@ -3,6 +3,9 @@
 Files are scanned as text first and typed afterwards. That separates a record with the wrong number
 of fields, which is rejected, from a single bad value, which only becomes null. Quoted line breaks
 make a file unsplittable, so work spreads by file, and each file is streamed in bounded memory.
+
+A folder named `bundled=<table>` holds *bundles*: many small files strung together, headers and all,
+with a `file_id` as an extra first column. Every reader here takes them like the original files.
 """
 
 from __future__ import annotations
@@ -17,14 +20,17 @@ from cartlens.functions.parsing import parse_value
 from cartlens.sources import files
 
 SOURCE_FILE = "source_file"
+FILE_ID = "file_id"
 REJECTED_RECORD = "rejected_record"
+BUNDLED = "bundled"
 
 # Doubled quotes are the only escape. Records end at LF, and the CR of a CRLF is removed later,
 # because detecting line endings would also rewrite the ones inside quoted text.
-DIALECT = {"quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-
 _SCAN_OPTIONS = {
-    **DIALECT,
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "encoding": "UTF-8",
     "header": "true",
     "multiLine": "true",
     "recursiveFileLookup": "true",
@@ -37,27 +43,45 @@ _SCAN_OPTIONS = {
 _INFERABLE_TYPES = (T.LongType(), T.DoubleType(), T.TimestampNTZType())
 
 
+def _holds_bundles(path: str) -> bool:
+    return f"/{BUNDLED}=" in path
+
+
+def _value_columns(records: DataFrame) -> list[str]:
+    return [name for name in records.columns if name not in (SOURCE_FILE, FILE_ID, REJECTED_RECORD)]
+
+
 def scan_csv(
     spark: SparkSession, path: str, columns: Sequence[str], streaming: bool = False, **options: str
 ) -> DataFrame:
-    """Every record at or below `path` as text, with its `source_file`. Empty fields are null.
+    """Every record at or below `path` as text. Empty fields are null; blank lines are not records.
 
-    `rejected_record` holds the whole text of a record with too few or too many fields, and is null
-    otherwise. Blank lines are not records.
+    `source_file` and `file_id` tell where a record came from. Outside a bundle, a file has an id
+    only if its folder is named `file_id=<id>`. `rejected_record` holds the whole text of a record
+    with too few or too many fields, and is null otherwise.
     """
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in (*columns, REJECTED_RECORD)])
+    tag = [FILE_ID] if _holds_bundles(path) else []
+    fields = [T.StructField(name, T.StringType()) for name in (*tag, *columns, REJECTED_RECORD)]
     reader = spark.readStream if streaming else spark.read
-    records = reader.schema(schema).options(**{**_SCAN_OPTIONS, **options}).csv(path)
-    last_field = F.nullif(F.regexp_replace(F.col(columns[-1]), r"\r\z", ""), F.lit(""))
-    return records.where(~F.col(REJECTED_RECORD).eqNullSafe("")).select(
-        F.col("_metadata.file_path").alias(SOURCE_FILE),
+    records = reader.schema(T.StructType(fields)).options(**_SCAN_OPTIONS, **options).csv(path)
+
+    source_file, rejected = F.col("_metadata.file_path"), F.col(REJECTED_RECORD)
+    if tag:
+        file_id, is_record = F.col(FILE_ID), F.col(FILE_ID) != FILE_ID
+        rejected = F.regexp_replace(rejected, r"\A-?[0-9]+,", "")
+    else:
+        file_id = F.regexp_extract(source_file, rf"/{FILE_ID}=(-?[0-9]+)/[^/]+\z", 1)
+        is_record = ~rejected.eqNullSafe("")
+    return records.where(is_record).select(
+        source_file.alias(SOURCE_FILE),
+        file_id.try_cast("long").alias(FILE_ID),
         *columns[:-1],
-        last_field.alias(columns[-1]),
-        REJECTED_RECORD,
+        F.nullif(F.regexp_replace(columns[-1], r"\r\z", ""), F.lit("")).alias(columns[-1]),
+        rejected.alias(REJECTED_RECORD),
     )
 
 
-def accepted_records(records: DataFrame, schema: T.StructType, *leading: Column) -> DataFrame:
+def accepted_records(records: DataFrame, schema: T.StructType, *leading: str) -> DataFrame:
     """The well-formed records of a scan, typed. A value that does not fit its type is null."""
     values = [parse_value(field.name, field.dataType).alias(field.name) for field in schema]
     return records.where(F.col(REJECTED_RECORD).isNull()).select(*leading, *values)
@@ -65,9 +89,9 @@ def accepted_records(records: DataFrame, schema: T.StructType, *leading: Column)
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The malformed records of a scan: their file, their first field and their whole text."""
-    first_field = F.col(records.columns[1]).alias("first_field")
+    first_field = F.col(_value_columns(records)[0]).alias("first_field")
     rejected = records.where(F.col(REJECTED_RECORD).isNotNull())
-    return rejected.select(SOURCE_FILE, first_field, REJECTED_RECORD)
+    return rejected.select(SOURCE_FILE, FILE_ID, first_field, REJECTED_RECORD)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -75,7 +99,8 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     sample = files.first_file(spark, path)
     if sample is None:
         raise FileNotFoundError(f"No CSV file at {path}")
-    return spark.read.csv(sample, header=True, escape='"').columns
+    names = spark.read.csv(sample, header=True, escape='"').columns
+    return names[1:] if _holds_bundles(path) else names
 
 
 def infer_schema(records: DataFrame) -> T.StructType:
@@ -83,7 +108,7 @@ def infer_schema(records: DataFrame) -> T.StructType:
 
     Malformed records have no say, and a column without values is text.
     """
-    columns = [name for name in records.columns if name not in (SOURCE_FILE, REJECTED_RECORD)]
+    columns = _value_columns(records)
 
     def always_fits(name: str, data_type: T.DataType) -> Column:
         return F.every(F.when(F.col(name).isNotNull(), parse_value(name, data_type).isNotNull()))

@@ -3,37 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.session import session_settings
+from cartlens.functions.records import ends_within_quotes, split_records
+from cartlens.operators.cleaning import use_all_cores
 from cartlens.sources import files
-from cartlens.sources.csv_files import SOURCE_FILE
+from cartlens.sources.csv_files import BUNDLED, FILE_ID
 from cartlens.sources.scratch import scratch_path
 from cartlens.sources.tables import read_raw_table
 
 
 def staged_folder(raw_folder: str, table: str) -> str:
     """Where a table's files lie in a staged raw folder."""
-    return f"{raw_folder}/table_name={table}"
+    return f"{raw_folder}/{BUNDLED}={table}"
 
 
 def stage_landing_files(landing_files: DataFrame, raw_folder: str) -> None:
-    """Write each row's content as a file of its own, below `table_name=<name>/file_id=<id>`.
+    """Write the landed files to a new raw folder, as one CSV bundle per task and table.
+
+    Landed files are small and countless. A file for each would swamp the file system and the
+    listing that every load starts with, so they are strung together, and each record is led by its
+    `file_id`. A file that ends inside a quote is kept apart, as it would swallow the next one.
 
-    The executors write through Spark's commit protocol, so a retried task leaves no second copy.
     `raw_folder` must not exist yet: staging never replaces files that something else put there.
     """
-    spark = landing_files.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The text writer ends each value with a line feed of its own.
-    content = F.regexp_replace("content", r"\n\z", "").alias("content")
+    next_record = F.concat(F.lit("\n"), F.col(FILE_ID).cast("string"), F.lit(","))
+    records = F.call_function("array_join", split_records("content"), next_record)
+    apart = F.when(ends_within_quotes("content"), F.col(FILE_ID).cast("string"))
     (
-        landing_files.repartition(tasks, "file_id")
-        .select("table_name", "file_id", content)
-        .write.partitionBy("table_name", "file_id")
+        use_all_cores(landing_files, FILE_ID)
+        .select(
+            F.col("table_name").alias(BUNDLED),
+            apart.otherwise("many").alias("files"),
+            F.concat(F.lit(f"{FILE_ID},"), records).alias("content"),
+        )
+        .write.partitionBy(BUNDLED, "files")
         .text(raw_folder)
     )
 
@@ -51,17 +57,3 @@ def stage_table(spark: SparkSession, source: str, table: str) -> str:
     folder = staged_folder(stage_tables(spark, source, [table]), table)
     files.make_folder(spark, folder)
     return folder
-
-
-def staged_file_id() -> Column:
-    """The landing `file_id` of a scanned record; null for a file that arrived another way."""
-    digits = F.regexp_extract(SOURCE_FILE, r"/file_id=(-?[0-9]+)/[^/]+\z", 1)
-    return digits.try_cast("long").alias("file_id")
-
-
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block Spark lists many small folders per task, instead of one."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return session_settings(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    )

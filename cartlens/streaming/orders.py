@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.labels import or_unknown
-from cartlens.operators.joins import rows_without_match
+from cartlens.operators.cleaning import union_all
+from cartlens.operators.joins import rows_without_match, skew_join
 from cartlens.plans.changes.feed import UPDATE_ORDER, update_status
 from cartlens.plans.entities import CALLED_OFF, DELIVERED
-from cartlens.sources import files
-from cartlens.sources.scratch import snapshot
-from cartlens.sources.tables import write_table
-from cartlens.streaming.runtime import StreamTarget
+from cartlens.streaming.runtime import StreamTarget, drop_copies
 
 STAGED_UPDATES = "staged_updates"
 QUARANTINED_UPDATES = "quarantined_updates"
@@ -24,33 +20,47 @@ LATE_UPDATES = "late_updates"
 OVERDUE_ORDERS = "overdue_orders"
 
 OK = "ok"
+_VALIDATION = "order_validation"
 
 
-def start_order_validation(
-    target: StreamTarget, updates: DataFrame, customers: DataFrame
-) -> list[StreamingQuery]:
-    """Pass each sound update on to a staging table once, and quarantine the others with a verdict.
+def _unknown_customers(updates: DataFrame, customers: DataFrame) -> DataFrame:
+    """The updates' customer ids that `customers` lacks.
 
-    `customers` is static, and is read once at the start.
+    Customers are narrowed to these ids first, so a small batch scans them without shuffling them.
     """
-    known = snapshot(customers.select("customer_id", F.lit(True).alias("is_known")).distinct())
+    named = updates.select("customer_id").distinct()
+    found = skew_join(customers.select("customer_id"), named, "customer_id", "left_semi")
+    return named.join(found.distinct(), "customer_id", "left_anti")
+
+
+def _with_verdict(updates: DataFrame, unknown_customers: DataFrame) -> DataFrame:
     too_early = F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp")
     verdict = (
         F.when(F.col("customer_id").isNull(), "null_customer")
-        .when(F.col("is_known").isNull(), "unknown_customer")
+        .when(F.col("is_unknown"), "unknown_customer")
         .when(too_early, "delivered_before_purchase")
         .otherwise(OK)
     )
-    judged = (
-        updates.dropDuplicates(["update_id"])
-        .join(known, "customer_id", "left")
-        .select(*updates.columns, verdict.alias("verdict"))
-    )
-    outputs = {
-        STAGED_UPDATES: lambda batch: batch.where(F.col("verdict") == OK).drop("verdict"),
-        QUARANTINED_UPDATES: lambda batch: batch.where(F.col("verdict") != OK),
-    }
-    return [target.append("order_validation", judged, outputs)]
+    flags = unknown_customers.withColumn("is_unknown", F.lit(True))
+    flagged = skew_join(updates, flags, "customer_id", "left")
+    return flagged.select(*updates.columns, verdict.alias("verdict"))
+
+
+def start_order_validation(
+    target: StreamTarget, updates: DataFrame, customers: DataFrame
+) -> list[StreamingQuery]:
+    """Pass each sound update on to a staging table once; quarantine the others with a verdict."""
+
+    def sort_out(batch: DataFrame) -> dict[str, DataFrame]:
+        arrived = target.stash(f"{_VALIDATION}/batch", batch)
+        unknown = target.stash(f"{_VALIDATION}/unknown", _unknown_customers(arrived, customers))
+        judged, is_sound = _with_verdict(arrived, unknown), F.col("verdict") == OK
+        return {
+            STAGED_UPDATES: judged.where(is_sound).drop("verdict"),
+            QUARANTINED_UPDATES: judged.where(~is_sound),
+        }
+
+    return [target.append(_VALIDATION, drop_copies(updates, "update_id"), sort_out)]
 
 
 def start_hourly_updates(
@@ -62,33 +72,26 @@ def start_hourly_updates(
     """
     deadline = F.col("changed_at") + F.make_dt_interval(hours=F.lit(allowed_hours))
     is_late = F.col("received_at") > deadline
+    status = or_unknown(update_status()).alias("status")
+    changes = updates.select("update_id", "changed_at", status, is_late.alias("is_late"))
     counts = (
-        updates.dropDuplicates(["update_id"])
-        .groupBy(F.window("changed_at", "1 hour"), or_unknown(update_status()).alias("status"))
-        .agg(F.count_if(~is_late).alias("on_time_updates"), F.count_if(is_late).alias("late_updates"))
-        .select(F.col("window.start").alias("hour_start"), "status", "on_time_updates", "late_updates")
+        drop_copies(changes, "update_id")
+        .groupBy(F.window("changed_at", "1 hour").alias("hour_start"), "status")
+        .agg(
+            F.count_if(~F.col("is_late")).alias("on_time_updates"),
+            F.count_if("is_late").alias("late_updates"),
+        )
+        .withColumn("hour_start", F.col("hour_start.start"))
     )
-    late = updates.where(is_late).dropDuplicates(["update_id"])
+    late = drop_copies(updates.where(is_late), "update_id")
     return [
         target.keep_current(HOURLY_UPDATES, counts),
-        target.append(LATE_UPDATES, late, {LATE_UPDATES: lambda batch: batch}),
+        target.append(LATE_UPDATES, late, lambda batch: {LATE_UPDATES: batch}),
     ]
 
 
-def _overdue(waiting: DataFrame, today: date | None) -> DataFrame:
-    days = F.datediff(F.lit(today).cast("date"), "estimated_date")
-    return waiting.withColumn("days_overdue", days).where("days_overdue > 0")
-
-
-def start_overdue_orders(target: StreamTarget, updates: DataFrame) -> list[StreamingQuery]:
-    """Keep a list of the undelivered orders whose promised day has passed.
-
-    The clock is the day of the latest change seen, so an order also becomes overdue without an
-    update of its own. Spark's state holds each order's latest update, and each batch passes on only
-    the orders that it touched. They are merged into a table of the orders still waiting, which
-    alternates between two folders so that a replayed batch finds its predecessor's copy intact.
-    """
-    spark = target.spark
+def _latest_states(updates: DataFrame) -> DataFrame:
+    """Each order as its latest update leaves it. Only a waiting one has an `estimated_date`."""
     is_waiting = (
         ~F.col("is_deleted")
         & F.col("order_delivered_customer_date").isNull()
@@ -96,7 +99,7 @@ def start_overdue_orders(target: StreamTarget, updates: DataFrame) -> list[Strea
     )
     promised = F.when(is_waiting, F.col("order_estimated_delivery_date").cast("date"))
     state = F.struct(*UPDATE_ORDER, "order_status", promised.alias("estimated_date"))
-    latest = (
+    return (
         updates.groupBy("order_id")
         .agg(F.max(state).alias("state"))
         .select(
@@ -107,27 +110,28 @@ def start_overdue_orders(target: StreamTarget, updates: DataFrame) -> list[Strea
         )
     )
 
-    def working_table(name: str) -> str:
-        return f"{target.location}/_{OVERDUE_ORDERS}/{name}"
-
-    def read(name: str) -> DataFrame:
-        return spark.read.schema(latest.schema).parquet(working_table(name))
-
-    def refresh(batch: DataFrame, number: int) -> None:
-        current, previous = f"waiting-{number % 2}", f"waiting-{(number - 1) % 2}"
-        write_table(batch, working_table("touched"))
-        touched = read("touched")
-        waiting = touched.where("estimated_date IS NOT NULL")
-        days = [touched.agg(F.max("last_changed_at").cast("date")).first()[0]]
-        if number > 0:
-            waiting = waiting.unionByName(rows_without_match(read(previous), touched, "order_id"))
-            earlier = files.read_note(spark, working_table(f"{previous}/_clock.json"))
-            days.append(earlier and date.fromisoformat(earlier))
-        today = max(filter(None, days), default=None)
-        waiting = write_table(waiting, working_table(current))
-        files.write_note(spark, working_table(f"{current}/_clock.json"), today and today.isoformat())
-        write_table(_overdue(waiting, today), target.path(OVERDUE_ORDERS))
-
-    target.create_if_missing(OVERDUE_ORDERS, _overdue(latest, None))
-    writer = latest.writeStream.outputMode("update").foreachBatch(refresh)
-    return [target.start(OVERDUE_ORDERS, writer)]
+
+def _replace_states(so_far: DataFrame, touched: DataFrame) -> DataFrame:
+    """Forget settled orders, but keep the time of their latest change in a row without an id."""
+    waiting = rows_without_match(so_far.where("estimated_date IS NOT NULL"), touched, "order_id")
+    clock = so_far.agg(F.max("last_changed_at").alias("last_changed_at"))
+    return union_all([touched, waiting, clock])
+
+
+def _overdue(states: DataFrame) -> DataFrame:
+    today = states.agg(F.max("last_changed_at").cast("date")).scalar()
+    waiting = states.where("estimated_date IS NOT NULL")
+    return waiting.withColumn("days_overdue", F.datediff(today, "estimated_date")).where(
+        "days_overdue > 0"
+    )
+
+
+def start_overdue_orders(target: StreamTarget, updates: DataFrame) -> list[StreamingQuery]:
+    """Keep a list of the undelivered orders whose promised day has passed.
+
+    The clock is the day of the latest change seen, so an order also becomes overdue without an
+    update of its own. Spark's state holds each order's latest update, and each batch passes on only
+    the orders that it touched. They are merged with the orders that were still waiting.
+    """
+    touched = _latest_states(updates)
+    return [target.accumulate(OVERDUE_ORDERS, touched, lambda rows: rows, _replace_states, _overdue)]

@@ -10,7 +10,7 @@ from cartlens.functions.dates import delay_days
 from cartlens.functions.labels import is_low_score
 from cartlens.functions.parsing import is_clean_score
 from cartlens.plans.entities import filter_status
-from cartlens.streaming.runtime import StreamTarget
+from cartlens.streaming.runtime import StreamTarget, drop_copies
 
 DELIVERY_REVIEWS = "delivery_reviews"
 REVIEW_SCORE_TREND = "review_score_trend"
@@ -21,15 +21,24 @@ _EPOCH_TO_SUNDAY = "3 days"
 
 def _answers(reviews: DataFrame) -> DataFrame:
     """Each answer that has a time and a clean score, once."""
-    return (
-        reviews.where(is_clean_score("review_score") & F.col("review_answer_timestamp").isNotNull())
-        .select(
+    usable = is_clean_score("review_score") & F.col("review_answer_timestamp").isNotNull()
+    return drop_copies(
+        reviews.where(usable).select(
             "order_id",
             "review_id",
             F.col("review_answer_timestamp").alias("answered_at"),
             F.col("review_score").try_cast("long").alias("review_score"),
         )
-        .distinct()
+    )
+
+
+def _deliveries(updates: DataFrame) -> DataFrame:
+    """Each reported delivery that has a time, once."""
+    return drop_copies(
+        filter_status(updates)
+        .where("NOT is_deleted AND order_delivered_customer_date IS NOT NULL")
+        .select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date")
+        .toDF("order_id", "delivered_at", "promised")
     )
 
 
@@ -47,14 +56,8 @@ def start_delivery_reviews(
         return F.floor(F.unix_date(F.col(time).cast("date")) / within_days)
 
     delivered_at, answered_at = F.col("delivered_at"), F.col("answered_at")
-    deliveries = (
-        filter_status(updates)
-        .where("NOT is_deleted AND order_delivered_customer_date IS NOT NULL")
-        .select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date")
-        .toDF("order_id", "delivered_at", "promised")
-        .distinct()
-        .withColumn("span", F.explode(F.array(span("delivered_at"), span("delivered_at") + 1)))
-    )
+    reach = F.array(span("delivered_at"), span("delivered_at") + 1)
+    deliveries = _deliveries(updates).withColumn("span", F.explode(reach))
     answers = _answers(reviews).withColumn("span", span("answered_at"))
     last_chance = delivered_at + F.make_dt_interval(F.lit(within_days))
     matches = (
@@ -69,7 +72,7 @@ def start_delivery_reviews(
             delay_days("promised", delivered_at).alias("delay_days"),
         )
     )
-    return [target.append(DELIVERY_REVIEWS, matches, {DELIVERY_REVIEWS: lambda batch: batch})]
+    return [target.append(DELIVERY_REVIEWS, matches, lambda batch: {DELIVERY_REVIEWS: batch})]
 
 
 def start_review_score_trend(target: StreamTarget, reviews: DataFrame) -> list[StreamingQuery]:

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from cartlens.session import session_settings
+from cartlens.session import map_concurrently, session_settings
 from cartlens.sources import files
 from cartlens.sources.schemas import RAW_SCHEMAS
 from cartlens.sources.tables import require_tables, table_exists, table_path, write_table
 
-# Spark does not re-plan a stateful batch for skew. This limit bounds what a hot key can put into
-# one task; a larger backlog is worked off in several batches.
-MAX_BATCH_BYTES = 4 * 1024**3
+# Turns the rows of a batch into the rows of each table that a job writes.
+Outputs = Callable[[DataFrame], Mapping[str, DataFrame]]
+
+# A larger backlog is worked off in several batches, which bounds the work that a stop can undo.
+MAX_BATCH_BYTES = 64 * 1024**3
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,6 +42,21 @@ def read_raw_stream(
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
 
 
+def drop_copies(stream: DataFrame, key: str | None = None) -> DataFrame:
+    """Pass each row on once, however late a copy comes. A `key` that copies share saves state.
+
+    Spark's streaming deduplication shuffles every copy to the task that holds the row's state. So
+    each Arrow batch is thinned out first, and a flood of copies arrives there as a trickle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key] if key else None)
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its error."""
     try:
@@ -68,48 +87,92 @@ class StreamTarget:
         """The rows that one of the job's tables holds now."""
         return self.spark.read.parquet(self.path(table)).drop("batch")
 
-    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start or resume a query. State goes to RocksDB unless the session chose otherwise."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.location}/_checkpoints/{name}")
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-        with session_settings(self.spark, settings):
-            return writer.trigger(**trigger).start()
+    def stash(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store some rows of a batch until the next one, and return them as an ordinary table.
 
-    def create_if_missing(self, table: str, like: DataFrame, folder: str = "") -> None:
-        """Give a new table its columns, so that it can be read before the first batch."""
-        if not table_exists(self.spark, self.path(table)):
-            no_rows = self.spark.createDataFrame([], like.schema).limit(0)
-            write_table(no_rows, f"{self.path(table)}/{folder}")
+        Spark runs a stateful batch without adaptive execution. From the stored copy on, joins
+        split hot keys and broadcast a small batch, and a second reader does not update the state.
+        """
+        write_table(rows, self._stash_path(name))
+        return self._stashed(name, rows)
+
+    def append(self, name: str, rows: DataFrame, outputs: Outputs) -> StreamingQuery:
+        """Append each batch's `outputs` to their tables.
+
+        Every batch has a folder of its own in each table, which a replay overwrites.
+        """
+
+        def write(batch: DataFrame, number: int) -> None:
+            parts = outputs(batch)
+
+            def write_part(table: str) -> None:
+                write_table(parts[table], f"{self.path(table)}/batch={number}")
+
+            map_concurrently(self.spark, write_part, parts)
+
+        if not files.exists(self.spark, self._checkpoint_path(name)):
+            write(self._no_rows(rows), 0)
+        return self._start(name, rows, "append", write)
 
     def keep_current(self, table: str, totals: DataFrame) -> StreamingQuery:
         """Replace a table with a streaming aggregate's whole result after every batch.
 
         This suits results whose size the calendar bounds.
         """
-        self.create_if_missing(table, totals)
 
         def replace(batch: DataFrame, _: int) -> None:
             write_table(batch, self.path(table))
 
-        return self.start(table, totals.writeStream.outputMode("complete").foreachBatch(replace))
+        self._create_if_missing(table, totals)
+        return self._start(table, totals, "complete", replace)
 
-    def append(
-        self, name: str, rows: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataFrame]]
+    def accumulate(
+        self,
+        table: str,
+        rows: DataFrame,
+        summarize: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        present: Callable[[DataFrame], DataFrame],
     ) -> StreamingQuery:
-        """Append each batch to some tables; `outputs` picks each table's part of a batch.
+        """Keep a table current from a summary that is carried from batch to batch.
 
-        Every batch has a folder of its own in each table, which a replay overwrites.
+        `summarize` reduces a batch, `combine` merges the summary so far with that, and `present`
+        turns the merged one into the table's rows. The summary alternates between two folders, so
+        a replayed batch finds its predecessor's intact.
         """
-        for table, pick in outputs.items():
-            self.create_if_missing(table, pick(rows), "batch=0")
 
-        def write(batch: DataFrame, number: int) -> None:
-            batch.persist()
-            try:
-                for table, pick in outputs.items():
-                    write_table(pick(batch), f"{self.path(table)}/batch={number}")
-            finally:
-                batch.unpersist()
-
-        return self.start(name, rows.writeStream.foreachBatch(write))
+        def advance(batch: DataFrame, number: int) -> None:
+            summary = summarize(self.stash(f"{table}/batch", batch))
+            if number > 0:
+                summary = combine(self._stashed(f"{table}/{(number - 1) % 2}", summary), summary)
+            write_table(present(self.stash(f"{table}/{number % 2}", summary)), self.path(table))
+
+        self._create_if_missing(table, present(summarize(self._no_rows(rows))))
+        return self._start(table, rows, "update", advance)
+
+    def _start(
+        self, name: str, rows: DataFrame, mode: str, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Start or resume a query. State goes to RocksDB unless the session chose otherwise."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        with session_settings(self.spark, settings):
+            return writer.start(checkpointLocation=self._checkpoint_path(name))
+
+    def _create_if_missing(self, table: str, like: DataFrame) -> None:
+        """Give a new table its columns, so that it can be read before the first batch."""
+        if not table_exists(self.spark, self.path(table)):
+            write_table(self._no_rows(like), self.path(table))
+
+    def _no_rows(self, like: DataFrame) -> DataFrame:
+        return self.spark.createDataFrame([], like.schema).limit(0)
+
+    def _checkpoint_path(self, name: str) -> str:
+        return f"{self.location}/_checkpoints/{name}"
+
+    def _stash_path(self, name: str) -> str:
+        return f"{self.location}/_stash/{name}"
+
+    def _stashed(self, name: str, like: DataFrame) -> DataFrame:
+        return self.spark.read.schema(like.schema).parquet(self._stash_path(name))

@@ -8,16 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.dates import sales_week
 from cartlens.functions.money import cents_or_zero, from_cents, line_cents
-from cartlens.plans.entities import dated_orders, lines_of, product_categories, with_category
+from cartlens.operators.joins import skew_join
+from cartlens.plans.entities import dated_orders, product_categories, with_category
 from cartlens.session import map_concurrently
 from cartlens.sources import csv_files
-from cartlens.sources.landing import batched_listing, staged_file_id
 from cartlens.sources.schemas import EXPORT_SCHEMAS
-from cartlens.sources.scratch import snapshot
-from cartlens.streaming.runtime import MAX_BATCH_BYTES, StreamTarget
+from cartlens.streaming.runtime import MAX_BATCH_BYTES, StreamTarget, drop_copies
 
 WEEKLY_SALES = "weekly_category_sales"
 
+_CELL = ("week_end_date", "category")
+_TOTALS = ("line_count", "freight_cents", "total_cents")
+
 
 def start_csv_ingest(
     target: StreamTarget,
@@ -29,15 +31,29 @@ def start_csv_ingest(
 
     Malformed records go to the table `<table>_rejected`.
     """
-    schema = EXPORT_SCHEMAS[table]
-    outputs = {
-        table: lambda records: csv_files.accepted_records(records, schema, staged_file_id()),
-        f"{table}_rejected": csv_files.rejected_records,
-    }
-    limit = {"maxBytesPerTrigger": str(max_batch_bytes)}
-    with batched_listing(target.spark):
-        records = csv_files.scan_csv(target.spark, folder, schema.names, streaming=True, **limit)
-        return [target.append(f"{table}_ingest", records, outputs)]
+    schema, limit = EXPORT_SCHEMAS[table], {"maxBytesPerTrigger": str(max_batch_bytes)}
+
+    def sort_out(records: DataFrame) -> dict[str, DataFrame]:
+        return {
+            table: csv_files.accepted_records(records, schema, csv_files.FILE_ID),
+            f"{table}_rejected": csv_files.rejected_records(records),
+        }
+
+    arriving = csv_files.scan_csv(target.spark, folder, schema.names, streaming=True, **limit)
+    return [target.append(f"{table}_ingest", arriving, sort_out)]
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_CELL).agg(*[F.sum(name).alias(name) for name in _TOTALS])
+
+
+def _as_amounts(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        *_CELL,
+        "line_count",
+        from_cents("freight_cents").alias("total_transport_price"),
+        from_cents("total_cents").alias("total_value"),
+    )
 
 
 def start_weekly_sales(
@@ -50,20 +66,27 @@ def start_weekly_sales(
     """Keep weekly sales per category current as the order lines in `items` stream in.
 
     The other tables are static. They are reduced to two narrow lookups once, at the start, instead
-    of in every batch.
+    of in every batch. Each batch's new lines are added to the totals so far.
     """
-    lookups = [
-        dated_orders(orders).select("order_id", sales_week().alias("week_end_date")),
-        product_categories(products, category_names),
-    ]
-    weeks, categories = map_concurrently(target.spark, snapshot, lookups)
-    totals = (
-        with_category(lines_of(weeks, items), categories)
-        .groupBy("week_end_date", "category")
-        .agg(
-            F.count("*").alias("line_count"),
-            from_cents(F.sum(cents_or_zero("freight_value"))).alias("total_transport_price"),
-            from_cents(F.sum(line_cents())).alias("total_value"),
-        )
+    lookups = {
+        "order_weeks": dated_orders(orders).select("order_id", sales_week().alias("week_end_date")),
+        "product_categories": product_categories(products, category_names),
+    }
+    weeks, categories = map_concurrently(
+        target.spark, lambda name: target.stash(f"{WEEKLY_SALES}/{name}", lookups[name]), lookups
+    )
+    new_lines = drop_copies(items).select(
+        "order_id",
+        "product_id",
+        F.lit(1).alias("line_count"),
+        cents_or_zero("freight_value").alias("freight_cents"),
+        line_cents().alias("total_cents"),
     )
-    return [target.keep_current(WEEKLY_SALES, totals)]
+
+    def summarize(lines: DataFrame) -> DataFrame:
+        return _add_up(with_category(skew_join(lines, weeks, "order_id"), categories))
+
+    def combine(so_far: DataFrame, new: DataFrame) -> DataFrame:
+        return _add_up(so_far.unionByName(new))
+
+    return [target.accumulate(WEEKLY_SALES, new_lines, summarize, combine, _as_amounts)]

@@ -73,11 +73,26 @@ def test_only_a_declared_schema_keeps_leading_zeros(spark, tmp_path):
     assert rows_of(inferred_customers(spark, source)) == [("c", "u", 1037, "town", "AA")]
 
 
-def test_staged_files_hold_the_landed_bytes(spark, tmp_path):
-    contents = [f"{SELLERS}\r\ns,1,\"a\nb\",AA\r\n", f"{SELLERS}\n"]
+def test_bundles_hold_each_landed_record_unchanged_behind_its_file_id(spark, tmp_path):
+    contents = [f'{SELLERS}\r\ns,1,"a\nb",AA\r\n', SELLERS, f"{SELLERS}\n\nt,2,c,BB\nshort"]
     stage_landing_files(raw(spark, "landing_files", landed("sellers", *contents)), f"{tmp_path}/raw")
-    staged = sorted(tmp_path.glob("raw/table_name=sellers/*/part-*"))
-    assert [path.read_bytes().decode() for path in staged] == contents
+    (bundle,) = tmp_path.glob("raw/bundled=sellers/*/part-*")
+    assert sorted(bundle.read_bytes().decode().split(f"file_id,{SELLERS}")) == [
+        "",
+        "\n",
+        "\n2,t,2,c,BB\n2,short\n",
+        '\r\n0,s,1,"a\nb",AA\r\n',
+    ]
+
+
+def test_a_file_that_was_cut_short_does_not_swallow_its_neighbours(spark, tmp_path):
+    sound, cut_short = f'{SELLERS}\ns,1,"x",AA\n{SELLERS}\n', f'{SELLERS}\ncut,1,"an open quote'
+    files = raw(spark, "landing_files", landed("sellers", *[sound] * 5, cut_short, *[sound] * 5))
+    stage_landing_files(files, f"{tmp_path}/raw")
+    loaded = jobs.ingest_folder(spark, f"{tmp_path}/raw", str(tmp_path))
+    assert rows_of(loaded["sellers"], "seller_id") == [("s",)] * 10 + [("seller_id",)] * 10
+    rejected = spark.read.parquet(jobs.rejects_path(str(tmp_path), "sellers"))
+    assert rows_of(rejected, "file_id", "first_field") == [(5, "cut")]
 
 
 def test_a_load_replaces_the_last_and_keeps_rejected_records(spark, tmp_path):
