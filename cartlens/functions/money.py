@@ -39,6 +39,6 @@ def rounded_quotient(dividend: ColumnOrName, count: ColumnOrName) -> Column:
     return F.when(count > 0, (doubled - doubled % (count * 2)) / (count * 2)).cast("double")
 
 
-def two_place_mean(values: ColumnOrName) -> Column:
-    """Aggregate: the exact mean of whole numbers, rounded to two places, halves away from zero."""
-    return rounded_quotient(F.sum(values) * 100, F.count(values)) / 100
+def two_place_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
+    """The mean of whole numbers from their total and count, rounded exactly to two places."""
+    return rounded_quotient(as_column(total) * 100, count) / 100

@@ -16,7 +16,7 @@ def log_scale(amount: ColumnOrName) -> Column:
     return F.when(amount < 0, 0.0).otherwise(F.log1p(amount))
 
 
-def with_contents(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+def with_contents(merged_orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Add each order's size and value, and the seller and product of its first line.
 
     An order without lines stays, with nulls.
@@ -38,5 +38,5 @@ def with_contents(orders: DataFrame, items: DataFrame, products: DataFrame) -> D
     listings = products.select(
         "product_id", "product_category_name", log_scale("product_weight_g").alias("log_weight")
     )
-    described = skew_join(contents, merge_by_key(listings, "product_id"), "product_id", "left")
-    return skew_join(orders, described, "order_id", "left")
+    filled = merged_orders.join(contents, "order_id", "left")
+    return skew_join(filled, merge_by_key(listings, "product_id"), "product_id", "left")

@@ -36,10 +36,11 @@ def describe_purchases(
     """Add to each order what is known when it is bought. No order is lost for lack of a match."""
     centroids = snapshot(zip_centroids(geolocation))
     destinations = locate(customers, "customer", centroids)
-    addressed = skew_join(merged_orders, destinations, "customer_id", "left")
     origins = locate(sellers, "seller", centroids)
+    filled = with_contents(merged_orders, items, products)
+    addressed = skew_join(filled, destinations, "customer_id", "left")
     promise = F.datediff("order_estimated_delivery_date", "order_purchase_timestamp")
-    return with_route(with_contents(addressed, items, products), origins).withColumns(
+    return with_route(addressed.drop("customer_id", "product_id"), origins).withColumns(
         {
             "purchase_month": F.date_format(purchase_date(), "yyyy-MM"),
             "log_promise": log_scale(promise),

@@ -17,7 +17,7 @@ from cartlens.learning import (
 )
 from cartlens.learning.jobs import arrived_purchases
 from cartlens.learning.linear import LinearModel
-from cartlens.plans.sales.queries import sales_analysis_zero_filled
+from cartlens.plans.sales.queries import category_sales
 from cartlens.sources.scratch import scratch_path, snapshot
 from cartlens.sources.tables import read_raw
 
@@ -69,7 +69,7 @@ def complaint_topics(spark: SparkSession, source: str) -> DataFrame:
 
 def forecast_category_sales(spark: SparkSession, source: str) -> DataFrame:
     """Eight weeks of forecast and actual sales for each category."""
-    return forecast.forecast_category_sales(sales_analysis_zero_filled(spark, source))
+    return forecast.forecast_category_sales(category_sales(spark, source))
 
 
 def impute_product_category(spark: SparkSession, source: str) -> DataFrame:

@@ -15,7 +15,7 @@ from cartlens.learning.linear import Design, LinearModel
 from cartlens.operators.cleaning import union_all
 from cartlens.operators.joins import skew_join
 from cartlens.operators.regression import AdditiveEffects, fit_additive_effects
-from cartlens.plans.entities import dated_orders, order_scores
+from cartlens.plans.entities import dated_orders, with_score
 from cartlens.session import map_concurrently
 from cartlens.sources.scratch import snapshot
 
@@ -38,7 +38,7 @@ def predict_low_review(
     cutoff: date = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """For reviewed orders bought from `cutoff` on, the probability of a low score and the truth."""
-    reviewed = skew_join(dated_orders(orders), order_scores(reviews), "order_id")
+    reviewed = with_score(dated_orders(orders), reviews)
     performance = {
         "low": is_low_score("review_score").cast("int"),
         "late": (delay_days() > 0).cast("int"),
@@ -91,7 +91,7 @@ def late_delivery_effect(purchases: DataFrame, reviews: DataFrame, sweeps: int =
     """
     band = F.floor(F.col("distance_km") / _DISTANCE_BAND_KM).cast("string")
     rows = snapshot(
-        skew_join(purchases, order_scores(reviews), "order_id")
+        with_score(purchases, reviews)
         .select(
             "seller_id",
             "review_score",

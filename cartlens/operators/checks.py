@@ -50,6 +50,18 @@ def check_no_orphans(child: DataFrame, column: str, parent: DataFrame, key: str)
     return rows_without_match(child, parent.select(F.col(key).alias(column)), column)
 
 
+def unmatched_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """What `check_relationship` finds, as one `key_value` and its `row_count` per reference.
+
+    Both sides shrink to their keys before they meet, so each is shuffled once and no key is hot.
+    """
+    references = child.groupBy(column).count().toDF("key_value", "row_count").dropna()
+    known = parent.select(F.col(key).alias("key_value")).distinct()
+    # Spark would move an anti join ahead of the counting, where a hot key is still many rows.
+    looked_up = references.join(known.withColumn("found", F.lit(True)), "key_value", "left")
+    return looked_up.where("found IS NULL").drop("found")
+
+
 def check_time_order(df: DataFrame, earlier: str, later: str) -> DataFrame:
     """Rows in which the later step comes strictly first. Equal or missing times pass."""
     return df.where(F.col(later) < F.col(earlier))
@@ -62,11 +74,15 @@ def check_not_empty(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Check:
-    """A named rule over a set of tables, and how serious it is to break it."""
+    """A named rule over a set of tables, and how serious it is to break it.
+
+    Each row of `violations` is one failure, or as many as its column `weight` says.
+    """
 
     name: str
     severity: Severity
     violations: Callable[[Tables], DataFrame]
+    weight: str | None = None
 
 
 def quality_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
@@ -79,8 +95,9 @@ def quality_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
 
     def count_failures(check: Check) -> DataFrame:
         labels = F.lit(check.name).alias("check_name"), F.lit(check.severity).alias("severity")
+        total = F.coalesce(F.sum(check.weight or F.lit(1)), F.lit(0))
         try:
-            return check.violations(tables).agg(*labels, F.count("*").alias("failures"))
+            return check.violations(tables).agg(*labels, total.alias("failures"))
         except (AnalysisException, KeyError):
             logger.exception("Check %s cannot run", check.name)
             return spark.range(1).select(*labels, F.lit(None).cast("long").alias("failures"))

@@ -1,4 +1,8 @@
-"""Equi-joins that hold up under a hot key."""
+"""Equi-joins that hold up under a hot key.
+
+They cost a shuffle that a plain join can often save. Where both sides have one row per key, no key
+is hot and the plain join is the right one.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# How many of the heaviest keys are salted. This bounds a broadcast and never affects a result.
+_SALTED_KEYS = 10_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -37,11 +44,34 @@ def rows_without_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return skew_join(df, other.select(key).distinct(), key, "left_anti").select(df.columns)
 
 
-def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A left join for a right side that may hold very many rows of one key.
+def left_join_many(
+    left: DataFrame, right: DataFrame, key: str, rows_per_part: int = 250_000
+) -> DataFrame:
+    """A left join for a right side that may hold very many different rows of one key.
 
-    Spark cannot split the right side of an outer join, but it can split either side of an inner
-    one. So the matches come from an inner join, and the unmatched rows are appended.
+    Spark cannot split the right side of an outer join, so such a key is salted: its right rows are
+    dealt into parts of about `rows_per_part`, and its left rows visit every part.
     """
-    matched = skew_join(left, right, key)
-    return matched.unionByName(rows_without_match(left, right, key), allowMissingColumns=True)
+    hot_keys = (
+        right.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
+        .where("_parts > 1")
+        .orderBy(F.desc("_parts"), key)
+        .limit(_SALTED_KEYS)
+    )
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = right.join(F.broadcast(hot_keys), key, "left").select(
+        *right.columns,
+        F.pmod(F.xxhash64(*right.columns), parts).alias("_part"),
+        F.lit(True).alias("_matched"),
+    )
+    visitors = left.join(F.broadcast(hot_keys), key, "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), parts - 1))
+    )
+    # A salted key has matches, so one of its parts that happens to be empty is not a miss.
+    return (
+        skew_join(visitors, dealt, [key, "_part"], "left")
+        .where("_matched OR _parts IS NULL")
+        .drop("_part", "_parts", "_matched")
+    )

@@ -1,7 +1,8 @@
 """Medians and percentiles by group.
 
 Spark's exact percentile gathers a group's values in one aggregation buffer. The exact operators
-here count each value once and read percentiles off the cumulative counts instead.
+here use it only on groups of a checked size. Otherwise they count each value once and read
+percentiles off the cumulative counts.
 """
 
 from __future__ import annotations
@@ -11,22 +12,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.operators.joins import rows_with_match, rows_without_match
 from cartlens.operators.running import running_totals
+from cartlens.sources.scratch import snapshot
 
 # A sketch's rank error is at most the inverse of this.
 SKETCH_ACCURACY = 10_000
 
 
 def value_distribution(
-    df: DataFrame, keys: Sequence[str], column: str, *measures: Column, few_values: bool = False
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    *measures: Column,
+    weight: str | None = None,
+    few_values: bool = False,
 ) -> DataFrame:
     """One row per group and value, with `frequency`, `running_frequency` and `total_frequency`.
 
     Null has a row too, with frequency 0, so that no group is lost. `measures` are further
-    aggregates per value. Set `few_values` for a column with a bounded domain, such as a number of
-    days: one plain window then does.
+    aggregates per value, and `weight` says how many rows each row stands for. Set `few_values` for
+    a column with a bounded domain, such as a number of days: one plain window then does.
     """
-    counts = df.groupBy(*keys, column).agg(F.count(column).alias("frequency"), *measures)
+    copies = F.when(F.col(column).isNull(), 0).otherwise(F.col(weight) if weight else 1)
+    counts = df.groupBy(*keys, column).agg(F.sum(copies).alias("frequency"), *measures)
     if not few_values:
         return running_totals(counts, keys, [column], ["frequency"])
     group = Window.partitionBy(*keys)
@@ -66,3 +75,36 @@ def median_by_group(
         .groupBy(*keys)
         .agg(F.sum("row_count").alias("row_count"), percentile_of(column, 50).alias("median"))
     )
+
+
+def _gathered_medians(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    medians = [F.median(name).alias(name) for name in columns]
+    rows = df.repartition(key).distinct()
+    return rows.groupBy(key).agg(F.count("*").alias("row_count"), *medians)
+
+
+def _counted_medians(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    values, series = df.distinct().unpivot(key, list(columns), "column", "value"), [key, "column"]
+    medians = [F.max(F.when(F.col("column") == c, F.col("median"))).alias(c) for c in columns]
+    return (
+        value_distribution(values, series, "value")
+        .groupBy(*series)
+        .agg(F.sum("frequency").alias("rows"), midpoint_median_of("value").alias("median"))
+        .groupBy(key)
+        .agg(F.max("rows").alias("row_count"), *medians)
+    )
+
+
+def distinct_row_medians(df: DataFrame, key: str, gather_limit: int = 100_000) -> DataFrame:
+    """Over each key's distinct rows, their `row_count` and every other column's midpoint median.
+
+    `df` must hold no nulls. Keys with up to `gather_limit` rows take a single shuffle; only larger
+    ones pay for being spread over many tasks.
+    """
+    columns = [name for name in df.columns if name != key]
+    crowded = df.groupBy(key).count().where(F.col("count") > gather_limit)
+    if crowded.isEmpty():
+        return _gathered_medians(df, key, columns)
+    crowded = snapshot(crowded)
+    small = _gathered_medians(rows_without_match(df, crowded, key), key, columns)
+    return small.unionByName(_counted_medians(rows_with_match(df, crowded, key), key, columns))

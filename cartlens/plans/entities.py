@@ -78,6 +78,10 @@ def valid_reviews(reviews: DataFrame) -> DataFrame:
     return stg_reviews(reviews).where(F.col("review_score").isin(list(SCORE_LABELS)))
 
 
-def order_scores(reviews: DataFrame) -> DataFrame:
-    """Each reviewed order's lowest valid `review_score`."""
-    return merge_by_key(valid_reviews(reviews).select("order_id", "review_score"), "order_id")
+def with_score(merged_orders: DataFrame, reviews: DataFrame, how: str = "inner") -> DataFrame:
+    """Add each order's lowest valid `review_score`. Only a 'left' join keeps unscored orders.
+
+    Both sides have one row per order, so a plain join is safe and reuses their partitioning.
+    """
+    scores = merge_by_key(valid_reviews(reviews).select("order_id", "review_score"), "order_id")
+    return merged_orders.join(scores, "order_id", how)

@@ -44,7 +44,7 @@ def buyer_rfm_scores(orders: DataFrame, customers: DataFrame, items: DataFrame)
     """
     spend = items.distinct().groupBy("order_id").agg(F.sum(line_cents()).alias("cents"))
     buyers = snapshot(
-        skew_join(with_buyer(dated_orders(orders), customers), spend, "order_id", "left")
+        with_buyer(dated_orders(orders).join(spend, "order_id", "left"), customers)
         .groupBy(BUYER)
         .agg(
             F.max(F.unix_date(purchase_date())).cast("long").alias("last_day"),

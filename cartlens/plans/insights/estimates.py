@@ -7,15 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.dates import month_end
 from cartlens.functions.labels import own_and_overall
 from cartlens.functions.sketches import distinct_sketch
 from cartlens.operators.cleaning import union_all
 from cartlens.operators.quantiles import SKETCH_ACCURACY
 from cartlens.operators.ranking import heavy_hitters
-from cartlens.operators.timeseries import expand_frequencies
 from cartlens.plans.entities import product_categories, with_buyer, with_category
-from cartlens.plans.sales.report import PERIODS, select_observations
+from cartlens.plans.sales.report import by_frequency, select_observations
 
 
 def approx_distinct_buyers(facts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -23,16 +21,15 @@ def approx_distinct_buyers(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
     Lines are sketched once, per category and week. Months and totals merge those sketches.
     """
-    lines = select_observations(facts).where("category IS NOT NULL AND observation_week IS NOT NULL")
+    lines = select_observations(facts).dropna(subset=["category", "observation_week"])
     weekly = (
         with_buyer(lines, customers)
         .groupBy("category", "observation_week")
         .agg(distinct_sketch("customer_unique_id").alias("buyers"))
-        .withColumn("observation_month", month_end("observation_week"))
         .withColumn("category", own_and_overall("category"))
     )
     return (
-        expand_frequencies(weekly, PERIODS)
+        by_frequency(weekly)
         .groupBy("period_end_date", "frequency", "category")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyer_estimate"))
     )

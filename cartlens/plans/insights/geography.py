@@ -10,7 +10,7 @@ from cartlens.functions.geo import great_circle_km
 from cartlens.functions.labels import UNKNOWN, own_and_overall
 from cartlens.operators.cleaning import merge_by_key
 from cartlens.operators.joins import skew_join
-from cartlens.operators.quantiles import midpoint_median_of, value_distribution
+from cartlens.operators.quantiles import distinct_row_medians
 from cartlens.operators.regression import fit_plane
 from cartlens.plans.entities import delivered_orders, lines_of, product_categories, with_category
 from cartlens.sources.scratch import snapshot
@@ -19,24 +19,15 @@ _AXES = ("latitude", "longitude")
 
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
-    """One position per zip prefix: the exact medians of its points, which stray ones hardly move."""
+    """One position per zip prefix: the exact medians of its points, which strays hardly move."""
     points = (
         geolocation.select("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng")
         .toDF("zip_code_prefix", *_AXES)
         .where("zip_code_prefix IS NOT NULL")
         .where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
-        .distinct()
-    )
-    keys = ["zip_code_prefix", "axis"]
-    coordinates = points.unpivot("zip_code_prefix", _AXES, "axis", "degrees")
-    on_axis = [F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in _AXES]
-    return (
-        value_distribution(coordinates, keys, "degrees")
-        .groupBy(*keys)
-        .agg(F.sum("frequency").alias("points"), midpoint_median_of("degrees").alias("median"))
-        .groupBy("zip_code_prefix")
-        .agg(F.max("points").alias("point_count"), *on_axis)
     )
+    medians = distinct_row_medians(points, "zip_code_prefix")
+    return medians.withColumnRenamed("row_count", "point_count")
 
 
 def locate(parties: DataFrame, role: str, centroids: DataFrame) -> DataFrame:
@@ -54,6 +45,7 @@ def with_route(lines: DataFrame, origins: DataFrame) -> DataFrame:
     return (
         skew_join(lines, origins, "seller_id", "left")
         .withColumn("distance_km", great_circle_km(*ends))
+        .drop(*ends)
         .fillna(UNKNOWN, subset=["seller_state", "customer_state"])
     )
 

@@ -12,10 +12,10 @@ from cartlens.functions.text import distinct_terms
 from cartlens.operators.joins import skew_join
 from cartlens.plans.entities import (
     delivered_orders,
-    order_scores,
     product_categories,
     with_category,
     with_customer_state,
+    with_score,
 )
 
 
@@ -42,7 +42,7 @@ def delay_score_correlation(
         .withColumns({"days": delivery_days(), "delay": delay_days()})
         .where("days IS NOT NULL AND delay IS NOT NULL")
     )
-    scored = with_customer_state(skew_join(timed, order_scores(reviews), "order_id"), customers)
+    scored = with_customer_state(with_score(timed, reviews), customers)
     labels = {
         "all": F.lit(ALL),
         "month": F.date_format(purchase_date(), "yyyy-MM"),
@@ -72,7 +72,7 @@ def category_satisfaction(
     lines = with_category(items, product_categories(products, category_names))
     punctuality = bucket_delivery_delay(delay_days()).alias("delivery_status")
     outcomes = delivered_orders(orders).select("order_id", punctuality)
-    scored = skew_join(outcomes, order_scores(reviews), "order_id", "left")
+    scored = with_score(outcomes, reviews, "left")
     return (
         skew_join(lines.select("order_id", "category").distinct(), scored, "order_id")
         .groupBy("category", "delivery_status")

@@ -10,7 +10,7 @@ from cartlens.functions.money import cents_or_zero, from_cents
 from cartlens.operators.cleaning import merge_by_key, union_all
 from cartlens.operators.joins import skew_join
 from cartlens.operators.running import running_totals
-from cartlens.plans.entities import delivered_orders, order_scores, valid_reviews
+from cartlens.plans.entities import delivered_orders, valid_reviews, with_score
 
 
 def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame) ->
     outcomes = delivered_orders(orders).select(
         "order_id", delivery_days().alias("days"), (delay_days() > 0).cast("int").alias("late")
     )
-    scored = skew_join(outcomes, order_scores(reviews), "order_id", "left")
+    scored = with_score(outcomes, reviews, "left")
     return (
         skew_join(parcels, scored, "order_id")
         .groupBy("seller_id")

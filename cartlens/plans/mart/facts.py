@@ -6,9 +6,10 @@ person on its customer record.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import delay_days, delivery_days
@@ -16,7 +17,7 @@ from cartlens.functions.labels import ALL, bucket_delivery_delay, or_unknown
 from cartlens.functions.money import two_place_mean
 from cartlens.operators.cleaning import filter_period
 from cartlens.operators.joins import left_join_many, skew_join
-from cartlens.operators.quantiles import median_by_group, percentile_of, value_distribution
+from cartlens.operators.quantiles import percentile_of, value_distribution
 from cartlens.plans.entities import filter_status
 
 # The first and last month that the mart reports on, and the country that its map shows.
@@ -24,6 +25,9 @@ FIRST_MONTH = date(2017, 1, 31)
 LAST_MONTH = date(2018, 8, 31)
 COUNTRY = "Brazil"
 
+STATE_MONTH = ("month_end_date", "state", "iso_code")
+_DAYS = "delivery_length_days"
+
 
 def attach_calendar(orders: DataFrame, dates: DataFrame) -> DataFrame:
     """Add the purchase day's key and period ends. Purchases outside the calendar drop out."""
@@ -74,41 +78,65 @@ def attach_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:
     return left_join_many(facts, customers, "customer_id")
 
 
-def reviewed_deliveries(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Reviewed fact rows beside their customer, with their punctuality as `delivery_status`."""
-    rows = attach_customers(filter_reviewed(facts), customers)
-    return rows.withColumn("delivery_status", bucket_delivery_delay(delay_days()))
+def with_punctuality(facts: DataFrame) -> DataFrame:
+    """Add the class of each delivery's delay, as `delivery_status`."""
+    return facts.withColumn("delivery_status", bucket_delivery_delay(delay_days()))
+
+
+def _count_people(customers: DataFrame, *details: str) -> DataFrame:
+    """The staged rows of each customer id, as a `weight`.
+
+    The summaries weigh a fact row by this number instead of repeating it. An id with very many
+    orders and very many people thus costs their sum rather than their product.
+    """
+    return customers.groupBy("customer_id", *details).agg(F.count("*").alias("weight"))
+
 
+def review_rollup(facts: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Count and average per month: overall, by score wording and by `delivery_status`.
 
-def review_rollup(facts: DataFrame) -> DataFrame:
-    """Count and average per month: overall, by score wording and by `delivery_status`."""
+    `weight` says how many rows each row stands for.
+    """
     month, wording, punctuality = "month_end_date", "review_score_desc", "delivery_status"
+    weight = F.lit(1) if weight is None else weight
 
     def label(name: str) -> Column:
-        return F.when(F.grouping(name) == 1, ALL).otherwise(or_unknown(name))
+        return F.when(F.grouping(name) == 1, ALL).otherwise(or_unknown(name)).alias(name)
 
     # Scores are unchecked 64-bit integers, whose sum needs more room.
-    mean_score = two_place_mean(F.col("review_score").cast("decimal(19,0)"))
+    points = F.sum(F.col("review_score").cast("decimal(19,0)") * F.col("rows"))
+    scored_rows = F.sum(F.when(F.col("review_score").isNotNull(), F.col("rows")))
     levels = [[month], [month, wording], [month, punctuality]]
-    cells = facts.groupingSets(levels, month, wording, punctuality).agg(
-        F.struct(label(wording).alias(wording), label(punctuality).alias(punctuality)).alias("by"),
-        F.count("*").alias("number_of_orders"),
-        mean_score.alias("avg_review_score"),
+    return (
+        facts.groupBy(month, wording, punctuality, "review_score")
+        .agg(F.sum(weight).alias("rows"))
+        .groupingSets(levels, month, wording, punctuality)
+        .agg(
+            F.struct(label(wording), label(punctuality)).alias("labels"),
+            F.sum("rows").alias("number_of_orders"),
+            two_place_mean(points, scored_rows).alias("avg_review_score"),
+        )
+        .select(month, "labels.*", "number_of_orders", "avg_review_score")
     )
-    return cells.select(month, "by.*", "number_of_orders", "avg_review_score")
 
 
 def fct_orders_reviews(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly satisfaction of reviewed orders: overall, by score and by delivery delay."""
-    return review_rollup(reviewed_deliveries(facts, customers))
+    reviewed = with_punctuality(filter_reviewed(facts))
+    weighed = skew_join(reviewed, _count_people(customers), "customer_id", "left")
+    return review_rollup(weighed, F.coalesce("weight", F.lit(1)))
 
 
 def attach_geography(
-    facts: DataFrame, customers: DataFrame, states: DataFrame, country: str = COUNTRY
+    facts: DataFrame, customers: DataFrame, states: DataFrame, *details: str, country: str = COUNTRY
 ) -> DataFrame:
-    """Each fact row's state and `delivery_length_days`. Unknown customers and states drop out."""
-    homes = customers.select("customer_id", F.col("customer_state").alias("iso_code"))
-    return skew_join(skew_join(facts, homes, "customer_id"), states, "iso_code").select(
+    """Each fact row's state and `delivery_length_days`, and any `details` of its customer.
+
+    Unknown customers and states drop out.
+    """
+    homes = customers.select("customer_id", F.col("customer_state").alias("iso_code"), *details)
+    timed = facts.withColumn(_DAYS, delivery_days().cast("long"))
+    return skew_join(skew_join(timed, homes, "customer_id"), states, "iso_code").select(
         "order_id",
         "month_end_date",
         "customer_id",
@@ -116,32 +144,40 @@ def attach_geography(
         "state",
         "iso_code",
         "region",
-        delivery_days().cast("long").alias("delivery_length_days"),
+        _DAYS,
+        *details,
     )
 
 
-def fct_state_distribution(
-    facts: DataFrame, customers: DataFrame, states: DataFrame, exact: bool = False
-) -> DataFrame:
-    """Monthly order count and median delivery days per state; approximate unless `exact`."""
-    keys = ["month_end_date", "state", "iso_code"]
-    rows = attach_geography(facts, customers, states)
-    medians = median_by_group(rows, keys, "delivery_length_days", "order_id", exact)
-    return medians.toDF(*keys, "number_of_orders", "median_delivery_days")
+def _delivery_day_counts(
+    facts: DataFrame, customers: DataFrame, states: DataFrame, keys: Sequence[str]
+) -> GroupedData:
+    """How often each number of delivery days occurs in each group. The calendar bounds a group."""
+    rows = attach_geography(facts, _count_people(customers, "customer_state"), states, "weight")
+    orders = F.sum(F.when(F.col("order_id").isNull(), 0).otherwise(F.col("weight"))).alias("orders")
+    counts = value_distribution(rows, keys, _DAYS, orders, weight="weight", few_values=True)
+    return counts.groupBy(*keys)
+
+
+def fct_state_distribution(facts: DataFrame, customers: DataFrame, states: DataFrame) -> DataFrame:
+    """Monthly order count and lower median of delivery days per state.
+
+    Days take so few values that counting them is cheaper than a sketch, so the median is exact.
+    """
+    return _delivery_day_counts(facts, customers, states, STATE_MONTH).agg(
+        F.sum("orders").alias("number_of_orders"),
+        percentile_of(_DAYS, 50).alias("median_delivery_days"),
+    )
 
 
 def state_delivery_percentiles(
     facts: DataFrame, customers: DataFrame, states: DataFrame
 ) -> DataFrame:
     """The exact median, 90th and 99th percentile of delivery days per month and state."""
-    keys, days = ["month_end_date", "iso_code", "region"], "delivery_length_days"
-    return (
-        value_distribution(attach_geography(facts, customers, states), keys, days, few_values=True)
-        .groupBy(*keys)
-        .agg(
-            F.sum("frequency").alias("measured_rows"),
-            percentile_of(days, 50).alias("median_days"),
-            percentile_of(days, 90).alias("p90_days"),
-            percentile_of(days, 99).alias("p99_days"),
-        )
+    keys = ["month_end_date", "iso_code", "region"]
+    return _delivery_day_counts(facts, customers, states, keys).agg(
+        F.sum("frequency").alias("measured_rows"),
+        percentile_of(_DAYS, 50).alias("median_days"),
+        percentile_of(_DAYS, 90).alias("p90_days"),
+        percentile_of(_DAYS, 99).alias("p99_days"),
     )

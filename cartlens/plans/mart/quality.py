@@ -26,10 +26,15 @@ class Reference(NamedTuple):
     parent_column: str
     severity: Severity
 
-    def violations(self, models: Tables) -> DataFrame:
-        """The rows whose reference leads nowhere."""
+    def dead_ends(self, models: Tables) -> DataFrame:
+        """Each `key_value` that leads nowhere, with its `row_count`."""
         child, parent = models[self.model], models[self.parent]
-        return checks.check_relationship(child, self.column, parent, self.parent_column)
+        return checks.unmatched_keys(child, self.column, parent, self.parent_column)
+
+    def as_check(self) -> Check:
+        """The check that fails once for each row that holds a dead end."""
+        name = f"{self.model}.{self.column}.relationship"
+        return Check(name, self.severity, self.dead_ends, weight="row_count")
 
 
 # Customers share states, so the last of these always warns. It is kept so that the report lists
@@ -79,12 +84,7 @@ def missing_values(models: Tables) -> DataFrame:
 
 def broken_references(models: Tables) -> DataFrame:
     """The references that lead to no parent row, and how many rows hold each."""
-
-    def dead_ends(reference: Reference) -> DataFrame:
-        counts = reference.violations(models).groupBy(reference.column).count()
-        return _labelled(reference.model, reference.column, counts.toDF("key_value", "row_count"))
-
-    return union_all(map(dead_ends, REFERENCES))
+    return union_all(_labelled(r.model, r.column, r.dead_ends(models)) for r in REFERENCES)
 
 
 def unaccepted_scores(models: Tables) -> DataFrame:
@@ -116,7 +116,7 @@ def _warning(model: str, column: str, kind: str, check: Callable[..., DataFrame]
 MART_CHECKS = (
     *[_warning(*target, "unique", checks.check_unique) for target in UNIQUE_COLUMNS],
     *[_warning(*target, "not_null", checks.check_not_null) for target in REQUIRED_COLUMNS],
-    *[Check(f"{r.model}.{r.column}.relationship", r.severity, r.violations) for r in REFERENCES],
+    *[reference.as_check() for reference in REFERENCES],
     Check("stg_reviews.review_score.accepted_values", "warn", unaccepted_scores),
     Check("stg_reviews.order_id.no_orphan", "error", orphan_reviews),
     Check(

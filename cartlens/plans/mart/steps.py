@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators.checks import check_not_empty
 from cartlens.operators.cleaning import filter_period
+from cartlens.operators.quantiles import median_by_group
 from cartlens.plans.mart import facts, jobs
 from cartlens.plans.mart.dimensions import dim_dates
 
@@ -33,7 +34,8 @@ def orders_in_reporting_period(spark: SparkSession, source: str) -> DataFrame:
 
 def reviewed_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """The rows that monthly satisfaction counts, with their customer and punctuality class."""
-    return facts.reviewed_deliveries(*jobs.facts_and_customers(spark, source))
+    rows, customers = jobs.facts_and_customers(spark, source)
+    return facts.with_punctuality(facts.attach_customers(facts.filter_reviewed(rows), customers))
 
 
 def deliveries_by_state(spark: SparkSession, source: str) -> DataFrame:
@@ -42,10 +44,11 @@ def deliveries_by_state(spark: SparkSession, source: str) -> DataFrame:
     return facts.attach_geography(*jobs.facts_and_customers(spark, source), states)
 
 
-def exact_state_distribution(spark: SparkSession, source: str) -> DataFrame:
-    """The state distribution with exact medians, to judge the approximate ones by."""
-    inputs = *jobs.facts_and_customers(spark, source), jobs.read_states(spark, source)
-    return facts.fct_state_distribution(*inputs, exact=True)
+def recounted_state_distribution(spark: SparkSession, source: str) -> DataFrame:
+    """The state distribution recounted row by row, to check the mart's weighted counts by."""
+    rows, keys = deliveries_by_state(spark, source), facts.STATE_MONTH
+    medians = median_by_group(rows, keys, "delivery_length_days", "order_id", exact=True)
+    return medians.toDF(*keys, "number_of_orders", "median_delivery_days")
 
 
 def empty_satisfaction_fact(spark: SparkSession, source: str) -> DataFrame:

@@ -33,6 +33,11 @@ def sales_analysis_zero_filled(spark: SparkSession, source: str) -> DataFrame:
     return report.sales_analysis(sold_lines(spark, source), zero_fill=True)
 
 
+def category_sales(spark: SparkSession, source: str) -> DataFrame:
+    """The overall and category rows of the zero-filled report, without those of single sellers."""
+    return report.sales_analysis(sold_lines(spark, source), zero_fill=True, by_seller=False)
+
+
 def distinct_line_facts(spark: SparkSession, source: str) -> DataFrame:
     """The sales fact without exact copies."""
     return facts.distinct_line_facts(*read_raw(spark, source, *facts.SALES_SOURCES))
@@ -66,17 +71,17 @@ def category_active_months(spark: SparkSession, source: str) -> DataFrame:
 
 def category_first_weeks(spark: SparkSession, source: str) -> DataFrame:
     """The first 20 weeks of each category's report."""
-    return trends.category_first_weeks(sales_analysis_zero_filled(spark, source))
+    return trends.category_first_weeks(category_sales(spark, source))
 
 
 def top_categories(spark: SparkSession, source: str) -> DataFrame:
     """The 20 categories with the greatest sales value."""
-    return trends.top_categories(sales_analysis_zero_filled(spark, source))
+    return trends.top_categories(category_sales(spark, source))
 
 
 def top_category_series(spark: SparkSession, source: str) -> DataFrame:
     """The monthly sales of the 20 leading categories."""
-    return trends.top_category_series(sales_analysis_zero_filled(spark, source))
+    return trends.top_category_series(category_sales(spark, source))
 
 
 def sales_forward_fill(spark: SparkSession, source: str) -> DataFrame:
@@ -91,12 +96,12 @@ def sales_rolling_average(spark: SparkSession, source: str) -> DataFrame:
 
 def weekly_sales_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """The weeks in which a category's sales jump or collapse."""
-    return trends.weekly_sales_anomalies(sales_analysis_zero_filled(spark, source))
+    return trends.weekly_sales_anomalies(category_sales(spark, source))
 
 
 def category_sales_smoothing(spark: SparkSession, source: str) -> DataFrame:
     """The level and trend of each category's weekly sales."""
-    return trends.category_sales_smoothing(sales_analysis_zero_filled(spark, source))
+    return trends.category_sales_smoothing(category_sales(spark, source))
 
 
 def seller_weekly_series(spark: SparkSession, source: str) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions import ColumnOrName
 from cartlens.functions.dates import month_end
 from cartlens.functions.labels import ALL
 from cartlens.functions.money import from_cents, to_cents, two_place_mean
@@ -32,7 +33,9 @@ _LINE_COLUMNS = (
     "total_price",
 )
 LINE_MEASURES = ("delivery_time_in_days", "order_item_id", "freight_value", "total_price")
-PERIODS = {MONTHLY: "observation_month", WEEKLY: "observation_week"}
+
+# Stands in for all sellers that have rows of their own, while the subtotals are computed.
+_NAMED_SELLERS = "named"
 
 
 def select_observations(facts: DataFrame, *details: str) -> DataFrame:
@@ -59,40 +62,98 @@ def gap_filled_lines(facts: DataFrame) -> DataFrame:
     )
 
 
-def sales_rollup(lines: DataFrame) -> DataFrame:
-    """Aggregate gap-filled lines per week and month: overall, by category, and by its sellers.
+def _distinct_lines(facts: DataFrame, zero_fill: bool) -> DataFrame:
+    """Each dated line once. One that `has_seller_row` is also reported under its own seller.
+
+    The flag is an aggregate so that Spark does not filter on it ahead of the shuffle. Seller rows
+    and subtotals then read the same shuffle, and the fact is computed once.
+    """
+    lines = select_observations(facts).where("observation_week IS NOT NULL")
+    is_named = F.col("category").isNotNull() & (F.col("seller_id") != ALL)
+    lines = lines.groupBy(*lines.columns).agg(F.bool_or(is_named).alias("has_seller_row"))
+    return cleaning.zero_fill(lines, LINE_MEASURES) if zero_fill else lines
+
+
+def _line_totals() -> dict[str, Column]:
+    """Aggregates of lines that can be added up further, unlike a mean or a rounded amount."""
+    return {
+        "customers": F.count("customer_id"),
+        "orders": F.count("order_id"),
+        "timed_lines": F.count("delivery_time_in_days"),
+        "days": F.sum("delivery_time_in_days"),
+        "positions": F.sum("order_item_id"),
+        "freight_cents": F.sum(to_cents("freight_value")),
+        "total_cents": F.sum(to_cents("total_price")),
+    }
+
+
+def _add_up(lines: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    return lines.groupBy(*keys).agg(*[total.alias(name) for name, total in _line_totals().items()])
+
+
+def _as_report(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        *REPORT_KEY,
+        F.coalesce("customers", F.lit(0)).alias("number_of_customers"),
+        two_place_mean("days", "timed_lines").alias("average_delivery_time_in_days"),
+        F.coalesce("orders", F.lit(0)).alias("number_of_orders"),
+        F.col("positions").alias("item_inventory"),
+        from_cents("freight_cents").alias("total_transport_price"),
+        from_cents("total_cents").alias("total_value"),
+    )
+
+
+def by_frequency(weekly: DataFrame) -> DataFrame:
+    """Each row twice: under its `observation_week`, and under that week's month."""
+    periods = {MONTHLY: month_end("observation_week"), WEEKLY: "observation_week"}
+    return expand_frequencies(weekly, periods)
+
+
+def _seller_rows(lines: DataFrame) -> DataFrame:
+    named = lines.where("has_seller_row").withColumnRenamed("seller_id", "seller")
+    return _as_report(_add_up(by_frequency(named), *REPORT_KEY))
+
 
-    A rolled-up label reads 'All'. So does a null one, so a key can occur more than once until
-    `merge_subtotals` has run.
+def _subtotals(lines: DataFrame, zero_fill: bool) -> DataFrame:
+    """Every aggregate whose seller reads 'All', be it rolled up, null or really so named.
+
+    Lines are first added up per category and week. Gap filling and the grouping sets then work on
+    a table that the calendar bounds, instead of on six copies of every line.
     """
+    seller = F.when(F.col("has_seller_row"), _NAMED_SELLERS).otherwise(F.col("seller_id"))
+    weeks = _add_up(lines, "category", "observation_week", seller.alias("seller"))
+    weeks = fill_gaps(weeks, ["category"], "observation_week")
+    if zero_fill:
+        # An empty week stands for one line without ids whose measures are all 0.
+        weeks = cleaning.zero_fill(weeks.fillna({"timed_lines": 1}), list(_line_totals()))
     period = ["period_end_date", "frequency"]
     levels = [period, [*period, "category"], [*period, "category", "seller"]]
-    return (
-        expand_frequencies(lines.withColumnRenamed("seller_id", "seller"), PERIODS)
+    return _as_report(
+        by_frequency(weeks)
         .groupingSets(levels, *REPORT_KEY)
-        .agg(
-            F.count("customer_id").alias("number_of_customers"),
-            two_place_mean("delivery_time_in_days").alias("average_delivery_time_in_days"),
-            F.count("order_id").alias("number_of_orders"),
-            F.sum("order_item_id").alias("item_inventory"),
-            from_cents(F.sum(to_cents("freight_value"))).alias("total_transport_price"),
-            from_cents(F.sum(to_cents("total_price"))).alias("total_value"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in _line_totals()])
         .fillna(ALL, subset=["category", "seller"])
+        .where(F.col("seller") == ALL)
     )
 
 
+def sales_rollup(facts: DataFrame, zero_fill: bool = False) -> DataFrame:
+    """Aggregate the gap-filled lines per week and month: overall, by category, and by its sellers.
+
+    A rolled-up label reads 'All'. So does a null one, so a key can occur more than once.
+    """
+    lines = _distinct_lines(facts, zero_fill)
+    return _seller_rows(lines).unionByName(_subtotals(lines, zero_fill))
+
+
 def merge_subtotals(rollup: DataFrame) -> DataFrame:
     """Leave one row per key: the greatest counts and mean, and the added sums.
 
     Identical rows count once. Lines without a seller thus enter their category's sums twice when
-    other sellers stand beside them, as they do in the reports that this one replaces. Only rows
-    labelled 'All' can collide, so the far more numerous seller rows skip the shuffle.
+    other sellers stand beside them, which is what dashboards have always shown.
     """
-    is_subtotal = F.col("seller") == ALL
-    subtotals = (
-        rollup.where(is_subtotal)
-        .repartition(*REPORT_KEY)
+    return (
+        rollup.repartition(*REPORT_KEY)
         .distinct()
         .groupBy(*REPORT_KEY)
         .agg(
@@ -104,19 +165,21 @@ def merge_subtotals(rollup: DataFrame) -> DataFrame:
             from_cents(F.sum(to_cents("total_value"))).alias("total_value"),
         )
     )
-    return rollup.where(~is_subtotal).unionByName(subtotals)
 
 
-def sales_analysis(facts: DataFrame, zero_fill: bool = False) -> DataFrame:
+def sales_analysis(facts: DataFrame, zero_fill: bool = False, by_seller: bool = True) -> DataFrame:
     """The sales report: one row per period, frequency, category and seller.
 
     An empty week has counts of 0 and null measures. With `zero_fill`, missing measures count as 0
-    instead, which suits charts but lowers the mean delivery time of periods with gaps.
+    instead, which suits charts but lowers the mean delivery time of periods with gaps. Without
+    `by_seller` it holds only the overall and category rows, which are a tiny share of the whole.
+
+    This equals `merge_subtotals(sales_rollup(...))`. As only rows labelled 'All' can share a key,
+    the seller rows skip the merge and its shuffle.
     """
-    lines = gap_filled_lines(facts)
-    if zero_fill:
-        lines = cleaning.zero_fill(lines, LINE_MEASURES)
-    return merge_subtotals(sales_rollup(lines))
+    lines = _distinct_lines(facts, zero_fill)
+    subtotals = merge_subtotals(_subtotals(lines, zero_fill))
+    return _seller_rows(lines).unionByName(subtotals) if by_seller else subtotals
 
 
 def slice_metrics(
@@ -125,10 +188,7 @@ def slice_metrics(
     level: Literal["total", "category", "seller"],
     category: str | None = None,
 ) -> DataFrame:
-    """The report's rows of one frequency and level, optionally of one category.
-
-    On a report that is not stored, Spark skips computing the rows that this leaves out.
-    """
+    """The report's rows of one frequency and level, optionally of one category."""
     all_categories, all_sellers = F.col("category") == ALL, F.col("seller") == ALL
     levels = {
         "total": all_sellers & all_categories,

@@ -60,15 +60,14 @@ def zero_filled_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def lines_by_frequency(spark: SparkSession, source: str) -> DataFrame:
     """Gap-filled lines, once under their week and once under their month."""
-    return timeseries.expand_frequencies(queries.gap_filled_lines(spark, source), report.PERIODS)
+    return report.by_frequency(queries.gap_filled_lines(spark, source))
 
 
 def unmerged_rollup(spark: SparkSession, source: str) -> DataFrame:
     """The report's aggregates before those with the same labels are merged."""
-    return report.sales_rollup(queries.gap_filled_lines(spark, source))
+    return report.sales_rollup(queries.sold_lines(spark, source))
 
 
 def monthly_category_sales(spark: SparkSession, source: str) -> DataFrame:
     """The monthly category rows of the zero-filled report, which rankings and charts read."""
-    rows = queries.sales_analysis_zero_filled(spark, source)
-    return report.slice_metrics(rows, report.MONTHLY, "category")
+    return report.slice_metrics(queries.category_sales(spark, source), report.MONTHLY, "category")

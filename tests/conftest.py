@@ -9,7 +9,7 @@ import pytest
 
 from cartlens.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import write_location
+from tests.support import scattered_session, write_location
 
 
 @pytest.fixture(scope="session")
@@ -30,11 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def scattered(spark):
-    """A session that treats small tables like large ones: many partitions and no broadcasts."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
+    return scattered_session(spark)
 
 
 @pytest.fixture(scope="session")

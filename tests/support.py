@@ -16,6 +16,14 @@ day = date.fromisoformat
 at = datetime.fromisoformat
 
 
+def scattered_session(spark):
+    """A session that treats small tables like large ones: many partitions and no broadcasts."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def arrow_table(name, rows):
     """A raw table from dicts; a column that a dict leaves out is null."""
     schema = to_arrow_schema(RAW_SCHEMAS[name])
