@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlens.functions import ColumnOrName, as_column
 from cartlens.operators.cleaning import merge_by_key
 from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import KeyLayout
 
 
 def log_scale(amount: ColumnOrName) -> Column:
@@ -24,7 +25,8 @@ def with_contents(merged_orders: DataFrame, items: DataFrame, products: DataFram
     position = F.col("order_item_id")
     line = F.struct(position.isNull().alias("unnumbered"), position, "seller_id", "product_id")
     contents = (
-        items.distinct()
+        KeyLayout.measure("order_id", items)
+        .distinct(items)
         .groupBy("order_id")
         .agg(
             F.min(line).alias("first"),

@@ -60,7 +60,7 @@ def recommend_products(history: DataFrame, offers: int = 10) -> DataFrame:
     first `offers` new products of the list that gives it its score, so a list is read only that far
     plus the size of the buyer's history.
     """
-    baskets = Baskets.of(history, _BUYER, "product_id")
+    baskets = Baskets.of(snapshot(history), _BUYER, "product_id")
     lists = snapshot(_ranked_lists(baskets))
     owned = baskets.rows.select("basket_name", "name")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import KeyLayout
 from cartlens.sources.scratch import snapshot
 
 _STEPS_PER_SNAPSHOT = 4
@@ -23,37 +24,39 @@ _STEPS_PER_SNAPSHOT = 4
 class Baskets:
     """Baskets whose ids are replaced by numbers, which are cheaper to shuffle.
 
-    - `rows`: each distinct `basket_name` and item `name`.
-    - `sizes`: each `basket_name` with its number (`basket`) and `size`.
+    - `rows`: each distinct `basket_name` and item `name`, with the basket's number and `size`.
     - `items`: each `name` with its number (`item`), `basket_count`, `home` and `strength`, the sum
       of its companions over all its baskets.
     - `members`: the `basket`, `item` and `home` of every membership in a basket of two or more.
     """
 
     rows: DataFrame
-    sizes: DataFrame
     items: DataFrame
     members: DataFrame
+    by_basket: KeyLayout
 
     @classmethod
-    def of(cls, df: DataFrame, basket: str, item: str) -> Baskets:
+    def of(cls, scan: DataFrame, basket: str, item: str) -> Baskets:
         """Index the distinct non-null values of `item` per non-null value of `basket`."""
-        pairs = df.select(basket, item).toDF("basket_name", "name").dropna().distinct()
-        rows = snapshot(pairs.withColumn("row", F.monotonically_increasing_id()))
-        sizes = rows.groupBy("basket_name").agg(
-            F.count("*").alias("size"), F.min("row").alias("basket")
-        )
-        sized = skew_join(rows, sizes, "basket_name")
+        pairs = scan.select(basket, item).toDF("basket_name", "name").dropna()
+        layout = KeyLayout.measure("basket_name", pairs)
+        numbered = layout.distinct(pairs).withColumn("row", F.monotonically_increasing_id())
+        rows = snapshot(layout.with_totals(numbered, size=F.count("*"), basket=F.min("row")))
         items = snapshot(
-            sized.groupBy("name").agg(
+            rows.groupBy("name").agg(
                 F.min("row").alias("item"),
                 F.count("*").alias("basket_count"),
                 F.max(F.struct("size", "basket")).alias("home"),
                 F.sum(F.col("size") - 1).alias("strength"),
             )
         )
-        members = skew_join(sized.where("size > 1"), items, "name").select("basket", "item", "home")
-        return cls(rows, sizes, items, snapshot(members))
+        members = skew_join(rows.where("size > 1"), items, "name").select("basket", "item", "home")
+        return cls(rows, items, snapshot(members), KeyLayout("basket", layout.is_even))
+
+    @property
+    def sizes(self) -> DataFrame:
+        """Each `basket_name` with its number (`basket`) and `size`."""
+        return self.rows.where("row = basket").select("basket_name", "basket", "size")
 
     @property
     def away_from_home(self) -> DataFrame:
@@ -115,22 +118,20 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
 def pagerank(baskets: Baskets, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each `item`'s `score` in the graph that links two items once per basket they share.
 
-    The graph is never built. In each step, items pay into their baskets and then draw each
-    basket's whole sum. A private basket with a negative weight takes an item's own payments back.
+    The graph is never built. In each step, items pay into their baskets, and then draw from each
+    what the others have paid.
     """
     items = baskets.items.where("strength > 0").select("item", "strength")
     even_share = 1 / max(items.count(), 1)
-    shared = baskets.members.select("basket", "item", F.lit(1).alias("weight"))
-    private = baskets.members.groupBy("item").agg((-F.count("*")).alias("weight"))
-    private = private.withColumn("basket", -1 - F.col("item"))
-    links = snapshot(skew_join(shared.unionByName(private), items, "item"))
+    links = snapshot(skew_join(baskets.members.drop("home"), items, "item"))
 
     scores = items.select("item", F.lit(even_share).alias("score"))
-    paid = F.sum(F.col("score") / F.col("strength")).alias("pot")
-    drawn = (1 - damping) * even_share + damping * F.sum(F.col("pot") * F.col("weight"))
+    paid = (F.col("score") / F.col("strength")).alias("paid")
+    drawn = (1 - damping) * even_share + damping * F.sum(F.col("pot") - F.col("paid"))
     for step in range(1, steps + 1):
-        pots = skew_join(links, scores, "item").groupBy("basket").agg(paid)
-        scores = skew_join(links, pots, "basket").groupBy("item").agg(drawn.alias("score"))
+        payments = skew_join(links, scores, "item").select("basket", "item", paid)
+        pots = baskets.by_basket.with_totals(payments, pot=F.sum("paid"))
+        scores = pots.groupBy("item").agg(drawn.alias("score"))
         if step % _STEPS_PER_SNAPSHOT == 0:
             scores = snapshot(scores)
     return scores

@@ -57,9 +57,7 @@ def unmatched_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -
     """
     references = child.groupBy(column).count().toDF("key_value", "row_count").dropna()
     known = parent.select(F.col(key).alias("key_value")).distinct()
-    # Spark would move an anti join ahead of the counting, where a hot key is still many rows.
-    looked_up = references.join(known.withColumn("found", F.lit(True)), "key_value", "left")
-    return looked_up.where("found IS NULL").drop("found")
+    return references.join(known, "key_value", "left_anti")
 
 
 def check_time_order(df: DataFrame, earlier: str, later: str) -> DataFrame:

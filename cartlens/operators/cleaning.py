@@ -54,9 +54,3 @@ def merge_by_key(df: DataFrame, key: str) -> DataFrame:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack results by column name; a column that a part lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)
-
-
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a table that has too few files to occupy the cluster. A larger one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(key) if len(scan.inputFiles()) < cores else scan

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.session import hot_key_rows
+
 # How many of the heaviest keys are salted. This bounds a broadcast and never affects a result.
 _SALTED_KEYS = 10_000
 
@@ -44,14 +46,13 @@ def rows_without_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return skew_join(df, other.select(key).distinct(), key, "left_anti").select(df.columns)
 
 
-def left_join_many(
-    left: DataFrame, right: DataFrame, key: str, rows_per_part: int = 250_000
-) -> DataFrame:
+def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A left join for a right side that may hold very many different rows of one key.
 
     Spark cannot split the right side of an outer join, so such a key is salted: its right rows are
-    dealt into parts of about `rows_per_part`, and its left rows visit every part.
+    dealt into parts that are not hot, and its left rows visit every part.
     """
+    rows_per_part = max(hot_key_rows(right.sparkSession), 1)
     hot_keys = (
         right.where(F.col(key).isNotNull())
         .groupBy(key)

@@ -1,7 +1,7 @@
 """Medians and percentiles by group.
 
 Spark's exact percentile gathers a group's values in one aggregation buffer. The exact operators
-here use it only on groups of a checked size. Otherwise they count each value once and read
+here do that only for groups of a checked size. Otherwise they count each value once and read
 percentiles off the cumulative counts.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators.joins import rows_with_match, rows_without_match
 from cartlens.operators.running import running_totals
+from cartlens.session import hot_key_rows
 from cartlens.sources.scratch import snapshot
 
 # A sketch's rank error is at most the inverse of this.
@@ -78,9 +79,11 @@ def median_by_group(
 
 
 def _gathered_medians(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    medians = [F.median(name).alias(name) for name in columns]
-    rows = df.repartition(key).distinct()
-    return rows.groupBy(key).agg(F.count("*").alias("row_count"), *medians)
+    in_order = [F.sort_array(F.collect_list(name)).alias(name) for name in columns]
+    groups = df.repartition(key).distinct().groupBy(key).agg(F.count("*").alias("rows"), *in_order)
+    lower, upper = F.floor((F.col("rows") - 1) / 2), F.floor(F.col("rows") / 2)
+    medians = [((F.col(name)[lower] + F.col(name)[upper]) / 2).alias(name) for name in columns]
+    return groups.select(key, F.col("rows").alias("row_count"), *medians)
 
 
 def _counted_medians(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -95,14 +98,14 @@ def _counted_medians(df: DataFrame, key: str, columns: Sequence[str]) -> DataFra
     )
 
 
-def distinct_row_medians(df: DataFrame, key: str, gather_limit: int = 100_000) -> DataFrame:
+def distinct_row_medians(df: DataFrame, key: str) -> DataFrame:
     """Over each key's distinct rows, their `row_count` and every other column's midpoint median.
 
-    `df` must hold no nulls. Keys with up to `gather_limit` rows take a single shuffle; only larger
-    ones pay for being spread over many tasks.
+    `df` must hold no nulls. Ordinary keys take a single shuffle; only hot ones pay for being
+    spread over many tasks.
     """
     columns = [name for name in df.columns if name != key]
-    crowded = df.groupBy(key).count().where(F.col("count") > gather_limit)
+    crowded = df.groupBy(key).count().where(F.col("count") > hot_key_rows(df.sparkSession))
     if crowded.isEmpty():
         return _gathered_medians(df, key, columns)
     crowded = snapshot(crowded)

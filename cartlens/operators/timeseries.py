@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cartlens.functions import ColumnOrName, as_column
 from cartlens.functions.dates import month_end, months_apart
 from cartlens.functions.money import from_cents, rounded_quotient, to_cents
+from cartlens.operators.cleaning import union_all
 
 DAYS_PER_WEEK = 7
 
@@ -68,29 +69,25 @@ def add_empty_periods(
 
 
 def fill_gaps(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Put the distinct rows of each series on its weekly timeline, flagging the empty weeks.
+    """Put the rows of each series on its weekly timeline, flagging the empty weeks.
 
     An empty week gets one row with `is_interpolated` true and nulls elsewhere. A row with a null
     key matches no week, so such a series loses its rows and keeps a timeline of gaps. Undated rows
     are dropped.
 
-    Rows are never shuffled by series, which may be few and large: gaps are worked out from weekly
-    counts and appended. Both parts read the same shuffle, so `df` is computed once.
+    Rows are never shuffled by series, which may be few and large. The gaps are worked out from the
+    distinct weeks and appended, so `df` is read twice.
     """
     has_key = reduce(operator.and_, [F.col(key).isNotNull() for key in keys])
-    rows = (
-        df.where(F.col(time).isNotNull())
-        .groupBy(*df.columns)
-        .agg(F.count_if(has_key).alias("_matches"))
+    rows = df.where(F.col(time).isNotNull())
+    timelines = add_empty_periods(rows.select(*keys, time).distinct(), keys, time)
+    gaps = timelines.where(F.col("is_interpolated") | ~has_key)
+    return union_all(
+        [
+            rows.where(has_key).withColumn("is_interpolated", F.lit(False)),
+            gaps.withColumn("is_interpolated", F.lit(True)),
+        ]
     )
-    weeks = rows.groupBy(*keys, time).agg(F.sum("_matches").alias("_matches"))
-    gaps = (
-        add_empty_periods(weeks, keys, time)
-        .where("coalesce(_matches, 0) = 0")
-        .select(*keys, time, F.lit(True).alias("is_interpolated"))
-    )
-    matched = rows.where("_matches > 0").select(*df.columns, F.lit(False).alias("is_interpolated"))
-    return matched.unionByName(gaps, allowMissingColumns=True)
 
 
 def expand_frequencies(df: DataFrame, periods: Mapping[str, ColumnOrName]) -> DataFrame:

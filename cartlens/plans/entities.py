@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.labels import SCORE_LABELS, or_unknown
-from cartlens.operators.cleaning import drop_duplicate_rows, merge_by_key
+from cartlens.operators.cleaning import merge_by_key
 from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import KeyLayout
 from cartlens.plans.mart.staging import stg_reviews
 
 DELIVERED = "delivered"
@@ -34,9 +35,10 @@ def dated_orders(orders: DataFrame) -> DataFrame:
     return delivered_orders(orders).where("order_purchase_timestamp IS NOT NULL")
 
 
-def lines_of(merged_orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The distinct lines of some orders, each beside its order's columns."""
-    return skew_join(drop_duplicate_rows(items), merged_orders, "order_id")
+def lines_of(merged_orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct item or payment lines of some orders, each beside its order's columns."""
+    by_order = KeyLayout.measure("order_id", lines)
+    return by_order.join(by_order.distinct(lines), merged_orders)
 
 
 def translate_categories(products: DataFrame, category_names: DataFrame) -> DataFrame:
@@ -75,7 +77,8 @@ def with_buyer(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def valid_reviews(reviews: DataFrame) -> DataFrame:
     """The staged reviews whose score is on the rating scale."""
-    return stg_reviews(reviews).where(F.col("review_score").isin(list(SCORE_LABELS)))
+    staged = stg_reviews(KeyLayout.measure("order_id", reviews).gather(reviews))
+    return staged.where(F.col("review_score").isin(list(SCORE_LABELS)))
 
 
 def with_score(merged_orders: DataFrame, reviews: DataFrame, how: str = "inner") -> DataFrame:

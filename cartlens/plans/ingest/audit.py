@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from cartlens.functions.parsing import parse_value
 from cartlens.functions.records import split_fields, split_records
-from cartlens.operators.cleaning import use_all_cores
+from cartlens.operators.layout import use_all_cores
 from cartlens.sources.schemas import EXPORT_SCHEMAS
 
 

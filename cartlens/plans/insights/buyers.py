@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_end, months_apart, purchase_date
 from cartlens.functions.money import from_cents, line_cents
-from cartlens.operators.cleaning import merge_by_key
+from cartlens.operators.cleaning import union_all
 from cartlens.operators.graph import connected_components
 from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import KeyLayout
 from cartlens.operators.quantiles import percentile_of, value_distribution
 from cartlens.plans.entities import dated_orders, with_buyer
 from cartlens.sources.scratch import snapshot
@@ -42,7 +43,8 @@ def buyer_rfm_scores(orders: DataFrame, customers: DataFrame, items: DataFrame)
     A buyer is ahead of a whole fifth exactly when their value exceeds that fifth's last one, so
     the exact quintiles decide the grades and the buyers themselves need no sorting.
     """
-    spend = items.distinct().groupBy("order_id").agg(F.sum(line_cents()).alias("cents"))
+    lines = KeyLayout.measure("order_id", items).distinct(items)
+    spend = lines.groupBy("order_id").agg(F.sum(line_cents()).alias("cents"))
     buyers = snapshot(
         with_buyer(dated_orders(orders).join(spend, "order_id", "left"), customers)
         .groupBy(BUYER)
@@ -77,9 +79,10 @@ def buyer_identity_clusters(customers: DataFrame) -> DataFrame:
     Each id is linked only to the least id on its record, which connects the same groups as all
     pairs would.
     """
-    filed = customers.select("customer_id", BUYER).where(F.col(BUYER).isNotNull()).distinct()
-    owners = merge_by_key(filed.toDF("customer_id", "owner"), "customer_id")
-    links = snapshot(skew_join(filed, owners, "customer_id", "left").select(BUYER, "owner"))
+    by_record = KeyLayout.measure("customer_id", customers)
+    pairs = customers.select("customer_id", BUYER).where(F.col(BUYER).isNotNull())
+    filed = by_record.with_totals(by_record.distinct(pairs.dropna()), owner=F.min(BUYER))
+    links = snapshot(union_all([filed, pairs.where("customer_id IS NULL")]).drop("customer_id"))
     roots = connected_components(links, BUYER, "owner").toDF(BUYER, "root")
 
     # A record lies in one group only, so counting it at its owner counts it once.

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.dates import delivery_days, elapsed_seconds, month_end, purchase_date
 from cartlens.operators.cleaning import union_all
-from cartlens.operators.joins import skew_join
 from cartlens.operators.quantiles import percentile_of, value_distribution
 from cartlens.operators.regression import fit_additive_effects
-from cartlens.plans.entities import CALLED_OFF, dated_orders, delivered_orders, with_customer_state
+from cartlens.plans.entities import (
+    CALLED_OFF,
+    dated_orders,
+    delivered_orders,
+    lines_of,
+    with_customer_state,
+)
 from cartlens.sources.scratch import snapshot
 
 _SECONDS_PER_HOUR = 3600
@@ -127,8 +132,8 @@ def delivery_time_effects(
 ) -> DataFrame:
     """How many delivery days each seller and each destination state adds to the overall mean."""
     timed = delivered_orders(orders).withColumn("days", delivery_days()).where("days IS NOT NULL")
-    parcels = items.select("order_id", "seller_id").dropna().distinct()
-    observations = skew_join(parcels, with_customer_state(timed, customers), "order_id")
+    parcels = items.select("order_id", "seller_id").dropna()
+    observations = lines_of(with_customer_state(timed, customers), parcels)
     fit = fit_additive_effects(observations, "days", "seller_id", "customer_state", sweeps)
     return union_all(
         effects.toDF("label", "observation_count", "effect_days").select(

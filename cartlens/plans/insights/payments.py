@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_end
 from cartlens.functions.labels import or_unknown
 from cartlens.functions.money import cents_or_zero, from_cents, line_cents
-from cartlens.operators.cleaning import union_all
-from cartlens.operators.joins import skew_join
-from cartlens.plans.entities import dated_orders
+from cartlens.operators.layout import KeyLayout
+from cartlens.plans.entities import dated_orders, lines_of
 
 
 def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Set what each order's lines cost against what was paid for it.
 
-    Lines and payments are stacked into one ledger rather than joined, so neither multiplies the
-    other.
+    Lines and payments are added up per order before they meet, so neither multiplies the other.
     """
-    ledger = union_all(
-        [
-            items.distinct().select("order_id", line_cents().alias("due")),
-            payments.distinct().select("order_id", cents_or_zero("payment_value").alias("paid")),
-        ]
-    )
-    due, paid = (F.coalesce(F.sum(side), F.lit(0)) for side in ("due", "paid"))
+    by_order = KeyLayout.measure("order_id", items, payments)
+
+    def per_order(rows: DataFrame, cents: Column) -> DataFrame:
+        distinct = by_order.distinct(rows.where("order_id IS NOT NULL"))
+        return distinct.groupBy("order_id").agg(F.count("*"), F.sum(cents))
+
+    bills = per_order(items, line_cents()).toDF("order_id", "line_count", "due")
+    receipts = per_order(payments, cents_or_zero("payment_value"))
+    receipts = receipts.toDF("order_id", "payment_count", "paid")
     outcome = (
         F.when(F.col("line_count") == 0, "no_lines")
         .when(F.col("payment_count") == 0, "no_payment")
@@ -34,14 +34,15 @@ def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
         .otherwise("balanced")
     )
     return (
-        ledger.where("order_id IS NOT NULL")
-        .groupBy("order_id")
-        .agg(
-            F.count("due").alias("line_count"),
-            F.count("paid").alias("payment_count"),
-            from_cents(due).alias("amount_due"),
-            from_cents(paid).alias("amount_paid"),
-            from_cents(paid - due).alias("difference"),
+        bills.join(receipts, "order_id", "full")
+        .fillna(0)
+        .select(
+            "order_id",
+            "line_count",
+            "payment_count",
+            from_cents("due").alias("amount_due"),
+            from_cents("paid").alias("amount_paid"),
+            from_cents(F.col("paid") - F.col("due")).alias("difference"),
         )
         .withColumn("outcome", outcome)
     )
@@ -51,7 +52,7 @@ def payment_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Split each purchase month's paid value by payment type, with mean installments."""
     month_total = F.sum("cents").over(Window.partitionBy("month_end_date"))
     return (
-        skew_join(payments.distinct(), dated_orders(orders), "order_id")
+        lines_of(dated_orders(orders), payments)
         .groupBy(
             month_end().alias("month_end_date"), or_unknown("payment_type").alias("payment_type")
         )

@@ -9,7 +9,7 @@ from cartlens.functions.dates import delay_days, delivery_days, purchase_date
 from cartlens.functions.labels import ALL, bucket_delivery_delay, is_low_score
 from cartlens.functions.parsing import is_clean_score
 from cartlens.functions.text import distinct_terms
-from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import KeyLayout
 from cartlens.plans.entities import (
     delivered_orders,
     product_categories,
@@ -69,12 +69,13 @@ def category_satisfaction(
     reviews: DataFrame,
 ) -> DataFrame:
     """Review scores by category and punctuality. An order counts once in each of its categories."""
+    by_order = KeyLayout.measure("order_id", items)
     lines = with_category(items, product_categories(products, category_names))
     punctuality = bucket_delivery_delay(delay_days()).alias("delivery_status")
     outcomes = delivered_orders(orders).select("order_id", punctuality)
     scored = with_score(outcomes, reviews, "left")
     return (
-        skew_join(lines.select("order_id", "category").distinct(), scored, "order_id")
+        by_order.join(by_order.distinct(lines.select("order_id", "category")), scored)
         .groupBy("category", "delivery_status")
         .agg(
             F.count("*").alias("order_count"),

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from cartlens.functions.dates import delay_days, delivery_days
 from cartlens.functions.money import cents_or_zero, from_cents
 from cartlens.operators.cleaning import merge_by_key, union_all
-from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import KeyLayout
 from cartlens.operators.running import running_totals
 from cartlens.plans.entities import delivered_orders, valid_reviews, with_score
 
 
 def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each seller's sales, punctuality and review score. The means count each order once."""
+    by_order = KeyLayout.measure("order_id", items)
     parcels = (
-        items.where("seller_id IS NOT NULL")
-        .distinct()
+        by_order.distinct(items.where("seller_id IS NOT NULL"))
         .groupBy("order_id", "seller_id")
         .agg(F.count("*").alias("lines"), F.sum(cents_or_zero("price")).alias("cents"))
     )
@@ -26,7 +26,7 @@ def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame) ->
     )
     scored = with_score(outcomes, reviews, "left")
     return (
-        skew_join(parcels, scored, "order_id")
+        by_order.join(parcels, scored)
         .groupBy("seller_id")
         .agg(
             F.sum("lines").alias("line_count"),
@@ -48,9 +48,10 @@ def seller_rating_at_purchase(
     one timeline, where a rating enters the totals when it is answered and leaves the recent ones
     when it has aged, and each purchase reads the running totals.
     """
-    pairs = items.select("order_id", "seller_id").dropna().distinct()
+    by_order = KeyLayout.measure("order_id", items, reviews)
+    pairs = by_order.distinct(items.select("order_id", "seller_id").dropna())
     bought = orders.select("order_id", F.col("order_purchase_timestamp").alias("time")).dropna()
-    purchases = skew_join(pairs, merge_by_key(bought, "order_id"), "order_id")
+    purchases = by_order.join(pairs, merge_by_key(bought, "order_id"))
 
     answers = (
         valid_reviews(reviews)
@@ -58,7 +59,7 @@ def seller_rating_at_purchase(
         .select("order_id", "review_answer_timestamp", "review_score")
     )
     ratings = (
-        skew_join(answers, pairs, "order_id")
+        by_order.join(answers, pairs)
         .groupBy("seller_id", "review_answer_timestamp")
         .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
     )

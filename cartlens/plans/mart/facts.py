@@ -17,6 +17,7 @@ from cartlens.functions.labels import ALL, bucket_delivery_delay, or_unknown
 from cartlens.functions.money import two_place_mean
 from cartlens.operators.cleaning import filter_period
 from cartlens.operators.joins import left_join_many, skew_join
+from cartlens.operators.layout import KeyLayout
 from cartlens.operators.quantiles import percentile_of, value_distribution
 from cartlens.plans.entities import filter_status
 
@@ -27,21 +28,29 @@ COUNTRY = "Brazil"
 
 STATE_MONTH = ("month_end_date", "state", "iso_code")
 _DAYS = "delivery_length_days"
+_UNMEASURED = KeyLayout("order_id")
 
 
 def attach_calendar(orders: DataFrame, dates: DataFrame) -> DataFrame:
-    """Add the purchase day's key and period ends. Purchases outside the calendar drop out."""
+    """Add the purchase day's key and period ends. Purchases outside the calendar drop out.
+
+    The calendar is broadcast: it has one row per day, however many orders there are.
+    """
     days = dates.select(
         F.col("date_day").alias("order_purchase_date"),
         F.col("date_id").alias("purchase_date_id"),
         "week_end_date",
         "month_end_date",
     )
-    return skew_join(orders, days, "order_purchase_date")
+    return orders.join(F.broadcast(days), "order_purchase_date")
 
 
-def attach_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def attach_reviews(
+    orders: DataFrame, reviews: DataFrame, by_order: KeyLayout = _UNMEASURED
+) -> DataFrame:
     """One row per order and review; an unreviewed order appears once, with null review columns."""
+    if by_order.is_even:
+        return by_order.join(orders, reviews, "left")
     return left_join_many(orders, reviews, "order_id")
 
 
@@ -51,6 +60,7 @@ def fct_reviews(
     dates: DataFrame,
     first_month: date = FIRST_MONTH,
     last_month: date = LAST_MONTH,
+    by_order: KeyLayout = _UNMEASURED,
 ) -> DataFrame:
     """Staged, delivered orders of the reporting months, with their reviews and calendar periods.
 
@@ -59,7 +69,7 @@ def fct_reviews(
     reported_days = filter_period(dates, "month_end_date", first_month, last_month)
     dated = attach_calendar(filter_status(orders), reported_days)
     labels = ["order_id", "customer_id", "order_status"]
-    return attach_reviews(dated, reviews).select(
+    return attach_reviews(dated, reviews, by_order).select(
         *labels,
         "purchase_date_id",
         *[name for name in (*orders.columns, *reviews.columns) if name not in labels],

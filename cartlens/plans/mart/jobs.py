@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators.checks import quality_report
 from cartlens.operators.cleaning import union_all
+from cartlens.operators.layout import KeyLayout
 from cartlens.operators.profiling import table_shape
 from cartlens.plans.mart import dimensions, facts, staging
 from cartlens.plans.mart.quality import MART_CHECKS
@@ -81,16 +82,25 @@ def read_states(spark: SparkSession, lookup: str) -> DataFrame:
     return dimensions.dim_states(read_raw_table(spark, lookup, "state_lookup"))
 
 
-def review_facts(spark: SparkSession, staged: Models) -> DataFrame:
-    """The review fact of staged orders and reviews, for the default period and not yet stored."""
-    dates = dimensions.dim_dates(spark)
-    return facts.fct_reviews(staged["stg_orders"], staged["stg_reviews"], dates)
+def review_facts(spark: SparkSession, source: str) -> DataFrame:
+    """A location's review fact for the default period, not yet stored.
+
+    Staging and the join share their shuffles, as both work order by order.
+    """
+    orders, reviews = read_raw(spark, source, "market_orders", "order_reviews")
+    by_order = KeyLayout.measure("order_id", orders, reviews)
+    return facts.fct_reviews(
+        staging.stg_orders(by_order.gather(orders)),
+        staging.stg_reviews(by_order.gather(reviews)),
+        dimensions.dim_dates(spark),
+        by_order=by_order,
+    )
 
 
 def facts_and_customers(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     """A location's review fact and staged customers, which the mart's summaries start from."""
-    staged = staging_models(spark, source)
-    return review_facts(spark, staged), staged["stg_customers"]
+    customers = staging.stg_customers(read_raw_table(spark, source, "customers"))
+    return review_facts(spark, source), customers
 
 
 def publish(spark: SparkSession, target: str, models: Mapping[str, DataFrame]) -> Models:
@@ -153,7 +163,8 @@ def check_review_mart(
     """Run every check on the mart that a source location gives, without publishing anything."""
     models = {"dim_states": read_states(spark, state_lookup or source)}
     models |= _evaluate_once(spark, staging_models(spark, source))
-    reviews = review_facts(spark, models)
+    dates = dimensions.dim_dates(spark)
+    reviews = facts.fct_reviews(models["stg_orders"], models["stg_reviews"], dates)
     models["fct_orders_reviews"] = facts.fct_orders_reviews(reviews, models["stg_customers"])
     return quality_report(models, MART_CHECKS)
 

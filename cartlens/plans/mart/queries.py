@@ -38,8 +38,7 @@ def dim_states(spark: SparkSession, source: str) -> DataFrame:
 
 def fct_reviews(spark: SparkSession, source: str) -> DataFrame:
     """Store the fact of delivered orders and their reviews in scratch space and return it."""
-    models = jobs.staging_models(spark, source, "stg_orders", "stg_reviews")
-    return _published(spark, "fct_reviews", jobs.review_facts(spark, models))
+    return _published(spark, "fct_reviews", jobs.review_facts(spark, source))
 
 
 def fct_orders_reviews(spark: SparkSession, source: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import delivery_days, month_end, purchase_date, sales_week
 from cartlens.functions.money import from_cents, line_cents
 from cartlens.operators.cleaning import union_all
-from cartlens.operators.joins import rows_with_match, skew_join
+from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import KeyLayout
 from cartlens.plans.entities import DELIVERED, filter_status, translate_categories
 
 # The fact's inputs, in the order in which the functions below take them.
@@ -24,8 +27,20 @@ _ORDER_COLUMNS = (
     "week_end_date",
     "month_end_date",
 )
-_ITEM_COLUMNS = ("order_item_id", "seller_id", "price", "freight_value", "total_price")
-_PAYMENT_COLUMNS = ("payment_sequential", "payment_type", "payment_value")
+_FACT_COLUMNS = (
+    "order_id",
+    "product_id",
+    *_ORDER_COLUMNS,
+    "order_item_id",
+    "seller_id",
+    "price",
+    "freight_value",
+    "total_price",
+    "product_category_name",
+    "payment_sequential",
+    "payment_type",
+    "payment_value",
+)
 
 
 def add_total_price(items: DataFrame) -> DataFrame:
@@ -44,17 +59,24 @@ def enrich_orders(orders: DataFrame) -> DataFrame:
     return filter_status(orders).withColumns(periods).select("order_id", *_ORDER_COLUMNS)
 
 
-def join_order_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per matching order, item and product row, with the category under its English name.
+def _categorized_lines(items: DataFrame, products: DataFrame) -> DataFrame:
+    english = F.col("product_category_name_english").alias("product_category_name")
+    return skew_join(add_total_price(items), products.select("product_id", english), "product_id")
+
+
+def _distinct_categories(products: DataFrame, category_names: DataFrame) -> DataFrame:
+    translated = translate_categories(products, category_names)
+    return translated.select("product_id", "product_category_name_english").distinct()
+
+
+def join_order_lines(
+    orders: DataFrame, lines: DataFrame, payments: DataFrame, by_order: KeyLayout
+) -> DataFrame:
+    """One row per matching enriched order, categorized line and payment.
 
-    Items meet their product while they are still narrow, and only then gain the order's columns.
+    Lines have met their product beforehand, so both joins here are on the order.
     """
-    english = F.col("product_category_name_english").alias("product_category_name")
-    lines = skew_join(add_total_price(items), products.select("product_id", english), "product_id")
-    carried = [name for name in orders.columns if name not in ("order_id", *_ORDER_COLUMNS)]
-    return skew_join(lines, orders, "order_id").select(
-        "order_id", "product_id", *_ORDER_COLUMNS, *_ITEM_COLUMNS, "product_category_name", *carried
-    )
+    return by_order.join(lines, by_order.join(orders, payments)).select(*_FACT_COLUMNS)
 
 
 def order_line_facts(
@@ -64,15 +86,15 @@ def order_line_facts(
     products: DataFrame,
     category_names: DataFrame,
 ) -> DataFrame:
-    """One row per delivered order line and payment.
+    """One row per delivered order line and payment, with the category under its English name.
 
     Nothing is deduplicated: a line repeats for each payment and each repeated input row, so
     summing this table overstates money. Lines without a payment or a translated category drop
     out; `sales_exclusion_audit` accounts for them.
     """
-    payments = payments.select("order_id", *_PAYMENT_COLUMNS)
-    paid_orders = skew_join(enrich_orders(orders), payments, "order_id")
-    return join_order_lines(paid_orders, items, translate_categories(products, category_names))
+    by_order = KeyLayout.measure("order_id", orders, items, payments)
+    lines = _categorized_lines(items, translate_categories(products, category_names))
+    return join_order_lines(enrich_orders(orders), lines, payments, by_order)
 
 
 def distinct_line_facts(
@@ -81,12 +103,20 @@ def distinct_line_facts(
     payments: DataFrame,
     products: DataFrame,
     category_names: DataFrame,
+    columns: Sequence[str] = _FACT_COLUMNS,
 ) -> DataFrame:
-    """The fact without exact copies, which are dropped before the joins can multiply them."""
-    payments = payments.select("order_id", *_PAYMENT_COLUMNS).distinct()
-    paid_orders = skew_join(enrich_orders(orders).distinct(), payments, "order_id")
-    items = items.drop("shipping_limit_date").distinct()
-    return join_order_lines(paid_orders, items, _distinct_categories(products, category_names))
+    """The fact's distinct rows, or those of some of its `columns` and the order id.
+
+    Copies are dropped before the joins can multiply them.
+    """
+    by_order = KeyLayout.measure("order_id", orders, items, payments)
+    wanted = list(dict.fromkeys(["order_id", *columns]))
+    lines = _categorized_lines(items, _distinct_categories(products, category_names))
+    orders, lines, payments = (
+        by_order.distinct(side.select([name for name in wanted if name in side.columns]))
+        for side in (enrich_orders(orders), lines, payments)
+    )
+    return by_order.join(lines, by_order.join(orders, payments)).select(wanted)
 
 
 def sold_lines(
@@ -96,18 +126,19 @@ def sold_lines(
     products: DataFrame,
     category_names: DataFrame,
 ) -> DataFrame:
-    """The fact without its payment columns, for readers that ignore repeated rows.
+    """The fact's columns that the sales report reads, for readers that ignore repeated rows.
 
     It holds the same distinct rows, but neither payments nor copies of orders and products
     multiply them.
     """
-    paid_orders = rows_with_match(enrich_orders(orders).distinct(), payments, "order_id")
-    return join_order_lines(paid_orders, items, _distinct_categories(products, category_names))
-
-
-def _distinct_categories(products: DataFrame, category_names: DataFrame) -> DataFrame:
-    translated = translate_categories(products, category_names)
-    return translated.select("product_id", "product_category_name_english").distinct()
+    by_order = KeyLayout.measure("order_id", orders, items)
+    versions = enrich_orders(orders).select(
+        "order_id", "customer_id", "delivery_time_in_days", "week_end_date"
+    )
+    paid = payments.select("order_id").distinct()
+    paid_orders = by_order.join(by_order.distinct(versions), paid, "left_semi")
+    lines = _categorized_lines(items, _distinct_categories(products, category_names))
+    return by_order.join(lines.drop("shipping_limit_date"), paid_orders)
 
 
 def sales_exclusion_audit(
@@ -147,7 +178,8 @@ def sales_exclusion_audit(
     )
     flagged = skew_join(items, product_flags, "product_id", "left")
     return (
-        skew_join(flagged, order_flags, "order_id", "left")
+        KeyLayout.measure("order_id", items)
+        .join(flagged, order_flags, "left")
         .groupBy(reason.alias("reason"))
         .agg(
             F.count("*").alias("line_count"),

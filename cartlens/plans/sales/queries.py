@@ -11,7 +11,7 @@ from cartlens.sources.tables import read_raw, table_path
 
 
 def sold_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The sales fact without its payment columns, which most reports start from."""
+    """The sold lines without their payments, which most reports start from."""
     return facts.sold_lines(*read_raw(spark, source, *facts.SALES_SOURCES))
 
 
@@ -46,7 +46,8 @@ def distinct_line_facts(spark: SparkSession, source: str) -> DataFrame:
 def fact_value_domains(spark: SparkSession, source: str) -> DataFrame:
     """The statuses, payment types and categories that occur in the sales fact."""
     columns = ["order_status", "payment_type", "product_category_name"]
-    return distinct_values(distinct_line_facts(spark, source), columns)
+    tables = read_raw(spark, source, *facts.SALES_SOURCES)
+    return distinct_values(facts.distinct_line_facts(*tables, columns), columns)
 
 
 def sales_exclusion_audit(spark: SparkSession, source: str) -> DataFrame:

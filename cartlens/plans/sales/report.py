@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cartlens.functions import ColumnOrName
 from cartlens.functions.dates import month_end
 from cartlens.functions.labels import ALL
 from cartlens.functions.money import from_cents, to_cents, two_place_mean
 from cartlens.operators import cleaning
 from cartlens.operators.timeseries import expand_frequencies, fill_gaps
+from cartlens.sources.scratch import snapshot
 
 WEEKLY = "WEEKLY"
 MONTHLY = "MONTHLY"
@@ -33,9 +33,7 @@ _LINE_COLUMNS = (
     "total_price",
 )
 LINE_MEASURES = ("delivery_time_in_days", "order_item_id", "freight_value", "total_price")
-
-# Stands in for all sellers that have rows of their own, while the subtotals are computed.
-_NAMED_SELLERS = "named"
+_WEEKLY_KEY = ("observation_week", "category", "seller")
 
 
 def select_observations(facts: DataFrame, *details: str) -> DataFrame:
@@ -48,12 +46,16 @@ def select_observations(facts: DataFrame, *details: str) -> DataFrame:
     )
 
 
+def _distinct_lines(facts: DataFrame) -> DataFrame:
+    return select_observations(facts).where("observation_week IS NOT NULL").distinct()
+
+
 def gap_filled_lines(facts: DataFrame) -> DataFrame:
     """Each sold line once, plus a flagged row for every empty week within a category's range.
 
     Lines of a category without an English name are left out, and all its weeks count as empty.
     """
-    return fill_gaps(select_observations(facts), ["category"], "observation_week").select(
+    return fill_gaps(snapshot(_distinct_lines(facts)), ["category"], "observation_week").select(
         "observation_week",
         month_end("observation_week").alias("observation_month"),
         "category",
@@ -62,16 +64,10 @@ def gap_filled_lines(facts: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_lines(facts: DataFrame, zero_fill: bool) -> DataFrame:
-    """Each dated line once. One that `has_seller_row` is also reported under its own seller.
-
-    The flag is an aggregate so that Spark does not filter on it ahead of the shuffle. Seller rows
-    and subtotals then read the same shuffle, and the fact is computed once.
-    """
-    lines = select_observations(facts).where("observation_week IS NOT NULL")
-    is_named = F.col("category").isNotNull() & (F.col("seller_id") != ALL)
-    lines = lines.groupBy(*lines.columns).agg(F.bool_or(is_named).alias("has_seller_row"))
-    return cleaning.zero_fill(lines, LINE_MEASURES) if zero_fill else lines
+def by_frequency(weekly: DataFrame) -> DataFrame:
+    """Each row twice: under its `observation_week`, and under that week's month."""
+    periods = {MONTHLY: month_end("observation_week"), WEEKLY: "observation_week"}
+    return expand_frequencies(weekly, periods)
 
 
 def _line_totals() -> dict[str, Column]:
@@ -87,8 +83,8 @@ def _line_totals() -> dict[str, Column]:
     }
 
 
-def _add_up(lines: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    return lines.groupBy(*keys).agg(*[total.alias(name) for name, total in _line_totals().items()])
+def _add_up(groups: GroupedData) -> DataFrame:
+    return groups.agg(*[F.sum(name).alias(name) for name in _line_totals()])
 
 
 def _as_report(totals: DataFrame) -> DataFrame:
@@ -103,38 +99,52 @@ def _as_report(totals: DataFrame) -> DataFrame:
     )
 
 
-def by_frequency(weekly: DataFrame) -> DataFrame:
-    """Each row twice: under its `observation_week`, and under that week's month."""
-    periods = {MONTHLY: month_end("observation_week"), WEEKLY: "observation_week"}
-    return expand_frequencies(weekly, periods)
+def _pool_named_sellers(rows: DataFrame) -> DataFrame:
+    """Put all sellers under one name, except those that the report shows as 'All'."""
+    seller = F.col("seller")
+    return rows.withColumn("seller", F.when(seller != ALL, "named").otherwise(seller))
 
 
-def _seller_rows(lines: DataFrame) -> DataFrame:
-    named = lines.where("has_seller_row").withColumnRenamed("seller_id", "seller")
-    return _as_report(_add_up(by_frequency(named), *REPORT_KEY))
+def _weekly_totals(facts: DataFrame, zero_fill: bool, by_seller: bool) -> DataFrame:
+    """The one pass over the fact. Every row of the report is derived from these stored totals."""
+    lines = _distinct_lines(facts).withColumnRenamed("seller_id", "seller")
+    if zero_fill:
+        lines = cleaning.zero_fill(lines, LINE_MEASURES)
+    if not by_seller:
+        lines = _pool_named_sellers(lines)
+    totals = [total.alias(name) for name, total in _line_totals().items()]
+    return snapshot(lines.groupBy(*_WEEKLY_KEY).agg(*totals))
+
+
+def _seller_rows(weekly: DataFrame) -> DataFrame:
+    named = weekly.where(F.col("category").isNotNull() & (F.col("seller") != ALL))
+    weeks = named.withColumnRenamed("observation_week", "period_end_date")
+    month = month_end("observation_week").alias("period_end_date")
+    months = _add_up(named.groupBy(month, "category", "seller"))
+    return _as_report(
+        cleaning.union_all(
+            rows.withColumn("frequency", F.lit(frequency))
+            for frequency, rows in {WEEKLY: weeks, MONTHLY: months}.items()
+        )
+    )
 
 
-def _subtotals(lines: DataFrame, zero_fill: bool) -> DataFrame:
+def _subtotals(weekly: DataFrame, zero_fill: bool) -> DataFrame:
     """Every aggregate whose seller reads 'All', be it rolled up, null or really so named.
 
-    Lines are first added up per category and week. Gap filling and the grouping sets then work on
-    a table that the calendar bounds, instead of on six copies of every line.
+    With the other sellers pooled, gap filling and the grouping sets work on a table that the
+    calendar bounds, instead of on six copies of every line.
     """
-    seller = F.when(F.col("has_seller_row"), _NAMED_SELLERS).otherwise(F.col("seller_id"))
-    weeks = _add_up(lines, "category", "observation_week", seller.alias("seller"))
+    weeks = _add_up(_pool_named_sellers(weekly).groupBy(*_WEEKLY_KEY))
     weeks = fill_gaps(weeks, ["category"], "observation_week")
     if zero_fill:
         # An empty week stands for one line without ids whose measures are all 0.
         weeks = cleaning.zero_fill(weeks.fillna({"timed_lines": 1}), list(_line_totals()))
     period = ["period_end_date", "frequency"]
     levels = [period, [*period, "category"], [*period, "category", "seller"]]
-    return _as_report(
-        by_frequency(weeks)
-        .groupingSets(levels, *REPORT_KEY)
-        .agg(*[F.sum(name).alias(name) for name in _line_totals()])
-        .fillna(ALL, subset=["category", "seller"])
-        .where(F.col("seller") == ALL)
-    )
+    totals = _add_up(by_frequency(weeks).groupingSets(levels, *REPORT_KEY))
+    labelled = totals.fillna(ALL, subset=["category", "seller"])
+    return _as_report(labelled.where(F.col("seller") == ALL))
 
 
 def sales_rollup(facts: DataFrame, zero_fill: bool = False) -> DataFrame:
@@ -142,8 +152,8 @@ def sales_rollup(facts: DataFrame, zero_fill: bool = False) -> DataFrame:
 
     A rolled-up label reads 'All'. So does a null one, so a key can occur more than once.
     """
-    lines = _distinct_lines(facts, zero_fill)
-    return _seller_rows(lines).unionByName(_subtotals(lines, zero_fill))
+    weekly = _weekly_totals(facts, zero_fill, by_seller=True)
+    return _seller_rows(weekly).unionByName(_subtotals(weekly, zero_fill))
 
 
 def merge_subtotals(rollup: DataFrame) -> DataFrame:
@@ -177,9 +187,9 @@ def sales_analysis(facts: DataFrame, zero_fill: bool = False, by_seller: bool =
     This equals `merge_subtotals(sales_rollup(...))`. As only rows labelled 'All' can share a key,
     the seller rows skip the merge and its shuffle.
     """
-    lines = _distinct_lines(facts, zero_fill)
-    subtotals = merge_subtotals(_subtotals(lines, zero_fill))
-    return _seller_rows(lines).unionByName(subtotals) if by_seller else subtotals
+    weekly = _weekly_totals(facts, zero_fill, by_seller)
+    subtotals = merge_subtotals(_subtotals(weekly, zero_fill))
+    return _seller_rows(weekly).unionByName(subtotals) if by_seller else subtotals
 
 
 def slice_metrics(

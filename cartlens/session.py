@@ -17,11 +17,20 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The library's own setting: how many rows of one key are too many for one task.
+HOT_KEY_ROWS = "spark.cartlens.hotKeyRows"
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows beyond which a key is spread over several tasks. At 0 every key is."""
+    return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
+
 
 def build_session(
     name: str = "cartlens", master: str | None = None, settings: Mapping[str, str] | None = None

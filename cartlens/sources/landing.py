@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.records import ends_within_quotes, split_records
-from cartlens.operators.cleaning import use_all_cores
+from cartlens.operators.layout import use_all_cores
 from cartlens.sources import files
 from cartlens.sources.csv_files import BUNDLED, FILE_ID
 from cartlens.sources.scratch import scratch_path

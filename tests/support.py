@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartlens.definitions import sql_definition
+from cartlens.operators.layout import HOT_KEY_ROWS
 from cartlens.sources.schemas import RAW_SCHEMAS
 
 day = date.fromisoformat
@@ -17,8 +18,9 @@ at = datetime.fromisoformat
 
 
 def scattered_session(spark):
-    """A session that treats small tables like large ones: many partitions and no broadcasts."""
+    """A session that plans small tables like large ones with hot keys, and broadcasts none."""
     session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS, "0")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
