@@ -1,5 +1,7 @@
 """Suggesting a product's category from its size and listing."""
 
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.parsing import parse_score
 from cartlens.operators.cleaning import merge_by_key
-from cartlens.operators.ranking import first_n
+from cartlens.sources.scratch import snapshot
 
 _NUMERIC_COLUMNS = (
     "product_weight_g",
@@ -27,11 +29,14 @@ def _features() -> Column:
 
 
 def _training_moments(listed: DataFrame, folds: int) -> DataFrame:
-    """For each fold and category, the features' power sums over the products of all other folds."""
+    """For each fold and category, the features' power sums over the products of all other folds.
+
+    Unlisted products form an extra fold, numbered `folds`, which learns from every listed one.
+    """
     features = [F.col("features")[index] for index in range(_FEATURE_COUNT)]
     powers = [F.pow(feature, power) for power in range(3) for feature in features]
     sums = [F.coalesce(F.sum(power), F.lit(0.0)) for power in powers]
-    others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(folds)), F.col("fold"))
     return (
         listed.groupBy("fold", "listed_category")
         .agg(F.count("*").alias("products"), F.array(*sums).alias("sums"))
@@ -60,43 +65,74 @@ def _fit(categories: list[Row]) -> dict[str, np.ndarray]:
     }
 
 
-def impute_product_category(
-    products: DataFrame, folds: int = 10, max_categories: int = 2000
-) -> DataFrame:
-    """Predict every product's category by Gaussian naive Bayes, skipping missing measurements.
+def _best_match(moments: list[Row]) -> Column:
+    """A product's likeliest of some categories, with its log-weight and that of all of them."""
+    by_fold = groupby(sorted(moments), lambda row: row.fold)
+    models = {fold: _fit(list(rows)) for fold, rows in by_fold}
 
-    Products are dealt into folds, and each fold is predicted by a model of the others. So no
-    product sees its own label, and the listed ones measure the quality. A model is fitted from
-    sums, and knows its `max_categories` commonest categories, which bounds what is sent to tasks.
-    """
-    catalogue = merge_by_key(products, "product_id").select(
-        "product_id",
-        F.col("product_category_name").alias("listed_category"),
-        F.pmod(F.hash("product_id"), F.lit(folds)).alias("fold"),
-        _features().alias("features"),
-    )
-    moments = _training_moments(catalogue.where("listed_category IS NOT NULL"), folds)
-    commonest = first_n(moments, [F.desc("products"), "listed_category"], max_categories, ["fold"])
-    known = sorted(commonest.collect())
-    models = {
-        fold: _fit([row for row in known if row.fold == fold]) for fold in {r.fold for r in known}
-    }
-
-    @F.pandas_udf("predicted_category string, confidence double")
+    @F.pandas_udf("weight double, name string, total double")
     def classify(fold: pd.Series, features: pd.Series) -> pd.DataFrame:
-        names, confidence = np.full(len(fold), None), np.zeros(len(fold))
+        names, (weights, totals) = np.full(len(fold), None), np.full((2, len(fold)), -np.inf)
         for number in models.keys() & set(fold):
             model, chosen = models[number], (fold == number).to_numpy()
             values = np.stack(features[chosen].to_numpy()).astype(float)
-            pull = model["means"] / model["variances"]
+            known, values = np.isfinite(values), np.nan_to_num(values)
+            means, variances = model["means"], model["variances"]
             scores = (
                 model["log_priors"]
-                + np.nan_to_num(values) @ pull.T
-                - np.isfinite(values) @ (pull * model["means"]).T / 2
+                + values @ (means / variances).T
+                - known @ (means**2 / variances + np.log(variances)).T / 2
+                - (values**2 / variances).sum(axis=1, keepdims=True) / 2
             )
-            names[chosen] = model["names"][scores.argmax(axis=1)]
-            confidence[chosen] = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        return pd.DataFrame({"predicted_category": names, "confidence": confidence})
+            best = scores.max(axis=1)
+            names[chosen], weights[chosen] = model["names"][scores.argmax(axis=1)], best
+            totals[chosen] = best + np.log(np.exp(scores - best[:, None]).sum(axis=1))
+        return pd.DataFrame({"weight": weights, "name": names, "total": totals})
+
+    return classify("fold", "features")
+
 
-    guessed = catalogue.withColumn("guess", classify("fold", "features"))
-    return guessed.select("product_id", "listed_category", "guess.*")
+def _better_match(one: Column, other: Column) -> Column:
+    high, low = (pick(one["total"], other["total"]) for pick in (F.greatest, F.least))
+    total = F.nanvl(high + F.log1p(F.exp(low - high)), high)
+    return F.greatest(one, other).withField("total", total)
+
+
+def impute_product_category(
+    products: DataFrame, folds: int = 10, categories_per_pass: int = 2000
+) -> DataFrame:
+    """Predict every product's category by Gaussian naive Bayes, skipping missing measurements.
+
+    Listed products are dealt into folds, and each fold is predicted by a model of the others. So no
+    product sees its own label, and the listed ones measure the quality. Models are fitted from
+    sums. Tasks get about `categories_per_pass` categories at a time, and keep the best match.
+    """
+    listed = F.col("product_category_name")
+    fold = F.when(listed.isNull(), folds).otherwise(F.pmod(F.hash("product_id"), F.lit(folds)))
+    catalogue = snapshot(
+        merge_by_key(products, "product_id").select(
+            "product_id",
+            listed.alias("listed_category"),
+            fold.alias("fold"),
+            _features().alias("features"),
+        )
+    )
+    examples = catalogue.where("listed_category IS NOT NULL")
+    passes = examples.select("listed_category").distinct().count() // categories_per_pass + 1
+
+    def best_of_pass(number: int) -> Column:
+        is_due = F.pmod(F.hash("listed_category"), F.lit(passes)) == number
+        return _best_match(_training_moments(examples.where(is_due), folds).collect())
+
+    matched = catalogue.withColumn("match", best_of_pass(0))
+    for number in range(1, passes):
+        rivals = matched.withColumn("rival", best_of_pass(number))
+        better = _better_match(F.col("match"), F.col("rival"))
+        matched = snapshot(rivals.withColumn("match", better).drop("rival"))
+    confidence = F.nanvl(F.exp(F.col("match.weight") - F.col("match.total")), F.lit(0.0))
+    return matched.select(
+        "product_id",
+        "listed_category",
+        F.col("match.name").alias("predicted_category"),
+        confidence.alias("confidence"),
+    )

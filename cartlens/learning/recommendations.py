@@ -1,4 +1,9 @@
-"""Which products to offer each buyer next."""
+"""Which products to offer each buyer next.
+
+Buyers with similar histories are grouped by MinHash (Das et al., "Google News Personalization",
+2007), and are offered what their groups bought. Products are never paired with each other, so the
+work is linear in the history even if one buyer holds a third of it.
+"""
 
 from __future__ import annotations
 
@@ -9,19 +14,19 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.dates import purchase_date
 from cartlens.learning import DEFAULT_CUTOFF
-from cartlens.operators.baskets import Baskets, repeated_pairs
-from cartlens.operators.cleaning import union_all
 from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import KeyLayout
 from cartlens.operators.running import running_totals
 from cartlens.plans.entities import dated_orders, with_buyer
 from cartlens.sources.scratch import snapshot
 
 _BUYER = "customer_unique_id"
-# A cue that every buyer has, whose list is the ranking by popularity.
-_ANYONE = -1
-# Every cue starts with this many buyers who bought nothing else, which tames rare products.
-_PRIOR_BUYERS = 5
-_PAGE_SIZE = 4
+# The group that every buyer is in, whose list is the ranking by popularity.
+EVERYONE = 0
+# Every other group starts with this many members who bought nothing, which tames small groups.
+_PRIOR_MEMBERS = 5
+# Lists are looked up in pages of this many products. One page serves most buyers.
+_PAGE_SIZE = 16
 
 
 def purchase_history(
@@ -32,56 +37,71 @@ def purchase_history(
     return skew_join(items, bought, "order_id").select(_BUYER, "product_id")
 
 
-def _ranked_lists(baskets: Baskets) -> DataFrame:
-    """For each `cue`, the products that its buyers also bought, by the share of them who did."""
-    both_ways = F.expr("inline(array((one AS cue, other AS item), (other AS cue, one AS item)))")
-    cues = baskets.items.select(F.col("item").alias("cue"), "basket_count")
-    confidence = F.col("shared") / (F.col("basket_count") + _PRIOR_BUYERS)
-    rules = skew_join(repeated_pairs(baskets).select(both_ways, "shared"), cues, "cue")
-    rules = rules.select("cue", "item", confidence.alias("score"))
-    popularity = F.try_divide("basket_count", baskets.sizes.agg(F.count("*")).scalar())
-    lists = union_all(
-        [
-            skew_join(rules, baskets.items, "item").select("cue", "name", "score"),
-            baskets.items.select(F.lit(_ANYONE).alias("cue"), "name", popularity.alias("score")),
-        ]
+def buyer_groups(owned: DataFrame, hashes: int = 8) -> DataFrame:
+    """Each buyer of some distinct purchases, with the `size` of their history and their `groups`.
+
+    Each hash function picks one of the buyer's products, which names a group. Two buyers get the
+    same pick with a chance equal to the overlap of their histories.
+    """
+    product = F.xxhash64("product_id")
+    picks = [F.min_by(product, F.xxhash64(product, F.lit(seed))) for seed in range(hashes)]
+    groups = F.array_distinct(F.array(F.lit(EVERYONE), *picks))
+    return owned.groupBy(_BUYER).agg(F.count("*").alias("size"), groups.alias("groups"))
+
+
+def _memberships(buyers: DataFrame) -> DataFrame:
+    return buyers.withColumn("group", F.explode("groups")).drop("groups")
+
+
+def _list_pages(owned: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Each group's products by the share of its members who bought them, cut into pages."""
+    is_everyone = F.col("group") == EVERYONE
+    bought = (
+        _memberships(skew_join(owned, buyers, _BUYER))
+        .groupBy("group", "product_id")
+        .agg(F.count("*").alias("bought"))
+        .where(is_everyone | (F.col("bought") > 1))
+    )
+    members = F.count("*") + F.when(is_everyone, 0).otherwise(_PRIOR_MEMBERS)
+    groups = _memberships(buyers).groupBy("group").agg(members.alias("members"))
+    scores = skew_join(bought, groups, "group").select(
+        "group", "product_id", (F.col("bought") / F.col("members")).alias("score")
+    )
+    entries = snapshot(scores).withColumn("entries", F.lit(1))
+    ranked = running_totals(entries, ["group"], [F.desc("score"), "product_id"], ["entries"])
+    place = F.col("running_entries")
+    return ranked.groupBy("group", F.ceil(place / _PAGE_SIZE).alias("page")).agg(
+        F.collect_list(F.struct(place.alias("place"), "product_id", "score")).alias("entries")
     )
-    entries = snapshot(lists).withColumn("entries", F.lit(1))
-    return running_totals(entries, ["cue"], [F.desc("score"), "name"], ["entries"])
 
 
 def recommend_products(history: DataFrame, offers: int = 10) -> DataFrame:
     """Each buyer's best `offers` among the products that they have not bought.
 
-    A product's score is the strongest reason to offer it: the share who bought it among the buyers
-    of any one product in the history, or among all buyers. A reason needs two buyers to count.
+    A product's score is the greatest share of its buyers in any of the buyer's groups, or among all
+    buyers. Within a group it takes two buyers to count.
 
     The result is exact, yet no buyer is scored against the whole catalogue. An offer is among the
     first `offers` new products of the list that gives it its score, so a list is read only that far
     plus the size of the buyer's history.
     """
-    baskets = Baskets.of(snapshot(history), _BUYER, "product_id")
-    lists = snapshot(_ranked_lists(baskets))
-    owned = baskets.rows.select("basket_name", "name")
-
-    own_cues = skew_join(owned, baskets.items, "name").select("basket_name", "item")
-    shared_cue = baskets.sizes.select("basket_name", F.lit(_ANYONE).alias("item"))
-    cues = union_all([own_cues, shared_cue]).withColumnRenamed("item", "cue")
-    lengths = lists.where("running_entries = 1").select("cue", "total_entries")
-    depth = F.least(F.col("size") + offers, "total_entries")
-    pages = skew_join(skew_join(cues, lengths, "cue"), baskets.sizes, "basket_name").select(
-        "basket_name", "cue", F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE_SIZE))).alias("page")
-    )
-    paged_lists = lists.withColumn("page", F.ceil(F.col("running_entries") / _PAGE_SIZE))
-    candidates = (
-        skew_join(pages, paged_lists, ["cue", "page"])
-        .groupBy("basket_name", "name")
-        .agg(F.max("score").alias("score"))
-    )
-    rank = F.row_number().over(Window.partitionBy("basket_name").orderBy(F.desc("score"), "name"))
+    owned = snapshot(history.select(_BUYER, "product_id").dropna().distinct())
+    buyers = snapshot(buyer_groups(owned))
+    depth = F.col("size") + offers
+    pages = F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE_SIZE)))
+    wanted = _memberships(buyers).withColumn("page", pages)
+    found = skew_join(wanted, _list_pages(owned, buyers), ["group", "page"])
+
+    # What a buyer owns joins their candidates with an infinite score, which marks it for removal.
+    candidates = found.select("*", F.inline("entries")).where(F.col("place") <= depth)
+    marked = owned.withColumn("score", F.lit(float("inf")))
+    rank = F.row_number().over(Window.partitionBy(_BUYER).orderBy(F.desc("score"), "product_id"))
     return (
-        candidates.join(owned, ["basket_name", "name"], "left_anti")
-        .select("basket_name", rank, "name", "score")
-        .toDF(_BUYER, "offer_rank", "product_id", "score")
+        KeyLayout.measure(_BUYER, owned)
+        .gather(candidates.select(marked.columns).unionByName(marked))
+        .groupBy(_BUYER, "product_id")
+        .agg(F.max("score").alias("score"))
+        .where("score <= 1")
+        .select(_BUYER, rank.alias("offer_rank"), "product_id", "score")
         .where(F.col("offer_rank") <= offers)
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import skew_join
@@ -54,9 +54,9 @@ class Baskets:
         return cls(rows, items, snapshot(members), KeyLayout("basket", layout.is_even))
 
     @property
-    def sizes(self) -> DataFrame:
-        """Each `basket_name` with its number (`basket`) and `size`."""
-        return self.rows.where("row = basket").select("basket_name", "basket", "size")
+    def count(self) -> Column:
+        """The number of baskets, as a subquery."""
+        return self.rows.agg(F.count_if(F.col("row") == F.col("basket"))).scalar()
 
     @property
     def away_from_home(self) -> DataFrame:

@@ -51,7 +51,6 @@ def products_bought_together(items: DataFrame) -> DataFrame:
         pairs = skew_join(pairs, products.toDF(side, f"{side}_product"), side)
     a, b = F.least("one_product", "other_product"), F.greatest("one_product", "other_product")
     confidence = F.col("shared") / a["basket_count"]
-    all_baskets = baskets.sizes.agg(F.count("*")).scalar()
     return pairs.select(
         a["name"].alias("product_a"),
         b["name"].alias("product_b"),
@@ -59,7 +58,7 @@ def products_bought_together(items: DataFrame) -> DataFrame:
         a["basket_count"].alias("orders_a"),
         b["basket_count"].alias("orders_b"),
         confidence.alias("confidence"),
-        (confidence * all_baskets / b["basket_count"]).alias("lift"),
+        (confidence * baskets.count / b["basket_count"]).alias("lift"),
     )
 
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartlens.definitions import sql_definition
-from cartlens.operators.layout import HOT_KEY_ROWS
+from cartlens.session import HOT_KEY_ROWS
 from cartlens.sources.schemas import RAW_SCHEMAS
 
 day = date.fromisoformat

@@ -3,7 +3,6 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import permutations
 
 import numpy as np
 import pytest
@@ -230,6 +229,18 @@ def test_no_product_is_predicted_from_its_own_label(spark):
     assert (result.listed_category != result.predicted_category).all()
 
 
+def test_every_category_can_be_predicted_however_many_there_are(spark):
+    rows = [
+        {"product_id": f"p{n}/{k}", "product_category_name": f"c{n}", "product_weight_g": 2.0**n}
+        for n in range(12)
+        for k in range(8)
+    ]
+    products = raw(spark, "products", rows)
+    result = frame(categories.impute_product_category(products, categories_per_pass=5))
+    assert (result.listed_category == result.predicted_category).all()
+    assert result.confidence.between(0.99, 1).all()
+
+
 def test_no_category_is_suggested_without_examples(spark):
     products = raw(spark, "products", [{"product_id": "p", "product_weight_g": -1.0}])
     assert rows_of(categories.impute_product_category(products)) == [("p", None, None, 0.0)]
@@ -255,13 +266,20 @@ def test_recommendations_beat_the_best_sellers(spark, large):
 def test_recommendations_equal_scoring_every_product(scattered, awkward):
     history, _ = purchases(awkward)
     buyers = Counter(product for owned in history.values() for product in owned)
-    shared = Counter(pair for owned in history.values() for pair in permutations(owned, 2))
+    pairs = [(buyer, product) for buyer, owned in history.items() for product in owned]
+    pairs = scattered.createDataFrame(pairs, ["customer_unique_id", "product_id"])
+    groups = dict(rows_of(recommendations.buyer_groups(pairs), "customer_unique_id", "groups"))
     expected = []
     for buyer, owned in history.items():
-
-        def score(product, owned=owned):
-            cues = [cue for cue in owned if shared[cue, product] > 1]
-            reasons = [shared[cue, product] / (buyers[cue] + 5) for cue in cues]
+        circles = [
+            [history[other] for other in history if group in groups[other]]
+            for group in set(groups[buyer]) - {recommendations.EVERYONE}
+        ]
+        assert 1 <= len(circles) <= 8 and all(set.intersection(*circle) for circle in circles)
+
+        def score(product, circles=circles):
+            counts = [(sum(product in other for other in circle), len(circle)) for circle in circles]
+            reasons = [bought / (members + 5) for bought, members in counts if bought > 1]
             return max([*reasons, buyers[product] / len(history)])
 
         ranked = sorted(buyers.keys() - owned, key=lambda product: (-score(product), product))
@@ -269,6 +287,14 @@ def test_recommendations_equal_scoring_every_product(scattered, awkward):
     assert rows_of(queries.recommend_products(scattered, awkward)) == sorted(expected)
 
 
+def test_two_huge_histories_are_not_expanded_into_pairs(spark):
+    """They share five billion pairs of products."""
+    both = spark.range(100_000).selectExpr("explode(array('one', 'other'))", "string(id)")
+    history = both.union(spark.createDataFrame([("one", "extra"), ("newcomer", "extra")]))
+    offers = recommendations.recommend_products(history.toDF("customer_unique_id", "product_id"))
+    assert Counter(rows_of(offers, "customer_unique_id")) == {("newcomer",): 10, ("other",): 1}
+
+
 def test_a_buyer_who_has_everything_gets_no_offer(spark):
     history = [("all", "a"), ("all", "b"), ("some", "a"), (None, "c"), ("none", None)]
     history = spark.createDataFrame(history, "customer_unique_id string, product_id string")
