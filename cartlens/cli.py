@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.learning import DEFAULT_CUTOFF
 from cartlens.learning import jobs as learning
@@ -16,13 +16,13 @@ from cartlens.operators.checks import failed_checks
 from cartlens.plans.changes import jobs as changes
 from cartlens.plans.ingest import jobs as ingest
 from cartlens.plans.mart import jobs as mart
-from cartlens.plans.refresh.jobs import refresh_all
+from cartlens.plans.refresh.jobs import open_warehouse, refresh_all
 from cartlens.plans.sales import jobs as sales
 from cartlens.registry import all_queries
 from cartlens.session import build_session
 from cartlens.sources.landing import stage_landing_files
 from cartlens.sources.schemas import EXPORT_SCHEMAS
-from cartlens.sources.scratch import snapshot
+from cartlens.sources.scratch import snapshot, temporary_scratch
 from cartlens.sources.tables import read_raw_table, read_table, write_table
 from cartlens.streaming import jobs as streaming
 from cartlens.streaming.runtime import StreamTarget, wait_for
@@ -39,6 +39,8 @@ _ARGUMENTS = {
     "output_table": "path or catalog name of the table to create or replace",
     "updates_table": "path or catalog name of the order updates to apply",
     "model_folder": "folder of the trained models",
+    "warehouse": "target folder of an earlier refresh",
+    "statement": "a Spark SQL query",
 }
 
 
@@ -110,15 +112,24 @@ def _score(spark: SparkSession, options: Options) -> None:
     )
 
 
-def _query(spark: SparkSession, options: Options) -> None:
-    """Run any query on a source location, and store its result or show its first rows."""
-    result = all_queries()[options.name](spark, options.source)
-    if options.output_table:
-        write_table(result, options.output_table)
+def _deliver(result: DataFrame, output_table: str | None) -> None:
+    if output_table:
+        write_table(result, output_table)
     else:
         result.show(truncate=False)
 
 
+def _query(spark: SparkSession, options: Options) -> None:
+    """Run any query on a source location, and store its result or show its first rows."""
+    _deliver(all_queries()[options.name](spark, options.source), options.output_table)
+
+
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Run SQL on the tables and views of a refresh, and store the result or show its first rows."""
+    open_warehouse(spark, options.warehouse)
+    _deliver(spark.sql(options.statement), options.output_table)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartlens", description="Marketplace analytics on Spark.")
     commands = parser.add_subparsers(metavar="command", required=True)
@@ -169,6 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--since", type=date.fromisoformat, required=True, help="first purchase day to score")
 
     add("query", _query, "source", "--output-table", name=sorted(all_queries()))
+
+    add("sql", _sql, "warehouse", "statement", "--output-table")
     return parser
 
 
@@ -177,4 +190,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartlens").setLevel(logging.INFO)
-    return options.run(build_session(), options) or 0
+    spark = build_session()
+    with temporary_scratch(spark):
+        return options.run(spark, options) or 0

@@ -17,7 +17,7 @@ from cartlens.learning import DEFAULT_CUTOFF
 from cartlens.operators.joins import skew_join
 from cartlens.operators.layout import KeyLayout
 from cartlens.operators.running import running_totals
-from cartlens.plans.entities import dated_orders, with_buyer
+from cartlens.plans.entities import dated_orders, lines_of, with_buyer
 from cartlens.sources.scratch import snapshot
 
 _BUYER = "customer_unique_id"
@@ -32,9 +32,9 @@ _PAGE_SIZE = 16
 def purchase_history(
     orders: DataFrame, customers: DataFrame, items: DataFrame, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """The buyer and product of every line of the orders bought before `cutoff`."""
+    """The buyer and the products of every order that was bought before `cutoff`."""
     bought = with_buyer(dated_orders(orders).where(purchase_date() < cutoff), customers)
-    return skew_join(items, bought, "order_id").select(_BUYER, "product_id")
+    return lines_of(bought, items.select("order_id", "product_id")).select(_BUYER, "product_id")
 
 
 def buyer_groups(owned: DataFrame, hashes: int = 8) -> DataFrame:

@@ -66,6 +66,13 @@ class KeyLayout:
         """Remove exact copies."""
         return self.gather(df).distinct()
 
+    def thin_out(self, df: DataFrame) -> DataFrame:
+        """Remove exact copies early, but only if there may be a flood of them.
+
+        Copies compress so well that Spark, which judges skew by bytes, underrates them.
+        """
+        return df if self.is_even else df.distinct()
+
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the key. A side that was not measured must have one row per key."""
         if self.is_even:

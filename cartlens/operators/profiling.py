@@ -28,13 +28,16 @@ def profile_columns(
     return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
+def stack_tables(profiles: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack the profiles of several tables, told apart by `table_name`."""
+    return union_all(df.select(F.lit(name).alias("table_name"), "*") for name, df in profiles.items())
+
+
 def for_each_table(
     tables: Mapping[str, DataFrame], profile: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Stack one profile of several tables, told apart by `table_name`."""
-    return union_all(
-        profile(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()
-    )
+    """The same profile of several tables, stacked."""
+    return stack_tables({name: profile(df) for name, df in tables.items()})
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -83,3 +86,27 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every value that occurs in the named columns, as text; null is listed too."""
     texts = df.select(*[F.col(name).cast("string") for name in columns])
     return texts.unpivot([], list(columns), "column_name", "column_value").distinct()
+
+
+def key_conflicts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each other column, how many keys have rows with different values in it.
+
+    Gives `key_count`, `repeated_keys` and `conflicting_keys`. Null differs from any value, and rows
+    with a null in their key are left out.
+    """
+    columns = [name for name in df.columns if name not in keys]
+
+    def varies(name: str) -> Column:
+        some_missing = F.count(name).between(1, F.count("*") - 1)
+        return (some_missing | (F.min(name) < F.max(name))).alias(name)
+
+    def counts(field: StructField) -> dict[str, Column]:
+        return {
+            "key_count": F.count("*"),
+            "repeated_keys": F.count_if(F.col("_rows") > 1),
+            "conflicting_keys": F.count_if(field.name),
+        }
+
+    groups = df.dropna(subset=list(keys)).groupBy(*keys)
+    verdicts = groups.agg(F.count("*").alias("_rows"), *map(varies, columns))
+    return profile_columns(verdicts, counts, columns)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartlens.operators.profiling import for_each_table, profile_columns
+from cartlens.operators.profiling import profile_columns, stack_tables
 from cartlens.session import map_concurrently
 from cartlens.sources import csv_files, files
 from cartlens.sources.landing import staged_folder
@@ -133,8 +133,7 @@ def load_summary(spark: SparkSession, loaded: Mapping[str, DataFrame], target: s
 
         return profile_columns(loaded[table], measures)
 
-    summaries = dict(zip(loaded, map_concurrently(spark, summarize, loaded)))
-    return for_each_table(summaries, lambda summary: summary)
+    return stack_tables(dict(zip(loaded, map_concurrently(spark, summarize, loaded))))
 
 
 def schema_summary(spark: SparkSession, loaded: Mapping[str, DataFrame]) -> DataFrame:

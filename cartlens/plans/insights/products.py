@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.money import cents_or_zero, from_cents
 from cartlens.operators.baskets import Baskets, neighbour_counts, pagerank, repeated_pairs
 from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import KeyLayout
 from cartlens.operators.running import cumulative_ranking
 from cartlens.plans.entities import delivered_orders, lines_of, product_categories
 from cartlens.sources.scratch import snapshot
@@ -81,8 +82,9 @@ def frequent_category_sets(
     An order's basket lists each category once, so the list of categories bounds its size.
     """
     categories = product_categories(products, category_names)
+    lines = items.select("order_id", "product_id").dropna()
     baskets = snapshot(
-        skew_join(items.where("order_id IS NOT NULL"), categories, "product_id")
+        skew_join(KeyLayout.measure("order_id", lines).thin_out(lines), categories, "product_id")
         .groupBy("order_id")
         .agg(F.collect_set("category").alias("items"))
         .select("items")

@@ -9,6 +9,7 @@ from cartlens.plans.insights import (
     delivery,
     estimates,
     geography,
+    lateness,
     payments,
     products,
     satisfaction,
@@ -96,6 +97,24 @@ def delivery_time_effects(spark: SparkSession, source: str) -> DataFrame:
     return delivery.delivery_time_effects(*tables)
 
 
+def late_delivery_causes(spark: SparkSession, source: str) -> DataFrame:
+    """Each month's late orders, split by whether the seller or the carrier lost the time."""
+    tables = read_raw(spark, source, "market_orders", "order_items", "order_reviews")
+    return lateness.late_delivery_causes(*tables)
+
+
+def delivery_promise_accuracy(spark: SparkSession, source: str) -> DataFrame:
+    """Each state's promised and actual delivery days, and the promise that would be kept."""
+    tables = read_raw(spark, source, "market_orders", "customers")
+    return lateness.delivery_promise_accuracy(*tables)
+
+
+def repurchase_after_first_order(spark: SparkSession, source: str) -> DataFrame:
+    """How many buyers come back, by the punctuality and the score of their first order."""
+    tables = read_raw(spark, source, "market_orders", "customers", "order_reviews")
+    return lateness.repurchase_after_first_order(*tables)
+
+
 def zip_centroids(spark: SparkSession, source: str) -> DataFrame:
     """One robust position per zip prefix."""
     return geography.zip_centroids(*read_raw(spark, source, "geolocation"))

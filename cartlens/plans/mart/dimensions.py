@@ -7,8 +7,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.functions.dates import purchase_date
 from cartlens.functions.labels import surrogate_key
+from cartlens.operators.cleaning import merge_by_key
+from cartlens.operators.timeseries import date_spine
 from cartlens.sources.schemas import STATE_LOOKUP
+from cartlens.sources.scratch import snapshot
 
 # The mart's calendar runs from its start up to, but excluding, its end.
 CALENDAR_START = date(2016, 1, 1)
@@ -88,6 +92,19 @@ def dim_dates(
     return calendar_attributes(offsets.select(day.alias("date_day")))
 
 
+def purchase_calendar(orders: DataFrame) -> DataFrame:
+    """The calendar from the first purchase day through the last, with each day's `order_count`.
+
+    It follows the data, so it shows what the mart's fixed calendar leaves out, and the days on
+    which an export went missing. An order counts once, on its earliest purchase day.
+    """
+    purchases = orders.select("order_id", purchase_date().alias("date_day")).dropna()
+    daily = snapshot(merge_by_key(purchases, "order_id").groupBy("date_day").count())
+    days = calendar_attributes(date_spine(daily, [], "date_day", step_days=1))
+    counted = days.join(daily.withColumnRenamed("count", "order_count"), "date_day", "left")
+    return counted.fillna({"order_count": 0})
+
+
 def dim_states(state_lookup: DataFrame) -> DataFrame:
     """One row per state, with its code and region."""
     return state_lookup.select(STATE_LOOKUP.names)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.plans.mart import facts, jobs, quality
+from cartlens.plans.mart import dimensions, facts, jobs, quality
 from cartlens.sources.scratch import scratch_path
+from cartlens.sources.tables import read_raw_table
 
 
 def _published(spark: SparkSession, model: str, rows: DataFrame) -> DataFrame:
@@ -36,6 +37,11 @@ def dim_states(spark: SparkSession, source: str) -> DataFrame:
     return _published(spark, "dim_states", jobs.read_states(spark, source))
 
 
+def purchase_calendar(spark: SparkSession, source: str) -> DataFrame:
+    """The calendar of all days from the first purchase through the last, with their orders."""
+    return dimensions.purchase_calendar(read_raw_table(spark, source, "market_orders"))
+
+
 def fct_reviews(spark: SparkSession, source: str) -> DataFrame:
     """Store the fact of delivered orders and their reviews in scratch space and return it."""
     return _published(spark, "fct_reviews", jobs.review_facts(spark, source))

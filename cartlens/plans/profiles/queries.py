@@ -9,6 +9,15 @@ from cartlens.plans.sales.facts import SALES_SOURCES
 from cartlens.session import map_concurrently
 from cartlens.sources.tables import read_table, table_path
 
+# What should identify a row of each table.
+_INTENDED_KEYS = {
+    "market_orders": ["order_id"],
+    "order_items": ["order_id", "order_item_id"],
+    "order_payments": ["order_id", "payment_sequential"],
+    "products": ["product_id"],
+    "category_names": ["product_category_name"],
+}
+
 
 def _sales_sources(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     paths = [table_path(source, name) for name in SALES_SOURCES]
@@ -34,3 +43,12 @@ def column_statistics(spark: SparkSession, source: str) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, source: str) -> DataFrame:
     """An estimate of every column's distinct values, to tell keys from codes."""
     return profiling.for_each_table(_sales_sources(spark, source), profiling.column_cardinality)
+
+
+def key_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """In which columns the rows that repeat a key disagree, to tell copies from corrections."""
+    profiles = {
+        name: profiling.key_conflicts(table, _INTENDED_KEYS[name])
+        for name, table in _sales_sources(spark, source).items()
+    }
+    return profiling.stack_tables(profiles)

@@ -6,19 +6,31 @@ Below the target, raw tables lie in `raw`, the sales tables in `sales` and the m
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.labels import ALL
 from cartlens.operators.checks import failed_checks
-from cartlens.plans.ingest.jobs import ingest_folder
-from cartlens.plans.mart.jobs import build_review_mart, model_path
+from cartlens.plans.ingest.jobs import ingest_folder, rejects_path
+from cartlens.plans.mart.jobs import (
+    LAYOUT,
+    build_review_mart,
+    model_path,
+    report_path,
+    staging_models,
+)
 from cartlens.plans.sales.jobs import build_line_facts, build_sales_report
 from cartlens.plans.sales.report import MONTHLY, slice_metrics
+from cartlens.session import map_concurrently
 from cartlens.sources import files
-from cartlens.sources.tables import read_table, table_path
+from cartlens.sources.schemas import EXPORT_SCHEMAS
+from cartlens.sources.tables import read_table, table_exists, table_path
+
+Stage = Callable[[], object]
+
+SALES_TABLES = ("order_line_facts", "sales_analysis")
 
 logger = logging.getLogger(__name__)
 
@@ -37,44 +49,67 @@ def monthly_overview(sales_report: DataFrame, satisfaction: DataFrame) -> DataFr
     return sales.join(reviews, "month_end_date", "full")
 
 
+def _run_stages(
+    spark: SparkSession, stages: Mapping[str, Stage], note: str, inputs: list[str], restart: bool
+) -> None:
+    """Run stages in order, skipping those that a stopped run on the same inputs has finished."""
+    earlier = files.read_note(spark, note)
+    resumes = earlier and earlier["inputs"] == inputs and not restart
+    finished = earlier["finished"] if resumes else []
+    for name, run in stages.items():
+        if name in finished:
+            logger.info("Stage %s is already finished", name)
+            continue
+        files.write_note(spark, note, {"inputs": inputs, "finished": finished})
+        logger.info("Running stage %s", name)
+        run()
+        finished.append(name)
+    files.write_note(spark, note, None)
+
+
 def refresh_all(
     spark: SparkSession, raw_folder: str, state_lookup: str, target: str, restart: bool = False
 ) -> DataFrame:
     """Load a raw folder, rebuild everything from it and return the monthly overview.
 
-    A run that stopped is resumed at its first unfinished stage, unless `restart` is set. After a
-    run has finished, the next one starts from the beginning. Every stage checks that its input
-    tables exist and replaces its outputs, so repeating one is harmless. Failing checks are logged
-    and stored with the mart; they do not stop the run.
+    A run that stopped is resumed at its first unfinished stage, unless `restart` is set or the
+    inputs are others. After a run has finished, the next one starts from the beginning. Every stage
+    checks that its input tables exist and replaces its outputs, so repeating one is harmless.
+    Failing checks are logged and stored with the mart; they do not stop the run.
     """
     raw, mart = f"{target}/raw", f"{target}/mart"
-    fact_table = table_path(f"{target}/sales", "order_line_facts")
-    report_table = table_path(f"{target}/sales", "sales_analysis")
+    fact_table, report_table = (table_path(f"{target}/sales", name) for name in SALES_TABLES)
 
     def build_mart() -> None:
         _, report = build_review_mart(spark, raw, mart, state_lookup)
         for check in failed_checks(report):
             logger.warning("Check failed: %s", check)
 
-    stages: dict[str, Callable[[], object]] = {
+    stages: dict[str, Stage] = {
         "raw_tables": lambda: ingest_folder(spark, raw_folder, raw),
         "sales_fact": lambda: build_line_facts(spark, raw, fact_table),
         "sales_report": lambda: build_sales_report(spark, fact_table, report_table),
         "review_mart": build_mart,
     }
-
-    note = f"{target}/_progress.json"
-    finished = [] if restart else files.read_note(spark, note) or []
-    files.write_note(spark, note, finished)
-    for name, run in stages.items():
-        if name in finished:
-            logger.info("Stage %s is already finished", name)
-            continue
-        logger.info("Running stage %s", name)
-        run()
-        finished.append(name)
-        files.write_note(spark, note, finished)
-    files.write_note(spark, note, [])
+    _run_stages(spark, stages, f"{target}/_progress.json", [raw_folder, state_lookup], restart)
 
     satisfaction = read_table(spark, model_path(mart, "fct_orders_reviews"))
     return monthly_overview(read_table(spark, report_table), satisfaction)
+
+
+def open_warehouse(spark: SparkSession, target: str) -> list[str]:
+    """Make what `refresh_all` built available to this session's SQL, and return the names."""
+    raw, mart = f"{target}/raw", f"{target}/mart"
+    paths = {
+        **{name: table_path(raw, name) for name in EXPORT_SCHEMAS},
+        **{f"{name}_rejected": rejects_path(raw, name) for name in EXPORT_SCHEMAS},
+        **{name: table_path(f"{target}/sales", name) for name in SALES_TABLES},
+        **{name: model_path(mart, name) for name in LAYOUT},
+        "quality_report": report_path(mart),
+    }
+    stored = [name for name, path in paths.items() if table_exists(spark, path)]
+    tables = map_concurrently(spark, lambda name: read_table(spark, paths[name]), stored)
+    views = dict(zip(stored, tables)) | staging_models(spark, raw)
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return sorted(views)

@@ -111,7 +111,8 @@ def distinct_line_facts(
     """
     by_order = KeyLayout.measure("order_id", orders, items, payments)
     wanted = list(dict.fromkeys(["order_id", *columns]))
-    lines = _categorized_lines(items, _distinct_categories(products, category_names))
+    categories = _distinct_categories(products, category_names)
+    lines = _categorized_lines(by_order.thin_out(items), categories)
     orders, lines, payments = (
         by_order.distinct(side.select([name for name in wanted if name in side.columns]))
         for side in (enrich_orders(orders), lines, payments)
@@ -133,11 +134,12 @@ def sold_lines(
     """
     by_order = KeyLayout.measure("order_id", orders, items)
     versions = enrich_orders(orders).select(
-        "order_id", "customer_id", "delivery_time_in_days", "week_end_date"
+        "order_id", "customer_id", "delivery_time_in_days", "week_end_date", "month_end_date"
     )
     paid = payments.select("order_id").distinct()
     paid_orders = by_order.join(by_order.distinct(versions), paid, "left_semi")
-    lines = _categorized_lines(items, _distinct_categories(products, category_names))
+    categories = _distinct_categories(products, category_names)
+    lines = _categorized_lines(by_order.thin_out(items), categories)
     return by_order.join(lines.drop("shipping_limit_date"), paid_orders)
 
 

@@ -60,6 +60,11 @@ def gap_filled_lines(spark: SparkSession, source: str) -> DataFrame:
     return report.gap_filled_lines(sold_lines(spark, source))
 
 
+def sales_month_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """What each month's purchases gain and lose on their way into the report's month."""
+    return report.sales_month_bridge(sold_lines(spark, source))
+
+
 def category_week_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Each category's range of sales weeks and the gaps in it."""
     return trends.category_week_coverage(sold_lines(spark, source))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_end
 from cartlens.functions.labels import ALL
-from cartlens.functions.money import from_cents, to_cents, two_place_mean
+from cartlens.functions.money import cents_or_zero, from_cents, to_cents, two_place_mean
 from cartlens.operators import cleaning
 from cartlens.operators.timeseries import expand_frequencies, fill_gaps
 from cartlens.sources.scratch import snapshot
@@ -192,6 +192,35 @@ def sales_analysis(facts: DataFrame, zero_fill: bool = False, by_seller: bool =
     return _seller_rows(weekly).unionByName(subtotals) if by_seller else subtotals
 
 
+def sales_month_bridge(facts: DataFrame) -> DataFrame:
+    """Reconcile each month's purchases with the report, which goes by the month of each Friday.
+
+    `purchased_value` less `moved_out` plus `moved_in` is `reported_value`, the report's overall
+    total of that month. Only a category that is itself named 'All' would count there once more.
+    """
+    flows = (
+        select_observations(facts, "month_end_date")
+        .dropna(subset=["observation_week", "category"])
+        .groupBy("observation_week", "category", *_LINE_COLUMNS)
+        .agg(F.min("month_end_date").alias("bought"))
+        .groupBy("bought", month_end("observation_week").alias("reported"))
+        .agg(F.sum(cents_or_zero("total_price")).alias("cents"))
+        .withColumn("month_end_date", F.explode(F.array_distinct(F.array("bought", "reported"))))
+    )
+    bought_then = F.col("bought") == F.col("month_end_date")
+    reported_then = F.col("reported") == F.col("month_end_date")
+
+    def value_where(condition: Column) -> Column:
+        return from_cents(F.sum(F.when(condition, F.col("cents")).otherwise(0)))
+
+    return flows.groupBy("month_end_date").agg(
+        value_where(bought_then).alias("purchased_value"),
+        value_where(~reported_then).alias("moved_out"),
+        value_where(~bought_then).alias("moved_in"),
+        value_where(reported_then).alias("reported_value"),
+    )
+
+
 def slice_metrics(
     report: DataFrame,
     frequency: str,

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -51,6 +54,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name below `parent`, and remove that folder after the block."""
+    path = f"{parent}/run-{uuid.uuid4().hex}"
+    file_system, own_folder = _locate(spark, path)
+    file_system.mkdirs(own_folder)
+    try:
+        yield path
+    finally:
+        file_system.delete(own_folder, True)
+
+
 def write_note(spark: SparkSession, path: str, value: Any) -> None:
     """Store a small JSON value that records a job's progress."""
     file_system, location = _locate(spark, path)

@@ -1,7 +1,7 @@
 """Working space in the cluster's shared checkpoint folder.
 
-Intermediate results are written there as Parquet, so they outlive any executor. The library never
-removes anything from that folder; give it an expiry rule, as for Spark's own checkpoints.
+Intermediate results are written there as Parquet, so they outlive any executor. A returned
+DataFrame may still read them, so they stay unless the caller works within `temporary_scratch`.
 """
 
 from __future__ import annotations
@@ -10,10 +10,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.sources import files
+
+# The folders of the `temporary_scratch` blocks that are open in this process, innermost last.
+_run_folders: list[str] = []
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -32,7 +39,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = _run_folders[-1] if _run_folders else _shared_folder(spark)
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep all scratch data of a block in one new folder, and remove that folder afterwards.
+
+    This holds for all threads of the process. Store any result elsewhere before the block ends.
+    """
+    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+        _run_folders.append(folder)
+        try:
+            yield
+        finally:
+            _run_folders.remove(folder)
 
 
 def snapshot(df: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The command line reaches each job, and signals what a scheduler needs to know."""
 
+from pathlib import Path
+
 import pytest
 
 from cartlens.cli import main
@@ -53,3 +55,16 @@ def test_a_streaming_job_works_off_what_has_arrived(spark, small, tmp_path):
 def test_any_query_can_be_stored(spark, small, tmp_path):
     assert main(["query", "payment_mix", small, "--output-table", f"{tmp_path}/mix"]) == 0
     assert_same_table(spark.read.parquet(f"{tmp_path}/mix"), defined(small, "payment_mix"))
+
+
+def test_a_refreshed_warehouse_answers_sql_and_leaves_no_scratch_data(spark, small, tmp_path):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.iterdir())
+    raw, warehouse, answer = (f"{tmp_path}/{name}" for name in ("raw", "warehouse", "answer"))
+    assert main(["stage", small, raw]) == 0
+    assert main(["refresh", raw, small, warehouse]) == 0
+    question = "SELECT (SELECT count(*) FROM stg_orders) AS orders, count(*) AS days FROM dim_dates"
+    assert main(["sql", warehouse, question, "--output-table", answer]) == 0
+    orders = len(defined(f"{warehouse}/raw", "stg_orders"))
+    assert rows_of(spark.read.parquet(answer)) == [(orders, 973)]
+    assert set(scratch.iterdir()) == earlier

@@ -109,3 +109,32 @@ def test_states_can_come_from_a_csv_file(spark, tmp_path):
     lookup = tmp_path / "states.csv"
     lookup.write_text("state,iso_code,region\r\n\"São d'Água, Sul\",BR-SA, Coast\r\n", "utf-8")
     assert rows_of(jobs.read_states(spark, str(lookup))) == [("São d'Água, Sul", "BR-SA", " Coast")]
+
+
+def test_the_purchase_calendar_has_every_day_and_counts_each_order_once(spark):
+    bought = [("a", "2020-02-28 23:59"), ("a", "2020-03-09"), ("b", "2020-03-01"), ("c", None)]
+    orders = raw(spark, "market_orders", [order(*row) for row in [*bought, (None, "2019-01-01")]])
+    assert rows_of(dimensions.purchase_calendar(orders)) == [
+        (*calendar_row(day(today)), count)
+        for today, count in [("2020-02-28", 1), ("2020-02-29", 0), ("2020-03-01", 1)]
+    ]
+
+
+def test_a_customer_id_with_very_many_orders_and_people_is_not_multiplied_out(spark):
+    """Joined row by row, these would be ten billion."""
+    many = spark.range(100_000)
+    fact = many.selectExpr(
+        "string(id) AS order_id",
+        "'c' AS customer_id",
+        "DATE '2018-03-31' AS month_end_date",
+        "TIMESTAMP_NTZ '2018-03-01' AS order_purchase_timestamp",
+        "TIMESTAMP_NTZ '2018-03-04' AS order_delivered_customer_date",
+        "TIMESTAMP_NTZ '2018-03-09' AS order_estimated_delivery_date",
+        "4L AS review_score",
+        "'Satisfied' AS review_score_desc",
+    )
+    people = many.selectExpr("'c' AS customer_id", "'BR-AA' AS customer_state")
+    by_state = facts.fct_state_distribution(fact, people, raw(spark, "state_lookup", STATES))
+    assert rows_of(by_state, "number_of_orders", "median_delivery_days") == [(10**10, 3)]
+    satisfaction = facts.fct_orders_reviews(fact, people)
+    assert rows_of(satisfaction, "number_of_orders", "avg_review_score") == [(10**10, 4.0)] * 3

@@ -41,3 +41,10 @@ def test_a_stopped_run_resumes_with_its_unfinished_stages(spark, awkward, tmp_pa
     # The run is finished, so the next one begins with the load again.
     with stop_at(jobs, "ingest_folder"):
         run()
+
+
+def test_a_stopped_run_is_not_resumed_with_other_files(spark, awkward, tmp_path, stop_at):
+    for stage in ("build_line_facts", "ingest_folder"):
+        new_folder = stage_tables(spark, awkward, ["sellers"])
+        with stop_at(jobs, stage):
+            jobs.refresh_all(spark, new_folder, awkward, str(tmp_path))

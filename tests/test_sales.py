@@ -94,6 +94,16 @@ def test_weekly_and_monthly_totals_agree(spark, small):
     assert weekly == pytest.approx(monthly)
 
 
+def test_the_bridge_leads_from_purchases_to_the_report(spark, awkward):
+    lines = queries.sold_lines(spark, awkward).replace("All", "Any", "product_category_name")
+    bridge = report.sales_month_bridge(lines).toArrow()
+    for _, purchased, moved_out, moved_in, reported in rows_of(bridge):
+        assert purchased - moved_out + moved_in == pytest.approx(reported)
+    totals = report.slice_metrics(report.sales_analysis(lines), report.MONTHLY, "total")
+    bridged = [row for row in rows_of(bridge, "month_end_date", "reported_value") if row[1]]
+    assert bridged == rows_of(totals.where("total_value != 0"), "period_end_date", "total_value")
+
+
 def test_jobs_replace_their_tables(spark, small, tmp_path):
     fact_table, report_table = f"{tmp_path}/fact", f"{tmp_path}/report"
     for partition_by in (["order_status"], []):
