@@ -37,8 +37,8 @@ _MIN_DEVIATIONS = 3.5
 def _comments(reviews: DataFrame) -> DataFrame:
     """One row per review and order with a message and a clean score, and the message's words."""
     usable = reviews.where(is_clean_score("review_score") & F.col(_MESSAGE).isNotNull())
-    rows = dedupe_by_key(usable.select(*_KEY, "review_score", "review_creation_date", _MESSAGE), _KEY)
-    return rows.select(
+    rows = usable.select(*_KEY, "review_score", "review_creation_date", _MESSAGE)
+    return dedupe_by_key(rows, _KEY).select(
         *_KEY,
         F.col("review_creation_date").cast("date").alias("created"),
         is_low_score(F.col("review_score").try_cast("int")).alias("is_negative"),

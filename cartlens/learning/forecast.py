@@ -33,7 +33,7 @@ def _market_growth(weeks: DataFrame, origin: int) -> float:
 
 
 def _forecasts(weeks: DataFrame, origin: int, horizon: int, windows: Sequence[int]) -> DataFrame:
-    """The weeks after `origin`, each with one `forecast` per window, from what was known by then."""
+    """The weeks after `origin`, each with one `forecast` per window from what was known then."""
     window, ahead = F.col("window"), F.col("week") - origin
     levels = (
         weeks.withColumn("window", F.explode(F.lit(list(windows))))

@@ -44,4 +44,5 @@ def score_new_orders(
     recent = merge_by_key(orders, "order_id").where(purchase_date() >= since)
     scored = delivery.score_delivery_days(days_model, delivery.describe_purchases(recent, *others))
     scored = delivery.score_late_delivery(late_model, scored)
-    return write_table(scored.select("order_id", "predicted_days", "late_probability"), output_table)
+    scores = scored.select("order_id", "predicted_days", "late_probability")
+    return write_table(scores, output_table)

@@ -67,11 +67,13 @@ class LinearModel:
 
         rows, features = model._describe(training, leave_own_row_out=True)
         examples = rows.select(
-            F.col(design.label).alias("label"), array_to_vector(F.array(*features)).alias("features")
+            F.col(design.label).alias("label"),
+            array_to_vector(F.array(*features)).alias("features"),
         )
         learner = LogisticRegression if design.is_binary else LinearRegression
         fitted = learner(regParam=_RIDGE_PENALTY, tol=1e-4).fit(examples)
-        return replace(model, intercept=fitted.intercept, coefficients=[*map(float, fitted.coefficients.toArray())])
+        coefficients = fitted.coefficients.toArray().tolist()
+        return replace(model, intercept=fitted.intercept, coefficients=coefficients)
 
     def _describe(self, df: DataFrame, leave_own_row_out: bool) -> tuple[DataFrame, list[Column]]:
         """Join the ids' records. A training row must not see itself in them."""

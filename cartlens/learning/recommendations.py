@@ -67,7 +67,7 @@ def _list_pages(owned: DataFrame, buyers: DataFrame) -> DataFrame:
     scores = skew_join(bought, groups, "group").select(
         "group", "product_id", (F.col("bought") / F.col("members")).alias("score")
     )
-    entries = snapshot(scores).withColumn("entries", F.lit(1))
+    entries = scores.withColumn("entries", F.lit(1))
     ranked = running_totals(entries, ["group"], [F.desc("score"), "product_id"], ["entries"])
     place = F.col("running_entries")
     return ranked.groupBy("group", F.ceil(place / _PAGE_SIZE).alias("page")).agg(

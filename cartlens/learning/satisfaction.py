@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions import ColumnOrName
 from cartlens.functions.dates import delay_days, delivery_days, purchase_date
 from cartlens.functions.labels import is_low_score, or_unknown
 from cartlens.learning import DEFAULT_CUTOFF
@@ -52,6 +53,11 @@ def predict_low_review(
     )
 
 
+def _pairing(one: ColumnOrName, other: ColumnOrName) -> Column:
+    """A number for each combination of two labels, which is cheaper to join on than the labels."""
+    return F.xxhash64(or_unknown(one), or_unknown(other))
+
+
 def _points_lost(residuals: DataFrame, estimate: str) -> DataFrame:
     """Regress what is unexplained of the score on what is unexplained of lateness.
 
@@ -96,8 +102,8 @@ def late_delivery_effect(purchases: DataFrame, reviews: DataFrame, sweeps: int =
             "seller_id",
             "review_score",
             (delay_days() > 0).cast("int").alias("late"),
-            F.concat_ws("/", *map(or_unknown, ("seller_id", "product_category_name"))).alias("shop"),
-            F.concat_ws("/", *map(or_unknown, ("purchase_month", band))).alias("conditions"),
+            _pairing("seller_id", "product_category_name").alias("shop"),
+            _pairing("purchase_month", band).alias("conditions"),
         )
         .where("late IS NOT NULL")
     )

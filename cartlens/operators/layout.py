@@ -7,6 +7,7 @@ pass over the key column tells which case applies. It picks between two plans wi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,6 +40,21 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     return scan if is_splittable or len(scan.inputFiles()) >= cores else scan.repartition(key)
 
 
+def split_hot_groups(scan: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that one task can hold, and those of the others if there are any.
+
+    It takes an extra pass over the keys to count the groups. Null keys group together.
+    """
+    rows = scan.withColumn("_group", F.xxhash64(*keys))
+    is_hot = F.col("count") > hot_key_rows(scan.sparkSession)
+    hot_groups = rows.groupBy("_group").count().where(is_hot)
+    if hot_groups.isEmpty():
+        return scan, None
+    hot_groups = snapshot(hot_groups)
+    ordinary, hot = (skew_join(rows, hot_groups, "_group", how) for how in ("anti", "semi"))
+    return ordinary.drop("_group"), hot.drop("_group")
+
+
 @dataclass(frozen=True)
 class KeyLayout:
     """How steps on one key are planned. Unless it was measured as even, the key may be hot."""

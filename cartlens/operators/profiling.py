@@ -30,7 +30,9 @@ def profile_columns(
 
 def stack_tables(profiles: Mapping[str, DataFrame]) -> DataFrame:
     """Stack the profiles of several tables, told apart by `table_name`."""
-    return union_all(df.select(F.lit(name).alias("table_name"), "*") for name, df in profiles.items())
+    return union_all(
+        df.select(F.lit(name).alias("table_name"), "*") for name, df in profiles.items()
+    )
 
 
 def for_each_table(

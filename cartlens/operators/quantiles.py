@@ -12,10 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.operators.joins import rows_with_match, rows_without_match
+from cartlens.operators.layout import split_hot_groups
 from cartlens.operators.running import running_totals
-from cartlens.session import hot_key_rows
-from cartlens.sources.scratch import snapshot
 
 # A sketch's rank error is at most the inverse of this.
 SKETCH_ACCURACY = 10_000
@@ -105,9 +103,6 @@ def distinct_row_medians(df: DataFrame, key: str) -> DataFrame:
     spread over many tasks.
     """
     columns = [name for name in df.columns if name != key]
-    crowded = df.groupBy(key).count().where(F.col("count") > hot_key_rows(df.sparkSession))
-    if crowded.isEmpty():
-        return _gathered_medians(df, key, columns)
-    crowded = snapshot(crowded)
-    small = _gathered_medians(rows_without_match(df, crowded, key), key, columns)
-    return small.unionByName(_counted_medians(rows_with_match(df, crowded, key), key, columns))
+    ordinary, hot = split_hot_groups(df, [key])
+    medians = _gathered_medians(ordinary, key, columns)
+    return medians if hot is None else medians.unionByName(_counted_medians(hot, key, columns))

@@ -1,8 +1,8 @@
 """Running totals over groups of any size.
 
-A window puts a whole group in one task. Here the sorted rows are cut into slices of similar size
-instead, each slice is summed on its own, and only the slices' totals are carried from one to the
-next.
+A window puts a whole group in one task. Here the sorted rows of large groups are cut into slices of
+similar size instead, each slice is summed on its own, and only the slices' totals are carried from
+one to the next.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlens.functions import ColumnOrName
+from cartlens.operators.layout import split_hot_groups
 from cartlens.sources.scratch import snapshot
 
 SLICE = "_slice"
@@ -28,6 +29,19 @@ def cut_into_slices(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFram
     return snapshot(df.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
 
 
+def slice_hot_groups(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]
+) -> tuple[DataFrame, DataFrame]:
+    """All rows with a slice number, and those of them whose group may span several slices.
+
+    Only hot groups are sorted and cut. Every other group lies whole in slice 0.
+    """
+    ordinary, hot = split_hot_groups(snapshot(df), keys)
+    whole = ordinary.withColumn(SLICE, F.lit(0))
+    cut = whole.limit(0) if hot is None else cut_into_slices(hot, [*keys, *order_by])
+    return whole.unionByName(cut), cut
+
+
 def running_totals(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], measures: Sequence[str]
 ) -> DataFrame:
@@ -35,18 +49,22 @@ def running_totals(
 
     A running total includes its own row. Null keys group together.
     """
-    rows = cut_into_slices(df, [*keys, *order_by])
+    rows, cut = slice_hot_groups(df, keys, order_by)
     group = Window.partitionBy(*keys)
     earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     place = F.struct(*keys, SLICE).alias("_place")
+
+    def sums(window: WindowSpec) -> Column:
+        return F.struct(*[F.sum(name).over(window).alias(name) for name in measures])
+
     carried = (
-        rows.groupBy(*keys, SLICE)
+        cut.groupBy(*keys, SLICE)
         .agg(*[F.sum(name).alias(name) for name in measures])
         .select(
             place,
             F.count("*").over(group).alias("_slices"),
-            F.struct(*[F.sum(name).over(earlier).alias(name) for name in measures]).alias("_before"),
-            F.struct(*[F.sum(name).over(group).alias(name) for name in measures]).alias("_whole"),
+            sums(earlier).alias("_before"),
+            sums(group).alias("_whole"),
         )
         .where("_slices > 1")
     )

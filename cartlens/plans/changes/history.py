@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.operators.running import SLICE, cut_into_slices
+from cartlens.operators.running import SLICE, slice_hot_groups
 from cartlens.plans.changes.feed import UPDATE_ORDER, update_status
 
 _PART = ("order_id", SLICE)
 
 
-def _runs_within_slices(updates: DataFrame) -> DataFrame:
+def _runs_within_slices(rows: DataFrame) -> DataFrame:
     """One row per run of equal statuses, as far as one slice of the sorted feed can see."""
-    statuses = updates.select("order_id", *UPDATE_ORDER, update_status().alias("status"))
-    rows = cut_into_slices(statuses.distinct(), ["order_id", *UPDATE_ORDER])
     sequence = Window.partitionBy(*_PART).orderBy(*UPDATE_ORDER)
     position = F.row_number().over(sequence)
     starts_run = (position == 1) | ~F.col("status").eqNullSafe(F.lag("status").over(sequence))
@@ -70,12 +68,15 @@ def _links_between_slices(runs: DataFrame) -> DataFrame:
 def order_status_history(updates: DataFrame) -> DataFrame:
     """One row per period in which an order kept a status; the last one is open and current.
 
-    The sorted feed is cut into slices of similar size, so an order with very many updates is
-    spread over many tasks. Runs that a cut split in two are joined again.
+    An order with very many updates is cut into slices, which spreads it over many tasks. Runs that
+    a cut split in two are joined again.
     """
-    runs = _runs_within_slices(updates)
+    statuses = updates.select("order_id", *UPDATE_ORDER, update_status().alias("status"))
+    rows, cut = slice_hot_groups(statuses.distinct(), ["order_id"], UPDATE_ORDER)
+    links = _links_between_slices(_runs_within_slices(cut))
     periods = (
-        runs.join(F.broadcast(_links_between_slices(runs)), list(_PART), "left")
+        _runs_within_slices(rows)
+        .join(F.broadcast(links), list(_PART), "left")
         .where("position > 1 OR continues IS NOT TRUE")
         .withColumn("start", F.coalesce("updates_before", F.lit(0)) + F.col("position"))
     )

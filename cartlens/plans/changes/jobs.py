@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.operators.layout import KeyLayout
 from cartlens.plans.changes import orders, sales
 from cartlens.plans.changes.feed import arrival_batches
 from cartlens.plans.changes.history import order_status_history
@@ -25,8 +26,10 @@ def open_line_facts(spark: SparkSession, source: str, target: str) -> Partitione
     """The target's sales fact, started from the source's distinct orders if need be."""
     table = sales.fact_table(spark, table_path(target, "order_line_facts"))
     if not table.exists():
-        exported, *others = read_raw(spark, source, *SALES_SOURCES)
-        table.create(order_line_facts(exported.distinct(), *others))
+        exported, items, payments, *catalogue = read_raw(spark, source, *SALES_SOURCES)
+        by_order = KeyLayout.measure("order_id", exported, items, payments)
+        distinct = by_order.distinct(exported)
+        table.create(order_line_facts(distinct, items, payments, *catalogue, by_order))
     return table
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from cartlens.functions.dates import month_end
 from cartlens.operators.cleaning import union_all
 from cartlens.operators.joins import rows_with_match, rows_without_match, skew_join
+from cartlens.operators.layout import KeyLayout
 from cartlens.operators.timeseries import date_spine, period_bounds
+from cartlens.plans.entities import filter_status
 from cartlens.plans.sales.facts import order_line_facts
 from cartlens.plans.sales.report import sales_analysis
 from cartlens.sources import files
@@ -37,7 +39,16 @@ def report_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def _fresh_facts(changes: DataFrame, other_sources: Sequence[DataFrame]) -> DataFrame:
-    return snapshot(order_line_facts(changes.where("NOT is_deleted"), *other_sources))
+    """The fact rows of the changed orders.
+
+    Lines are narrowed to those orders before they meet the products. A small change then costs a
+    scan of the history rather than a shuffle of it.
+    """
+    items, payments, *catalogue = other_sources
+    by_order = KeyLayout.measure("order_id", items, payments)
+    delivered = filter_status(changes.where("NOT is_deleted"))
+    lines = by_order.join(items, delivered, "left_semi")
+    return snapshot(order_line_facts(delivered, lines, payments, *catalogue, by_order))
 
 
 def _replace_orders(facts: PartitionedTable, changes: DataFrame, fresh: DataFrame) -> None:

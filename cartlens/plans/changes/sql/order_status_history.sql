@@ -1,12 +1,14 @@
 WITH statuses AS (
-    SELECT DISTINCT order_id, changed_at, update_id, if(is_deleted, 'deleted', order_status) AS status
+    SELECT DISTINCT
+        order_id, changed_at, update_id, if(is_deleted, 'deleted', order_status) AS status
     FROM order_updates
 ),
 numbered AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY order_id ORDER BY changed_at, update_id) AS in_order,
-        row_number() OVER (PARTITION BY order_id, status ORDER BY changed_at, update_id) AS in_status
+        row_number() OVER (PARTITION BY order_id, status ORDER BY changed_at, update_id)
+            AS in_status
     FROM statuses
 )
 SELECT

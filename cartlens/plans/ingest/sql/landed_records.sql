@@ -1,7 +1,10 @@
 -- Each record of each landed file as a list of fields, beside the file's header.
 WITH lines AS (
     SELECT file_id, table_name, unnest(texts) AS line, generate_subscripts(texts, 1) AS line_number
-    FROM (SELECT *, regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+') AS texts FROM landing_files)
+    FROM (
+        SELECT *, regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+') AS texts
+        FROM landing_files
+    )
 ),
 split AS (
     SELECT

@@ -43,7 +43,10 @@ def fulfilment_stage_times(orders: DataFrame) -> DataFrame:
         .select(month_end().alias("month_end_date"), F.inline(F.array(*durations)))
         .withColumn("hours", F.when(elapsed >= 0, elapsed.cast("double") / _SECONDS_PER_HOUR))
     )
-    unmeasured = F.count_if(elapsed.isNull()).alias("missing"), F.count_if(elapsed < 0).alias("back")
+    unmeasured = (
+        F.count_if(elapsed.isNull()).alias("missing"),
+        F.count_if(elapsed < 0).alias("reversed"),
+    )
     all_hours = F.sum(F.col("hours") * F.col("frequency"))
     return (
         value_distribution(stages, keys, "hours", *unmeasured)
@@ -51,7 +54,7 @@ def fulfilment_stage_times(orders: DataFrame) -> DataFrame:
         .agg(
             F.sum("frequency").alias("measured_orders"),
             F.sum("missing").alias("missing_orders"),
-            F.sum("back").alias("reversed_orders"),
+            F.sum("reversed").alias("reversed_orders"),
             F.try_divide(all_hours, F.sum("frequency")).alias("avg_hours"),
             percentile_of("hours", 90).alias("p90_hours"),
         )
@@ -59,7 +62,7 @@ def fulfilment_stage_times(orders: DataFrame) -> DataFrame:
 
 
 def _open_spans(orders: DataFrame) -> DataFrame:
-    """The days on which each order that was not called off `opened`, was `promised` and `closed`."""
+    """When each order that was not called off `opened`, was `promised` and `closed`."""
     return (
         orders.where("order_id IS NOT NULL")
         .groupBy("order_id")
@@ -101,7 +104,9 @@ def open_order_backlog(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .select("customer_state", "opened", F.inline(changes))
         .where("day IS NOT NULL")
         .groupBy("customer_state", "day")
-        .agg(F.sum("open").alias("open"), F.sum("late").alias("late"), F.max(opened).alias("latest"))
+        .agg(
+            F.sum("open").alias("open"), F.sum("late").alias("late"), F.max(opened).alias("latest")
+        )
     )
 
     day_after_last = balances.agg(F.date_add(F.max("latest"), 1)).scalar()

@@ -87,7 +87,7 @@ def category_satisfaction(
 
 
 def complaint_terms(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
-    """The words of review comments, each with its `lift`: how much likelier it makes a low score."""
+    """Each word of the comments with its `lift`: how much likelier it makes a low score."""
     comments = (
         reviews.where(is_clean_score("review_score") & F.col("review_comment_message").isNotNull())
         .select("review_id", "order_id", "review_score", "review_comment_message")

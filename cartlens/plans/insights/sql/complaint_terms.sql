@@ -1,5 +1,6 @@
 WITH comments AS (
-    SELECT DISTINCT review_id, order_id, review_score::INT AS score, review_comment_message AS message
+    SELECT DISTINCT
+        review_id, order_id, review_score::INT AS score, review_comment_message AS message
     FROM order_reviews
     WHERE review_score IN ('1', '2', '3', '4', '5') AND review_comment_message IS NOT NULL
 )

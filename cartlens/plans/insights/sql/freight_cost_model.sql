@@ -1,7 +1,8 @@
 -- The rate per km is the slope on the part of the distance that weight does not explain.
 -- uses: shipped_lines
 WITH samples AS (
-    SELECT unnest(list_distinct([category, 'All'])) AS category, freight_value, kg, distance_km AS km
+    SELECT
+        unnest(list_distinct([category, 'All'])) AS category, freight_value, kg, distance_km AS km
     FROM shipped_lines
     JOIN (SELECT product_id, min(product_weight_g) / 1000 AS kg FROM products GROUP BY product_id)
         USING (product_id)

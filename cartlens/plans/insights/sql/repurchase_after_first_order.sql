@@ -8,7 +8,7 @@ buyers AS (
     SELECT
         first_day,
         max(delay_days) FILTER (day = first_day) AS delay,
-        min(score) FILTER (day = first_day) AS first_score,
+        min(score) FILTER (day = first_day) AS rating,
         bool_or(day - first_day BETWEEN 1 AND 180) AS came_back
     FROM purchases
     GROUP BY buyer, first_day
@@ -20,7 +20,7 @@ SELECT
         ELSE 'delay >= 7 days'
     END AS delivery_status,
     coalesce(
-        ['Very Dissatisfied', 'Dissatisfied', 'Neutral', 'Satisfied', 'Very Satisfied'][first_score],
+        ['Very Dissatisfied', 'Dissatisfied', 'Neutral', 'Satisfied', 'Very Satisfied'][rating],
         'no review'
     ) AS review_score_desc,
     count(*) AS buyer_count,

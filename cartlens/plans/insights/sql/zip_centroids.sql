@@ -1,4 +1,5 @@
-SELECT zip_code_prefix, count(*) AS point_count, median(north) AS latitude, median(east) AS longitude
+SELECT
+    zip_code_prefix, count(*) AS point_count, median(north) AS latitude, median(east) AS longitude
 FROM (
     SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng FROM geolocation
 ) AS points(zip_code_prefix, north, east)

@@ -4,7 +4,9 @@ SELECT
     customer_id,
     order_status,
     purchase_date_id,
-    * EXCLUDE (order_id, customer_id, order_status, purchase_date_id, week_end_date, month_end_date),
+    * EXCLUDE (
+        order_id, customer_id, order_status, purchase_date_id, week_end_date, month_end_date
+    ),
     week_end_date,
     month_end_date
 FROM orders_in_reporting_period

@@ -10,5 +10,8 @@ FROM (
         ('dim_states', 'staging', 'table', (SELECT count(*) FROM dim_states), 3),
         ('fct_reviews', 'core', 'table', (SELECT count(*) FROM fct_reviews), 17),
         ('fct_orders_reviews', 'core', 'table', (SELECT count(*) FROM fct_orders_reviews), 5),
-        ('fct_state_distribution', 'core', 'table', (SELECT count(*) FROM fct_state_distribution), 5)
+        (
+            'fct_state_distribution', 'core', 'table',
+            (SELECT count(*) FROM fct_state_distribution), 5
+        )
 ) AS models(model, layer, materialization, row_count, column_count)

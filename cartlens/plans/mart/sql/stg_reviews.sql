@@ -1,6 +1,7 @@
 WITH survivors AS (
     SELECT DISTINCT ON (review_id, order_id)
-        *, try_cast(regexp_extract(review_score, '^[\s\v]*([+-]?\d+)[\s\v]*$', 1) AS BIGINT) AS score
+        *,
+        try_cast(regexp_extract(review_score, '^[\s\v]*([+-]?\d+)[\s\v]*$', 1) AS BIGINT) AS score
     FROM order_reviews
     ORDER BY
         review_score NULLS LAST, review_creation_date NULLS LAST, review_answer_timestamp NULLS LAST

@@ -85,14 +85,16 @@ def order_line_facts(
     payments: DataFrame,
     products: DataFrame,
     category_names: DataFrame,
+    by_order: KeyLayout | None = None,
 ) -> DataFrame:
     """One row per delivered order line and payment, with the category under its English name.
 
     Nothing is deduplicated: a line repeats for each payment and each repeated input row, so
     summing this table overstates money. Lines without a payment or a translated category drop
-    out; `sales_exclusion_audit` accounts for them.
+    out; `sales_exclusion_audit` accounts for them. Pass `by_order` if the inputs are costly to
+    read, as it is otherwise measured on them.
     """
-    by_order = KeyLayout.measure("order_id", orders, items, payments)
+    by_order = by_order or KeyLayout.measure("order_id", orders, items, payments)
     lines = _categorized_lines(items, translate_categories(products, category_names))
     return join_order_lines(enrich_orders(orders), lines, payments, by_order)
 

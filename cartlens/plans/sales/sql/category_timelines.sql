@@ -1,3 +1,5 @@
 -- uses: category_ranges
-SELECT category, start_week + unnest(range(0, end_week - start_week + 1, 7))::INT AS observation_week
+SELECT
+    category,
+    start_week + unnest(range(0, end_week - start_week + 1, 7))::INT AS observation_week
 FROM category_ranges

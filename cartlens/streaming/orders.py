@@ -133,5 +133,4 @@ def start_overdue_orders(target: StreamTarget, updates: DataFrame) -> list[Strea
     update of its own. Spark's state holds each order's latest update, and each batch passes on only
     the orders that it touched. They are merged with the orders that were still waiting.
     """
-    touched = _latest_states(updates)
-    return [target.accumulate(OVERDUE_ORDERS, touched, lambda rows: rows, _replace_states, _overdue)]
+    return [target.accumulate(OVERDUE_ORDERS, _latest_states(updates), _replace_states, _overdue)]

@@ -130,9 +130,9 @@ class StreamTarget:
         self,
         table: str,
         rows: DataFrame,
-        summarize: Callable[[DataFrame], DataFrame],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         present: Callable[[DataFrame], DataFrame],
+        summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> StreamingQuery:
         """Keep a table current from a summary that is carried from batch to batch.
 

@@ -89,4 +89,4 @@ def start_weekly_sales(
     def combine(so_far: DataFrame, new: DataFrame) -> DataFrame:
         return _add_up(so_far.unionByName(new))
 
-    return [target.accumulate(WEEKLY_SALES, new_lines, summarize, combine, _as_amounts)]
+    return [target.accumulate(WEEKLY_SALES, new_lines, combine, _as_amounts, summarize)]

@@ -126,7 +126,8 @@ def _exports(make):
             for product in [*dict.fromkeys(_PRODUCTS), "p1", "p2", "unsold"]
         ],
         "sellers": [
-            (seller, make.choice(_ZIP_CODES), "town", make.choice(_STATES)) for seller in _SELLERS[2:-1]
+            (seller, make.choice(_ZIP_CODES), "town", make.choice(_STATES))
+            for seller in _SELLERS[2:-1]
         ],
         "geolocation": [
             (make.choice(_ZIP_CODES[:-1]), make.choice([0.0, 90.0, 999.0, -make.randrange(99) / 4]))
@@ -145,7 +146,8 @@ def _exports(make):
 def _updates(make):
     updates = []
     for update_id in range(300):
-        changed = make.later(make.choice([datetime(2018, 11, 4, 0, 30), datetime(2018, 8, 1)]), [0, 1, 9])
+        start = make.choice([datetime(2018, 11, 4, 0, 30), datetime(2018, 8, 1)])
+        changed = make.later(start, [0, 1, 9])
         state = make.order(make.choice(["o1", make.order_id(), f"o{make.randrange(230, 260)}"]))
         if make.random() < 0.3:
             state |= {"order_status": "shipped", "order_delivered_customer_date": None}

@@ -38,7 +38,8 @@ def test_the_mart_can_cover_another_period(spark, tmp_path):
 
 
 def test_from_landed_files_to_the_sales_report(spark, small, tmp_path):
-    raw, tables, fact, report = (f"{tmp_path}/{name}" for name in ("raw", "tables", "fact", "report"))
+    raw, tables = f"{tmp_path}/raw", f"{tmp_path}/tables"
+    fact, report = f"{tmp_path}/fact", f"{tmp_path}/report"
     assert main(["stage", small, raw]) == 0
     assert main(["ingest", raw, tables]) == 0
     assert main(["line-facts", tables, fact]) == 0

@@ -114,7 +114,8 @@ def test_great_circle_distance(spark):
         (5.0, 5.0, 5.0, 5.0): 0.0,
         (None, 5.0, 5.0, 5.0): None,
     }
-    assert_maps(spark, "a double, b double, c double, d double", geo.great_circle_km(*"abcd"), cases)
+    schema = "a double, b double, c double, d double"
+    assert_maps(spark, schema, geo.great_circle_km(*"abcd"), cases)
 
 
 def test_terms_ignore_case_form_and_separators(spark):

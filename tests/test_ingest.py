@@ -75,7 +75,8 @@ def test_only_a_declared_schema_keeps_leading_zeros(spark, tmp_path):
 
 def test_bundles_hold_each_landed_record_unchanged_behind_its_file_id(spark, tmp_path):
     contents = [f'{SELLERS}\r\ns,1,"a\nb",AA\r\n', SELLERS, f"{SELLERS}\n\nt,2,c,BB\nshort"]
-    stage_landing_files(raw(spark, "landing_files", landed("sellers", *contents)), f"{tmp_path}/raw")
+    files = raw(spark, "landing_files", landed("sellers", *contents))
+    stage_landing_files(files, f"{tmp_path}/raw")
     (bundle,) = tmp_path.glob("raw/bundled=sellers/*/part-*")
     assert sorted(bundle.read_bytes().decode().split(f"file_id,{SELLERS}")) == [
         "",

@@ -51,7 +51,8 @@ def purchases(location):
 
 def test_delivery_days_beat_the_median(spark, large):
     orders = defined(large, "delivered_orders").to_pandas().dropna(subset="delivery_days")
-    median = orders[(orders.purchased < CUTOFF) & (orders.delivered < CUTOFF)].delivery_days.median()
+    training = orders[(orders.purchased < CUTOFF) & (orders.delivered < CUTOFF)]
+    median = training.delivery_days.median()
     result = frame(queries.predict_delivery_days(spark, large))
     assert sorted(result.order_id) == sorted(orders[orders.purchased >= CUTOFF].order_id)
     assert result.predicted_days.between(0, 365).all()
@@ -154,7 +155,10 @@ def test_sentiment_depends_on_the_words_alone(scattered):
 
 def test_themes_separate_different_complaints(spark):
     # These comments are made up for the test.
-    texts = {"2018-01-05": "the parcel came late slow courier", "2018-02-05": "the lid broken cracked"}
+    texts = {
+        "2018-01-05": "the parcel came late slow courier",
+        "2018-02-05": "the lid broken cracked",
+    }
     rows = [
         review(f"{created}-{n}", "o", "1", message=text, created=created)
         for created, text in texts.items()
@@ -198,7 +202,8 @@ def test_forecast_beats_the_mean_and_the_last_week(spark, large):
 
 def test_forecast_ignores_the_future_and_a_mispriced_week(spark):
     def week(category, offset, value):
-        return (forecast.LAST_KNOWN_WEEK + timedelta(weeks=offset), "WEEKLY", category, "All", value)
+        friday = forecast.LAST_KNOWN_WEEK + timedelta(weeks=offset)
+        return (friday, "WEEKLY", category, "All", value)
 
     rows = [week("steady", offset, 5000.0 if offset == -12 else 100.0) for offset in range(-40, 1)]
     rows += [week("steady", 1, 9999.0), week("gone", -80, 70.0), week("new", 2, 50.0)]
@@ -250,8 +255,8 @@ def test_recommendations_beat_the_best_sellers(spark, large):
     history, later = purchases(large)
     buyers = Counter(product for owned in history.values() for product in owned)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    offers = frame(queries.recommend_products(spark, large)).groupby("customer_unique_id").product_id
-    offers = offers.agg(set).to_dict()
+    result = frame(queries.recommend_products(spark, large))
+    offers = result.groupby("customer_unique_id").product_id.agg(set).to_dict()
     assert offers.keys() == history.keys()
     assert all(len(offers[buyer] - history[buyer]) == 10 for buyer in history)
     returning = [buyer for buyer in history if later[buyer] - history[buyer]]
@@ -278,12 +283,12 @@ def test_recommendations_equal_scoring_every_product(scattered, awkward):
         assert 1 <= len(circles) <= 8 and all(set.intersection(*circle) for circle in circles)
 
         def score(product, circles=circles):
-            counts = [(sum(product in other for other in circle), len(circle)) for circle in circles]
+            counts = [(sum(product in one for one in circle), len(circle)) for circle in circles]
             reasons = [bought / (members + 5) for bought, members in counts if bought > 1]
             return max([*reasons, buyers[product] / len(history)])
 
         ranked = sorted(buyers.keys() - owned, key=lambda product: (-score(product), product))
-        expected += [(buyer, n, product, score(product)) for n, product in enumerate(ranked[:10], 1)]
+        expected += [(buyer, n, offer, score(offer)) for n, offer in enumerate(ranked[:10], 1)]
     assert rows_of(queries.recommend_products(scattered, awkward)) == sorted(expected)
 
 

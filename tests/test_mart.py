@@ -14,8 +14,8 @@ STATES = [{"state": "Alto", "iso_code": "BR-AA", "region": "North"}]
 
 def summaries(spark, orders, reviews, people=("u",)):
     """The satisfaction and state facts, for orders of one customer id with some people on it."""
-    customers = [{"customer_id": "c", "customer_unique_id": u, "customer_state": "AA"} for u in people]
-    customers = staging.stg_customers(raw(spark, "customers", customers))
+    rows = [{"customer_id": "c", "customer_unique_id": u, "customer_state": "AA"} for u in people]
+    customers = staging.stg_customers(raw(spark, "customers", rows))
     fact = facts.fct_reviews(
         staging.stg_orders(raw(spark, "market_orders", orders)),
         staging.stg_reviews(raw(spark, "order_reviews", reviews)),

@@ -63,8 +63,8 @@ def test_bad_casts_give_null(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_joins_equal_the_plain_ones(scattered, how):
-    left = scattered.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c")], "key int, l string")
-    right = scattered.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "key int, r string")
+    left = scattered.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c")], ["key", "l"])
+    right = scattered.createDataFrame([(1, "x"), (1, "y"), (None, "z")], ["key", "r"])
     expected = rows_of(left.join(right, "key", how))
     assert rows_of(skew_join(left, right, "key", how)) == expected
     if how == "left":
@@ -135,7 +135,7 @@ def test_exact_percentiles(scattered, skewed_rows, few_values):
 
 @pytest.mark.parametrize("exact", [True, False])
 def test_median_is_one_of_the_values(spark, exact):
-    df = spark.createDataFrame([("k", days) for days in (1, 2, 3, 10, None)], "key string, days int")
+    df = spark.createDataFrame([("k", days) for days in (1, 2, 3, 10, None)], ["key", "days"])
     assert rows_of(quantiles.median_by_group(df, ["key"], "days", exact=exact)) == [("k", 5, 2)]
 
 
@@ -164,7 +164,8 @@ def test_basket_operators_with_large_overlapping_baskets(scattered):
     names = dict(rows_of(indexed.items, "item", "name"))
 
     shared = Counter(pair for items in contents for pair in combinations(sorted(items), 2))
-    found = [(*sorted([names[a], names[b]]), n) for a, b, n in rows_of(baskets.repeated_pairs(indexed))]
+    pairs = rows_of(baskets.repeated_pairs(indexed))
+    found = [(*sorted([names[a], names[b]]), n) for a, b, n in pairs]
     assert sorted(found) == sorted((*pair, n) for pair, n in shared.items() if n > 1)
     neighbours = Counter(item for pair in shared for item in pair)
     assert dict(rows_of(baskets.neighbour_counts(indexed), "name", "neighbour_count")) == neighbours
@@ -174,7 +175,8 @@ def test_a_huge_basket_is_not_expanded_into_pairs(spark):
     """Its five billion pairs would take hours."""
     size = 100_000
     huge = spark.range(size).selectExpr("0 AS basket", "id AS item")
-    indexed = baskets.Baskets.of(huge.union(spark.createDataFrame([(1, 5), (1, 6)])), "basket", "item")
+    small = spark.createDataFrame([(1, 5), (1, 6)])
+    indexed = baskets.Baskets.of(huge.union(small), "basket", "item")
     assert rows_of(baskets.repeated_pairs(indexed), "shared") == [(2,)]
     counts = baskets.neighbour_counts(indexed).groupBy("neighbour_count").count()
     assert rows_of(counts) == [(size - 1, size)]
@@ -185,7 +187,8 @@ def test_least_squares_and_fits_that_are_not_unique(scattered):
     a, b, y = np.random.default_rng(4).normal(size=(3, 50))
     groups = {"sound": (a, b), "constant": (np.full(50, 0.1), b), "collinear": (a, 3 * a + 7)}
     rows = [(key, *map(float, row)) for key, inputs in groups.items() for row in zip(*inputs, y)]
-    fits = fit_plane(scattered.createDataFrame(rows, ["key", "a", "b", "y"]), ["key"], "y", "a", "b")
+    samples = scattered.createDataFrame(rows, ["key", "a", "b", "y"])
+    fits = fit_plane(samples, ["key"], "y", "a", "b")
     solution, (squares,), *_ = np.linalg.lstsq(np.column_stack([np.ones(50), a, b]), y)
     collinear, constant, sound = rows_of(fits)
     assert collinear[1:] == constant[1:] == (50, None, None, None, None)

@@ -58,11 +58,13 @@ def test_the_audit_explains_every_line_that_the_fact_drops(spark):
     tables = frames(spark, orders, items, ["o", "shipped"])
     assert rows_of(facts.order_line_facts(*tables), "order_id", "product_id") == [("o", "p")]
     reasons = "kept no_category no_payment not_delivered unknown_order unknown_product untranslated"
-    assert rows_of(facts.sales_exclusion_audit(*tables)) == [(r, 1, 1, 10.0) for r in reasons.split()]
+    expected = [(reason, 1, 1, 10.0) for reason in reasons.split()]
+    assert rows_of(facts.sales_exclusion_audit(*tables)) == expected
 
 
 def test_a_null_seller_counts_twice_in_its_category_but_only_beside_others(spark):
-    items = [line("o", 10.0), line("o", 5.0, seller=None), line("o", 7.0, product="other", seller=None)]
+    items = [line("o", 10.0), line("o", 5.0, seller=None)]
+    items += [line("o", 7.0, product="other", seller=None)]
     found = cells(spark, [order("o", "2018-03-02")], items)
     assert found["2018-03-02", "WEEKLY", "toys", "All"] == (2, None, 2, 3, 0.0, 20.0)
     assert found["2018-03-02", "WEEKLY", "games", "All"] == (1, None, 1, 1, 0.0, 7.0)

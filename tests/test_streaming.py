@@ -68,7 +68,8 @@ def target(spark, tmp_path):
 @pytest.mark.parametrize("job", EXPECTED)
 def test_tables_are_current_after_each_arrival_and_replay(target, tmp_path, job):
     tables, source = awkward_tables(seed=2), tmp_path / "source"
-    streamed = {name: tables.pop(name) for name in ("order_items", "order_reviews", "order_updates")}
+    feeds = ("order_items", "order_reviews", "order_updates")
+    streamed = {name: tables.pop(name) for name in feeds}
     write_location(source, **tables)
     for part in (slice(0, None, 2), slice(None)):
         for name, rows in streamed.items():
@@ -81,7 +82,8 @@ def test_tables_are_current_after_each_arrival_and_replay(target, tmp_path, job)
 
 
 def test_each_csv_file_is_loaded_once_despite_a_stop(target, tmp_path, stop_at):
-    landed = [f for f in awkward_tables(seed=2)["landing_files"] if f["table_name"] == "order_items"]
+    files = awkward_tables(seed=2)["landing_files"]
+    landed = [file for file in files if file["table_name"] == "order_items"]
     random.Random(0).shuffle(landed)
     source = write_location(tmp_path / "source", landing_files=landed)
 
@@ -122,7 +124,8 @@ def test_answers_match_for_thirty_days_even_if_they_arrive_first(target, tmp_pat
         "just in time": "2018-09-09 12:00:00",
         "too late": "2018-09-09 12:00:01",
     }
-    arrive(tmp_path, "order_reviews", [review(name, "o", "4", time) for name, time in times.items()])
+    answers = [review(name, "o", "4", time) for name, time in times.items()]
+    arrive(tmp_path, "order_reviews", answers)
     arrive(tmp_path, "order_updates", [])
     arrive(tmp_path, "order_updates", [update(1, "2019-01-01", order("o", None, times["at once"]))])
     streams = [
