@@ -20,7 +20,7 @@ from cartlens.sources.scratch import snapshot
 LAST_KNOWN_WEEK = date(2018, 7, 6)
 
 _FRIDAY = 4
-_WINDOWS = (4, 8, 13, 26)
+_WINDOWS = (1, 2, 4, 8, 13, 26)
 _MAX_WEEKLY_GROWTH = 0.03
 
 

@@ -23,6 +23,8 @@ from cartlens.sources.scratch import snapshot
 _SIGHTINGS = 50
 # Inputs of up to this size are little work for a single task, so they need no probe.
 _SMALL_INPUT_BYTES = 8 * 1024**2
+# However few partitions a session has, a key with more than one in this many rows is not even.
+_FEWEST_TASKS = 16
 # The usual size of the smallest part of a Parquet file that a task can read.
 _ROW_GROUP_BYTES = 128 * 1024**2
 
@@ -63,16 +65,25 @@ class KeyLayout:
     is_even: bool = False
 
     @classmethod
-    def measure(cls, key: str, *scans: DataFrame) -> KeyLayout:
-        """Look for a hot key, null included, in some tables that are cheap to read."""
-        limit = hot_key_rows(scans[0].sparkSession)
+    def measure(cls, key: str, *scans: DataFrame, with_nulls: bool = False) -> KeyLayout:
+        """Look for a hot key in some tables that are cheap to read.
+
+        A key is hot if it is over the session's limit and also over one task's even share. Rows
+        without a key match nothing, so Spark drops them ahead of an inner join's shuffles. Set
+        `with_nulls` if the steps keep them.
+        """
+        spark = scans[0].sparkSession
+        limit = hot_key_rows(spark)
         if limit == 0:
             return cls(key)
         if sum(map(estimated_bytes, scans)) <= _SMALL_INPUT_BYTES:
             return cls(key, is_even=True)
+        keys = union_all(scan.select(key) for scan in scans)
         sightings = min(_SIGHTINGS, limit)
-        probe = union_all(scan.select(key) for scan in scans).sample(sightings / limit, seed=0)
-        return cls(key, probe.groupBy(key).count().where(F.col("count") >= sightings).isEmpty())
+        probe = (keys if with_nulls else keys.dropna()).sample(sightings / limit, seed=0)
+        most, total = probe.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
+        return cls(key, is_even=not total or most < max(sightings, total / tasks))
 
     def gather(self, df: DataFrame) -> DataFrame:
         """Bring each key's rows together for the steps that follow, if that is safe."""

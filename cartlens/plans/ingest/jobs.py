@@ -49,17 +49,26 @@ class LoadError(RuntimeError):
 def find_manifest(spark: SparkSession, raw_folder: str, infer: bool = False) -> Manifest:
     """Map each known table that has files in a raw folder to those files and its schema.
 
-    A table's files are staged landing files, a folder named after it, or `<table>*.csv`.
+    A table's files are staged landing files, a folder named after it, or `<table>*.csv`. For
+    exports with other names, a `_manifest.json` in the folder maps tables to file patterns.
     """
-    manifest = {}
-    for table, schema in EXPORT_SCHEMAS.items():
+    note = f"{raw_folder}/_manifest.json"
+    patterns = files.read_note(spark, note) if files.exists(spark, note) else {}
+    if not isinstance(patterns, dict) or not patterns.keys() <= EXPORT_SCHEMAS.keys():
+        raise ValueError(f"{note} must map some of {', '.join(EXPORT_SCHEMAS)} to file patterns")
+
+    def locate(table: str) -> str | None:
+        if table in patterns:
+            return f"{raw_folder}/{patterns[table]}"
         named = f"{raw_folder}/{table}"
-        for path in (staged_folder(raw_folder, table), named, f"{named}*.csv"):
-            if files.exists(spark, path):
-                is_inferred = infer and table not in ALWAYS_DECLARED
-                manifest[table] = CsvSource(path, None if is_inferred else schema)
-                break
-    return manifest
+        usual = staged_folder(raw_folder, table), named, f"{named}*.csv"
+        return next((path for path in usual if files.exists(spark, path)), None)
+
+    return {
+        table: CsvSource(path, None if infer and table not in ALWAYS_DECLARED else schema)
+        for table, schema in EXPORT_SCHEMAS.items()
+        if (path := locate(table))
+    }
 
 
 def rejects_path(target: str, table: str) -> str:

@@ -88,7 +88,7 @@ def review_facts(spark: SparkSession, source: str) -> DataFrame:
     Staging and the join share their shuffles, as both work order by order.
     """
     orders, reviews = read_raw(spark, source, "market_orders", "order_reviews")
-    by_order = KeyLayout.measure("order_id", orders, reviews)
+    by_order = KeyLayout.measure("order_id", orders, reviews, with_nulls=True)
     return facts.fct_reviews(
         staging.stg_orders(by_order.gather(orders)),
         staging.stg_reviews(by_order.gather(reviews)),

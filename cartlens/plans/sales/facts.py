@@ -182,7 +182,7 @@ def sales_exclusion_audit(
     )
     flagged = skew_join(items, product_flags, "product_id", "left")
     return (
-        KeyLayout.measure("order_id", items)
+        KeyLayout.measure("order_id", items, with_nulls=True)
         .join(flagged, order_flags, "left")
         .groupBy(reason.alias("reason"))
         .agg(

@@ -29,6 +29,14 @@ _STATE_SETTINGS = {
 }
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """State goes to RocksDB, on one machine in a store per core, unless the session chose."""
+    defaults, context = dict(_STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}
+
+
 def read_raw_stream(
     spark: SparkSession, location: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
@@ -153,11 +161,10 @@ class StreamTarget:
     def _start(
         self, name: str, rows: DataFrame, mode: str, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Start or resume a query. State goes to RocksDB unless the session chose otherwise."""
+        """Start or resume a query."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, _stream_settings(self.spark)):
             return writer.start(checkpointLocation=self._checkpoint_path(name))
 
     def _create_if_missing(self, table: str, like: DataFrame) -> None:

@@ -111,6 +111,17 @@ def test_a_load_replaces_the_last_and_keeps_rejected_records(spark, tmp_path):
     assert rejected.source_file.endswith("sellers_1.csv")
 
 
+def test_a_manifest_names_files_that_are_called_otherwise(spark, tmp_path):
+    write(tmp_path / "raw" / "shop_export_7.csv", f"{SELLERS}\ns,1,x,AA\n")
+    write(tmp_path / "raw" / "_manifest.json", '{"sellers": "shop_export_*.csv"}')
+    loaded = jobs.ingest_folder(spark, f"{tmp_path}/raw", str(tmp_path))
+    assert rows_of(loaded["sellers"]) == [("s", "1", "x", "AA")]
+    for mistake in ('{"shops": "shop_export_*.csv"}', '{"sellers": '):
+        write(tmp_path / "raw" / "_manifest.json", mistake)
+        with pytest.raises(ValueError, match="must map"):
+            jobs.find_manifest(spark, f"{tmp_path}/raw")
+
+
 def test_tables_with_inferred_types_still_feed_the_jobs(spark, tmp_path):
     write(tmp_path / "raw" / "sellers.csv", f"{SELLERS}\n7,01037,x,AA\n")
     jobs.ingest_folder(spark, f"{tmp_path}/raw", str(tmp_path), infer=True)

@@ -16,6 +16,7 @@ from cartlens.operators.graph import connected_components
 from cartlens.operators.joins import left_join_many, skew_join
 from cartlens.operators.regression import fit_plane
 from cartlens.operators.running import SLICE, cumulative_ranking, cut_into_slices, running_totals
+from cartlens.session import HOT_KEY_ROWS
 from tests.support import day, final_plan, rows_of
 
 
@@ -97,7 +98,9 @@ def test_slices_spread_a_hot_key(scattered, skewed_rows):
     assert max(size for _, size in sizes) < len(skewed_rows) / 5
 
 
-def test_running_totals_carry_across_slices(scattered, skewed_rows):
+@pytest.mark.parametrize("hot_from", [0, 100, 10_000])
+def test_running_totals_carry_across_slices(scattered, skewed_rows, hot_from):
+    scattered.conf.set(HOT_KEY_ROWS, str(hot_from))
     df = scattered.createDataFrame(skewed_rows, "key string, position int, amount int")
     running, expected = Counter(), []
     for key, position, amount in skewed_rows:

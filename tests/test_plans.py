@@ -41,7 +41,15 @@ def largest_task_share(df):
 @pytest.mark.parametrize(("hot_key", "is_even"), [("id", True), ("7", False), ("NULL", False)])
 def test_the_probe_finds_a_hot_key_in_any_table(probing, hot_key, is_even):
     tables = keyed(probing, "id"), keyed(probing, hot_key)
-    assert KeyLayout.measure("key", *tables).is_even == is_even
+    assert KeyLayout.measure("key", *tables, with_nulls=True).is_even == is_even
+
+
+def test_a_flood_of_null_keys_is_dropped_ahead_of_the_shuffle(probing):
+    rows, lookup = snapshot(keyed(probing, "NULL")), probing.range(30_000).toDF("key")
+    by_key = KeyLayout.measure("key", rows)
+    assert by_key.is_even
+    joined = by_key.join(by_key.distinct(rows), lookup)
+    assert "PushedFilters: [IsNotNull(key)]" in final_plan(joined)
 
 
 def test_a_hot_key_is_never_gathered(probing):
