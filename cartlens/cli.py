@@ -30,6 +30,8 @@ from cartlens.streaming.runtime import StreamTarget, wait_for
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], int | None]
 
+logger = logging.getLogger(__name__)
+
 _ARGUMENTS = {
     "source": "folder that holds the raw tables, each as <name>.parquet",
     "target": "folder to write the tables to",
@@ -51,7 +53,11 @@ def _stage(spark: SparkSession, options: Options) -> None:
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Load a raw folder into raw tables, setting malformed records aside."""
-    ingest.ingest_folder(spark, options.raw_folder, options.target, options.tables, options.infer)
+    target = options.target
+    loaded = ingest.ingest_folder(spark, options.raw_folder, target, options.tables, options.infer)
+    for table, rows in loaded.items():
+        rejected = ingest.rejected_count(spark, target, table)
+        logger.info("Loaded %d rows into %s and rejected %d", rows.count(), table, rejected)
 
 
 def _line_facts(spark: SparkSession, options: Options) -> None:
@@ -68,7 +74,11 @@ def _review_mart(spark: SparkSession, options: Options) -> None:
     """Build the review and delivery mart, and store the report of its checks."""
     bounds = {field.name: getattr(options, field.name) for field in fields(mart.ReportingPeriod)}
     period = mart.ReportingPeriod(**bounds)
-    mart.build_review_mart(spark, options.source, options.target, options.state_lookup, period)
+    _, report = mart.build_review_mart(
+        spark, options.source, options.target, options.state_lookup, period
+    )
+    for check in failed_checks(report):
+        logger.warning("Check failed: %s", check)
 
 
 def _check(spark: SparkSession, options: Options) -> int:

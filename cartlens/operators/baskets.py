@@ -17,8 +17,6 @@ from cartlens.operators.joins import skew_join
 from cartlens.operators.layout import KeyLayout
 from cartlens.sources.scratch import snapshot
 
-_STEPS_PER_SNAPSHOT = 4
-
 
 @dataclass(frozen=True)
 class Baskets:
@@ -33,7 +31,6 @@ class Baskets:
     rows: DataFrame
     items: DataFrame
     members: DataFrame
-    by_basket: KeyLayout
 
     @classmethod
     def of(cls, scan: DataFrame, basket: str, item: str) -> Baskets:
@@ -51,7 +48,7 @@ class Baskets:
             )
         )
         members = skew_join(rows.where("size > 1"), items, "name").select("basket", "item", "home")
-        return cls(rows, items, snapshot(members), KeyLayout("basket", layout.is_even))
+        return cls(rows, items, snapshot(members))
 
     @property
     def count(self) -> Column:
@@ -124,14 +121,13 @@ def pagerank(baskets: Baskets, steps: int = 20, damping: float = 0.85) -> DataFr
     items = baskets.items.where("strength > 0").select("item", "strength")
     even_share = 1 / max(items.count(), 1)
     links = snapshot(skew_join(baskets.members.drop("home"), items, "item"))
+    by_item, by_basket = KeyLayout.measure("item", links), KeyLayout.measure("basket", links)
 
     scores = items.select("item", F.lit(even_share).alias("score"))
     paid = (F.col("score") / F.col("strength")).alias("paid")
     drawn = (1 - damping) * even_share + damping * F.sum(F.col("pot") - F.col("paid"))
-    for step in range(1, steps + 1):
-        payments = skew_join(links, scores, "item").select("basket", "item", paid)
-        pots = baskets.by_basket.with_totals(payments, pot=F.sum("paid"))
-        scores = pots.groupBy("item").agg(drawn.alias("score"))
-        if step % _STEPS_PER_SNAPSHOT == 0:
-            scores = snapshot(scores)
+    for _ in range(steps):
+        payments = by_item.join(links, scores).select("basket", "item", paid)
+        pots = by_basket.with_totals(payments, pot=F.sum("paid"))
+        scores = snapshot(pots.groupBy("item").agg(drawn.alias("score")))
     return scores

@@ -1,4 +1,4 @@
-"""Sharing one shuffle between several steps on the same key, where no key is hot.
+"""Planning the steps on one key by how its rows are spread: shared shuffles, or salting.
 
 Removing copies, joining and counting by order can all happen in the task that holds the order, at
 one shuffle per table. But a key with a third of the rows would then be one task's work. A narrow
@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.operators.cleaning import union_all
@@ -23,8 +24,11 @@ from cartlens.sources.scratch import snapshot
 _SIGHTINGS = 50
 # Inputs of up to this size are little work for a single task, so they need no probe.
 _SMALL_INPUT_BYTES = 8 * 1024**2
-# However few partitions a session has, a key with more than one in this many rows is not even.
+# A task's even share is reckoned for at least this many tasks, however few the session has.
 _FEWEST_TASKS = 16
+# Bounds on salting. Adaptive execution splits whatever they leave too large.
+_MOST_SALTED_KEYS = 100
+_MOST_SALTS = 1024
 # The usual size of the smallest part of a Parquet file that a task can read.
 _ROW_GROUP_BYTES = 128 * 1024**2
 
@@ -57,33 +61,53 @@ def split_hot_groups(scan: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     return ordinary.drop("_group"), hot.drop("_group")
 
 
+def _task_count(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
+
+
+def _probe(keys: DataFrame, limit: int) -> dict[Any, bool]:
+    """The hottest values of `key`, each with whether it is hot in the rows that are `leading`."""
+    sightings = min(_SIGHTINGS, limit)
+    counts = (
+        keys.sample(sightings / limit, seed=0)
+        .rollup("key")
+        .agg(F.count("*").alias("rows"), F.count_if("leading"), F.grouping("key").alias("is_total"))
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(1 + _MOST_SALTED_KEYS)
+    )
+    if not counts:
+        return {}
+    bar = max(sightings, counts[0].rows / _task_count(keys.sparkSession))
+    return {key: leading >= bar for key, rows, leading, _ in counts[1:] if rows >= bar}
+
+
 @dataclass(frozen=True)
 class KeyLayout:
     """How steps on one key are planned. Unless it was measured as even, the key may be hot."""
 
     key: str
     is_even: bool = False
+    salted_keys: tuple[Any, ...] = ()
 
     @classmethod
     def measure(cls, key: str, *scans: DataFrame, with_nulls: bool = False) -> KeyLayout:
-        """Look for a hot key in some tables that are cheap to read.
+        """Look for hot keys in some tables that are cheap to read. Give the left side first.
 
         A key is hot if it is over the session's limit and also over one task's even share. Rows
         without a key match nothing, so Spark drops them ahead of an inner join's shuffles. Set
         `with_nulls` if the steps keep them.
         """
-        spark = scans[0].sparkSession
-        limit = hot_key_rows(spark)
+        limit = hot_key_rows(scans[0].sparkSession)
         if limit == 0:
             return cls(key)
         if sum(map(estimated_bytes, scans)) <= _SMALL_INPUT_BYTES:
             return cls(key, is_even=True)
-        keys = union_all(scan.select(key) for scan in scans)
-        sightings = min(_SIGHTINGS, limit)
-        probe = (keys if with_nulls else keys.dropna()).sample(sightings / limit, seed=0)
-        most, total = probe.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
-        return cls(key, is_even=not total or most < max(sightings, total / tasks))
+        keys = union_all(
+            scan.select(key, F.lit(position == 0)).toDF("key", "leading")
+            for position, scan in enumerate(scans)
+        )
+        hot = _probe(keys if with_nulls else keys.dropna(), limit)
+        return cls(key, not hot, tuple(value for value, on_the_left in hot.items() if on_the_left))
 
     def gather(self, df: DataFrame) -> DataFrame:
         """Bring each key's rows together for the steps that follow, if that is safe."""
@@ -94,17 +118,26 @@ class KeyLayout:
         return self.gather(df).distinct()
 
     def thin_out(self, df: DataFrame) -> DataFrame:
-        """Remove exact copies early, but only if there may be a flood of them.
-
-        Copies compress so well that Spark, which judges skew by bytes, underrates them.
-        """
+        """Remove exact copies early, but only if there may be a flood of them."""
         return df if self.is_even else df.distinct()
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on the key. A side that was not measured must have one row per key."""
+        """An inner, left, semi or anti join. A side that was not measured has one row per key.
+
+        The left rows of a hot key are salted with the number of the task that sends them, and its
+        right rows go to every salt. Unlike a hash of the row, that spreads exact copies too. Unlike
+        a random number, it is the same when a task is run again.
+        """
         if self.is_even:
             return left.join(right, self.key, how)
-        return skew_join(left, right, self.key, how)
+        if not self.salted_keys:
+            return skew_join(left, right, self.key, how)
+        is_hot = F.col(self.key).isin(*self.salted_keys) | F.col(self.key).isNull()
+        salts = F.when(is_hot, min(_task_count(left.sparkSession), _MOST_SALTS)).otherwise(1)
+        left = left.withColumn("_salt", F.spark_partition_id() % salts)
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        right = right.dropna(subset=self.key).withColumn("_salt", every_salt)
+        return skew_join(left, right, [self.key, "_salt"], how).drop("_salt")
 
     def with_totals(self, df: DataFrame, **aggregates: Column) -> DataFrame:
         """Add to each row some aggregates over all rows of its key, which must not be null."""

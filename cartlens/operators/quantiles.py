@@ -16,7 +16,7 @@ from cartlens.operators.layout import split_hot_groups
 from cartlens.operators.running import running_totals
 
 # A sketch's rank error is at most the inverse of this.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2000
 
 
 def value_distribution(

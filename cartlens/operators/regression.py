@@ -13,7 +13,6 @@ from cartlens.sources.scratch import snapshot
 
 # Two predictors count as collinear if their squared correlation is this close to 1.
 _COLLINEARITY_TOLERANCE = 1e-11
-_SWEEPS_PER_SNAPSHOT = 5
 
 
 def fit_plane(
@@ -90,10 +89,8 @@ def fit_additive_effects(
         return skew_join(cells, effects.select(factor, "effect"), factor)
 
     given_second = cells.withColumn("effect", F.lit(0.0))
-    for sweep in range(1, sweeps + 1):
-        first_effects = given_second.groupBy(first).agg(*estimates)
-        if sweep % _SWEEPS_PER_SNAPSHOT == 0 or sweep == sweeps:
-            first_effects = snapshot(first_effects)
+    for _ in range(sweeps):
+        first_effects = snapshot(given_second.groupBy(first).agg(*estimates))
         second_effects = beside(first_effects, first).groupBy(second).agg(*estimates)
         given_second = beside(second_effects, second)
     return AdditiveEffects(mean, first_effects, second_effects)

@@ -27,7 +27,7 @@ def open_line_facts(spark: SparkSession, source: str, target: str) -> Partitione
     table = sales.fact_table(spark, table_path(target, "order_line_facts"))
     if not table.exists():
         exported, items, payments, *catalogue = read_raw(spark, source, *SALES_SOURCES)
-        by_order = KeyLayout.measure("order_id", exported, items, payments)
+        by_order = KeyLayout.measure("order_id", items, exported, payments)
         distinct = by_order.distinct(exported)
         table.create(order_line_facts(distinct, items, payments, *catalogue, by_order))
     return table

@@ -47,7 +47,7 @@ def _fresh_facts(changes: DataFrame, other_sources: Sequence[DataFrame]) -> Data
     items, payments, *catalogue = other_sources
     by_order = KeyLayout.measure("order_id", items, payments)
     delivered = filter_status(changes.where("NOT is_deleted"))
-    lines = by_order.join(items, delivered, "left_semi")
+    lines = snapshot(by_order.join(items, delivered, "left_semi"))
     return snapshot(order_line_facts(delivered, lines, payments, *catalogue, by_order))
 
 

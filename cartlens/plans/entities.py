@@ -56,9 +56,17 @@ def product_categories(products: DataFrame, category_names: DataFrame) -> DataFr
     return merge_by_key(named.where("category IS NOT NULL"), "product_id")
 
 
-def with_category(lines: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add each line's `category` from `product_categories`, or 'N/A'."""
-    joined = skew_join(lines, categories, "product_id", "left")
+def with_category(
+    lines: DataFrame, categories: DataFrame, raw_items: DataFrame | None = None
+) -> DataFrame:
+    """Add each line's `category` from `product_categories`, or 'N/A'.
+
+    Given the `raw_items` that the lines stem from, hot products are looked for there and salted.
+    """
+    by_product = KeyLayout("product_id")
+    if raw_items is not None:
+        by_product = KeyLayout.measure("product_id", raw_items, with_nulls=True)
+    joined = by_product.join(lines, categories, "left")
     return joined.withColumn("category", or_unknown("category"))
 
 

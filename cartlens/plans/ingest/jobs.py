@@ -76,6 +76,11 @@ def rejects_path(target: str, table: str) -> str:
     return table_path(f"{target}/rejected", table)
 
 
+def rejected_count(spark: SparkSession, target: str, table: str) -> int:
+    """How many records the last load of a table set aside."""
+    return spark.read.schema(T.StructType()).parquet(rejects_path(target, table)).count()
+
+
 def load_table(spark: SparkSession, table: str, source: CsvSource, target: str) -> DataFrame:
     """Create or replace one raw table, and the table of its rejected records."""
     columns = source.schema.names if source.schema else csv_files.read_header(spark, source.path)
@@ -130,7 +135,7 @@ def load_summary(spark: SparkSession, loaded: Mapping[str, DataFrame], target: s
         )
 
     def summarize(table: str) -> DataFrame:
-        rejected = spark.read.schema(T.StructType()).parquet(rejects_path(target, table)).count()
+        rejected = rejected_count(spark, target, table)
 
         def measures(field: T.StructField) -> dict[str, Column]:
             return {

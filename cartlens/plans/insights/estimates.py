@@ -53,7 +53,7 @@ def approx_price_quantiles(
     ]
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
     return (
-        with_category(items, product_categories(products, category_names))
+        with_category(items, product_categories(products, category_names), raw_items=items)
         .withColumn("category", own_and_overall("category"))
         .groupBy("category")
         .agg(F.array(*summaries).alias("summaries"))

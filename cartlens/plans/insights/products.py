@@ -84,7 +84,8 @@ def frequent_category_sets(
     categories = product_categories(products, category_names)
     lines = items.select("order_id", "product_id").dropna()
     baskets = snapshot(
-        skew_join(KeyLayout.measure("order_id", lines).thin_out(lines), categories, "product_id")
+        KeyLayout.measure("product_id", lines)
+        .join(lines, categories)
         .groupBy("order_id")
         .agg(F.collect_set("category").alias("items"))
         .select("items")

@@ -70,7 +70,8 @@ def category_satisfaction(
 ) -> DataFrame:
     """Review scores by category and punctuality. An order counts once in each of its categories."""
     by_order = KeyLayout.measure("order_id", items)
-    lines = with_category(by_order.thin_out(items), product_categories(products, category_names))
+    categories = product_categories(products, category_names)
+    lines = with_category(by_order.thin_out(items), categories, raw_items=items)
     punctuality = bucket_delivery_delay(delay_days()).alias("delivery_status")
     outcomes = delivered_orders(orders).select("order_id", punctuality)
     scored = with_score(outcomes, reviews, "left")

@@ -59,7 +59,7 @@ def seller_rating_at_purchase(
         .select("order_id", "review_answer_timestamp", "review_score")
     )
     ratings = (
-        by_order.join(answers, pairs)
+        by_order.join(pairs, answers)
         .groupBy("seller_id", "review_answer_timestamp")
         .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
     )

@@ -59,14 +59,18 @@ def enrich_orders(orders: DataFrame) -> DataFrame:
     return filter_status(orders).withColumns(periods).select("order_id", *_ORDER_COLUMNS)
 
 
-def _categorized_lines(items: DataFrame, products: DataFrame) -> DataFrame:
+def _english_categories(products: DataFrame, category_names: DataFrame) -> DataFrame:
     english = F.col("product_category_name_english").alias("product_category_name")
-    return skew_join(add_total_price(items), products.select("product_id", english), "product_id")
+    return translate_categories(products, category_names).select("product_id", english)
 
 
-def _distinct_categories(products: DataFrame, category_names: DataFrame) -> DataFrame:
-    translated = translate_categories(products, category_names)
-    return translated.select("product_id", "product_category_name_english").distinct()
+def _lines_once_per_category(
+    items: DataFrame, products: DataFrame, category_names: DataFrame, by_order: KeyLayout
+) -> DataFrame:
+    """Priced lines beside each different category of their product. Some copies may remain."""
+    categories = _english_categories(products, category_names).distinct()
+    lines = add_total_price(by_order.thin_out(items))
+    return KeyLayout.measure("product_id", items).join(lines, categories)
 
 
 def join_order_lines(
@@ -76,7 +80,8 @@ def join_order_lines(
 
     Lines have met their product beforehand, so both joins here are on the order.
     """
-    return by_order.join(lines, by_order.join(orders, payments)).select(*_FACT_COLUMNS)
+    paid_orders = by_order.join(orders, payments)
+    return by_order.join(by_order.gather(lines), paid_orders).select(*_FACT_COLUMNS)
 
 
 def order_line_facts(
@@ -91,11 +96,11 @@ def order_line_facts(
 
     Nothing is deduplicated: a line repeats for each payment and each repeated input row, so
     summing this table overstates money. Lines without a payment or a translated category drop
-    out; `sales_exclusion_audit` accounts for them. Pass `by_order` if the inputs are costly to
-    read, as it is otherwise measured on them.
+    out; `sales_exclusion_audit` accounts for them. Pass `by_order` if it is already measured.
     """
-    by_order = by_order or KeyLayout.measure("order_id", orders, items, payments)
-    lines = _categorized_lines(items, translate_categories(products, category_names))
+    by_order = by_order or KeyLayout.measure("order_id", items, orders, payments)
+    by_product = KeyLayout.measure("product_id", items, products)
+    lines = by_product.join(add_total_price(items), _english_categories(products, category_names))
     return join_order_lines(enrich_orders(orders), lines, payments, by_order)
 
 
@@ -111,10 +116,9 @@ def distinct_line_facts(
 
     Copies are dropped before the joins can multiply them.
     """
-    by_order = KeyLayout.measure("order_id", orders, items, payments)
+    by_order = KeyLayout.measure("order_id", items, orders, payments)
     wanted = list(dict.fromkeys(["order_id", *columns]))
-    categories = _distinct_categories(products, category_names)
-    lines = _categorized_lines(by_order.thin_out(items), categories)
+    lines = _lines_once_per_category(items, products, category_names, by_order)
     orders, lines, payments = (
         by_order.distinct(side.select([name for name in wanted if name in side.columns]))
         for side in (enrich_orders(orders), lines, payments)
@@ -134,15 +138,14 @@ def sold_lines(
     It holds the same distinct rows, but neither payments nor copies of orders and products
     multiply them.
     """
-    by_order = KeyLayout.measure("order_id", orders, items)
+    by_order = KeyLayout.measure("order_id", items, orders)
     versions = enrich_orders(orders).select(
         "order_id", "customer_id", "delivery_time_in_days", "week_end_date", "month_end_date"
     )
     paid = payments.select("order_id").distinct()
     paid_orders = by_order.join(by_order.distinct(versions), paid, "left_semi")
-    categories = _distinct_categories(products, category_names)
-    lines = _categorized_lines(by_order.thin_out(items), categories)
-    return by_order.join(lines.drop("shipping_limit_date"), paid_orders)
+    lines = _lines_once_per_category(items, products, category_names, by_order)
+    return by_order.join(by_order.gather(lines), paid_orders).drop("shipping_limit_date")
 
 
 def sales_exclusion_audit(
@@ -180,10 +183,10 @@ def sales_exclusion_audit(
         .when(F.col("is_paid").isNull(), "no_payment")
         .otherwise("kept")
     )
-    flagged = skew_join(items, product_flags, "product_id", "left")
+    by_product = KeyLayout.measure("product_id", items, with_nulls=True)
+    by_order = KeyLayout.measure("order_id", items, with_nulls=True)
     return (
-        KeyLayout.measure("order_id", items, with_nulls=True)
-        .join(flagged, order_flags, "left")
+        by_order.join(by_product.join(items, product_flags, "left"), order_flags, "left")
         .groupBy(reason.alias("reason"))
         .agg(
             F.count("*").alias("line_count"),

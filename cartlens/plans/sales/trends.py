@@ -107,7 +107,7 @@ def monthly_sales_trend(
     """Each category by purchase month: distinct orders, value, running total, growth and rank."""
     lines = lines_of(dated_orders(orders), items)
     sold = (
-        with_category(lines, product_categories(products, category_names))
+        with_category(lines, product_categories(products, category_names), raw_items=items)
         .groupBy("category", month_end().alias("month_end_date"))
         .agg(F.count_distinct("order_id").alias("order_count"), F.sum(line_cents()).alias("cents"))
     )

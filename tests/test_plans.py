@@ -30,7 +30,8 @@ def shuffles(df):
 
 def keyed(spark, hot_key):
     """30,000 rows, a third of which have the key that an SQL expression gives."""
-    return spark.range(30_000).selectExpr(f"IF(id < 10000, {hot_key}, id) AS key", "id")
+    rows = spark.range(30_000, numPartitions=48)
+    return rows.selectExpr(f"IF(id < 10000, {hot_key}, id) AS key", "id")
 
 
 def largest_task_share(df):
@@ -52,6 +53,22 @@ def test_a_flood_of_null_keys_is_dropped_ahead_of_the_shuffle(probing):
     assert "PushedFilters: [IsNotNull(key)]" in final_plan(joined)
 
 
+@pytest.mark.parametrize("hot_key", ["7", "-7", "NULL"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(probing, hot_key, how):
+    left = keyed(probing, hot_key)
+    right = probing.createDataFrame([(7, "a"), (7, "b"), (None, "c"), (20_000, "d")], ["key", "r"])
+    by_key = KeyLayout.measure("key", left, right, with_nulls=True)
+    assert len(by_key.salted_keys) == 1
+    assert rows_of(by_key.join(left, right, how)) == rows_of(left.join(right, "key", how))
+
+
+def test_salting_spreads_exact_copies(probing):
+    copies, lookup = keyed(probing, "7").drop("id"), probing.range(30_000).toDF("key")
+    salted = KeyLayout.measure("key", copies).join(copies, lookup)
+    assert largest_task_share(salted) < 0.2 < 0.3 < largest_task_share(copies.join(lookup, "key"))
+
+
 def test_a_hot_key_is_never_gathered(probing):
     rows = keyed(probing, "7")
     assert largest_task_share(KeyLayout.measure("key", rows).distinct(rows)) < 0.2
