@@ -40,7 +40,7 @@ def describe_purchases(
     filled = with_contents(merged_orders, items, products)
     addressed = skew_join(filled, destinations, "customer_id", "left")
     promise = F.datediff("order_estimated_delivery_date", "order_purchase_timestamp")
-    return with_route(addressed.drop("customer_id", "product_id"), origins).withColumns(
+    return with_route(addressed.drop("customer_id", "product_id"), origins, items).withColumns(
         {
             "purchase_month": F.date_format(purchase_date(), "yyyy-MM"),
             "log_promise": log_scale(promise),

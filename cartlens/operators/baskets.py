@@ -1,9 +1,7 @@
 """Items that occur together in baskets.
 
-Expanding a basket into all its pairs is quadratic in its size. These operators avoid that through
-each item's *home*, the largest basket that holds it. An item is never paired within its home; that
-basket is accounted for by its size or by a lookup. A huge basket is the home of all its items, so
-it costs no more than its rows, and all results stay exact.
+Expanding a basket into all its pairs is quadratic in its size. Each operator here has a way around
+that for large baskets, so that a huge one costs no more than its rows and all results stay exact.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.operators.cleaning import union_all
 from cartlens.operators.joins import skew_join
 from cartlens.operators.layout import KeyLayout
 from cartlens.sources.scratch import snapshot
@@ -23,9 +22,9 @@ class Baskets:
     """Baskets whose ids are replaced by numbers, which are cheaper to shuffle.
 
     - `rows`: each distinct `basket_name` and item `name`, with the basket's number and `size`.
-    - `items`: each `name` with its number (`item`), `basket_count`, `home` and `strength`, the sum
-      of its companions over all its baskets.
-    - `members`: the `basket`, `item` and `home` of every membership in a basket of two or more.
+    - `items`: each `name` with its number (`item`), `basket_count`, `home`, the largest basket
+      that holds it, and `strength`, the sum of its companions over all its baskets.
+    - `members`: every `item` in a `basket` of two or more, with its `size`, `home` and `strength`.
     """
 
     rows: DataFrame
@@ -47,19 +46,15 @@ class Baskets:
                 F.sum(F.col("size") - 1).alias("strength"),
             )
         )
-        members = skew_join(rows.where("size > 1"), items, "name").select("basket", "item", "home")
-        return cls(rows, items, snapshot(members))
+        shared = skew_join(rows.where("size > 1"), items, "name")
+        members = snapshot(shared.select("basket", "size", "item", "home", "strength"))
+        return cls(rows, items, members)
 
     @property
     def count(self) -> Column:
         """The number of baskets, as a subquery."""
         return self.rows.agg(F.count_if(F.col("row") == F.col("basket"))).scalar()
 
-    @property
-    def away_from_home(self) -> DataFrame:
-        """The memberships other than each item's home."""
-        return self.members.where("basket != home.basket")
-
 
 def repeated_pairs(baskets: Baskets) -> DataFrame:
     """The item numbers `one` < `other` that share at least two baskets, and how many: `shared`.
@@ -68,7 +63,7 @@ def repeated_pairs(baskets: Baskets) -> DataFrame:
     home of neither item, so pairing items away from home finds every such pair. Of their two homes
     only the smaller can hold both, which one lookup settles.
     """
-    away = baskets.away_from_home
+    away = baskets.members.where("basket != home.basket").select("basket", "item", "home")
     meetings = skew_join(
         away.toDF("basket", "one", "one_home"), away.toDF("basket", "other", "other_home"), "basket"
     )
@@ -90,26 +85,40 @@ def repeated_pairs(baskets: Baskets) -> DataFrame:
     )
 
 
-def neighbour_counts(baskets: Baskets) -> DataFrame:
+def _meetings(members: DataFrame) -> DataFrame:
+    """The distinct `one` and `other` of a table of baskets and members that share a basket."""
+    ones, others = members.toDF("basket", "one"), members.toDF("basket", "other")
+    return skew_join(ones, others, "basket").drop("basket").distinct()
+
+
+def neighbour_counts(baskets: Baskets, small_size: int = 64) -> DataFrame:
     """Each item that has companions, with `neighbour_count`, the number of different ones.
 
-    They are the rest of its home, plus the strangers it meets elsewhere. Strangers are worked out
-    once for all items of a basket that have the same home.
+    Only baskets of up to `small_size` items are looked at item by item. Items that lie in the same
+    larger baskets form a *class*. Classes meet as wholes, and are counted by their size.
     """
-    away = baskets.away_from_home.withColumn("home", F.col("home.basket"))
-    contents = baskets.members.select("basket", F.col("item").alias("stranger"))
-    met = skew_join(away.select("basket", "home").distinct(), contents, "basket")
-    strangers = skew_join(met, contents.toDF("home", "stranger"), ["home", "stranger"], "left_anti")
-    elsewhere = (
-        skew_join(away, strangers, ["basket", "home"])
-        .groupBy("item")
-        .agg(F.count_distinct("stranger").alias("strangers"))
-    )
-    count = F.col("home.size") - 1 + F.coalesce("strangers", F.lit(0))
-    linked = baskets.items.where("strength > 0")
-    return skew_join(linked, elsewhere, "item", "left").select(
-        "item", "name", count.alias("neighbour_count")
+    small = baskets.members.where(F.col("size") <= small_size).select("basket", "item")
+    large = baskets.members.where(F.col("size") > small_size).select("basket", "item")
+    fingerprint = [F.bit_xor(F.xxhash64("basket", F.lit(half))).alias(half) for half in "ab"]
+    classes = snapshot(large.groupBy("item").agg(F.struct(*fingerprint).alias("class")))
+    class_members = skew_join(large, classes, "item").select("basket", "class").distinct()
+    class_meetings = snapshot(_meetings(class_members).toDF("one_class", "other_class"))
+
+    class_sizes = classes.groupBy(F.col("class").alias("other_class")).count()
+    reach = (
+        skew_join(class_meetings, class_sizes, "other_class")
+        .groupBy(F.col("one_class").alias("class"))
+        .agg((F.sum("count") - 1).alias("met"))
     )
+    meetings = _meetings(small).where("one != other")
+    for side in ("one", "other"):
+        meetings = skew_join(meetings, classes.toDF(side, f"{side}_class"), side, "left")
+    meetings = meetings.groupBy("one", *class_meetings.columns).agg(F.count("*").alias("met"))
+    only_in_small = skew_join(meetings, class_meetings, class_meetings.columns, "left_anti")
+
+    parts = [skew_join(classes, reach, "class"), only_in_small.withColumnRenamed("one", "item")]
+    counts = union_all(parts).groupBy("item").agg(F.sum("met").alias("neighbour_count"))
+    return counts.join(baskets.items, "item").select("item", "name", "neighbour_count")
 
 
 def pagerank(baskets: Baskets, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -118,9 +127,9 @@ def pagerank(baskets: Baskets, steps: int = 20, damping: float = 0.85) -> DataFr
     The graph is never built. In each step, items pay into their baskets, and then draw from each
     what the others have paid.
     """
-    items = baskets.items.where("strength > 0").select("item", "strength")
+    items = baskets.items.where("strength > 0")
     even_share = 1 / max(items.count(), 1)
-    links = snapshot(skew_join(baskets.members.drop("home"), items, "item"))
+    links = baskets.members
     by_item, by_basket = KeyLayout.measure("item", links), KeyLayout.measure("basket", links)
 
     scores = items.select("item", F.lit(even_share).alias("score"))

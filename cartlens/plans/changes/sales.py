@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import calendar
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_end
 from cartlens.operators.cleaning import union_all
-from cartlens.operators.joins import rows_with_match, rows_without_match, skew_join
 from cartlens.operators.layout import KeyLayout
 from cartlens.operators.timeseries import date_spine, period_bounds
 from cartlens.plans.entities import filter_status
@@ -38,42 +38,55 @@ def report_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, _PERIOD)
 
 
-def _fresh_facts(changes: DataFrame, other_sources: Sequence[DataFrame]) -> DataFrame:
-    """The fact rows of the changed orders.
-
-    Lines are narrowed to those orders before they meet the products. A small change then costs a
-    scan of the history rather than a shuffle of it.
-    """
-    items, payments, *catalogue = other_sources
-    by_order = KeyLayout.measure("order_id", items, payments)
-    delivered = filter_status(changes.where("NOT is_deleted"))
-    lines = snapshot(by_order.join(items, delivered, "left_semi"))
-    return snapshot(order_line_facts(delivered, lines, payments, *catalogue, by_order))
-
-
-def _replace_orders(facts: PartitionedTable, changes: DataFrame, fresh: DataFrame) -> None:
-    stored = facts.read()
-    outdated = rows_with_match(stored, changes, "order_id")
-    months = distinct_dates(outdated.unionByName(fresh), _MONTH)
-    untouched = rows_without_match(stored.where(is_any_of(_MONTH, months)), changes, "order_id")
-    facts.replace(months, untouched.unionByName(fresh))
+@dataclass(frozen=True)
+class _FactUpdate:
+    """The ids of the changed orders, and their `fresh` fact rows."""
+
+    order_ids: DataFrame
+    fresh: DataFrame
+    by_order: KeyLayout
+
+    @classmethod
+    def of(
+        cls, facts: PartitionedTable, changes: DataFrame, other_sources: Sequence[DataFrame]
+    ) -> _FactUpdate:
+        """Work out the fresh rows.
+
+        Lines are narrowed to the changed orders before they meet the products. A small change then
+        costs a scan of the history rather than a shuffle of it.
+        """
+        items, payments, *catalogue = other_sources
+        by_order = KeyLayout.measure("order_id", items, payments, facts.read())
+        delivered = filter_status(changes.where("NOT is_deleted"))
+        lines = snapshot(by_order.join(items, delivered, "left_semi"))
+        fresh = snapshot(order_line_facts(delivered, lines, payments, *catalogue, by_order))
+        return cls(changes.select("order_id"), fresh, by_order)
+
+    def apply_to(self, facts: PartitionedTable) -> None:
+        """Rewrite the months that hold or receive a changed order."""
+        stored = facts.read()
+        outdated = self.by_order.join(stored, self.order_ids, "left_semi")
+        months = distinct_dates(outdated.unionByName(self.fresh), _MONTH)
+        rewritten = stored.where(is_any_of(_MONTH, months))
+        untouched = self.by_order.join(rewritten, self.order_ids, "left_anti")
+        facts.replace(months, untouched.unionByName(self.fresh))
 
 
 def refresh_line_facts(
     facts: PartitionedTable, changes: DataFrame, other_sources: Sequence[DataFrame]
 ) -> None:
-    """Rewrite the months that hold or receive a changed order.
+    """Bring the stored fact up to date, leaving the months without a changed order alone.
 
     `other_sources` are the raw items, payments, products and category names.
     """
-    _replace_orders(facts, changes, _fresh_facts(changes, other_sources))
+    _FactUpdate.of(facts, changes, other_sources).apply_to(facts)
 
 
-def affected_weeks(stored: DataFrame, changes: DataFrame, fresh: DataFrame) -> set[date]:
+def _affected_weeks(stored: DataFrame, update: _FactUpdate) -> set[date]:
     """The weeks that lose or gain a line, or that enter or leave a category's range."""
-    changed = changes.select("order_id", F.lit(False).alias("after"))
-    old = skew_join(stored, changed, "order_id", "left").withColumn("before", F.lit(True))
-    new = fresh.withColumn("before", F.lit(False))
+    changed = update.order_ids.withColumn("after", F.lit(False))
+    old = update.by_order.join(stored, changed, "left").withColumn("before", F.lit(True))
+    new = update.fresh.withColumn("before", F.lit(False))
     cells = union_all([old, new]).select(_CATEGORY, _WEEK, "before", "after").fillna(True)
     cells = snapshot(cells.where(F.col(_WEEK).isNotNull()).distinct())
 
@@ -127,8 +140,8 @@ def refresh_sales_report(
             files.write_note(report.spark, note, [])
 
     restate_noted_weeks()
-    fresh = _fresh_facts(changes, other_sources)
-    weeks = affected_weeks(facts.read(), changes, fresh)
+    update = _FactUpdate.of(facts, changes, other_sources)
+    weeks = _affected_weeks(facts.read(), update)
     files.write_note(report.spark, note, sorted(week.isoformat() for week in weeks))
-    _replace_orders(facts, changes, fresh)
+    update.apply_to(facts)
     restate_noted_weeks()

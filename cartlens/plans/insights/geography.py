@@ -10,6 +10,7 @@ from cartlens.functions.geo import great_circle_km
 from cartlens.functions.labels import UNKNOWN, own_and_overall
 from cartlens.operators.cleaning import merge_by_key
 from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import KeyLayout
 from cartlens.operators.quantiles import distinct_row_medians
 from cartlens.operators.regression import fit_plane
 from cartlens.plans.entities import delivered_orders, lines_of, product_categories, with_category
@@ -39,11 +40,15 @@ def locate(parties: DataFrame, role: str, centroids: DataFrame) -> DataFrame:
     )
 
 
-def with_route(lines: DataFrame, origins: DataFrame) -> DataFrame:
-    """Add the seller's state and `distance_km` to lines that already know their destination."""
+def with_route(lines: DataFrame, origins: DataFrame, raw_items: DataFrame) -> DataFrame:
+    """Add the seller's state and `distance_km` to lines that already know their destination.
+
+    Hot sellers are looked for in the `raw_items` that the lines stem from, and salted.
+    """
     ends = [f"{role}_{axis}" for role in ("seller", "customer") for axis in _AXES]
     return (
-        skew_join(lines, origins, "seller_id", "left")
+        KeyLayout.measure("seller_id", raw_items, with_nulls=True)
+        .join(lines, origins, "left")
         .withColumn("distance_km", great_circle_km(*ends))
         .drop(*ends)
         .fillna(UNKNOWN, subset=["seller_state", "customer_state"])
@@ -61,7 +66,7 @@ def shipped_lines(
     centroids = snapshot(zip_centroids(geolocation))
     destinations = locate(customers, "customer", centroids)
     addressed = skew_join(delivered_orders(orders), destinations, "customer_id", "left")
-    return with_route(lines_of(addressed, items), locate(sellers, "seller", centroids))
+    return with_route(lines_of(addressed, items), locate(sellers, "seller", centroids), items)
 
 
 def shipping_lanes(lines: DataFrame) -> DataFrame:

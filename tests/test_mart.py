@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from cartlens.plans.mart import dimensions, facts, jobs, staging
+from cartlens.sources.scratch import snapshot
 from tests.support import assert_same_table, day, defined, order, raw, review, rows_of
 
 STATES = [{"state": "Alto", "iso_code": "BR-AA", "region": "North"}]
@@ -134,6 +135,7 @@ def test_a_customer_id_with_very_many_orders_and_people_is_not_multiplied_out(sp
         "'Satisfied' AS review_score_desc",
     )
     people = many.selectExpr("'c' AS customer_id", "'BR-AA' AS customer_state")
+    fact, people = snapshot(fact), snapshot(people)
     by_state = facts.fct_state_distribution(fact, people, raw(spark, "state_lookup", STATES))
     assert rows_of(by_state, "number_of_orders", "median_delivery_days") == [(10**10, 3)]
     satisfaction = facts.fct_orders_reviews(fact, people)

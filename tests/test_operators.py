@@ -171,7 +171,9 @@ def test_basket_operators_with_large_overlapping_baskets(scattered):
     found = [(*sorted([names[a], names[b]]), n) for a, b, n in pairs]
     assert sorted(found) == sorted((*pair, n) for pair, n in shared.items() if n > 1)
     neighbours = Counter(item for pair in shared for item in pair)
-    assert dict(rows_of(baskets.neighbour_counts(indexed), "name", "neighbour_count")) == neighbours
+    for small_size in (1, 3, 30, 64):
+        counts = baskets.neighbour_counts(indexed, small_size)
+        assert dict(rows_of(counts, "name", "neighbour_count")) == neighbours
 
 
 def test_a_huge_basket_is_not_expanded_into_pairs(spark):
@@ -186,6 +188,18 @@ def test_a_huge_basket_is_not_expanded_into_pairs(spark):
     assert baskets.pagerank(indexed, steps=2).agg(F.sum("score")).first()[0] == pytest.approx(1)
 
 
+def test_neighbours_in_overlapping_huge_baskets_are_counted_without_pairs(spark):
+    first, second = (
+        spark.range(start, start + 100_000).selectExpr(f"{start} AS basket", "id AS item")
+        for start in (0, 60_000)
+    )
+    counts = baskets.neighbour_counts(baskets.Baskets.of(first.union(second), "basket", "item"))
+    assert rows_of(counts.groupBy("neighbour_count").count()) == [
+        (99_999, 120_000),
+        (159_999, 40_000),
+    ]
+
+
 def test_least_squares_and_fits_that_are_not_unique(scattered):
     a, b, y = np.random.default_rng(4).normal(size=(3, 50))
     groups = {"sound": (a, b), "constant": (np.full(50, 0.1), b), "collinear": (a, 3 * a + 7)}
