@@ -46,8 +46,9 @@ UNIQUE_COLUMNS = (
     ("stg_customers", "customer_state"),
 )
 REQUIRED_COLUMNS = (*UNIQUE_COLUMNS, ("stg_reviews", "review_score"), ("stg_orders", "customer_id"))
+_REVIEWED_ORDER = Reference("stg_reviews", "order_id", "stg_orders", "order_id", "error")
 REFERENCES = (
-    Reference("stg_reviews", "order_id", "stg_orders", "order_id", "error"),
+    _REVIEWED_ORDER,
     Reference("stg_orders", "customer_id", "stg_customers", "customer_id", "error"),
     Reference("stg_customers", "customer_state", "dim_states", "iso_code", "warn"),
 )
@@ -105,6 +106,13 @@ def delivered_before_purchase(models: Tables) -> DataFrame:
     return checks.check_time_order(models["stg_orders"], *steps).select("order_id", *steps)
 
 
+def _orphan_counts(models: Tables) -> DataFrame:
+    """`orphan_reviews` as counts. This form lets Spark share the relationship check's shuffles."""
+    unnamed = checks.check_not_null(models["stg_reviews"], "order_id")
+    unknown = _REVIEWED_ORDER.dead_ends(models)
+    return union_all([unknown, unnamed.select(F.lit(1).alias("row_count"))])
+
+
 def _empty_satisfaction_fact(models: Tables) -> DataFrame:
     return checks.check_not_empty(models["fct_orders_reviews"])
 
@@ -118,7 +126,7 @@ MART_CHECKS = (
     *[_warning(*target, "not_null", checks.check_not_null) for target in REQUIRED_COLUMNS],
     *[reference.as_check() for reference in REFERENCES],
     Check("stg_reviews.review_score.accepted_values", "warn", unaccepted_scores),
-    Check("stg_reviews.order_id.no_orphan", "error", orphan_reviews),
+    Check("stg_reviews.order_id.no_orphan", "error", _orphan_counts, weight="row_count"),
     Check(
         "stg_orders.order_delivered_customer_date.after_purchase",
         "error",

@@ -1,6 +1,8 @@
 """Building small tables, and comparing results."""
 
+import inspect
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -26,6 +28,24 @@ def scattered_session(spark):
     return session
 
 
+def run_ahead(request, run, workers=4):
+    """For a fixture: start `run` with the parameters of every selected test that uses it.
+
+    Yields the futures by those parameters' values. A small query uses few cores, so several run at
+    a time.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = list(inspect.signature(run).parameters)
+    cases = [
+        tuple(item.callspec.params[name] for name in names)
+        for item in tests
+        if request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(workers)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def arrow_table(name, rows):
     """A raw table from dicts; a column that a dict leaves out is null."""
     schema = to_arrow_schema(RAW_SCHEMAS[name])
