@@ -53,11 +53,7 @@ def _stage(spark: SparkSession, options: Options) -> None:
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Load a raw folder into raw tables, setting malformed records aside."""
-    target = options.target
-    loaded = ingest.ingest_folder(spark, options.raw_folder, target, options.tables, options.infer)
-    for table, rows in loaded.items():
-        rejected = ingest.rejected_count(spark, target, table)
-        logger.info("Loaded %d rows into %s and rejected %d", rows.count(), table, rejected)
+    ingest.ingest_folder(spark, options.raw_folder, options.target, options.tables, options.infer)
 
 
 def _line_facts(spark: SparkSession, options: Options) -> None:
@@ -196,10 +192,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the process's exit code."""
+    """Run one command. The exit code is 1 for failed checks and 2 for a missing input."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartlens").setLevel(logging.INFO)
     spark = build_session()
-    with temporary_scratch(spark):
-        return options.run(spark, options) or 0
+    try:
+        with temporary_scratch(spark):
+            return options.run(spark, options) or 0
+    except FileNotFoundError as missing_input:
+        logger.error("%s", missing_input)
+        return 2

@@ -84,10 +84,17 @@ def column_cardinality(df: DataFrame) -> DataFrame:
     return profile_columns(df, counts)
 
 
+def as_cells(df: DataFrame) -> DataFrame:
+    """One row per cell, with its `column_name` and its `column_value` as text."""
+    # Adding 0 turns -0.0 into 0.0, which is the same number but another text.
+    values = [F.col(name) + 0 if kind == "double" else F.col(name) for name, kind in df.dtypes]
+    texts = df.select(*[value.cast("string") for value in values]).toDF(*df.columns)
+    return texts.unpivot([], df.columns, "column_name", "column_value")
+
+
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every value that occurs in the named columns, as text; null is listed too."""
-    texts = df.select(*[F.col(name).cast("string") for name in columns])
-    return texts.unpivot([], list(columns), "column_name", "column_value").distinct()
+    return as_cells(df.select(*columns)).distinct()
 
 
 def key_conflicts(df: DataFrame, keys: Sequence[str]) -> DataFrame:

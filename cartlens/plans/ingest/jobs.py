@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartlens.operators.profiling import profile_columns, stack_tables
+from cartlens.operators.cleaning import union_all
+from cartlens.operators.profiling import as_cells, stack_tables
 from cartlens.session import map_concurrently
 from cartlens.sources import csv_files, files
 from cartlens.sources.landing import staged_folder
 from cartlens.sources.schemas import EXPORT_SCHEMAS
 from cartlens.sources.tables import table_path, write_table
 
+logger = logging.getLogger(__name__)
+
 # Both columns of this table are text, which leaves inference nothing to detect.
 ALWAYS_DECLARED = ("category_names",)
 
@@ -76,18 +80,16 @@ def rejects_path(target: str, table: str) -> str:
     return table_path(f"{target}/rejected", table)
 
 
-def rejected_count(spark: SparkSession, target: str, table: str) -> int:
-    """How many records the last load of a table set aside."""
-    return spark.read.schema(T.StructType()).parquet(rejects_path(target, table)).count()
-
-
 def load_table(spark: SparkSession, table: str, source: CsvSource, target: str) -> DataFrame:
     """Create or replace one raw table, and the table of its rejected records."""
     columns = source.schema.names if source.schema else csv_files.read_header(spark, source.path)
     records = csv_files.scan_csv(spark, source.path, columns)
     schema = source.schema or csv_files.infer_schema(records)
-    write_table(csv_files.rejected_records(records), rejects_path(target, table))
-    return write_table(csv_files.accepted_records(records, schema), table_path(target, table))
+    rejected = write_table(csv_files.rejected_records(records), rejects_path(target, table))
+    loaded = write_table(csv_files.accepted_records(records, schema), table_path(target, table))
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%s: %d rows loaded, %d rejected", table, loaded.count(), rejected.count())
+    return loaded
 
 
 def ingest_tables(spark: SparkSession, manifest: Manifest, target: str) -> dict[str, DataFrame]:
@@ -134,20 +136,25 @@ def load_summary(spark: SparkSession, loaded: Mapping[str, DataFrame], target: s
             "null_values long, distinct_values long",
         )
 
-    def summarize(table: str) -> DataFrame:
-        rejected = rejected_count(spark, target, table)
-
-        def measures(field: T.StructField) -> dict[str, Column]:
-            return {
-                "rows_loaded": F.count("*"),
-                "rows_rejected": F.lit(rejected).cast("long"),
-                "null_values": F.count("*") - F.count(field.name),
-                "distinct_values": F.count_distinct(field.name),
-            }
-
-        return profile_columns(loaded[table], measures)
-
-    return stack_tables(dict(zip(loaded, map_concurrently(spark, summarize, loaded))))
+    def tallies(table: str) -> DataFrame:
+        rejects = spark.read.schema(T.StructType()).parquet(rejects_path(target, table))
+        names = F.explode(F.lit(loaded[table].columns)).alias("column_name")
+        rejected = rejects.agg(F.count("*").alias("rejected")).select(names, "rejected")
+        return union_all([as_cells(loaded[table]).withColumn("rows", F.lit(1)), rejected])
+
+    column, rows = ["table_name", "column_name"], F.col("rows")
+    return (
+        stack_tables({table: tallies(table) for table in loaded})
+        .groupBy(*column, "column_value")
+        .agg(F.count(rows).alias("rows"), F.sum("rejected").alias("rejected"))
+        .groupBy(*column)
+        .agg(
+            F.sum(rows).alias("rows_loaded"),
+            F.sum("rejected").alias("rows_rejected"),
+            F.sum(F.when(F.col("column_value").isNull(), rows).otherwise(0)).alias("null_values"),
+            F.count("column_value").alias("distinct_values"),
+        )
+    )
 
 
 def schema_summary(spark: SparkSession, loaded: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators.checks import check_not_empty
+from cartlens.operators.checks import check_not_empty, check_relationship
 from cartlens.operators.cleaning import filter_period
 from cartlens.operators.quantiles import median_by_group
 from cartlens.plans.mart import facts, jobs
@@ -32,6 +32,17 @@ def orders_in_reporting_period(spark: SparkSession, source: str) -> DataFrame:
     return filter_period(orders, "month_end_date", facts.FIRST_MONTH, facts.LAST_MONTH)
 
 
+def reviewed_facts(spark: SparkSession, source: str) -> DataFrame:
+    """The rows of the review fact that have a review, usable or not."""
+    return facts.filter_reviewed(jobs.review_facts(spark, source))
+
+
+def orders_of_unknown_customers(spark: SparkSession, source: str) -> DataFrame:
+    """The whole staged orders behind the failures of the customer relationship check."""
+    orders, customers = jobs.staging_models(spark, source, "stg_orders", "stg_customers").values()
+    return check_relationship(orders, "customer_id", customers, "customer_id")
+
+
 def reviewed_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """The rows that monthly satisfaction counts, with their customer and punctuality class."""
     rows, customers = jobs.facts_and_customers(spark, source)

@@ -69,3 +69,8 @@ def test_a_refreshed_warehouse_answers_sql_and_leaves_no_scratch_data(spark, sma
     orders = len(defined(f"{warehouse}/raw", "stg_orders"))
     assert rows_of(spark.read.parquet(answer)) == [(orders, 973)]
     assert set(scratch.iterdir()) == earlier
+
+
+def test_a_missing_input_is_reported_by_name(tmp_path, caplog):
+    assert main(["sales-report", f"{tmp_path}/no_fact", f"{tmp_path}/report"]) == 2
+    assert "no_fact" in caplog.text
