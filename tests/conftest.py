@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         # A join that degenerates into a cartesian product fails the test that runs it.
         "spark.sql.crossJoin.enabled": "false",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.driver.memory": "8g",
         # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
