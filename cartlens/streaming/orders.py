@@ -23,14 +23,14 @@ OK = "ok"
 _VALIDATION = "order_validation"
 
 
-def _unknown_customers(updates: DataFrame, customers: DataFrame) -> DataFrame:
-    """The updates' customer ids that `customers` lacks.
+def _unknown_customers(updates: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """The updates' customer ids that are not among the distinct `known_ids`.
 
-    Customers are narrowed to these ids first, so a small batch scans them without shuffling them.
+    Those are narrowed to the updates' ids first, so a small batch scans them without a shuffle.
     """
     named = updates.select("customer_id").distinct()
-    found = skew_join(customers.select("customer_id"), named, "customer_id", "left_semi")
-    return named.join(found.distinct(), "customer_id", "left_anti")
+    found = known_ids.join(named, "customer_id", "left_semi")
+    return named.join(found, "customer_id", "left_anti")
 
 
 def _with_verdict(updates: DataFrame, unknown_customers: DataFrame) -> DataFrame:
@@ -49,11 +49,15 @@ def _with_verdict(updates: DataFrame, unknown_customers: DataFrame) -> DataFrame
 def start_order_validation(
     target: StreamTarget, updates: DataFrame, customers: DataFrame
 ) -> list[StreamingQuery]:
-    """Pass each sound update on to a staging table once; quarantine the others with a verdict."""
+    """Pass each sound update on to a staging table once; quarantine the others with a verdict.
+
+    `customers` is static, and is reduced to its ids once, at the start.
+    """
+    known_ids = target.stash(f"{_VALIDATION}/known", customers.select("customer_id").distinct())
 
     def sort_out(batch: DataFrame) -> dict[str, DataFrame]:
         arrived = target.stash(f"{_VALIDATION}/batch", batch)
-        unknown = target.stash(f"{_VALIDATION}/unknown", _unknown_customers(arrived, customers))
+        unknown = target.stash(f"{_VALIDATION}/unknown", _unknown_customers(arrived, known_ids))
         judged, is_sound = _with_verdict(arrived, unknown), F.col("verdict") == OK
         return {
             STAGED_UPDATES: judged.where(is_sound).drop("verdict"),
