@@ -1,6 +1,8 @@
 """Reading CSV files and loading them. The malformed records here are made up for the tests."""
 
 import gzip
+import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -86,6 +88,31 @@ def test_bundles_hold_each_landed_record_unchanged_behind_its_file_id(spark, tmp
     ]
 
 
+def test_any_text_makes_the_round_trip_through_a_bundle(spark, tmp_path):
+    chance = random.Random(5)
+    pieces = [*'""",,\n\n\\ \t#$\'a0é📦\u2028\x85\ufeff', "file_id", "null", "\\N"]
+
+    def written(text):
+        must_be_quoted = any(mark in text for mark in '",\n')
+        quoted = '"' + text.replace('"', '""') + '"'
+        return quoted if must_be_quoted or chance.random() < 0.3 else text
+
+    rows = [
+        tuple("".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(4))
+        for _ in range(6000)
+    ]
+    contents = []
+    for start in range(0, len(rows), 10):
+        records = [SELLERS, *[",".join(map(written, row)) for row in rows[start : start + 10]]]
+        line_end = chance.choice(["\n", "\r\n"])
+        contents.append(line_end.join(records) + chance.choice(["", line_end]))
+    files = raw(spark, "landing_files", landed("sellers", *contents))
+    stage_landing_files(files, f"{tmp_path}/raw")
+    loaded = jobs.ingest_folder(spark, f"{tmp_path}/raw", str(tmp_path))["sellers"]
+    assert Counter(rows_of(loaded)) == Counter(tuple(text or None for text in row) for row in rows)
+    assert set(rows_of(audit_landing_files(files), "record_count", "good_records")) == {(10, 10)}
+
+
 def test_a_file_that_was_cut_short_does_not_swallow_its_neighbours(spark, tmp_path):
     sound, cut_short = f'{SELLERS}\ns,1,"x",AA\n{SELLERS}\n', f'{SELLERS}\ncut,1,"an open quote'
     files = raw(spark, "landing_files", landed("sellers", *[sound] * 5, cut_short, *[sound] * 5))
