@@ -48,6 +48,14 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def per_document(table: DataFrame) -> DataFrame:
+    """Store a narrow table that grows with the corpus, for joining it to the texts.
+
+    It is never broadcast. Each task hashes its own part of it, which spares the texts a sort.
+    """
+    return store(table).hint("shuffle_hash")
+
+
 def look_up(df: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """Add the column `name` from a `table` of two columns: a unique key and its value.
 
@@ -62,4 +70,5 @@ def look_up(df: DataFrame, key: Column, table: DataFrame, name: str) -> DataFram
 def without_keys(df: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose key is not in the one column of `keys`."""
     their_key = unused_name(df, "unwanted")
-    return df.join(store(keys.distinct()).toDF(their_key), key == F.col(their_key), "left_anti")
+    unwanted = per_document(keys.distinct()).toDF(their_key)
+    return df.join(unwanted, key == F.col(their_key), "left_anti")

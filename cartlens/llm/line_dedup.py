@@ -16,6 +16,7 @@ from cartlens.llm.frames import (
     WHITE_SPACE,
     document_key,
     look_up,
+    per_document,
     shuffle_partitions,
     store,
     unused_name,
@@ -132,7 +133,7 @@ def with_kept_lines(docs: DataFrame, bitmaps: DataFrame, name: str) -> DataFrame
         bits = F.coalesce(F.try_element_at(keep, F.shiftright(position, 6)), F.lit(-1))
         return F.getbit(bits, position % 64) == 1
 
-    marked = look_up(docs, document_key(), store(bitmaps), name)
+    marked = look_up(docs, document_key(), per_document(bitmaps), name)
     return marked.withColumn(name, F.filter(lines(), stays))
 
 
