@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import skew_join
-from cartlens.sources.scratch import snapshot
+from cartlens.sources.scratch import round_snapshots
 
 
 def _least_neighbours(edges: DataFrame, end: str) -> DataFrame:
@@ -43,6 +43,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     about as many passes as its length has binary digits, and no node's neighbours are gathered.
     """
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    snapshot = round_snapshots(links.sparkSession)
     edges = snapshot(links.where(F.col(one) != F.col(other)).select(*ends).distinct())
     while True:
         edges = snapshot(_small_star(_large_star(edges.select("high", "low"))))

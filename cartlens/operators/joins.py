@@ -36,17 +36,7 @@ def skew_join(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def rows_with_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Rows whose key occurs in `other`, however often it does."""
-    return skew_join(df, other.select(key).distinct(), key, "left_semi").select(df.columns)
-
-
-def rows_without_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is null or does not occur in `other`."""
-    return skew_join(df, other.select(key).distinct(), key, "left_anti").select(df.columns)
-
-
-def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def left_join_many(left: DataFrame, right: DataFrame, key: str, *more_keys: str) -> DataFrame:
     """A left join for a right side that may hold very many different rows of one key.
 
     Spark cannot split the right side of an outer join, so such a key is salted: its right rows are
@@ -72,7 +62,7 @@ def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
     # A salted key has matches, so one of its parts that happens to be empty is not a miss.
     return (
-        skew_join(visitors, dealt, [key, "_part"], "left")
+        skew_join(visitors, dealt, [key, *more_keys, "_part"], "left")
         .where("_matched OR _parts IS NULL")
         .drop("_part", "_parts", "_matched")
     )

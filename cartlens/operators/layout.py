@@ -7,30 +7,34 @@ pass over the key column tells which case applies. It picks between two plans wi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Any
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.operators.cleaning import union_all
-from cartlens.operators.joins import skew_join
+from cartlens.operators.joins import left_join_many, skew_join
 from cartlens.session import hot_key_rows
 from cartlens.sources.scratch import snapshot
 
 # The probe samples so that a key at the limit shows this often. One with twice as many rows then
 # slips through less than once in ten million runs.
 _SIGHTINGS = 50
-# Inputs of up to this size are little work for a single task, so they need no probe.
-_SMALL_INPUT_BYTES = 8 * 1024**2
 # A task's even share is reckoned for at least this many tasks, however few the session has.
 _FEWEST_TASKS = 16
 # Bounds on salting. Adaptive execution splits whatever they leave too large.
 _MOST_SALTED_KEYS = 100
 _MOST_SALTS = 1024
+_SALTS_PER_TASK = 16
 # The usual size of the smallest part of a Parquet file that a task can read.
 _ROW_GROUP_BYTES = 128 * 1024**2
+# Where all rows of a key meet each other, they do so in blocks of this many on each side.
+_BLOCK_ROWS = 256
+# A lookup table is broadcast up to this size.
+_BROADCAST_BYTES = 8 * 1024**2
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -65,29 +69,66 @@ def _task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
 
 
-def _probe(keys: DataFrame, limit: int) -> dict[Any, bool]:
-    """The hottest values of `key`, each with whether it is hot in the rows that are `leading`."""
+def _probe(slots: Sequence[tuple[str, DataFrame]], limit: int, with_nulls: bool) -> list[frozenset]:
+    """The hottest values of each key in its table. A table with several keys is read once."""
     sightings = min(_SIGHTINGS, limit)
+
+    def sampled(scan: DataFrame) -> DataFrame:
+        keys = [
+            F.struct(F.lit(slot).alias("slot"), F.col(key).alias("value"))
+            for slot, (key, table) in enumerate(slots)
+            if table is scan
+        ]
+        return scan.sample(sightings / limit, seed=0).select(F.inline(F.array(*keys)))
+
+    values = union_all(map(sampled, dict.fromkeys(scan for _, scan in slots)))
     counts = (
-        keys.sample(sightings / limit, seed=0)
-        .rollup("key")
-        .agg(F.count("*").alias("rows"), F.count_if("leading"), F.grouping("key").alias("is_total"))
+        (values if with_nulls else values.dropna())
+        .groupingSets([["slot"], ["slot", "value"]], "slot", "value")
+        .agg(F.count("*").alias("rows"), F.grouping("value").alias("is_total"))
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(1 + _MOST_SALTED_KEYS)
+        .take(len(slots) * (1 + _MOST_SALTED_KEYS))
     )
-    if not counts:
-        return {}
-    bar = max(sightings, counts[0].rows / _task_count(keys.sparkSession))
-    return {key: leading >= bar for key, rows, leading, _ in counts[1:] if rows >= bar}
+    tasks = _task_count(values.sparkSession)
+    bars = {row.slot: max(sightings, row.rows / tasks) for row in counts if row.is_total}
+    hot = [row for row in counts if not row.is_total and row.rows >= bars[row.slot]]
+    return [frozenset(row.value for row in hot if row.slot == slot) for slot in range(len(slots))]
+
+
+def measure_keys(
+    scans: Mapping[str, Sequence[DataFrame]], with_nulls: bool = False
+) -> list[KeyLayout]:
+    """`KeyLayout.measure` for several keys of one type, in a single pass over their tables."""
+    slots = [(key, scan) for key, tables in scans.items() for scan in tables]
+    limit = hot_key_rows(slots[0][1].sparkSession)
+    if limit == 0:
+        return [KeyLayout(key) for key in scans]
+    found = iter(_probe(slots, limit, with_nulls))
+    hot = {key: tuple(islice(found, len(tables))) for key, tables in scans.items()}
+    return [KeyLayout(key, not any(values), values) for key, values in hot.items()]
+
+
+def _own_salt(df: DataFrame, key: str, salts: Column) -> Column:
+    """A row's salt, from the number of the task that sends it, its integers and one of its texts.
+
+    The task spreads exact copies, and the values spread what a single task sends. Unlike a random
+    number or a floating-point sum, all are the same when a task is run again.
+    """
+    texts = [name for name, kind in df.dtypes if kind == "string" and name != key]
+    integers = [name for name, kind in df.dtypes if kind in ("int", "bigint")]
+    return F.pmod(F.hash(F.spark_partition_id(), *texts[:1], *integers), salts)
 
 
 @dataclass(frozen=True)
 class KeyLayout:
-    """How steps on one key are planned. Unless it was measured as even, the key may be hot."""
+    """How steps on one key are planned. Unless it was measured as even, the key may be hot.
+
+    `hot` holds the hot values that were found in each measured table.
+    """
 
     key: str
     is_even: bool = False
-    salted_keys: tuple[Any, ...] = ()
+    hot: tuple[frozenset, ...] = ()
 
     @classmethod
     def measure(cls, key: str, *scans: DataFrame, with_nulls: bool = False) -> KeyLayout:
@@ -97,17 +138,11 @@ class KeyLayout:
         without a key match nothing, so Spark drops them ahead of an inner join's shuffles. Set
         `with_nulls` if the steps keep them.
         """
-        limit = hot_key_rows(scans[0].sparkSession)
-        if limit == 0:
-            return cls(key)
-        if sum(map(estimated_bytes, scans)) <= _SMALL_INPUT_BYTES:
-            return cls(key, is_even=True)
-        keys = union_all(
-            scan.select(key, F.lit(position == 0)).toDF("key", "leading")
-            for position, scan in enumerate(scans)
-        )
-        hot = _probe(keys if with_nulls else keys.dropna(), limit)
-        return cls(key, not hot, tuple(value for value, on_the_left in hot.items() if on_the_left))
+        return measure_keys({key: scans}, with_nulls)[0]
+
+    def without_first(self) -> KeyLayout:
+        """The layout for a join whose left side is the second measured table."""
+        return replace(self, hot=self.hot[1:])
 
     def gather(self, df: DataFrame) -> DataFrame:
         """Bring each key's rows together for the steps that follow, if that is safe."""
@@ -122,28 +157,110 @@ class KeyLayout:
         return df if self.is_even else df.distinct()
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join. A side that was not measured has one row per key.
-
-        The left rows of a hot key are salted with the number of the task that sends them, and its
-        right rows go to every salt. Unlike a hash of the row, that spreads exact copies too. Unlike
-        a random number, it is the same when a task is run again.
-        """
+        """An inner, left, semi or anti join. A side that was not measured has one row per key."""
         if self.is_even:
             return left.join(right, self.key, how)
-        if not self.salted_keys:
-            return skew_join(left, right, self.key, how)
-        is_hot = F.col(self.key).isin(*self.salted_keys) | F.col(self.key).isNull()
-        salts = F.when(is_hot, min(_task_count(left.sparkSession), _MOST_SALTS)).otherwise(1)
-        left = left.withColumn("_salt", F.spark_partition_id() % salts)
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        right = right.dropna(subset=self.key).withColumn("_salt", every_salt)
-        return skew_join(left, right, [self.key, "_salt"], how).drop("_salt")
+        left, right, keys = self._salted(left, right, splits_right=how == "inner")
+        return skew_join(left, right, keys, how).drop("_salt")
+
+    def left_join_many(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """A left join in which either side may hold very many rows of one key."""
+        if self.is_even:
+            return left.join(right, self.key, "left")
+        left, right, keys = self._salted(left, right, splits_right=False)
+        return left_join_many(left, right, *keys).drop("_salt")
+
+    def _salted(
+        self, left: DataFrame, right: DataFrame, splits_right: bool
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides with each hot key spread over a grid of salts, and the columns to join on.
+
+        The side on which a key is hot deals its rows out, and the other side visits every part.
+        A key that is hot on both sides is dealt out both ways.
+        """
+        on_left = frozenset().union(*self.hot[:1])
+        on_right = frozenset().union(*self.hot[1:] if splits_right else ())
+        if not on_left | on_right:
+            return left, right, [self.key]
+        key, salts = F.col(self.key), min(_SALTS_PER_TASK * _task_count(left.sparkSession), _MOST_SALTS)
+
+        def is_in(values: frozenset) -> Column:
+            return F.coalesce(key.isin(*values - {None}), F.lit(False)) | (key.isNull() & (None in values))
+
+        on_both = F.when(is_in(on_left & on_right), math.isqrt(salts))
+        rows, columns = (on_both.when(is_in(hot), salts).otherwise(1) for hot in (on_left, on_right))
+        own = F.col("_salt")
+        across = F.sequence(own * columns, (own + 1) * columns - 1)
+        down = F.sequence(own, rows * columns - 1, columns)
+        left = left.withColumn("_salt", _own_salt(left, self.key, rows))
+        right = right.where(key.isNotNull()).withColumn("_salt", _own_salt(right, self.key, columns))
+        return (
+            left.withColumn("_salt", F.explode(across)),
+            right.withColumn("_salt", F.explode(down)),
+            [self.key, "_salt"],
+        )
 
     def with_totals(self, df: DataFrame, **aggregates: Column) -> DataFrame:
-        """Add to each row some aggregates over all rows of its key, which must not be null."""
+        """Add to each row some aggregates over all rows of its key, which must not be null.
+
+        Unless the key is even, `df` is read twice and must give the same rows both times.
+        """
         if self.is_even:
             group = Window.partitionBy(self.key)
             return df.withColumns({name: total.over(group) for name, total in aggregates.items()})
-        rows = snapshot(df)
         totals = [total.alias(name) for name, total in aggregates.items()]
-        return self.join(rows, rows.groupBy(self.key).agg(*totals))
+        return self.join(df, df.groupBy(self.key).agg(*totals))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", scan: DataFrame | None = None
+) -> DataFrame:
+    """Join rows to a table with one row per key, salting the keys that are hot among the rows.
+
+    That includes null where the join keeps it. If the rows are costly to compute, give the `scan`
+    that they stem from to look in.
+    """
+    probed = rows if scan is None else scan
+    layout = KeyLayout.measure(key, probed, with_nulls=how in ("left", "left_anti"))
+    return replace(layout, is_even=False).join(rows, lookup, how)
+
+
+def rows_with_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Rows whose key occurs in `other`, however often it does."""
+    return salted_join(df, other.select(key).distinct(), key, "left_semi").select(df.columns)
+
+
+def rows_without_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Rows whose key is null or does not occur in `other`."""
+    return salted_join(df, other.select(key).distinct(), key, "left_anti").select(df.columns)
+
+
+def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows whose keys may have many rows on both sides. It reads both twice.
+
+    Adaptive execution goes by the size of a join's input, so it would leave all the pairs of such a
+    key to one task. Here they are cut into blocks, which are dealt over all tasks.
+    """
+    sides = ["_left", "_right"]
+    marked = union_all(df.select(*keys, F.lit(1).alias(side)) for df, side in zip((left, right), sides))
+    blocks = [F.ceil(F.count(side) / _BLOCK_ROWS).alias(side) for side in sides]
+    grids = snapshot(marked.groupBy(*keys).agg(*blocks).where("_left * _right > 1"))
+    if grids.isEmpty():
+        return skew_join(left, right, keys)
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            skew_join(df, grids, keys, "left")
+            .fillna(1, sides)
+            .withColumn(own, F.pmod(F.xxhash64(*df.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(_task_count(df.sparkSession), *keys, *sides)
+        )
+
+    return dealt(left, *sides).join(dealt(right, *sides[::-1]), [*keys, *sides]).drop(*sides)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table for broadcasting if its rows, written out, are measured as small."""
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(lookup) if (size or 0) <= _BROADCAST_BYTES else lookup

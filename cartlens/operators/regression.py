@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.joins import skew_join
-from cartlens.sources.scratch import snapshot
+from cartlens.operators.layout import KeyLayout
+from cartlens.sources.scratch import round_snapshots, snapshot
 
 # Two predictors count as collinear if their squared correlation is this close to 1.
 _COLLINEARITY_TOLERANCE = 1e-11
@@ -64,19 +64,28 @@ class AdditiveEffects(NamedTuple):
 
 
 def fit_additive_effects(
-    df: DataFrame, value: str, first: str, second: str, sweeps: int = 10, shrinkage: float = 10
+    df: DataFrame,
+    value: str,
+    first: str,
+    second: str,
+    sweeps: int = 10,
+    shrinkage: float = 10,
+    weight: str | None = None,
 ) -> AdditiveEffects:
     """Explain a value as its mean plus one effect for each of two non-null factors.
 
     Each sweep refits the first factor given the second, then the second given the first. Every
     level gets `shrinkage` extra observations of no effect, which tames rare ones. The sweeps work
-    on one row per pair of levels, and the effects stay distributed throughout.
+    on one row per pair of levels, and the effects stay distributed throughout. A row counts as
+    one observation, or as many as its column `weight` says.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
-    cells = snapshot(
-        df.groupBy(first, second).agg(F.count(value).alias("n"), F.sum(value).alias("total"))
-    )
+    times = F.col(weight) if weight else F.lit(1)
+    observed = F.sum(F.when(F.col(value).isNull(), 0).otherwise(times)).alias("n")
+    summed = F.sum(F.col(value) * times).alias("total")
+    cells = snapshot(df.groupBy(first, second).agg(observed, summed))
+    layouts = {factor: KeyLayout.measure(factor, cells) for factor in (first, second)}
     count, total = cells.agg(F.sum("n"), F.sum("total")).first()
     mean = total / count if count else 0.0
     unexplained = F.sum(F.col("total") - F.col("n") * (mean + F.col("effect")))
@@ -86,11 +95,12 @@ def fit_additive_effects(
     )
 
     def beside(effects: DataFrame, factor: str) -> DataFrame:
-        return skew_join(cells, effects.select(factor, "effect"), factor)
+        return layouts[factor].join(cells, effects.select(factor, "effect"))
 
     given_second = cells.withColumn("effect", F.lit(0.0))
+    store_round = round_snapshots(df.sparkSession)
     for _ in range(sweeps):
-        first_effects = snapshot(given_second.groupBy(first).agg(*estimates))
+        first_effects = store_round(given_second.groupBy(first).agg(*estimates))
         second_effects = beside(first_effects, first).groupBy(second).agg(*estimates)
         given_second = beside(second_effects, second)
     return AdditiveEffects(mean, first_effects, second_effects)

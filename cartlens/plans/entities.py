@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.labels import SCORE_LABELS, or_unknown
 from cartlens.operators.cleaning import merge_by_key
 from cartlens.operators.joins import skew_join
-from cartlens.operators.layout import KeyLayout
+from cartlens.operators.layout import KeyLayout, salted_join
 from cartlens.plans.mart.staging import stg_reviews
 
 DELIVERED = "delivered"
@@ -70,17 +70,17 @@ def with_category(
     return joined.withColumn("category", or_unknown("category"))
 
 
-def with_customer_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add each order's `customer_state` as written, or 'N/A'."""
+def with_customer_state(orders: DataFrame, customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """Add each order's `customer_state` as written, or 'N/A'. Hot ids of `raw_orders` are salted."""
     states = merge_by_key(customers.select("customer_id", "customer_state"), "customer_id")
-    joined = skew_join(orders, states, "customer_id", "left")
+    joined = salted_join(orders, states, "customer_id", "left", raw_orders)
     return joined.withColumn("customer_state", or_unknown("customer_state"))
 
 
-def with_buyer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def with_buyer(orders: DataFrame, customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Add the person behind each order, `customer_unique_id`. Orders without one drop out."""
-    people = customers.select("customer_id", "customer_unique_id").dropna()
-    return skew_join(orders, merge_by_key(people, "customer_id"), "customer_id")
+    people = merge_by_key(customers.select("customer_id", "customer_unique_id").dropna(), "customer_id")
+    return salted_join(orders, people, "customer_id", scan=raw_orders)
 
 
 def valid_reviews(reviews: DataFrame) -> DataFrame:
@@ -89,10 +89,14 @@ def valid_reviews(reviews: DataFrame) -> DataFrame:
     return staged.where(F.col("review_score").isin(list(SCORE_LABELS)))
 
 
+def order_scores(reviews: DataFrame) -> DataFrame:
+    """Each reviewed order with its lowest valid `review_score`."""
+    return merge_by_key(valid_reviews(reviews).select("order_id", "review_score"), "order_id")
+
+
 def with_score(merged_orders: DataFrame, reviews: DataFrame, how: str = "inner") -> DataFrame:
     """Add each order's lowest valid `review_score`. Only a 'left' join keeps unscored orders.
 
     Both sides have one row per order, so a plain join is safe and reuses their partitioning.
     """
-    scores = merge_by_key(valid_reviews(reviews).select("order_id", "review_score"), "order_id")
-    return merged_orders.join(scores, "order_id", how)
+    return merged_orders.join(order_scores(reviews), "order_id", how)

@@ -12,7 +12,7 @@ from cartlens.functions.money import from_cents, line_cents
 from cartlens.operators.cleaning import union_all
 from cartlens.operators.graph import connected_components
 from cartlens.operators.joins import skew_join
-from cartlens.operators.layout import KeyLayout
+from cartlens.operators.layout import KeyLayout, salted_join
 from cartlens.operators.quantiles import percentile_of, value_distribution
 from cartlens.plans.entities import dated_orders, with_buyer
 from cartlens.sources.scratch import snapshot
@@ -26,7 +26,7 @@ def buyer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame
     cohort = F.min("month").over(Window.partitionBy(BUYER))
     cohort_size = F.max("active_buyers").over(Window.partitionBy("cohort_month"))
     return (
-        with_buyer(dated_orders(orders), customers)
+        with_buyer(dated_orders(orders), customers, orders)
         .groupBy(BUYER, month_end().alias("month"))
         .count()
         .withColumn("cohort_month", cohort)
@@ -46,7 +46,7 @@ def buyer_rfm_scores(orders: DataFrame, customers: DataFrame, items: DataFrame)
     lines = KeyLayout.measure("order_id", items).distinct(items)
     spend = lines.groupBy("order_id").agg(F.sum(line_cents()).alias("cents"))
     buyers = snapshot(
-        with_buyer(dated_orders(orders).join(spend, "order_id", "left"), customers)
+        with_buyer(dated_orders(orders).join(spend, "order_id", "left"), customers, orders)
         .groupBy(BUYER)
         .agg(
             F.max(F.unix_date(purchase_date())).cast("long").alias("last_day"),
@@ -93,6 +93,6 @@ def buyer_identity_clusters(customers: DataFrame) -> DataFrame:
     people = members.groupBy("person_id").agg(
         F.count("*").alias("member_count"), F.sum("records").alias("customer_id_count")
     )
-    return skew_join(members, people, "person_id").select(
+    return salted_join(members, people, "person_id", scan=roots.toDF(BUYER, "person_id")).select(
         BUYER, "person_id", "member_count", "customer_id_count"
     )

@@ -16,14 +16,15 @@ from cartlens.plans.entities import product_categories, with_buyer, with_categor
 from cartlens.plans.sales.report import by_frequency, select_observations
 
 
-def approx_distinct_buyers(facts: DataFrame, customers: DataFrame) -> DataFrame:
+def approx_distinct_buyers(facts: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
     """How many different people bought per week and month, overall and by category.
 
-    Lines are sketched once, per category and week. Months and totals merge those sketches.
+    Lines are sketched once, per category and week. Months and totals merge those sketches. The
+    raw `orders` only show which customers are hot.
     """
     lines = select_observations(facts).dropna(subset=["category", "observation_week"])
     weekly = (
-        with_buyer(lines, customers)
+        with_buyer(lines, customers, orders)
         .groupBy("category", "observation_week")
         .agg(distinct_sketch("customer_unique_id").alias("buyers"))
         .withColumn("category", own_and_overall("category"))

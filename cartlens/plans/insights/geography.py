@@ -9,8 +9,7 @@ from cartlens.functions.dates import delivery_days
 from cartlens.functions.geo import great_circle_km
 from cartlens.functions.labels import UNKNOWN, own_and_overall
 from cartlens.operators.cleaning import merge_by_key
-from cartlens.operators.joins import skew_join
-from cartlens.operators.layout import KeyLayout
+from cartlens.operators.layout import KeyLayout, salted_join
 from cartlens.operators.quantiles import distinct_row_medians
 from cartlens.operators.regression import fit_plane
 from cartlens.plans.entities import delivered_orders, lines_of, product_categories, with_category
@@ -34,8 +33,9 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
 def locate(parties: DataFrame, role: str, centroids: DataFrame) -> DataFrame:
     """One row per customer or seller (`role`), with its state, latitude and longitude."""
     zip_code = F.col(f"{role}_zip_code_prefix").alias("zip_code_prefix")
-    addresses = merge_by_key(parties.select(f"{role}_id", f"{role}_state", zip_code), f"{role}_id")
-    return skew_join(addresses, centroids, "zip_code_prefix", "left").select(
+    listed = parties.select(f"{role}_id", f"{role}_state", zip_code)
+    addresses = merge_by_key(listed, f"{role}_id")
+    return salted_join(addresses, centroids, "zip_code_prefix", "left", listed).select(
         f"{role}_id", f"{role}_state", *[F.col(axis).alias(f"{role}_{axis}") for axis in _AXES]
     )
 
@@ -65,7 +65,7 @@ def shipped_lines(
     """Every distinct delivered line with its two states and the distance between its two ends."""
     centroids = snapshot(zip_centroids(geolocation))
     destinations = locate(customers, "customer", centroids)
-    addressed = skew_join(delivered_orders(orders), destinations, "customer_id", "left")
+    addressed = salted_join(delivered_orders(orders), destinations, "customer_id", "left", orders)
     return with_route(lines_of(addressed, items), locate(sellers, "seller", centroids), items)
 
 
@@ -86,8 +86,9 @@ def freight_cost_model(
     """Fit the freight of `shipped_lines` as a base fee plus rates per kg and km, by category."""
     weights = merge_by_key(products.select("product_id", "product_weight_g"), "product_id")
     catalogue = with_category(weights, product_categories(products, category_names))
+    measured = snapshot(lines.select("product_id", "seller_id", "distance_km", "freight_value"))
     samples = (
-        skew_join(lines, catalogue, "product_id")
+        salted_join(measured, catalogue, "product_id")
         .select(
             own_and_overall("category").alias("category"),
             (F.col("product_weight_g") / 1000).alias("weight_kg"),

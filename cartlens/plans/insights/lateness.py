@@ -53,7 +53,7 @@ def delivery_promise_accuracy(
     `safe_promise_days` is the fewest days within which `on_time_percent` % of orders arrived.
     """
     judged = _judged_orders(orders).withColumn("days", delivery_days())
-    timed = with_customer_state(judged, customers)
+    timed = with_customer_state(judged, customers, orders)
     delays = F.sum("delay").alias("delay"), F.count_if(F.col("delay") > 0).alias("late")
     all_days = F.col("days") * F.col("frequency")
 
@@ -84,7 +84,7 @@ def repurchase_after_first_order(
     history = Window.partitionBy("customer_unique_id").orderBy("day")
     came_back = F.datediff(F.lead("day").over(history), "day") <= within_days
     newcomers = snapshot(
-        with_buyer(with_score(dated_orders(orders), reviews, "left"), customers)
+        with_buyer(with_score(dated_orders(orders), reviews, "left"), customers, orders)
         .groupBy("customer_unique_id", purchase_date().alias("day"))
         .agg(F.max(delay_days()).alias("delay"), F.min("review_score").alias("score"))
         .withColumns({"visit": F.row_number().over(history), "came_back": came_back})

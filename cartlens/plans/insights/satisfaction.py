@@ -42,7 +42,7 @@ def delay_score_correlation(
         .withColumns({"days": delivery_days(), "delay": delay_days()})
         .where("days IS NOT NULL AND delay IS NOT NULL")
     )
-    scored = with_customer_state(with_score(timed, reviews), customers)
+    scored = with_customer_state(with_score(timed, reviews), customers, orders)
     labels = {
         "all": F.lit(ALL),
         "month": F.date_format(purchase_date(), "yyyy-MM"),

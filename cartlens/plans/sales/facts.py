@@ -11,7 +11,7 @@ from cartlens.functions.dates import delivery_days, month_end, purchase_date, sa
 from cartlens.functions.money import from_cents, line_cents
 from cartlens.operators.cleaning import union_all
 from cartlens.operators.joins import skew_join
-from cartlens.operators.layout import KeyLayout
+from cartlens.operators.layout import KeyLayout, measure_keys
 from cartlens.plans.entities import DELIVERED, filter_status, translate_categories
 
 # The fact's inputs, in the order in which the functions below take them.
@@ -65,12 +65,18 @@ def _english_categories(products: DataFrame, category_names: DataFrame) -> DataF
 
 
 def _lines_once_per_category(
-    items: DataFrame, products: DataFrame, category_names: DataFrame, by_order: KeyLayout
+    items: DataFrame, products: DataFrame, category_names: DataFrame, by_product: KeyLayout
 ) -> DataFrame:
-    """Priced lines beside each different category of their product. Some copies may remain."""
+    """Priced lines beside each different category of their product."""
     categories = _english_categories(products, category_names).distinct()
-    lines = add_total_price(by_order.thin_out(items))
-    return KeyLayout.measure("product_id", items).join(lines, categories)
+    return by_product.join(add_total_price(items), categories)
+
+
+def measure_sales_keys(
+    orders: DataFrame, items: DataFrame, payments: DataFrame, products: DataFrame
+) -> list[KeyLayout]:
+    """The layouts of the sources by order and by product."""
+    return measure_keys({"order_id": [items, orders, payments], "product_id": [items, products]})
 
 
 def join_order_lines(
@@ -80,7 +86,7 @@ def join_order_lines(
 
     Lines have met their product beforehand, so both joins here are on the order.
     """
-    paid_orders = by_order.join(orders, payments)
+    paid_orders = by_order.without_first().join(orders, payments)
     return by_order.join(by_order.gather(lines), paid_orders).select(*_FACT_COLUMNS)
 
 
@@ -90,16 +96,15 @@ def order_line_facts(
     payments: DataFrame,
     products: DataFrame,
     category_names: DataFrame,
-    by_order: KeyLayout | None = None,
+    layouts: Sequence[KeyLayout] = (),
 ) -> DataFrame:
     """One row per delivered order line and payment, with the category under its English name.
 
     Nothing is deduplicated: a line repeats for each payment and each repeated input row, so
     summing this table overstates money. Lines without a payment or a translated category drop
-    out; `sales_exclusion_audit` accounts for them. Pass `by_order` if it is already measured.
+    out; `sales_exclusion_audit` accounts for them. Pass `layouts` if they are already measured.
     """
-    by_order = by_order or KeyLayout.measure("order_id", items, orders, payments)
-    by_product = KeyLayout.measure("product_id", items, products)
+    by_order, by_product = layouts or measure_sales_keys(orders, items, payments, products)
     lines = by_product.join(add_total_price(items), _english_categories(products, category_names))
     return join_order_lines(enrich_orders(orders), lines, payments, by_order)
 
@@ -116,14 +121,14 @@ def distinct_line_facts(
 
     Copies are dropped before the joins can multiply them.
     """
-    by_order = KeyLayout.measure("order_id", items, orders, payments)
+    by_order, by_product = measure_sales_keys(orders, items, payments, products)
     wanted = list(dict.fromkeys(["order_id", *columns]))
-    lines = _lines_once_per_category(items, products, category_names, by_order)
+    lines = _lines_once_per_category(by_order.thin_out(items), products, category_names, by_product)
     orders, lines, payments = (
         by_order.distinct(side.select([name for name in wanted if name in side.columns]))
         for side in (enrich_orders(orders), lines, payments)
     )
-    return by_order.join(lines, by_order.join(orders, payments)).select(wanted)
+    return by_order.join(lines, by_order.without_first().join(orders, payments)).select(wanted)
 
 
 def sold_lines(
@@ -138,13 +143,13 @@ def sold_lines(
     It holds the same distinct rows, but neither payments nor copies of orders and products
     multiply them.
     """
-    by_order = KeyLayout.measure("order_id", items, orders)
+    by_order, by_product = measure_keys({"order_id": [items, orders], "product_id": [items]})
     versions = enrich_orders(orders).select(
         "order_id", "customer_id", "delivery_time_in_days", "week_end_date", "month_end_date"
     )
     paid = payments.select("order_id").distinct()
-    paid_orders = by_order.join(by_order.distinct(versions), paid, "left_semi")
-    lines = _lines_once_per_category(items, products, category_names, by_order)
+    paid_orders = by_order.without_first().join(by_order.distinct(versions), paid, "left_semi")
+    lines = _lines_once_per_category(by_order.thin_out(items), products, category_names, by_product)
     return by_order.join(by_order.gather(lines), paid_orders).drop("shipping_limit_date")
 
 
@@ -183,8 +188,8 @@ def sales_exclusion_audit(
         .when(F.col("is_paid").isNull(), "no_payment")
         .otherwise("kept")
     )
-    by_product = KeyLayout.measure("product_id", items, with_nulls=True)
-    by_order = KeyLayout.measure("order_id", items, with_nulls=True)
+    keys = {"order_id": [items], "product_id": [items]}
+    by_order, by_product = measure_keys(keys, with_nulls=True)
     return (
         by_order.join(by_product.join(items, product_flags, "left"), order_flags, "left")
         .groupBy(reason.alias("reason"))

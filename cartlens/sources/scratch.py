@@ -10,8 +10,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import cycle
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,13 +58,24 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _run_folders.remove(folder)
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def snapshot(df: DataFrame) -> DataFrame:
     """Compute a result once, store it and continue from the stored copy.
 
     This cuts the lineage. Unlike `DataFrame.checkpoint`, the copy is columnar and has a measured
     size, so later readers prune columns and Spark picks their joins from real numbers.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "snapshot")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _stored(df, scratch_path(df.sparkSession, "snapshot"))
+
+
+def round_snapshots(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A `snapshot` for the rounds of an iteration, which take turns in two new folders.
+
+    A round may read the one before it, but no earlier one.
+    """
+    paths = cycle([scratch_path(spark, "round"), scratch_path(spark, "round")])
+    return lambda df: _stored(df, next(paths))

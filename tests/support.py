@@ -2,9 +2,13 @@
 
 import inspect
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from threading import Event, Thread
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -153,3 +157,53 @@ def final_plan(df):
     """The physical plan as it was run, after adaptive execution."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def measured_work(spark, group=None):
+    """Count the `jobs` of a block, and per stage the rows that each task has `read` from a shuffle.
+
+    A streaming query runs its jobs in a `group` of its own.
+    """
+    context, group, work = spark.sparkContext, group or uuid.uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+
+    def rows_read(stage):
+        tasks = statuses.taskList(stage, 0, 10_000)
+        metrics = (tasks.apply(n).taskMetrics() for n in range(tasks.size()))
+        return [x.get().shuffleReadMetrics().recordsRead() for x in metrics if x.isDefined()]
+
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    work.jobs, work.read = len(jobs), list(map(rows_read, sorted(stages)))
+
+
+def busiest_task_share(work, fewest_rows):
+    """The largest part of a shuffle of at least `fewest_rows` that a single task has read."""
+    return max(max(tasks) / sum(tasks) for tasks in work.read if sum(tasks) >= fewest_rows)
+
+
+@contextmanager
+def losing_executors(spark):
+    """Make Spark forget all shuffle output again and again, ever more rarely so that jobs end."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+
+    def keep_losing():
+        pause = 0.2
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.2
+
+    saboteur = Thread(target=keep_losing)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()

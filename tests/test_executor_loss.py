@@ -1,14 +1,10 @@
 """Results stay exact when Spark must recompute what a lost executor held."""
 
-from contextlib import contextmanager
-from threading import Event, Thread
-
 import pytest
 
-from cartlens.operators import layout
 from cartlens.registry import all_queries
 from cartlens.session import HOT_KEY_ROWS
-from tests.support import assert_same_table, defined
+from tests.support import assert_same_table, defined, losing_executors
 
 # These salt by task number, number their rows, draw slice bounds, iterate or rewrite a table.
 QUERIES = [
@@ -21,29 +17,8 @@ QUERIES = [
 ]
 
 
-@contextmanager
-def losing_executors(spark):
-    """Make Spark forget all shuffle output again and again, ever more rarely so that jobs end."""
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
-
-    def keep_losing():
-        pause = 0.2
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.2
-
-    saboteur = Thread(target=keep_losing)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        saboteur.join()
-
-
 @pytest.mark.parametrize("name", QUERIES)
-def test_result_is_exact_despite_losses(scattered, awkward, monkeypatch, name):
-    monkeypatch.setattr(layout, "_SMALL_INPUT_BYTES", 0)
+def test_result_is_exact_despite_losses(scattered, awkward, name):
     scattered.conf.set(HOT_KEY_ROWS, "40")
     with losing_executors(scattered):
         result = all_queries()[name](scattered, awkward).toArrow()
