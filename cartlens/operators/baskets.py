@@ -1,7 +1,8 @@
 """Items that occur together in baskets.
 
 Expanding a basket into all its pairs is quadratic in its size. Each operator here has a way around
-that for large baskets, so that a huge one costs no more than its rows and all results stay exact.
+that for large baskets. What pairing remains is cut into blocks across tasks, and all results are
+exact.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from cartlens.operators.cleaning import union_all
 from cartlens.operators.joins import skew_join
-from cartlens.operators.layout import KeyLayout
-from cartlens.sources.scratch import snapshot
+from cartlens.operators.layout import KeyLayout, block_join, salted_join
+from cartlens.sources.scratch import round_snapshots, snapshot
+
+_BASKET_PAIR = ["first", "second"]
 
 
 @dataclass(frozen=True)
@@ -24,7 +27,7 @@ class Baskets:
     - `rows`: each distinct `basket_name` and item `name`, with the basket's number and `size`.
     - `items`: each `name` with its number (`item`), `basket_count`, `home`, the largest basket
       that holds it, and `strength`, the sum of its companions over all its baskets.
-    - `members`: every `item` in a `basket` of two or more, with its `size`, `home` and `strength`.
+    - `members`: every `item` in a `basket` of two or more, with its `size` and those figures.
     """
 
     rows: DataFrame
@@ -37,6 +40,7 @@ class Baskets:
         pairs = scan.select(basket, item).toDF("basket_name", "name").dropna()
         layout = KeyLayout.measure("basket_name", pairs)
         numbered = layout.distinct(pairs).withColumn("row", F.monotonically_increasing_id())
+        numbered = numbered if layout.is_even else snapshot(numbered)
         rows = snapshot(layout.with_totals(numbered, size=F.count("*"), basket=F.min("row")))
         items = snapshot(
             rows.groupBy("name").agg(
@@ -46,8 +50,8 @@ class Baskets:
                 F.sum(F.col("size") - 1).alias("strength"),
             )
         )
-        shared = skew_join(rows.where("size > 1"), items, "name")
-        members = snapshot(shared.select("basket", "size", "item", "home", "strength"))
+        shared = salted_join(rows.where("size > 1"), items, "name")
+        members = snapshot(shared.drop("name", "basket_name", "row"))
         return cls(rows, items, members)
 
     @property
@@ -56,39 +60,75 @@ class Baskets:
         return self.rows.agg(F.count_if(F.col("row") == F.col("basket"))).scalar()
 
 
-def repeated_pairs(baskets: Baskets) -> DataFrame:
-    """The item numbers `one` < `other` that share at least two baskets, and how many: `shared`.
+def _pairs_by_companions(members: DataFrame) -> DataFrame:
+    """The repeated pairs in which at least one item is not `by_baskets`.
 
-    This is prefix filtering (Chaudhuri et al., 2006). Of two shared baskets, the smaller is the
-    home of neither item, so pairing items away from home finds every such pair. Of their two homes
-    only the smaller can hold both, which one lookup settles.
+    This is prefix filtering (Chaudhuri et al., 2006). Of two shared baskets only one can be an
+    item's home, so it meets every such companion elsewhere, and one lookup settles the home.
     """
-    away = baskets.members.where("basket != home.basket").select("basket", "item", "home")
-    meetings = skew_join(
-        away.toDF("basket", "one", "one_home"), away.toDF("basket", "other", "other_home"), "basket"
+    seekers = members.where("NOT by_baskets AND basket != home.basket").select(
+        "basket", F.col("item").alias("one"), F.col("home.basket").alias("home")
     )
-    candidates = (
-        meetings.where("one < other")
-        .groupBy(
-            "one",
-            "other",
-            F.least("one_home", "other_home")["basket"].alias("basket"),
-            F.expr("IF(one_home < other_home, other, one)").alias("item"),
-        )
+    companions = members.select("basket", F.col("item").alias("other"), "by_baskets")
+    met_elsewhere = (
+        block_join(seekers, companions, ["basket"])
+        .where("one < other OR by_baskets")
+        .groupBy("one", "other", F.col("home").alias("basket"))
         .count()
     )
-    shared = F.col("count") + F.col("home").isNotNull().cast("long")
+    at_home = companions.select("basket", "other", F.lit(1).alias("at_home"))
     return (
-        skew_join(candidates, baskets.members, ["basket", "item"], "left")
-        .select("one", "other", shared.alias("shared"))
+        skew_join(met_elsewhere, at_home, ["basket", "other"], "left")
+        .select(
+            F.least("one", "other").alias("one"),
+            F.greatest("one", "other").alias("other"),
+            (F.col("count") + F.zeroifnull("at_home")).alias("shared"),
+        )
         .where("shared > 1")
     )
 
 
+def _basket_pairs(crowded: DataFrame) -> DataFrame:
+    """Each `first` and `second` basket of the items that meet fewer others there than in `reach`."""
+    sides = (crowded.withColumnRenamed("basket", side) for side in _BASKET_PAIR)
+    pairs = snapshot(block_join(*sides, ["item", "reach"]).where("first < second"))
+    cheaper = (
+        skew_join(pairs, pairs.groupBy(*_BASKET_PAIR).count(), _BASKET_PAIR)
+        .groupBy("item", "reach")
+        .agg(F.sum("count").alias("met"))
+        .where("met < reach")
+    )
+    return snapshot(skew_join(pairs, cheaper, "item", "left_semi").drop("reach"))
+
+
+def repeated_pairs(baskets: Baskets, small_size: int = 64) -> DataFrame:
+    """The item numbers `one` < `other` that share at least two baskets, and how many: `shared`.
+
+    An item normally looks through its companions away from home. Where those baskets average over
+    `small_size`, it lists the pairs of its baskets instead if that is cheaper: only items with the
+    same two baskets then meet, and each such meeting belongs to the result.
+    """
+    count, reach = F.col("basket_count"), F.col("strength") - F.col("home.size") + 1
+    members = baskets.members.where(reach > 0)
+    is_crowded = reach > (count - 1) * F.greatest(count / 2, F.lit(small_size))
+    crowded = members.where(is_crowded).select("item", reach.alias("reach"), "basket")
+    if crowded.isEmpty():
+        return _pairs_by_companions(members.withColumn("by_baskets", F.lit(False)))
+
+    pairs = _basket_pairs(crowded)
+    sides = (pairs.withColumnRenamed("item", side) for side in ("one", "other"))
+    # Two items that share `s` baskets meet in `s * (s - 1) / 2` pairs of them.
+    shared = F.round((1 + F.sqrt(1 + 8 * F.count("*"))) / 2).cast("long").alias("shared")
+    met = block_join(*sides, _BASKET_PAIR).where("one < other").groupBy("one", "other").agg(shared)
+    marks = pairs.select("item", F.lit(True).alias("by_baskets")).distinct()
+    marked = snapshot(skew_join(members, marks, "item", "left").fillna(False))
+    return met.unionByName(_pairs_by_companions(marked))
+
+
 def _meetings(members: DataFrame) -> DataFrame:
     """The distinct `one` and `other` of a table of baskets and members that share a basket."""
     ones, others = members.toDF("basket", "one"), members.toDF("basket", "other")
-    return skew_join(ones, others, "basket").drop("basket").distinct()
+    return block_join(ones, others, ["basket"]).drop("basket").distinct()
 
 
 def neighbour_counts(baskets: Baskets, small_size: int = 64) -> DataFrame:
@@ -102,7 +142,7 @@ def neighbour_counts(baskets: Baskets, small_size: int = 64) -> DataFrame:
     fingerprint = [F.bit_xor(F.xxhash64("basket", F.lit(half))).alias(half) for half in "ab"]
     classes = snapshot(large.groupBy("item").agg(F.struct(*fingerprint).alias("class")))
     class_members = skew_join(large, classes, "item").select("basket", "class").distinct()
-    class_meetings = snapshot(_meetings(class_members).toDF("one_class", "other_class"))
+    class_meetings = snapshot(_meetings(snapshot(class_members)).toDF("one_class", "other_class"))
 
     class_sizes = classes.groupBy(F.col("class").alias("other_class")).count()
     reach = (
@@ -135,8 +175,9 @@ def pagerank(baskets: Baskets, steps: int = 20, damping: float = 0.85) -> DataFr
     scores = items.select("item", F.lit(even_share).alias("score"))
     paid = (F.col("score") / F.col("strength")).alias("paid")
     drawn = (1 - damping) * even_share + damping * F.sum(F.col("pot") - F.col("paid"))
+    store_round = round_snapshots(links.sparkSession)
     for _ in range(steps):
         payments = by_item.join(links, scores).select("basket", "item", paid)
         pots = by_basket.with_totals(payments, pot=F.sum("paid"))
-        scores = snapshot(pots.groupBy("item").agg(drawn.alias("score")))
+        scores = store_round(pots.groupBy("item").agg(drawn.alias("score")))
     return scores

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from cartlens.functions.dates import delay_days, delivery_days
 from cartlens.functions.money import cents_or_zero, from_cents
 from cartlens.operators.cleaning import merge_by_key, union_all
+from cartlens.operators.joins import skew_join
 from cartlens.operators.layout import KeyLayout
 from cartlens.operators.running import running_totals
 from cartlens.plans.entities import delivered_orders, valid_reviews, with_score
+from cartlens.sources.scratch import snapshot
+
+# Up to this many ratings of an order are always copied to each of its sellers.
+_FEW_RATINGS = 16
+_RATING_TOTALS = ("reviews", "points", "recent_reviews", "recent_points")
 
 
 def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -39,30 +45,27 @@ def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame) ->
     )
 
 
-def seller_rating_at_purchase(
-    orders: DataFrame, items: DataFrame, reviews: DataFrame, recent_days: int = 90
-) -> DataFrame:
-    """The rating that each seller had at each purchase, from the reviews answered before it.
+def _crowded_orders(
+    pairs: DataFrame, answers: DataFrame, purchases: DataFrame, by_order: KeyLayout
+) -> DataFrame | None:
+    """The orders, if any, whose ratings cost more to copy to each seller than to look up."""
+    rated = answers.groupBy("order_id").agg(F.count("*").alias("ratings"))
+    rated = snapshot(rated.where(F.col("ratings") > _FEW_RATINGS))
+    if rated.isEmpty():
+        return None
+    sales = purchases.groupBy("seller_id").count()
+    crowded = snapshot(
+        skew_join(by_order.join(pairs, rated), sales, "seller_id", "left")
+        .groupBy("order_id", "ratings")
+        .agg(F.count("*").alias("sellers"), F.zeroifnull(F.sum("count")).alias("lookups"))
+        .where("sellers * ratings > ratings + lookups")
+        .select("order_id")
+    )
+    return None if crowded.isEmpty() else crowded
 
-    Purchases are not joined to earlier ratings, which is quadratic for a busy seller. Both go on
-    one timeline, where a rating enters the totals when it is answered and leaves the recent ones
-    when it has aged, and each purchase reads the running totals.
-    """
-    by_order = KeyLayout.measure("order_id", items, reviews)
-    pairs = by_order.distinct(items.select("order_id", "seller_id").dropna())
-    bought = orders.select("order_id", F.col("order_purchase_timestamp").alias("time")).dropna()
-    purchases = by_order.join(pairs, merge_by_key(bought, "order_id"))
 
-    answers = (
-        valid_reviews(reviews)
-        .where("review_answer_timestamp IS NOT NULL")
-        .select("order_id", "review_answer_timestamp", "review_score")
-    )
-    ratings = (
-        by_order.join(pairs, answers)
-        .groupBy("seller_id", "review_answer_timestamp")
-        .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
-    )
+def _rating_changes(ratings: DataFrame, timeline: str, recent_days: int) -> DataFrame:
+    """What the ratings add to a timeline when they are answered, and take away when they age."""
 
     def change(time: Column, overall: int, lately: int) -> Column:
         return F.struct(
@@ -76,21 +79,63 @@ def seller_rating_at_purchase(
     answered = F.col("review_answer_timestamp")
     enters = change(answered, 1, 1)
     ages = change(answered + F.make_dt_interval(F.lit(recent_days)), 0, -1)
-    changes = ratings.select("seller_id", F.inline(F.array(enters, ages)))
-
-    # At the same instant purchases come first: a rating counts only after it is answered, and is
-    # still recent at the moment it ages.
-    timeline = running_totals(
-        union_all([purchases, changes]).fillna(0),
-        ["seller_id"],
-        ["time", F.asc_nulls_last("order_id")],
-        ["reviews", "points", "recent_reviews", "recent_points"],
+    return (
+        ratings.groupBy(timeline, answered)
+        .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
+        .select(timeline, F.inline(F.array(enters, ages)))
+    )
+
+
+def _totals_at(purchases: DataFrame, changes: DataFrame, timeline: str) -> DataFrame:
+    """Each purchase with the running totals of its timeline.
+
+    At the same instant purchases come first: a rating counts only after it is answered, and is
+    still recent at the moment it ages.
+    """
+    events = union_all([purchases, changes]).fillna(0)
+    in_order = ["time", F.asc_nulls_last("order_id")]
+    totals = [F.col(f"running_{name}").alias(name) for name in _RATING_TOTALS]
+    return (
+        running_totals(events, [timeline], in_order, _RATING_TOTALS)
+        .where("order_id IS NOT NULL")
+        .select("order_id", "seller_id", "time", *totals)
     )
-    return timeline.where("order_id IS NOT NULL").select(
+
+
+def seller_rating_at_purchase(
+    orders: DataFrame, items: DataFrame, reviews: DataFrame, recent_days: int = 90
+) -> DataFrame:
+    """The rating that each seller had at each purchase, from the reviews answered before it.
+
+    Purchases are not joined to earlier ratings, which is quadratic for a busy seller. Both go on
+    the seller's timeline, and each purchase reads the running totals. An order with many sellers
+    and many ratings keeps a timeline of its own, which its sellers' purchases read as well.
+    """
+    by_order = KeyLayout.measure("order_id", items, reviews)
+    pairs = by_order.distinct(items.select("order_id", "seller_id").dropna())
+    bought = orders.select("order_id", F.col("order_purchase_timestamp").alias("time")).dropna()
+    purchases = by_order.join(pairs, merge_by_key(bought, "order_id"))
+    answers = valid_reviews(reviews).select("order_id", "review_answer_timestamp", "review_score")
+    answers = snapshot(answers.dropna())
+
+    crowded = _crowded_orders(pairs, answers, purchases, by_order)
+    copied = pairs if crowded is None else by_order.join(pairs, crowded, "left_anti")
+    changes = _rating_changes(by_order.join(copied, answers), "seller_id", recent_days)
+    totals = _totals_at(purchases, changes, "seller_id")
+    if crowded is not None:
+        sellers, ratings = (
+            layout.join(rows, crowded, "left_semi").withColumnRenamed("order_id", "crowd")
+            for layout, rows in ((by_order, pairs), (by_order.without_first(), answers))
+        )
+        visits = skew_join(purchases, sellers, "seller_id")
+        shared = _totals_at(visits, _rating_changes(ratings, "crowd", recent_days), "crowd")
+        sums = [F.sum(name).alias(name) for name in _RATING_TOTALS]
+        totals = totals.union(shared).groupBy("order_id", "seller_id", "time").agg(*sums)
+    return totals.select(
         "order_id",
         "seller_id",
         F.col("time").alias("purchased_at"),
-        F.col("running_reviews").alias("prior_reviews"),
-        F.try_divide("running_points", "running_reviews").alias("prior_avg_score"),
-        F.try_divide("running_recent_points", "running_recent_reviews").alias("recent_avg_score"),
+        F.col("reviews").alias("prior_reviews"),
+        F.try_divide("points", "reviews").alias("prior_avg_score"),
+        F.try_divide("recent_points", "recent_reviews").alias("recent_avg_score"),
     )

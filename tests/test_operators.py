@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartlens.operators import baskets, checks, cleaning, profiling, quantiles, ranking, timeseries
 from cartlens.operators.graph import connected_components
 from cartlens.operators.joins import left_join_many, skew_join
+from cartlens.operators.layout import block_join
 from cartlens.operators.regression import fit_plane
 from cartlens.operators.running import SLICE, cumulative_ranking, cut_into_slices, running_totals
 from cartlens.session import HOT_KEY_ROWS
@@ -167,15 +168,25 @@ def test_basket_operators_with_large_overlapping_baskets(scattered):
     names = dict(rows_of(indexed.items, "item", "name"))
 
     shared = Counter(pair for items in contents for pair in combinations(sorted(items), 2))
-    pairs = rows_of(baskets.repeated_pairs(indexed))
-    found = [(*sorted([names[a], names[b]]), n) for a, b, n in pairs]
-    assert sorted(found) == sorted((*pair, n) for pair, n in shared.items() if n > 1)
+    for small_size in (0, 64):
+        pairs = rows_of(baskets.repeated_pairs(indexed, small_size))
+        found = [(*sorted([names[a], names[b]]), n) for a, b, n in pairs]
+        assert sorted(found) == sorted((*pair, n) for pair, n in shared.items() if n > 1)
     neighbours = Counter(item for pair in shared for item in pair)
     for small_size in (1, 3, 30, 64):
         counts = baskets.neighbour_counts(indexed, small_size)
         assert dict(rows_of(counts, "name", "neighbour_count")) == neighbours
 
 
+def test_the_pairs_of_one_key_are_dealt_over_all_tasks(spark):
+    rows = spark.range(2100).selectExpr("IF(id < 2000, -1, id % 50) AS key", "id")
+    pairs = block_join(rows.toDF("key", "one"), rows.toDF("key", "other"), ["key"])
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.col("one") * F.col("other")))
+    _, sizes, products = zip(*tasks.collect())
+    assert sum(sizes) == 2000**2 + 50 * 4 > 4 * max(sizes)
+    assert sum(products) == sum(range(2000)) ** 2 + sum((4050 + 2 * n) ** 2 for n in range(50))
+
+
 def test_a_huge_basket_is_not_expanded_into_pairs(spark):
     """Its five billion pairs would take hours."""
     size = 100_000

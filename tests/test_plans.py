@@ -5,21 +5,35 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cartlens.operators import layout, quantiles
+from cartlens.learning.recommendations import recommend_products
+from cartlens.operators import quantiles
 from cartlens.operators.joins import left_join_many
 from cartlens.operators.layout import KeyLayout
 from cartlens.plans.insights import queries as insights
+from cartlens.plans.insights.products import products_bought_together
 from cartlens.plans.mart import jobs as mart
 from cartlens.plans.sales import queries as sales
+from cartlens.registry import all_queries
 from cartlens.session import HOT_KEY_ROWS
 from cartlens.sources.scratch import snapshot
-from tests.support import final_plan, rows_of
+from tests.support import (
+    assert_same_table,
+    busiest_task_share,
+    defined,
+    final_plan,
+    line,
+    measured_work,
+    order,
+    review,
+    rows_of,
+    write_location,
+)
+from tests.test_sales import sources
 
 
 @pytest.fixture
-def probing(scattered, monkeypatch):
-    """A session without broadcasts that measures even small tables. Keys are hot from 1000 rows."""
-    monkeypatch.setattr(layout, "_SMALL_INPUT_BYTES", 0)
+def probing(scattered):
+    """A session without broadcasts, in which keys are hot from 1000 rows."""
     scattered.conf.set(HOT_KEY_ROWS, "1000")
     return scattered
 
@@ -59,7 +73,7 @@ def test_salting_changes_no_result(probing, hot_key, how):
     left = keyed(probing, hot_key)
     right = probing.createDataFrame([(7, "a"), (7, "b"), (None, "c"), (20_000, "d")], ["key", "r"])
     by_key = KeyLayout.measure("key", left, right, with_nulls=True)
-    assert len(by_key.salted_keys) == 1
+    assert list(map(len, by_key.hot)) == [1, 0]
     assert rows_of(by_key.join(left, right, how)) == rows_of(left.join(right, "key", how))
 
 
@@ -69,6 +83,101 @@ def test_salting_spreads_exact_copies(probing):
     assert largest_task_share(salted) < 0.2 < 0.3 < largest_task_share(copies.join(lookup, "key"))
 
 
+def test_a_flood_that_compresses_to_one_tiny_file_is_found_and_spread(probing):
+    rows, lookup = snapshot(keyed(probing, "7").coalesce(1)), probing.range(30_000).toDF("key")
+    assert largest_task_share(KeyLayout.measure("key", rows).join(rows, lookup)) < 0.2
+
+
+def test_a_key_is_salted_on_whichever_side_it_is_hot(probing):
+    probing.conf.set(HOT_KEY_ROWS, "50")
+
+    def side(own_key, name):
+        key = f"CASE WHEN id < 100 THEN 0 WHEN id < 400 THEN {own_key} ELSE id END AS key"
+        return probing.range(600).selectExpr(key, f"id AS {name}")
+
+    left, right = side(500, "one"), side(501, "other")
+    by_key = KeyLayout.measure("key", left, right)
+    assert by_key.hot == ({0, 500}, {0, 501})
+    assert rows_of(by_key.join(left, right)) == rows_of(left.join(right, "key"))
+    lookup, rows = probing.range(30_000).toDF("key"), keyed(probing, "7")
+    assert largest_task_share(KeyLayout.measure("key", lookup, rows).join(lookup, rows)) < 0.2
+
+
+@pytest.fixture(scope="module")
+def skewed(tmp_path_factory):
+    """A third of the orders has one customer and a third has none; one order has most payments."""
+    numbers = [str(n) for n in range(18_000)]
+    orders = [order(n, "2018-01-01", customer=[n, "7", None][int(n) % 3]) for n in numbers]
+    tables = sources(orders, [line(n, product=n) for n in numbers], numbers + ["7"] * 20_000)
+    tables["products"] = [{"product_id": n, "product_category_name": n} for n in numbers]
+    tables["category_names"] = [{"product_category_name": n} for n in numbers]
+    return write_location(
+        tmp_path_factory.mktemp("skewed"),
+        **tables,
+        order_reviews=[review(n, n if int(n) % 5 > 1 else None, "5") for n in numbers],
+        customers=[{"customer_id": n, "customer_state": "AA"} for n in numbers],
+        state_lookup=[{"state": "A", "iso_code": "BR-AA", "region": "North"}],
+    )
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "order_line_facts",
+        "fct_orders_reviews",
+        "fct_state_distribution",
+        "reviewed_deliveries",
+        "orders_of_unknown_customers",
+        "orphan_reviews",
+        "delivery_survival",
+    ],
+)
+def test_no_task_gets_a_fifth_of_the_rows_for_a_hot_or_null_key(probing, skewed, name):
+    with measured_work(probing) as work:
+        result = all_queries()[name](probing, skewed).toArrow()
+    assert_same_table(result, defined(skewed, name))
+    assert busiest_task_share(work, fewest_rows=5000) < 0.2
+
+
+def test_the_best_sellers_are_no_hot_key_among_the_offers(probing):
+    history = probing.range(20_000).selectExpr("string(id) customer_unique_id", "string(id % 500) product_id")
+    with measured_work(probing) as work:
+        assert len(recommend_products(history).toArrow()) == 200_000
+    assert busiest_task_share(work, fewest_rows=5000) < 0.2
+
+
+def test_a_large_order_among_larger_ones_shuffles_little_more_than_its_result(spark):
+    """Pairing its 4,000 products would make eight million rows."""
+    crossing = spark.range(4000).selectExpr("explode(array(-1, id % 20))", "id")
+    filling = spark.range(4000, 84_000).selectExpr("id % 20", "id")
+    items = crossing.union(filling).toDF("order_id", "product_id")
+    with measured_work(spark) as work:
+        pairs = products_bought_together(items).groupBy("pair_orders").count()
+        assert rows_of(pairs) == [(2, 398_000)]
+    assert sum(map(sum, work.read)) < 3 * (88_000 + 398_000)
+
+
+def test_an_order_with_many_sellers_and_ratings_is_not_multiplied_out(spark, tmp_path):
+    days = [f"2018-{1 + n // 28:02}-{1 + n % 28:02}" for n in range(300)]
+    source = write_location(
+        tmp_path,
+        market_orders=[order("crowded", "2018-06-01"), *[order(x, x) for x in days]],
+        order_items=[line(order_id, seller=x) for x in days for order_id in ("crowded", x)],
+        order_reviews=[review(x, "crowded", str(1 + n % 5), x) for n, x in enumerate(days)]
+        + [review(x, x, "3", "2018-02-01") for x in days],
+    )
+    with measured_work(spark) as work:
+        result = insights.seller_rating_at_purchase(spark, source).toArrow()
+    assert_same_table(result, defined(source, "seller_rating_at_purchase"))
+    assert sum(map(sum, work.read)) < 300 * 300 / 5
+
+
+def test_the_checks_of_the_mart_share_their_jobs(spark, medium):
+    with measured_work(spark) as work:
+        mart.check_review_mart(spark, medium).collect()
+    assert work.jobs <= 23
+
+
 def test_a_hot_key_is_never_gathered(probing):
     rows = keyed(probing, "7")
     assert largest_task_share(KeyLayout.measure("key", rows).distinct(rows)) < 0.2
