@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from cartlens.operators.cleaning import union_all
 from cartlens.operators.profiling import as_cells, stack_tables
-from cartlens.session import map_concurrently
+from cartlens.session import cached, map_concurrently
 from cartlens.sources import csv_files, files
 from cartlens.sources.landing import staged_folder
 from cartlens.sources.schemas import EXPORT_SCHEMAS
@@ -33,10 +33,14 @@ _TYPE_NAMES = {
 
 @dataclass(frozen=True)
 class CsvSource:
-    """A table's files (a file, folder or glob pattern) and its schema; None has it inferred."""
+    """A table's files (a file, folder or glob pattern) and its schema; None has it inferred.
+
+    If no field holds `line_breaks`, a large file is read by many tasks.
+    """
 
     path: str
     schema: T.StructType | None
+    line_breaks: bool = True
 
 
 Manifest = Mapping[str, CsvSource]
@@ -54,25 +58,24 @@ def find_manifest(spark: SparkSession, raw_folder: str, infer: bool = False) ->
     """Map each known table that has files in a raw folder to those files and its schema.
 
     A table's files are staged landing files, a folder named after it, or `<table>*.csv`. For
-    exports with other names, a `_manifest.json` in the folder maps tables to file patterns.
+    exports with other names, a `_manifest.json` in the folder maps tables to file patterns. An
+    entry may also be an object with the pattern as `files`, and with `"line_breaks": false`.
     """
     note = f"{raw_folder}/_manifest.json"
-    patterns = files.read_note(spark, note) if files.exists(spark, note) else {}
-    if not isinstance(patterns, dict) or not patterns.keys() <= EXPORT_SCHEMAS.keys():
+    entries = files.read_note(spark, note) if files.exists(spark, note) else {}
+    if not isinstance(entries, dict) or not entries.keys() <= EXPORT_SCHEMAS.keys():
         raise ValueError(f"{note} must map some of {', '.join(EXPORT_SCHEMAS)} to file patterns")
 
-    def locate(table: str) -> str | None:
-        if table in patterns:
-            return f"{raw_folder}/{patterns[table]}"
-        named = f"{raw_folder}/{table}"
+    def locate(table: str) -> CsvSource | None:
+        entry, named = entries.get(table, {}), f"{raw_folder}/{table}"
+        entry = {"files": entry} if isinstance(entry, str) else entry
         usual = staged_folder(raw_folder, table), named, f"{named}*.csv"
-        return next((path for path in usual if files.exists(spark, path)), None)
+        found = (path for path in usual if files.exists(spark, path))
+        path = f"{raw_folder}/{entry['files']}" if "files" in entry else next(found, None)
+        schema = None if infer and table not in ALWAYS_DECLARED else EXPORT_SCHEMAS[table]
+        return path and CsvSource(path, schema, entry.get("line_breaks", True))
 
-    return {
-        table: CsvSource(path, None if infer and table not in ALWAYS_DECLARED else schema)
-        for table, schema in EXPORT_SCHEMAS.items()
-        if (path := locate(table))
-    }
+    return {table: source for table in EXPORT_SCHEMAS if (source := locate(table))}
 
 
 def rejects_path(target: str, table: str) -> str:
@@ -81,12 +84,18 @@ def rejects_path(target: str, table: str) -> str:
 
 
 def load_table(spark: SparkSession, table: str, source: CsvSource, target: str) -> DataFrame:
-    """Create or replace one raw table, and the table of its rejected records."""
+    """Create or replace one raw table, and the table of its rejected records.
+
+    The files are parsed once, and cached while headers, types and both outputs are derived from
+    them. A wrong header is met before the raw table is replaced.
+    """
     columns = source.schema.names if source.schema else csv_files.read_header(spark, source.path)
-    records = csv_files.scan_csv(spark, source.path, columns)
-    schema = source.schema or csv_files.infer_schema(records)
-    rejected = write_table(csv_files.rejected_records(records), rejects_path(target, table))
-    loaded = write_table(csv_files.accepted_records(records, schema), table_path(target, table))
+    scan = csv_files.scan_csv(spark, source.path, columns, multiLine=str(source.line_breaks))
+    with cached(scan):
+        records = csv_files.check_headers(scan, source.path)
+        schema = source.schema or csv_files.infer_schema(records)
+        rejected = write_table(csv_files.rejected_records(records), rejects_path(target, table))
+        loaded = write_table(csv_files.accepted_records(records, schema), table_path(target, table))
     if logger.isEnabledFor(logging.INFO):
         logger.info("%s: %d rows loaded, %d rejected", table, loaded.count(), rejected.count())
     return loaded
@@ -117,12 +126,20 @@ def ingest_folder(
     target: str,
     tables: list[str] | None = None,
     infer: bool = False,
+    required: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
-    """Load a raw folder into a target location; only `tables`, if given, as after a failure."""
+    """Load a raw folder into a target folder; only `tables`, if given, as after a failure.
+
+    Nothing is loaded unless those tables and all `required` ones have files.
+    """
     if not files.exists(spark, raw_folder):
         raise FileNotFoundError(f"No raw folder at {raw_folder}")
     manifest = find_manifest(spark, raw_folder, infer)
-    if absent := [table for table in tables or [] if table not in manifest]:
+
+    def has_files(table: str) -> bool:
+        return table in manifest and files.first_file(spark, manifest[table].path) is not None
+
+    if absent := [table for table in (*(tables or ()), *required) if not has_files(table)]:
         raise FileNotFoundError(f"No files in {raw_folder} for: {', '.join(absent)}")
     return ingest_tables(spark, {table: manifest[table] for table in tables or manifest}, target)
 

@@ -30,7 +30,7 @@ def csv_read_reviews(spark: SparkSession, source: str) -> DataFrame:
     """The well-formed records of the landed review files, with their free text intact."""
     schema = EXPORT_SCHEMAS["order_reviews"]
     folder = landing.stage_table(spark, source, "order_reviews")
-    records = csv_files.scan_csv(spark, folder, schema.names)
+    records = csv_files.check_headers(csv_files.scan_csv(spark, folder, schema.names), folder)
     return csv_files.accepted_records(records, schema, csv_files.FILE_ID)
 
 

@@ -2,7 +2,8 @@
 
 Files are scanned as text first and typed afterwards. That separates a record with the wrong number
 of fields, which is rejected, from a single bad value, which only becomes null. Quoted line breaks
-make a file unsplittable, so work spreads by file, and each file is streamed in bounded memory.
+make a file unsplittable, so unless they are ruled out work spreads by file, and each file is
+streamed in bounded memory.
 
 A folder named `bundled=<table>` holds *bundles*: many small files strung together, headers and all,
 with a `file_id` as an extra first column. Every reader here takes them like the original files.
@@ -10,7 +11,9 @@ with a `file_id` as an extra first column. Every reader here takes them like the
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +21,13 @@ from pyspark.sql import types as T
 
 from cartlens.functions.parsing import parse_value
 from cartlens.sources import files
+from cartlens.sources.scratch import snapshot
 
 SOURCE_FILE = "source_file"
 FILE_ID = "file_id"
 REJECTED_RECORD = "rejected_record"
 BUNDLED = "bundled"
+_PLACE = "place_in_file"
 
 # Doubled quotes are the only escape. Records end at LF, and the CR of a CRLF is removed later,
 # because detecting line endings would also rewrite the ones inside quoted text.
@@ -31,7 +36,6 @@ _SCAN_OPTIONS = {
     "escape": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
-    "header": "true",
     "multiLine": "true",
     "recursiveFileLookup": "true",
     "mode": "PERMISSIVE",
@@ -43,12 +47,17 @@ _SCAN_OPTIONS = {
 _INFERABLE_TYPES = (T.LongType(), T.DoubleType(), T.TimestampNTZType())
 
 
+class HeaderError(ValueError):
+    """A file's header does not name the table's columns in their order."""
+
+
 def _holds_bundles(path: str) -> bool:
     return f"/{BUNDLED}=" in path
 
 
 def _value_columns(records: DataFrame) -> list[str]:
-    return [name for name in records.columns if name not in (SOURCE_FILE, FILE_ID, REJECTED_RECORD)]
+    bookkeeping = (SOURCE_FILE, FILE_ID, REJECTED_RECORD, _PLACE)
+    return [name for name in records.columns if name not in bookkeeping]
 
 
 def scan_csv(
@@ -59,28 +68,62 @@ def scan_csv(
     `source_file` and `file_id` tell where a record came from. Outside a bundle, a file has an id
     only if its folder is named `file_id=<id>`. `rejected_record` holds the whole text of a record
     with too few or too many fields, and is null otherwise.
+
+    A stream skips each file's header. A batch keeps them for `check_headers`.
     """
     tag = [FILE_ID] if _holds_bundles(path) else []
     fields = [T.StructField(name, T.StringType()) for name in (*tag, *columns, REJECTED_RECORD)]
     reader = spark.readStream if streaming else spark.read
-    records = reader.schema(T.StructType(fields)).options(**_SCAN_OPTIONS, **options).csv(path)
+    settings = _SCAN_OPTIONS | options | {"header": str(streaming)}
+    records = reader.schema(T.StructType(fields)).options(**settings).csv(path)
 
     source_file, rejected = F.col("_metadata.file_path"), F.col(REJECTED_RECORD)
     if tag:
-        file_id, is_record = F.col(FILE_ID), F.col(FILE_ID) != FILE_ID
+        file_id, is_record = F.col(FILE_ID), (F.col(FILE_ID) != FILE_ID) | (not streaming)
         rejected = F.regexp_replace(rejected, r"\A-?[0-9]+,", "")
     else:
         file_id = F.regexp_extract(source_file, rf"/{FILE_ID}=(-?[0-9]+)/[^/]+\z", 1)
-        is_record = ~rejected.eqNullSafe("")
+        is_record = ~rejected.eqNullSafe("") & ~rejected.eqNullSafe("\r")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias(_PLACE)
     return records.where(is_record).select(
         source_file.alias(SOURCE_FILE),
         file_id.try_cast("long").alias(FILE_ID),
         *columns[:-1],
         F.nullif(F.regexp_replace(columns[-1], r"\r\z", ""), F.lit("")).alias(columns[-1]),
         rejected.alias(REJECTED_RECORD),
+        *([] if streaming else [place]),
     )
 
 
+def check_headers(scan: DataFrame, path: str) -> DataFrame:
+    """The records of a batch scan of `path`, once each file's header is known to fit the columns.
+
+    Columns are taken by position, so a file that lists them in another order would load wrong
+    figures. It raises a `HeaderError` instead. Case, padding and a byte order mark do not matter.
+    """
+    columns = _value_columns(scan)
+
+    def holds_own_name(column: str) -> Column:
+        return F.lower(F.btrim(column, F.lit("\ufeff "))).eqNullSafe(column.strip().lower())
+
+    def refuse(wrong_headers: DataFrame) -> None:
+        if first := wrong_headers.select(SOURCE_FILE).orderBy(SOURCE_FILE).first():
+            raise HeaderError(f"The header is not {','.join(columns)} in {first[0]}")
+
+    fits = reduce(operator.and_, map(holds_own_name, columns)) & F.col(REJECTED_RECORD).isNull()
+    if _holds_bundles(path):
+        is_header, is_blank = F.col(FILE_ID).isNull(), F.coalesce(*columns).isNull()
+        refuse(scan.where(is_header & ~fits & ~is_blank))
+        return scan.where(~is_header).drop(_PLACE)
+
+    first_record = F.min(_PLACE).alias(_PLACE), F.min_by(fits, _PLACE).alias("fits")
+    headers = snapshot(scan.groupBy(SOURCE_FILE).agg(*first_record))
+    refuse(headers.where("NOT fits"))
+    # Only the records that read like a header take part in the join.
+    lookalikes = scan.where(fits).join(headers, [SOURCE_FILE, _PLACE], "left_anti")
+    return scan.where(~fits).unionByName(lookalikes).drop(_PLACE)
+
+
 def accepted_records(records: DataFrame, schema: T.StructType, *leading: str) -> DataFrame:
     """The well-formed records of a scan, typed. A value that does not fit its type is null."""
     values = [parse_value(field.name, field.dataType).alias(field.name) for field in schema]
@@ -124,7 +167,7 @@ def infer_schema(records: DataFrame) -> T.StructType:
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files under a declared schema, leaving out malformed records."""
-    return accepted_records(scan_csv(spark, path, schema.names), schema)
+    return accepted_records(check_headers(scan_csv(spark, path, schema.names), path), schema)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -132,7 +175,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
     Digits become numbers, so zip prefixes lose their leading zeros. Prefer a declared schema.
     """
-    records = scan_csv(spark, path, read_header(spark, path))
+    records = check_headers(scan_csv(spark, path, read_header(spark, path)), path)
     return accepted_records(records, infer_schema(records))
 
 

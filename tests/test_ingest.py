@@ -10,7 +10,7 @@ import pytest
 from cartlens.plans.ingest import jobs
 from cartlens.plans.ingest.audit import audit_landing_files
 from cartlens.plans.ingest.queries import declared_customers, inferred_customers
-from cartlens.sources.csv_files import read_csv_inferred, read_csv_typed
+from cartlens.sources.csv_files import HeaderError, read_csv_inferred, read_csv_typed
 from cartlens.sources.landing import stage_landing_files
 from cartlens.sources.schemas import EXPORT_SCHEMAS
 from cartlens.sources.tables import read_raw_table
@@ -168,3 +168,39 @@ def test_a_failed_table_is_retried_without_reloading_the_others(spark, tmp_path)
     jobs.ingest_folder(spark, raw_folder, str(target), tables=["sellers"])
     assert read_raw_table(spark, str(target), "sellers").count() == 1
     assert set(target.glob("category_names.parquet/part-*")) == loaded_files != set()
+
+
+@pytest.mark.parametrize("is_bundled", [True, False])
+def test_a_file_with_swapped_columns_fails_its_own_table_only(spark, tmp_path, is_bundled):
+    def load(name, *seller_files):
+        rows = landed("sellers", *seller_files) + landed("category_names", f"{CATEGORIES}\n{name},x")
+        if is_bundled:
+            stage_landing_files(raw(spark, "landing_files", rows), f"{tmp_path}/{name}")
+        for row in [] if is_bundled else rows:
+            write(tmp_path / name / f"{row['table_name']}_{row['file_id']}.csv", row["content"])
+        jobs.ingest_folder(spark, f"{tmp_path}/{name}", str(tmp_path))
+
+    load("first", f"\ufeff{SELLERS.upper()}\r\nold,1,x,AA\r\n", "")
+    swapped = "seller_id,seller_zip_code_prefix,seller_state,seller_city\nnew,1,AA,x"
+    with pytest.raises(jobs.LoadError) as failure:
+        load("second", f"{SELLERS}\nnew,1,x,AA", swapped)
+    assert list(failure.value.failures) == ["sellers"]
+    assert "The header is not" in str(failure.value.failures["sellers"])
+    assert rows_of(read_raw_table(spark, str(tmp_path), "sellers")) == [("old", "1", "x", "AA")]
+    assert rows_of(read_raw_table(spark, str(tmp_path), "category_names")) == [("second", "x")]
+
+
+def test_a_file_without_a_header_is_not_read(spark, tmp_path):
+    with pytest.raises(HeaderError, match="bare.csv"):
+        read_csv_typed(spark, write(tmp_path / "bare.csv", "s,1,x,AA\n"), EXPORT_SCHEMAS["sellers"])
+
+
+def test_a_file_that_is_declared_free_of_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    records = [SELLERS, *[f's{n:04},1,"x, y",AA' for n in range(3000)], "broken"]
+    write(tmp_path / "raw" / "sellers.csv", "\r\n".join(records))
+    write(tmp_path / "raw" / "_manifest.json", '{"sellers": {"line_breaks": false}}')
+    loaded = jobs.ingest_folder(session, f"{tmp_path}/raw", str(tmp_path))["sellers"]
+    assert rows_of(loaded) == [(f"s{n:04}", "1", "x, y", "AA") for n in range(3000)]
+    assert len(loaded.inputFiles()) > 4
