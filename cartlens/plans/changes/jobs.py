@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators.layout import KeyLayout
 from cartlens.plans.changes import orders, sales
 from cartlens.plans.changes.feed import arrival_batches
 from cartlens.plans.changes.history import order_status_history
-from cartlens.plans.sales.facts import SALES_SOURCES, order_line_facts
+from cartlens.plans.sales.facts import SALES_SOURCES, measure_sales_keys, order_line_facts
 from cartlens.plans.sales.report import sales_analysis
 from cartlens.sources.partitions import PartitionedTable
 from cartlens.sources.tables import read_raw, read_raw_table, table_path, write_table
@@ -26,10 +25,9 @@ def open_line_facts(spark: SparkSession, source: str, target: str) -> Partitione
     """The target's sales fact, started from the source's distinct orders if need be."""
     table = sales.fact_table(spark, table_path(target, "order_line_facts"))
     if not table.exists():
-        exported, items, payments, *catalogue = read_raw(spark, source, *SALES_SOURCES)
-        by_order = KeyLayout.measure("order_id", items, exported, payments)
-        distinct = by_order.distinct(exported)
-        table.create(order_line_facts(distinct, items, payments, *catalogue, by_order))
+        exported, *others, category_names = read_raw(spark, source, *SALES_SOURCES)
+        layouts = by_order, _ = measure_sales_keys(exported, *others)
+        table.create(order_line_facts(by_order.distinct(exported), *others, category_names, layouts))
     return table
 
 
@@ -38,6 +36,8 @@ def open_sales_report(facts: PartitionedTable, target: str) -> PartitionedTable:
     table = sales.report_table(facts.spark, table_path(target, "sales_analysis"))
     if not table.exists():
         table.create(sales_analysis(facts.read()))
+    if not (sold_weeks := sales.sold_weeks_table(table)).exists():
+        sold_weeks.create(sales.sold_weeks(facts.read()))
     return table
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_end
-from cartlens.operators.joins import rows_with_match, rows_without_match
+from cartlens.operators.layout import KeyLayout
 from cartlens.plans.changes.feed import UPDATE_ORDER, winning_updates
-from cartlens.sources.partitions import PartitionedTable, distinct_dates, is_any_of
+from cartlens.sources.partitions import PartitionedTable, is_any_of
 from cartlens.sources.schemas import ORDERS
 from cartlens.sources.scratch import snapshot
 
@@ -21,7 +21,7 @@ _MONTH = "purchase_month"
 
 def orders_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The stored orders at `path`."""
-    return PartitionedTable(spark, path, _MONTH)
+    return PartitionedTable(spark, path, _MONTH, key="order_id")
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:
@@ -39,15 +39,16 @@ def store_orders(table: PartitionedTable, orders: DataFrame) -> None:
 
 
 def merge_updates(table: PartitionedTable, updates: DataFrame) -> DataFrame:
-    """Apply a batch of inserts, updates and deletes, rewriting only the months that it touches.
+    """Apply a batch of inserts, updates and deletes, reading only the months that it touches.
 
     Returns the batch's orders as they now stand, deleted ones included, for the tables downstream.
     """
-    stored, incoming = table.read(), _as_stored(winning_updates(updates))
-    versions = snapshot(rows_with_match(stored, updates, "order_id").unionByName(incoming))
-    months = distinct_dates(versions, _MONTH)
-    changes = winning_updates(versions)
-    untouched = rows_without_match(stored.where(is_any_of(_MONTH, months)), versions, "order_id")
+    incoming = snapshot(_as_stored(winning_updates(updates)))
+    months = table.locate(incoming, incoming)
+    stored = table.read().where(is_any_of(_MONTH, months))
+    by_order = KeyLayout.measure("order_id", stored, with_nulls=True)
+    touched, untouched = (by_order.join(stored, incoming, how) for how in ("left_semi", "left_anti"))
+    changes = snapshot(winning_updates(touched.unionByName(incoming)))
     table.replace(months, untouched.unionByName(changes))
     return changes
 

@@ -1,6 +1,10 @@
 """Bringing the stored sales fact and sales report up to date with changed orders.
 
 `changes` holds one row per changed order as it now stands, with `is_deleted` set if it is gone.
+
+Of the fact, only the months with a changed order and their neighbours are read. An index tells
+which months hold an order, and a small table beside the report tells in which weeks each category
+sold.
 """
 
 from __future__ import annotations
@@ -15,11 +19,12 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_end
 from cartlens.operators.cleaning import union_all
-from cartlens.operators.layout import KeyLayout
+from cartlens.operators.layout import KeyLayout, salted_join
 from cartlens.operators.timeseries import date_spine, period_bounds
 from cartlens.plans.entities import filter_status
 from cartlens.plans.sales.facts import order_line_facts
 from cartlens.plans.sales.report import sales_analysis
+from cartlens.session import map_concurrently
 from cartlens.sources import files
 from cartlens.sources.partitions import PartitionedTable, distinct_dates, is_any_of
 from cartlens.sources.scratch import snapshot
@@ -30,7 +35,7 @@ _PERIOD = "period_end_date"
 
 def fact_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The stored sales fact at `path`, divided by purchase month."""
-    return PartitionedTable(spark, path, _MONTH)
+    return PartitionedTable(spark, path, _MONTH, key="order_id")
 
 
 def report_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -38,38 +43,52 @@ def report_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, _PERIOD)
 
 
+def sold_weeks(facts: DataFrame) -> DataFrame:
+    """The weeks in which each category sold, by purchase month."""
+    return facts.where(F.col(_WEEK).isNotNull()).select(_CATEGORY, _WEEK, _MONTH).distinct()
+
+
+def sold_weeks_table(report: PartitionedTable) -> PartitionedTable:
+    """The `sold_weeks` that a stored report was computed from."""
+    return PartitionedTable(report.spark, f"{report.path}/_sold_weeks/rows", _MONTH)
+
+
 @dataclass(frozen=True)
 class _FactUpdate:
-    """The ids of the changed orders, and their `fresh` fact rows."""
+    """The `months` that hold or receive a changed order, and the rows that go, stay and come."""
 
-    order_ids: DataFrame
+    months: set[date | None]
+    outdated: DataFrame
+    untouched: DataFrame
     fresh: DataFrame
-    by_order: KeyLayout
 
     @classmethod
     def of(
         cls, facts: PartitionedTable, changes: DataFrame, other_sources: Sequence[DataFrame]
     ) -> _FactUpdate:
-        """Work out the fresh rows.
+        """Work out the update.
 
-        Lines are narrowed to the changed orders before they meet the products. A small change then
-        costs a scan of the history rather than a shuffle of it.
+        Lines and payments are narrowed to the changed orders first. A small change then costs a
+        scan of these raw tables rather than a shuffle of them.
         """
         items, payments, *catalogue = other_sources
-        by_order = KeyLayout.measure("order_id", items, payments, facts.read())
         delivered = filter_status(changes.where("NOT is_deleted"))
-        lines = snapshot(by_order.join(items, delivered, "left_semi"))
-        fresh = snapshot(order_line_facts(delivered, lines, payments, *catalogue, by_order))
-        return cls(changes.select("order_id"), fresh, by_order)
-
-    def apply_to(self, facts: PartitionedTable) -> None:
-        """Rewrite the months that hold or receive a changed order."""
-        stored = facts.read()
-        outdated = self.by_order.join(stored, self.order_ids, "left_semi")
-        months = distinct_dates(outdated.unionByName(self.fresh), _MONTH)
-        rewritten = stored.where(is_any_of(_MONTH, months))
-        untouched = self.by_order.join(rewritten, self.order_ids, "left_anti")
-        facts.replace(months, untouched.unionByName(self.fresh))
+        narrowed = map_concurrently(
+            facts.spark,
+            lambda table: snapshot(salted_join(table, delivered, "order_id", "left_semi")),
+            [items, payments],
+        )
+        fresh = snapshot(order_line_facts(delivered, *narrowed, *catalogue))
+        months = facts.locate(changes, fresh)
+        stored = facts.read().where(is_any_of(_MONTH, months))
+        by_order = KeyLayout.measure("order_id", stored)
+        parts = (by_order.join(stored, changes, how) for how in ("left_semi", "left_anti"))
+        return cls(months, *parts, fresh)
+
+    @property
+    def rows(self) -> DataFrame:
+        """What the months hold after the update."""
+        return self.untouched.unionByName(self.fresh)
 
 
 def refresh_line_facts(
@@ -79,20 +98,18 @@ def refresh_line_facts(
 
     `other_sources` are the raw items, payments, products and category names.
     """
-    _FactUpdate.of(facts, changes, other_sources).apply_to(facts)
+    update = _FactUpdate.of(facts, changes, other_sources)
+    facts.replace(update.months, update.rows)
 
 
-def _affected_weeks(stored: DataFrame, update: _FactUpdate) -> set[date]:
+def _affected_weeks(sold_before: DataFrame, update: _FactUpdate) -> set[date]:
     """The weeks that lose or gain a line, or that enter or leave a category's range."""
-    changed = update.order_ids.withColumn("after", F.lit(False))
-    old = update.by_order.join(stored, changed, "left").withColumn("before", F.lit(True))
-    new = update.fresh.withColumn("before", F.lit(False))
-    cells = union_all([old, new]).select(_CATEGORY, _WEEK, "before", "after").fillna(True)
-    cells = snapshot(cells.where(F.col(_WEEK).isNotNull()).distinct())
-
-    ranges = [date_spine(cells.where(state), [_CATEGORY], _WEEK) for state in ("before", "after")]
+    sold_elsewhere = sold_before.where(~is_any_of(_MONTH, update.months))
+    sold_after = sold_elsewhere.unionByName(sold_weeks(update.rows))
+    ranges = [date_spine(sold, [_CATEGORY], _WEEK) for sold in (sold_before, sold_after)]
     in_one_range_only = union_all(ranges).groupBy(_CATEGORY, _WEEK).count().where("count = 1")
-    return distinct_dates(union_all([cells.where("before != after"), in_one_range_only]), _WEEK)
+    affected = (rows.select(_WEEK) for rows in (update.outdated, update.fresh, in_one_range_only))
+    return distinct_dates(union_all(affected), _WEEK) - {None}
 
 
 def _month_end(day: date) -> date:
@@ -109,10 +126,12 @@ def restate_weeks(report: PartitionedTable, facts: DataFrame, weeks: Collection[
     # A sales week can reach into the purchase month before or after that of its Friday.
     neighbours = {month.replace(day=1) - timedelta(days=1) for month in months}
     neighbours |= {_month_end(month + timedelta(days=1)) for month in months}
+    nearby, sold = facts.where(is_any_of(_MONTH, months | neighbours)), sold_weeks_table(report)
+    sold.replace(months | neighbours, sold_weeks(nearby))
     is_restated = month_end(_WEEK).isin(sorted(months))
-    lines = facts.where(is_any_of(_MONTH, months | neighbours) & is_restated)
+    lines = nearby.where(is_restated)
     range_ends = (
-        period_bounds(facts, [_CATEGORY], _WEEK)
+        period_bounds(sold.read(), [_CATEGORY], _WEEK)
         .select(_CATEGORY, F.explode(F.array("start_week", "end_week")).alias(_WEEK))
         .where(~is_restated)
     )
@@ -141,7 +160,7 @@ def refresh_sales_report(
 
     restate_noted_weeks()
     update = _FactUpdate.of(facts, changes, other_sources)
-    weeks = _affected_weeks(facts.read(), update)
+    weeks = _affected_weeks(sold_weeks_table(report).read(), update)
     files.write_note(report.spark, note, sorted(week.isoformat() for week in weeks))
-    update.apply_to(facts)
+    facts.replace(update.months, update.rows)
     restate_noted_weeks()

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlens.sources import files
+from cartlens.sources.scratch import snapshot
 from cartlens.sources.tables import MissingTableError, write_table
 
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The index of keys is divided by their hash, so that a few keys are found in a part of it.
+_INDEX_BUCKETS = 16
 
 
 def is_any_of(column: str, days: Collection[date | None]) -> Column:
@@ -35,11 +38,14 @@ class PartitionedTable:
     Spark swaps partitions one by one, so a job that dies in between could lose rows. Replacements
     are therefore staged in full first, and one that was interrupted is finished from the staged
     rows before the table is next used. One job at a time may work on a table.
+
+    A table with a `key` keeps an index of the partitions that each key has ever been in.
     """
 
     spark: SparkSession
     path: str
     partition_by: str
+    key: str | None = None
 
     @property
     def _schema_note(self) -> str:
@@ -53,13 +59,19 @@ class PartitionedTable:
     def _staged_rows(self) -> str:
         return f"{self.path}/_staged/rows"
 
+    @property
+    def _index(self) -> str:
+        return f"{self.path}/_index/rows"
+
     def exists(self) -> bool:
         """Whether the table has been created to the end."""
         return files.read_note(self.spark, self._schema_note) is not None
 
     def create(self, rows: DataFrame) -> None:
         """Store `rows` as the whole table, replacing what was there."""
-        write_table(rows, self.path, partition_by=[self.partition_by])
+        stored = write_table(rows, self.path, partition_by=[self.partition_by])
+        if self.key:
+            self._add_to_index(self._index_entries(stored))
         files.write_note(self.spark, self._schema_note, rows.schema.jsonValue())
 
     def read(self) -> DataFrame:
@@ -68,6 +80,29 @@ class PartitionedTable:
         self._apply_pending(schema)
         return self.spark.read.schema(schema).parquet(self.path).select(schema.names)
 
+    def locate(self, keys: DataFrame, arriving: DataFrame) -> set[date | None]:
+        """The partitions that may hold some keys, and those that their `arriving` rows belong in.
+
+        No partition is read. The arriving rows are indexed now, ahead of their write, since an entry
+        too many is harmless after a stop and a missing one is not.
+        """
+        buckets = [row[0] for row in keys.select(self._bucket()).distinct().collect()]
+        entries = self._index_entries(arriving)
+        index = self.spark.read.schema(entries.schema).parquet(self._index)
+        known = snapshot(index.where(F.col("bucket").isin(buckets)).join(keys, self.key, "left_semi"))
+        self._add_to_index(entries.subtract(known))
+        return distinct_dates(known.union(entries), self.partition_by)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(_INDEX_BUCKETS)).alias("bucket")
+
+    def _index_entries(self, rows: DataFrame) -> DataFrame:
+        keyed = rows.where(F.col(self.key).isNotNull())
+        return keyed.select(self.key, self.partition_by, self._bucket()).distinct()
+
+    def _add_to_index(self, entries: DataFrame) -> None:
+        entries.hint("rebalance", "bucket").write.parquet(self._index, "append", ["bucket"])
+
     def replace(self, partitions: Collection[date | None], rows: DataFrame) -> None:
         """Make `rows` the contents of `partitions`; one that gets no rows is emptied.
 

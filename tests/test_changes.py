@@ -63,6 +63,27 @@ def test_only_affected_periods_are_rewritten(spark, moving_orders, tmp_path):
     }
 
 
+def test_an_update_of_one_order_reads_only_its_months_and_their_neighbours(spark, tmp_path):
+    exported = [order(f"o{month}", f"2018-{month:02}-15") for month in range(1, 11)]
+    moved = update(1, "2018-11-01", order("o5", "2018-06-20"))
+    tables = sources(exported, [line(row["order_id"]) for row in exported])
+    source = write_location(tmp_path / "source", **tables, order_updates=[moved])
+    target = tmp_path / "target"
+    jobs.apply_order_updates(spark, source, str(target), raw(spark, "order_updates", []))
+
+    near = ("2018-04", "2018-05", "2018-06", "2018-07")
+    parts = target.glob("*/*=2018-*/part-*")
+    far = {x: x.read_bytes() for x in parts if not x.parent.name.split("=")[1].startswith(near)}
+    assert len(far) > 12
+    # The other months are deliberately corrupted, so that reading any of them would fail.
+    for path, content in far.items():
+        path.write_bytes(bytes(len(content)))
+    jobs.apply_order_updates(spark, source, str(target), raw(spark, "order_updates", [moved]))
+    for path, content in far.items():
+        path.write_bytes(content)
+    assert_up_to_date(spark, source, str(target))
+
+
 @pytest.mark.parametrize("step", ["refresh_sales_report", "restate_weeks"])
 def test_a_stopped_refresh_is_completed_by_the_next(spark, moving_orders, tmp_path, stop_at, step):
     target, updates = f"{tmp_path}/target", read_raw_table(spark, moving_orders, "order_updates")
