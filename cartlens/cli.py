@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,8 @@ from cartlens.operators.checks import failed_checks
 from cartlens.plans.changes import jobs as changes
 from cartlens.plans.ingest import jobs as ingest
 from cartlens.plans.mart import jobs as mart
+from cartlens.plans.mart.audit import audit_review_mart
+from cartlens.plans.refresh.catalog import publish_warehouse
 from cartlens.plans.refresh.jobs import open_warehouse, refresh_all
 from cartlens.plans.sales import jobs as sales
 from cartlens.registry import all_queries
@@ -23,7 +25,7 @@ from cartlens.session import build_session
 from cartlens.sources.landing import stage_landing_files
 from cartlens.sources.schemas import EXPORT_SCHEMAS
 from cartlens.sources.scratch import snapshot, temporary_scratch
-from cartlens.sources.tables import read_raw_table, read_table, write_table
+from cartlens.sources.tables import in_catalog, read_raw_table, read_table, write_table
 from cartlens.streaming import jobs as streaming
 from cartlens.streaming.runtime import StreamTarget, wait_for
 
@@ -33,8 +35,10 @@ Command = Callable[[SparkSession, Options], int | None]
 logger = logging.getLogger(__name__)
 
 _ARGUMENTS = {
-    "source": "folder that holds the raw tables, each as <name>.parquet",
+    "source": "folder that holds the raw tables, each as <name>.parquet, or catalog:<schema>",
     "target": "folder to write the tables to",
+    "destination": "folder to publish to, or catalog: and an optional prefix for the schemas",
+    "location": "a published mart, the target of a refresh, or a source of raw tables",
     "raw_folder": "folder that holds the CSV files",
     "state_lookup": "CSV file of the states, or a folder that holds state_lookup.parquet",
     "fact_table": "path or catalog name of the stored sales fact",
@@ -66,27 +70,46 @@ def _sales_report(spark: SparkSession, options: Options) -> None:
     sales.build_sales_report(spark, options.fact_table, options.output_table, options.zero_fill)
 
 
+def _period(options: Options, usual: mart.ReportingPeriod = mart.ReportingPeriod()) -> mart.ReportingPeriod:
+    given = {field.name: getattr(options, field.name) for field in fields(usual)}
+    return replace(usual, **{name: day for name, day in given.items() if day})
+
+
+def _warn_of_failures(report: DataFrame) -> None:
+    for check in failed_checks(report):
+        logger.warning("Check failed: %s", check)
+
+
 def _review_mart(spark: SparkSession, options: Options) -> None:
     """Build the review and delivery mart, and store the report of its checks."""
-    bounds = {field.name: getattr(options, field.name) for field in fields(mart.ReportingPeriod)}
-    period = mart.ReportingPeriod(**bounds)
     _, report = mart.build_review_mart(
-        spark, options.source, options.target, options.state_lookup, period
+        spark, options.source, options.destination, options.state_lookup, _period(options)
     )
-    for check in failed_checks(report):
-        logger.warning("Check failed: %s", check)
+    _warn_of_failures(report)
+
+
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Build the sales tables and the mart from loaded tables, in layers sales, staging and core."""
+    _warn_of_failures(publish_warehouse(spark, options.source, options.destination, _period(options)))
 
 
 def _check(spark: SparkSession, options: Options) -> int:
-    """Run the mart's data checks. Exits with 1 on any error, but not on warnings alone."""
-    report = snapshot(mart.check_review_mart(spark, options.source, options.state_lookup))
+    """Check a published mart, or the one that raw tables would give. Exits with 1 on any error."""
+    location, lookup = options.location, options.state_lookup
+    candidates = [location] if in_catalog(location) else [location, f"{location}/mart"]
+    if target := next((place for place in candidates if mart.is_mart(spark, place)), None):
+        period = _period(options, mart.published_period(spark, target))
+        report = snapshot(audit_review_mart(spark, target, period, lookup))
+    else:
+        report = snapshot(mart.check_review_mart(spark, location, lookup, _period(options)))
     report.orderBy("status", "check_name").show(report.count(), truncate=False)
     return 1 if failed_checks(report) else 0
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Run everything from CSV files to sales and satisfaction tables, resuming a stopped run."""
-    refresh_all(spark, options.raw_folder, options.state_lookup, options.target, options.restart)
+    inputs = options.raw_folder, options.state_lookup
+    refresh_all(spark, *inputs, options.target, options.restart, _period(options))
 
 
 def _apply_updates(spark: SparkSession, options: Options) -> None:
@@ -149,6 +172,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, help=_ARGUMENTS[argument.lstrip("-").replace("-", "_")])
         return command.add_argument
 
+    def with_period(option: Callable) -> Callable:
+        for bound in fields(mart.ReportingPeriod):
+            flag = "--" + bound.name.replace("_", "-")
+            option(flag, type=date.fromisoformat, help=f"default {bound.default}")
+        return option
+
     add("stage", _stage, "source", "raw_folder")
 
     option = add("ingest", _ingest, "raw_folder", "target")
@@ -161,14 +190,13 @@ def _parser() -> argparse.ArgumentParser:
     option = add("sales-report", _sales_report, "fact_table", "output_table")
     option("--zero-fill", action="store_true", help="read missing measures as 0")
 
-    option = add("review-mart", _review_mart, "source", "target", "--state-lookup")
-    for bound in fields(mart.ReportingPeriod):
-        flag = "--" + bound.name.replace("_", "-")
-        option(flag, type=date.fromisoformat, default=bound.default, help="default %(default)s")
+    with_period(add("review-mart", _review_mart, "source", "destination", "--state-lookup"))
+
+    with_period(add("publish", _publish, "source", "destination"))
 
-    add("check", _check, "source", "--state-lookup")
+    with_period(add("check", _check, "location", "--state-lookup"))
 
-    option = add("refresh", _refresh, "raw_folder", "state_lookup", "target")
+    option = with_period(add("refresh", _refresh, "raw_folder", "state_lookup", "target"))
     option("--restart", action="store_true", help="redo the finished stages of a stopped run too")
 
     option = add("apply-updates", _apply_updates, "source", "updates_table", "target")

@@ -16,7 +16,7 @@ from cartlens.functions.labels import SCORE_LABELS
 _INTEGER = r"\A-?[0-9]+\z"
 _NUMBER = r"\A-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-_PADDED_INTEGER = r"\A\s*+[+-]?[0-9]++\s*+\z"
+PADDED_INTEGER = r"\A\s*+[+-]?[0-9]++\s*+\z"
 
 
 def parse_value(text: ColumnOrName, data_type: T.DataType) -> Column:
@@ -37,7 +37,7 @@ def parse_value(text: ColumnOrName, data_type: T.DataType) -> Column:
 def parse_score(text: ColumnOrName) -> Column:
     """Read a hand-typed score: ' 4 ' and '04' give 4, while '4.0' and 'n/a' give null."""
     text = as_column(text).cast("string")
-    return F.when(text.rlike(_PADDED_INTEGER), text.try_cast("long"))
+    return F.when(text.rlike(PADDED_INTEGER), text.try_cast("long"))
 
 
 def is_clean_score(text: ColumnOrName) -> Column:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Literal
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.cleaning import union_all
-from cartlens.operators.joins import rows_without_match
+from cartlens.operators.layout import rows_without_match
 
 Severity = Literal["warn", "error"]
 Tables = Mapping[str, DataFrame]
@@ -20,6 +21,21 @@ Tables = Mapping[str, DataFrame]
 logger = logging.getLogger(__name__)
 
 
+def is_missing(column: str) -> Column:
+    """Whether a row lacks a value."""
+    return F.col(column).isNull()
+
+
+def is_unaccepted(column: str, values: Sequence[Any]) -> Column:
+    """Whether a row has a value outside the list; null if it has none."""
+    return ~F.col(column).isin(list(values))
+
+
+def is_out_of_order(earlier: str, later: str) -> Column:
+    """Whether the later step comes strictly first; null if a time is missing."""
+    return F.col(later) < F.col(earlier)
+
+
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Each non-null `key_value` that occurs more than once, with its `occurrences`."""
     return (
@@ -32,12 +48,12 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows that lack a value."""
-    return df.where(F.col(column).isNull())
+    return df.where(is_missing(column))
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence[Any]) -> DataFrame:
     """Rows with a value outside the list. Null passes."""
-    return df.where(~F.col(column).isin(list(values)))
+    return df.where(is_unaccepted(column, values))
 
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
@@ -50,19 +66,30 @@ def check_no_orphans(child: DataFrame, column: str, parent: DataFrame, key: str)
     return rows_without_match(child, parent.select(F.col(key).alias(column)), column)
 
 
-def unmatched_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """What `check_relationship` finds, as one `key_value` and its `row_count` per reference.
+def referenced_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """Each non-null reference's `key_value`, its `row_count` and whether it `has_parent`.
 
-    Both sides shrink to their keys before they meet, so each is shuffled once and no key is hot.
+    Both sides shrink to their keys within one aggregation, so no key is hot.
     """
-    references = child.groupBy(column).count().toDF("key_value", "row_count").dropna()
-    known = parent.select(F.col(key).alias("key_value")).distinct()
-    return references.join(known, "key_value", "left_anti")
+    references = child.select(F.col(column).alias("key_value"), F.lit(False).alias("is_parent"))
+    is_parent = F.col("is_parent")
+    return (
+        references.union(parent.select(key, F.lit(True)))
+        .dropna()
+        .groupBy("key_value")
+        .agg(F.count_if(~is_parent).alias("row_count"), F.bool_or(is_parent).alias("has_parent"))
+        .where("row_count > 0")
+    )
+
+
+def unmatched_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """What `check_relationship` finds, as one `key_value` and its `row_count` per reference."""
+    return referenced_keys(child, column, parent, key).where("NOT has_parent").drop("has_parent")
 
 
 def check_time_order(df: DataFrame, earlier: str, later: str) -> DataFrame:
     """Rows in which the later step comes strictly first. Equal or missing times pass."""
-    return df.where(F.col(later) < F.col(earlier))
+    return df.where(is_out_of_order(earlier, later))
 
 
 def check_not_empty(df: DataFrame) -> DataFrame:
@@ -83,26 +110,53 @@ class Check:
     weight: str | None = None
 
 
-def quality_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+@dataclass(frozen=True)
+class RowCheck:
+    """A named rule that each row of one `table` meets or `fails` on its own."""
+
+    name: str
+    severity: Severity
+    table: str
+    fails: Callable[[], Column]
+
+    def violations(self, tables: Tables) -> DataFrame:
+        """The rows that fail."""
+        return tables[self.table].where(self.fails())
+
+
+def quality_report(tables: Tables, checks: Sequence[Check | RowCheck]) -> DataFrame:
     """One row per check with its number of `failures` and a `status`: 'pass' or its severity.
 
+    The row checks of a table share one scan, and one aggregation counts the failures of all checks.
     No check stops another. One that cannot run, for lack of a table or column, is reported as an
     'error' with a null count.
     """
-    spark = next(iter(tables.values())).sparkSession
-
-    def count_failures(check: Check) -> DataFrame:
-        labels = F.lit(check.name).alias("check_name"), F.lit(check.severity).alias("severity")
-        total = F.coalesce(F.sum(check.weight or F.lit(1)), F.lit(0))
+    entries, findings, row_tests = [], [], defaultdict(list)
+    for check in checks:
+        name, start = F.lit(check.name), F.lit(0)
         try:
-            return check.violations(tables).agg(*labels, total.alias("failures"))
+            rows = check.violations(tables)
+            if isinstance(check, RowCheck):
+                row_tests[check.table].append(F.when(check.fails(), name))
+            else:
+                findings.append(rows.select(name, check.weight or F.lit(1)))
         except (AnalysisException, KeyError):
             logger.exception("Check %s cannot run", check.name)
-            return spark.range(1).select(*labels, F.lit(None).cast("long").alias("failures"))
-
-    failures = F.col("failures")
-    status = F.when(failures == 0, "pass").when(failures > 0, F.col("severity")).otherwise("error")
-    return union_all(map(count_failures, checks)).withColumn("status", status)
+            start = F.lit(None)
+        entries.append(F.struct(name, start.cast("long")))
+    for table, names in row_tests.items():
+        findings.append(tables[table].select(F.explode(F.array(*names)), F.lit(1)).dropna())
+
+    one_row = next(iter(tables.values())).sparkSession.range(1, numPartitions=1)
+    findings.append(one_row.select(F.inline(F.array(*entries))))
+    severities = F.create_map(*[F.lit(text) for x in checks for text in (x.name, x.severity)])
+    severity, failures = severities[F.col("check_name")], F.sum("failures")
+    status = F.when(failures == 0, "pass").when(failures > 0, severity).otherwise("error")
+    return (
+        union_all(found.toDF("check_name", "failures") for found in findings)
+        .groupBy("check_name")
+        .agg(severity.alias("severity"), failures.alias("failures"), status.alias("status"))
+    )
 
 
 def failed_checks(report: DataFrame) -> list[str]:

@@ -1,7 +1,8 @@
 """Facts that relate delivery performance to customer satisfaction.
 
 Their `number_of_orders` counts joined rows: an order counts once for each of its reviews and each
-person on its customer record.
+person on its customer record. Functions that join look for hot keys in their inputs, unless they
+are given the layout by order or by customer.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from cartlens.functions.dates import delay_days, delivery_days
 from cartlens.functions.labels import ALL, bucket_delivery_delay, or_unknown
 from cartlens.functions.money import two_place_mean
 from cartlens.operators.cleaning import filter_period
-from cartlens.operators.joins import left_join_many, skew_join
-from cartlens.operators.layout import KeyLayout
+from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import KeyLayout, broadcast_if_small
 from cartlens.operators.quantiles import percentile_of, value_distribution
 from cartlens.plans.entities import filter_status
 
@@ -28,7 +29,10 @@ COUNTRY = "Brazil"
 
 STATE_MONTH = ("month_end_date", "state", "iso_code")
 _DAYS = "delivery_length_days"
-_UNMEASURED = KeyLayout("order_id")
+
+
+def _by_customer(layout: KeyLayout | None, facts: DataFrame, customers: DataFrame) -> KeyLayout:
+    return layout or KeyLayout.measure("customer_id", facts, customers, with_nulls=True)
 
 
 def attach_calendar(orders: DataFrame, dates: DataFrame) -> DataFrame:
@@ -46,12 +50,19 @@ def attach_calendar(orders: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def attach_reviews(
-    orders: DataFrame, reviews: DataFrame, by_order: KeyLayout = _UNMEASURED
+    orders: DataFrame, reviews: DataFrame, by_order: KeyLayout | None = None
 ) -> DataFrame:
     """One row per order and review; an unreviewed order appears once, with null review columns."""
-    if by_order.is_even:
-        return by_order.join(orders, reviews, "left")
-    return left_join_many(orders, reviews, "order_id")
+    by_order = by_order or KeyLayout.measure("order_id", orders, reviews, with_nulls=True)
+    return by_order.left_join_many(orders, reviews)
+
+
+def reported_orders(
+    orders: DataFrame, dates: DataFrame, first_month: date, last_month: date
+) -> DataFrame:
+    """The staged, delivered orders of the reporting months, with their calendar periods."""
+    reported_days = filter_period(dates, "month_end_date", first_month, last_month)
+    return attach_calendar(filter_status(orders), reported_days)
 
 
 def fct_reviews(
@@ -60,14 +71,13 @@ def fct_reviews(
     dates: DataFrame,
     first_month: date = FIRST_MONTH,
     last_month: date = LAST_MONTH,
-    by_order: KeyLayout = _UNMEASURED,
+    by_order: KeyLayout | None = None,
 ) -> DataFrame:
     """Staged, delivered orders of the reporting months, with their reviews and calendar periods.
 
     `week_end_date` is the calendar's Saturday, not the Friday of the sales tables.
     """
-    reported_days = filter_period(dates, "month_end_date", first_month, last_month)
-    dated = attach_calendar(filter_status(orders), reported_days)
+    dated = reported_orders(orders, dates, first_month, last_month)
     labels = ["order_id", "customer_id", "order_status"]
     return attach_reviews(dated, reviews, by_order).select(
         *labels,
@@ -83,9 +93,11 @@ def filter_reviewed(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("review_score_desc").isNotNull())
 
 
-def attach_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:
+def attach_customers(
+    facts: DataFrame, customers: DataFrame, by_customer: KeyLayout | None = None
+) -> DataFrame:
     """One row per fact and staged customer row; a fact without a customer appears once."""
-    return left_join_many(facts, customers, "customer_id")
+    return _by_customer(by_customer, facts, customers).left_join_many(facts, customers)
 
 
 def with_punctuality(facts: DataFrame) -> DataFrame:
@@ -130,15 +142,23 @@ def review_rollup(facts: DataFrame, weight: Column | None = None) -> DataFrame:
     )
 
 
-def fct_orders_reviews(facts: DataFrame, customers: DataFrame) -> DataFrame:
+def fct_orders_reviews(
+    facts: DataFrame, customers: DataFrame, by_customer: KeyLayout | None = None
+) -> DataFrame:
     """Monthly satisfaction of reviewed orders: overall, by score and by delivery delay."""
     reviewed = with_punctuality(filter_reviewed(facts))
-    weighed = skew_join(reviewed, _count_people(customers), "customer_id", "left")
+    layout = _by_customer(by_customer, facts, customers)
+    weighed = layout.join(reviewed, _count_people(customers), "left")
     return review_rollup(weighed, F.coalesce("weight", F.lit(1)))
 
 
 def attach_geography(
-    facts: DataFrame, customers: DataFrame, states: DataFrame, *details: str, country: str = COUNTRY
+    facts: DataFrame,
+    customers: DataFrame,
+    states: DataFrame,
+    by_customer: KeyLayout | None = None,
+    details: Sequence[str] = (),
+    country: str = COUNTRY,
 ) -> DataFrame:
     """Each fact row's state and `delivery_length_days`, and any `details` of its customer.
 
@@ -146,7 +166,8 @@ def attach_geography(
     """
     homes = customers.select("customer_id", F.col("customer_state").alias("iso_code"), *details)
     timed = facts.withColumn(_DAYS, delivery_days().cast("long"))
-    return skew_join(skew_join(timed, homes, "customer_id"), states, "iso_code").select(
+    at_home = _by_customer(by_customer, facts, customers).join(timed, homes)
+    return skew_join(at_home, broadcast_if_small(states), "iso_code").select(
         "order_id",
         "month_end_date",
         "customer_id",
@@ -160,32 +181,40 @@ def attach_geography(
 
 
 def _delivery_day_counts(
-    facts: DataFrame, customers: DataFrame, states: DataFrame, keys: Sequence[str]
+    facts: DataFrame,
+    customers: DataFrame,
+    states: DataFrame,
+    by_customer: KeyLayout | None,
+    keys: Sequence[str],
 ) -> GroupedData:
     """How often each number of delivery days occurs in each group. The calendar bounds a group."""
-    rows = attach_geography(facts, _count_people(customers, "customer_state"), states, "weight")
+    layout = _by_customer(by_customer, facts, customers)
+    people = _count_people(customers, "customer_state")
+    rows = attach_geography(facts, people, states, layout, details=["weight"])
     orders = F.sum(F.when(F.col("order_id").isNull(), 0).otherwise(F.col("weight"))).alias("orders")
     counts = value_distribution(rows, keys, _DAYS, orders, weight="weight", few_values=True)
     return counts.groupBy(*keys)
 
 
-def fct_state_distribution(facts: DataFrame, customers: DataFrame, states: DataFrame) -> DataFrame:
+def fct_state_distribution(
+    facts: DataFrame, customers: DataFrame, states: DataFrame, by_customer: KeyLayout | None = None
+) -> DataFrame:
     """Monthly order count and lower median of delivery days per state.
 
     Days take so few values that counting them is cheaper than a sketch, so the median is exact.
     """
-    return _delivery_day_counts(facts, customers, states, STATE_MONTH).agg(
+    return _delivery_day_counts(facts, customers, states, by_customer, STATE_MONTH).agg(
         F.sum("orders").alias("number_of_orders"),
         percentile_of(_DAYS, 50).alias("median_delivery_days"),
     )
 
 
 def state_delivery_percentiles(
-    facts: DataFrame, customers: DataFrame, states: DataFrame
+    facts: DataFrame, customers: DataFrame, states: DataFrame, by_customer: KeyLayout | None = None
 ) -> DataFrame:
     """The exact median, 90th and 99th percentile of delivery days per month and state."""
     keys = ["month_end_date", "iso_code", "region"]
-    return _delivery_day_counts(facts, customers, states, keys).agg(
+    return _delivery_day_counts(facts, customers, states, by_customer, keys).agg(
         F.sum("frequency").alias("measured_rows"),
         percentile_of(_DAYS, 50).alias("median_days"),
         percentile_of(_DAYS, 90).alias("p90_days"),

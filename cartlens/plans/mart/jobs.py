@@ -1,29 +1,42 @@
-"""Jobs that publish the review mart and check it."""
+"""Jobs that publish the review mart and check it.
+
+The target is a folder or the catalog. Only the catalog can keep the staging views; a folder keeps
+a note of their source, from which `open_mart` derives them again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators.checks import quality_report
+from cartlens.operators.checks import quality_report, referenced_keys
 from cartlens.operators.cleaning import union_all
-from cartlens.operators.layout import KeyLayout
+from cartlens.operators.layout import KeyLayout, measure_keys
 from cartlens.operators.profiling import table_shape
 from cartlens.plans.mart import dimensions, facts, staging
 from cartlens.plans.mart.quality import MART_CHECKS
+from cartlens.plans.mart.views import staging_statements
 from cartlens.session import map_concurrently
+from cartlens.sources import files
 from cartlens.sources.csv_files import load_seed
 from cartlens.sources.schemas import STATE_LOOKUP
 from cartlens.sources.scratch import snapshot
 from cartlens.sources.tables import (
     Materialization,
+    MissingTableError,
+    in_catalog,
+    layer_location,
     materialize,
+    prepare_location,
+    publish_view,
     read_raw,
     read_raw_table,
+    read_table,
+    table_exists,
     table_path,
     write_table,
 )
@@ -36,6 +49,7 @@ STAGING = {
     "stg_customers": ("customers", staging.stg_customers),
     "stg_reviews": ("order_reviews", staging.stg_reviews),
 }
+MART_SOURCES = (*(table for table, _ in STAGING.values()), "state_lookup")
 
 # Each model's layer and the form in which it is published.
 LAYOUT: dict[str, tuple[str, Materialization]] = {
@@ -46,6 +60,9 @@ LAYOUT: dict[str, tuple[str, Materialization]] = {
     "fct_orders_reviews": ("core", "table"),
     "fct_state_distribution": ("core", "table"),
 }
+# The schema of the check report, if the mart lies in the catalog.
+REPORT_LAYER = "audit"
+MART_LAYERS = ("staging", "core", REPORT_LAYER)
 
 
 @dataclass(frozen=True)
@@ -59,13 +76,22 @@ class ReportingPeriod:
 
 
 def model_path(target: str, model: str) -> str:
-    """Where a model that is published as a table lies."""
-    return table_path(f"{target}/{LAYOUT[model][0]}", model)
+    """The path or catalog name of a published model."""
+    return table_path(layer_location(target, LAYOUT[model][0]), model)
 
 
 def report_path(target: str) -> str:
     """Where the mart's check report lies."""
-    return table_path(target, "quality_report")
+    location = layer_location(target, REPORT_LAYER) if in_catalog(target) else target
+    return table_path(location, "quality_report")
+
+
+def _note_path(target: str) -> str:
+    return f"{target}/_mart.json"
+
+
+def _read_note(spark: SparkSession, target: str) -> dict | None:
+    return None if in_catalog(target) else files.read_note(spark, _note_path(target))
 
 
 def staging_models(spark: SparkSession, source: str, *models: str) -> Models:
@@ -82,33 +108,45 @@ def read_states(spark: SparkSession, lookup: str) -> DataFrame:
     return dimensions.dim_states(read_raw_table(spark, lookup, "state_lookup"))
 
 
-def review_facts(spark: SparkSession, source: str) -> DataFrame:
-    """A location's review fact for the default period, not yet stored.
-
-    Staging and the join share their shuffles, as both work order by order.
-    """
-    orders, reviews = read_raw(spark, source, "market_orders", "order_reviews")
-    by_order = KeyLayout.measure("order_id", orders, reviews, with_nulls=True)
+def _review_facts(orders: DataFrame, reviews: DataFrame, by_order: KeyLayout) -> DataFrame:
+    """Staging and the join share their shuffles, as both work order by order."""
     return facts.fct_reviews(
         staging.stg_orders(by_order.gather(orders)),
         staging.stg_reviews(by_order.gather(reviews)),
-        dimensions.dim_dates(spark),
+        dimensions.dim_dates(orders.sparkSession),
         by_order=by_order,
     )
 
 
-def facts_and_customers(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    """A location's review fact and staged customers, which the mart's summaries start from."""
-    customers = staging.stg_customers(read_raw_table(spark, source, "customers"))
-    return review_facts(spark, source), customers
+def review_facts(spark: SparkSession, source: str) -> DataFrame:
+    """A location's review fact for the default period, not yet stored."""
+    tables = read_raw(spark, source, "market_orders", "order_reviews")
+    return _review_facts(*tables, KeyLayout.measure("order_id", *tables, with_nulls=True))
+
 
+def facts_and_customers(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, KeyLayout]:
+    """What the mart's summaries start from: review fact, staged customers and their layout."""
+    orders, reviews, customers = read_raw(spark, source, "market_orders", "order_reviews", "customers")
+    keys = {"order_id": [orders, reviews], "customer_id": [orders, customers]}
+    by_order, by_customer = measure_keys(keys, with_nulls=True)
+    rows = _review_facts(orders, reviews, by_order)
+    if any(by_order.hot):
+        # An order with very many reviews makes its customer hot, which no raw table shows.
+        rows = snapshot(rows)
+        by_customer = KeyLayout.measure("customer_id", rows, customers, with_nulls=True)
+    return rows, staging.stg_customers(by_customer.gather(customers)), by_customer
 
-def publish(spark: SparkSession, target: str, models: Mapping[str, DataFrame]) -> Models:
-    """Create or replace models that do not depend on each other, and return them as published.
 
-    Views belong to the session. Another session gets them by publishing `staging_models` again,
-    which reads no rows.
-    """
+def geography_inputs(
+    spark: SparkSession, source: str
+) -> tuple[DataFrame, DataFrame, DataFrame, KeyLayout]:
+    """`facts_and_customers` with the states, in the order in which the facts by state take them."""
+    rows, customers, by_customer = facts_and_customers(spark, source)
+    return rows, customers, read_states(spark, source), by_customer
+
+
+def publish(spark: SparkSession, target: str, models: Mapping[str, DataFrame]) -> Models:
+    """Create or replace tables or session views side by side, and return them as published."""
 
     def publish_model(model: str) -> DataFrame:
         kind = LAYOUT[model][1]
@@ -118,11 +156,41 @@ def publish(spark: SparkSession, target: str, models: Mapping[str, DataFrame]) -
     return dict(zip(models, map_concurrently(spark, publish_model, models)))
 
 
-def _evaluate_once(spark: SparkSession, views: Models) -> Models:
+def _publish_views(spark: SparkSession, source: str, target: str, period: ReportingPeriod) -> Models:
+    """Publish the staging models, once it is certain that their sources can be read."""
+    models = staging_models(spark, source)
+    source = source if in_catalog(source) else files.absolute(spark, source)
+    if not in_catalog(target):
+        bounds = {name: day.isoformat() for name, day in asdict(period).items()}
+        files.write_note(spark, _note_path(target), {"source": source, "period": bounds})
+        return publish(spark, target, models)
+    for layer in MART_LAYERS:
+        prepare_location(spark, layer_location(target, layer))
+    statements = staging_statements(source)
+    return {name: publish_view(spark, model_path(target, name), statements[name]) for name in models}
+
+
+def evaluate_once(spark: SparkSession, views: Models) -> Models:
     """Facts and checks read each view many times; this spares them its shuffle each time."""
     return dict(zip(views, map_concurrently(spark, snapshot, views.values())))
 
 
+def review_fact_of(models: Models, period: ReportingPeriod) -> DataFrame:
+    """The review fact that some staging models and a calendar give."""
+    inputs = [models[name] for name in ("stg_orders", "stg_reviews", "dim_dates")]
+    return facts.fct_reviews(*inputs, period.first_month, period.last_month)
+
+
+def summaries_of(models: Models) -> Models:
+    """The two facts that sum up a review fact."""
+    inputs = models["fct_reviews"], models["stg_customers"]
+    layout = KeyLayout.measure("customer_id", *inputs, with_nulls=True)
+    return {
+        "fct_orders_reviews": facts.fct_orders_reviews(*inputs, layout),
+        "fct_state_distribution": facts.fct_state_distribution(*inputs, models["dim_states"], layout),
+    }
+
+
 def build_review_mart(
     spark: SparkSession,
     source: str,
@@ -135,38 +203,52 @@ def build_review_mart(
     Returns the published models and the report. Failing checks do not undo the build.
     """
     states = read_states(spark, state_lookup or source)
-    views = publish(spark, target, staging_models(spark, source))
+    views = _publish_views(spark, source, target, period)
     dates = dimensions.dim_dates(spark, period.calendar_start, period.calendar_end)
     built = publish(spark, target, {"dim_states": states, "dim_dates": dates})
-    built |= _evaluate_once(spark, views)
-
-    reviews = facts.fct_reviews(
-        built["stg_orders"],
-        built["stg_reviews"],
-        built["dim_dates"],
-        period.first_month,
-        period.last_month,
-    )
-    built |= publish(spark, target, {"fct_reviews": reviews})
-    inputs = built["fct_reviews"], built["stg_customers"]
-    summaries = {
-        "fct_orders_reviews": facts.fct_orders_reviews(*inputs),
-        "fct_state_distribution": facts.fct_state_distribution(*inputs, built["dim_states"]),
-    }
-    built |= publish(spark, target, summaries)
+    built |= evaluate_once(spark, views)
+    built |= publish(spark, target, {"fct_reviews": review_fact_of(built, period)})
+    built |= publish(spark, target, summaries_of(built))
     return built | views, write_table(quality_report(built, MART_CHECKS), report_path(target))
 
 
+def is_mart(spark: SparkSession, target: str) -> bool:
+    """Whether a mart was published to a target, whatever has become of its models."""
+    if in_catalog(target):
+        return any(table_exists(spark, model_path(target, model)) for model in LAYOUT)
+    return _read_note(spark, target) is not None
+
+
+def published_period(spark: SparkSession, target: str) -> ReportingPeriod:
+    """The period that a mart in a folder was built for; the default one for anything else."""
+    bounds = (_read_note(spark, target) or {}).get("period", {})
+    return ReportingPeriod(**{name: date.fromisoformat(day) for name, day in bounds.items()})
+
+
+def open_mart(spark: SparkSession, target: str) -> Models:
+    """The models of a published mart as they are now, without any that have gone missing."""
+    if not is_mart(spark, target):
+        raise MissingTableError(f"No mart was published to {target}")
+    stored = [model for model in LAYOUT if table_exists(spark, model_path(target, model))]
+    tables = map_concurrently(spark, lambda name: read_table(spark, model_path(target, name)), stored)
+    note = _read_note(spark, target)
+    return dict(zip(stored, tables)) | (staging_models(spark, note["source"]) if note else {})
+
+
 def check_review_mart(
-    spark: SparkSession, source: str, state_lookup: str | None = None
+    spark: SparkSession,
+    source: str,
+    state_lookup: str | None = None,
+    period: ReportingPeriod = ReportingPeriod(),
 ) -> DataFrame:
-    """Run every check on the mart that a source location gives, without publishing anything."""
+    """Run every check on the mart that a source location would give, without publishing anything."""
     models = {"dim_states": read_states(spark, state_lookup or source)}
-    models |= _evaluate_once(spark, staging_models(spark, source))
-    dates = dimensions.dim_dates(spark)
-    reviews = facts.fct_reviews(models["stg_orders"], models["stg_reviews"], dates)
-    models["fct_orders_reviews"] = facts.fct_orders_reviews(reviews, models["stg_customers"])
-    return quality_report(models, MART_CHECKS)
+    models |= evaluate_once(spark, staging_models(spark, source))
+    dates = dimensions.dim_dates(spark, period.calendar_start, period.calendar_end)
+    orders = facts.reported_orders(models["stg_orders"], dates, period.first_month, period.last_month)
+    # The satisfaction fact is only checked for rows, and has some if a reported order has a review.
+    reviewed = referenced_keys(orders, "order_id", models["stg_reviews"], "order_id")
+    return quality_report(models | {"fct_orders_reviews": reviewed.where("has_parent")}, MART_CHECKS)
 
 
 def model_inventory(models: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ Every function takes the mart's models by name.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.labels import SCORE_LABELS
 from cartlens.operators import checks
-from cartlens.operators.checks import Check, Severity, Tables
+from cartlens.operators.checks import Check, RowCheck, Severity, Tables
 from cartlens.operators.cleaning import union_all
 
 
@@ -53,6 +53,8 @@ REFERENCES = (
     Reference("stg_customers", "customer_state", "dim_states", "iso_code", "warn"),
 )
 
+_PURCHASE_THEN_DELIVERY = ("order_purchase_timestamp", "order_delivered_customer_date")
+
 # The two columns by which a reader finds an offending row of each model.
 _ROW_IDS = {
     "stg_reviews": ("review_id", "order_id"),
@@ -102,8 +104,8 @@ def orphan_reviews(models: Tables) -> DataFrame:
 
 def delivered_before_purchase(models: Tables) -> DataFrame:
     """The orders recorded as delivered before they were bought."""
-    steps = "order_purchase_timestamp", "order_delivered_customer_date"
-    return checks.check_time_order(models["stg_orders"], *steps).select("order_id", *steps)
+    rows = checks.check_time_order(models["stg_orders"], *_PURCHASE_THEN_DELIVERY)
+    return rows.select("order_id", *_PURCHASE_THEN_DELIVERY)
 
 
 def _orphan_counts(models: Tables) -> DataFrame:
@@ -117,20 +119,31 @@ def _empty_satisfaction_fact(models: Tables) -> DataFrame:
     return checks.check_not_empty(models["fct_orders_reviews"])
 
 
-def _warning(model: str, column: str, kind: str, check: Callable[..., DataFrame]) -> Check:
-    return Check(f"{model}.{column}.{kind}", "warn", lambda models: check(models[model], column))
+def _unique(model: str, column: str) -> Check:
+    name = f"{model}.{column}.unique"
+    return Check(name, "warn", lambda models: checks.check_unique(models[model], column))
+
+
+def _required(model: str, column: str) -> RowCheck:
+    return RowCheck(f"{model}.{column}.not_null", "warn", model, partial(checks.is_missing, column))
 
 
 MART_CHECKS = (
-    *[_warning(*target, "unique", checks.check_unique) for target in UNIQUE_COLUMNS],
-    *[_warning(*target, "not_null", checks.check_not_null) for target in REQUIRED_COLUMNS],
+    *[_unique(*target) for target in UNIQUE_COLUMNS],
+    *[_required(*target) for target in REQUIRED_COLUMNS],
     *[reference.as_check() for reference in REFERENCES],
-    Check("stg_reviews.review_score.accepted_values", "warn", unaccepted_scores),
+    RowCheck(
+        "stg_reviews.review_score.accepted_values",
+        "warn",
+        "stg_reviews",
+        partial(checks.is_unaccepted, "review_score", list(SCORE_LABELS)),
+    ),
     Check("stg_reviews.order_id.no_orphan", "error", _orphan_counts, weight="row_count"),
-    Check(
+    RowCheck(
         "stg_orders.order_delivered_customer_date.after_purchase",
         "error",
-        delivered_before_purchase,
+        "stg_orders",
+        partial(checks.is_out_of_order, *_PURCHASE_THEN_DELIVERY),
     ),
     Check("fct_orders_reviews.all.not_empty", "error", _empty_satisfaction_fact),
 )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.plans.mart import dimensions, facts, jobs, quality
+from cartlens.plans.changes.queries import orders_upsert
+from cartlens.plans.mart import audit, dimensions, facts, jobs, quality
 from cartlens.sources.scratch import scratch_path
-from cartlens.sources.tables import read_raw_table
+from cartlens.sources.tables import copy_raw_tables, read_raw_table, table_path, write_table
 
 
 def _published(spark: SparkSession, model: str, rows: DataFrame) -> DataFrame:
@@ -55,15 +56,13 @@ def fct_orders_reviews(spark: SparkSession, source: str) -> DataFrame:
 
 def fct_state_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Store monthly orders and median delivery days per state in scratch space and return them."""
-    states = jobs.read_states(spark, source)
-    rows = facts.fct_state_distribution(*jobs.facts_and_customers(spark, source), states)
+    rows = facts.fct_state_distribution(*jobs.geography_inputs(spark, source))
     return _published(spark, "fct_state_distribution", rows)
 
 
 def state_delivery_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """The exact median and tail of delivery days per month and state."""
-    states = jobs.read_states(spark, source)
-    return facts.state_delivery_percentiles(*jobs.facts_and_customers(spark, source), states)
+    return facts.state_delivery_percentiles(*jobs.geography_inputs(spark, source))
 
 
 def review_mart_build(spark: SparkSession, source: str) -> DataFrame:
@@ -72,6 +71,19 @@ def review_mart_build(spark: SparkSession, source: str) -> DataFrame:
     return jobs.model_inventory(models)
 
 
+def published_mart_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Audit a mart that was published before the feed's changes reached its orders.
+
+    The mart and the copies of the sources that it reads lie in scratch space.
+    """
+    copies, mart = scratch_path(spark, "sources"), scratch_path(spark, "mart")
+    copy_raw_tables(spark, source, copies, jobs.MART_SOURCES)
+    jobs.build_review_mart(spark, copies, mart)
+    updated = orders_upsert(spark, source, batches=1).drop("last_update_id")
+    write_table(updated, table_path(copies, "market_orders"))
+    return audit.audit_review_mart(spark, mart)
+
+
 def quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Every check of the mart with its failures and status."""
     return jobs.check_review_mart(spark, source)

@@ -45,14 +45,13 @@ def orders_of_unknown_customers(spark: SparkSession, source: str) -> DataFrame:
 
 def reviewed_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """The rows that monthly satisfaction counts, with their customer and punctuality class."""
-    rows, customers = jobs.facts_and_customers(spark, source)
-    return facts.with_punctuality(facts.attach_customers(facts.filter_reviewed(rows), customers))
+    rows, *customers = jobs.facts_and_customers(spark, source)
+    return facts.with_punctuality(facts.attach_customers(facts.filter_reviewed(rows), *customers))
 
 
 def deliveries_by_state(spark: SparkSession, source: str) -> DataFrame:
     """The rows that the state distribution counts, with their state and delivery days."""
-    states = jobs.read_states(spark, source)
-    return facts.attach_geography(*jobs.facts_and_customers(spark, source), states)
+    return facts.attach_geography(*jobs.geography_inputs(spark, source))
 
 
 def recounted_state_distribution(spark: SparkSession, source: str) -> DataFrame:

@@ -16,11 +16,14 @@ from cartlens.operators.checks import failed_checks
 from cartlens.plans.ingest.jobs import ingest_folder, rejects_path
 from cartlens.plans.mart.jobs import (
     LAYOUT,
+    STAGING,
+    ReportingPeriod,
     build_review_mart,
     model_path,
     report_path,
     staging_models,
 )
+from cartlens.plans.sales.facts import SALES_SOURCES
 from cartlens.plans.sales.jobs import build_line_facts, build_sales_report
 from cartlens.plans.sales.report import MONTHLY, slice_metrics
 from cartlens.session import map_concurrently
@@ -31,6 +34,8 @@ from cartlens.sources.tables import read_table, table_exists, table_path
 Stage = Callable[[], object]
 
 SALES_TABLES = ("order_line_facts", "sales_analysis")
+# The exports that the sales tables and the mart are built from.
+NEEDED_TABLES = sorted({*SALES_SOURCES, *(table for table, _ in STAGING.values())})
 
 logger = logging.getLogger(__name__)
 
@@ -68,10 +73,18 @@ def _run_stages(
 
 
 def refresh_all(
-    spark: SparkSession, raw_folder: str, state_lookup: str, target: str, restart: bool = False
+    spark: SparkSession,
+    raw_folder: str,
+    state_lookup: str,
+    target: str,
+    restart: bool = False,
+    period: ReportingPeriod = ReportingPeriod(),
 ) -> DataFrame:
     """Load a raw folder, rebuild everything from it and return the monthly overview.
 
+    An export that lacks a needed table is refused before anything is replaced, since its other
+    tables would be joined with what an earlier export left behind.
+
     A run that stopped is resumed at its first unfinished stage, unless `restart` is set or the
     inputs are others. After a run has finished, the next one starts from the beginning. Every stage
     checks that its input tables exist and replaces its outputs, so repeating one is harmless.
@@ -81,17 +94,18 @@ def refresh_all(
     fact_table, report_table = (table_path(f"{target}/sales", name) for name in SALES_TABLES)
 
     def build_mart() -> None:
-        _, report = build_review_mart(spark, raw, mart, state_lookup)
+        _, report = build_review_mart(spark, raw, mart, state_lookup, period)
         for check in failed_checks(report):
             logger.warning("Check failed: %s", check)
 
     stages: dict[str, Stage] = {
-        "raw_tables": lambda: ingest_folder(spark, raw_folder, raw),
+        "raw_tables": lambda: ingest_folder(spark, raw_folder, raw, required=NEEDED_TABLES),
         "sales_fact": lambda: build_line_facts(spark, raw, fact_table),
         "sales_report": lambda: build_sales_report(spark, fact_table, report_table),
         "review_mart": build_mart,
     }
-    _run_stages(spark, stages, f"{target}/_progress.json", [raw_folder, state_lookup], restart)
+    inputs = [raw_folder, state_lookup, repr(period)]
+    _run_stages(spark, stages, f"{target}/_progress.json", inputs, restart)
 
     satisfaction = read_table(spark, model_path(mart, "fct_orders_reviews"))
     return monthly_overview(read_table(spark, report_table), satisfaction)

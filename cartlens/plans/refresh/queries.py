@@ -1,16 +1,36 @@
-"""The whole batch run for a source location."""
+"""Whole batch runs for a source location."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.plans.mart.jobs import REPORT_LAYER
+from cartlens.plans.refresh import catalog
 from cartlens.plans.refresh.jobs import refresh_all
 from cartlens.sources.landing import stage_tables
 from cartlens.sources.schemas import EXPORT_SCHEMAS
 from cartlens.sources.scratch import scratch_path
+from cartlens.sources.tables import CATALOG, layer_location, prepare_location, read_table, write_table
 
 
 def full_refresh(spark: SparkSession, source: str) -> DataFrame:
     """Run everything on the landed files, into scratch space, and return the monthly overview."""
     raw_folder = stage_tables(spark, source, EXPORT_SCHEMAS)
     return refresh_all(spark, raw_folder, source, scratch_path(spark, "warehouse"))
+
+
+def warehouse_catalog(spark: SparkSession, source: str) -> DataFrame:
+    """Publish the warehouse to the catalog, and list its columns as another session finds them.
+
+    The schemas get a new prefix and keep their files in scratch space, so no real one is replaced.
+    """
+    target = f"{CATALOG}trial_{uuid.uuid4().hex}_"
+    for layer in ("sources", *catalog.MODEL_LAYERS, REPORT_LAYER):
+        prepare_location(spark, layer_location(target, layer), scratch_path(spark, layer))
+    sources, dictionary = layer_location(target, "sources"), scratch_path(spark, "dictionary")
+    catalog.register_sources(spark, source, sources)
+    catalog.publish_warehouse(spark, sources, target)
+    write_table(catalog.data_dictionary(spark.newSession(), target), dictionary)
+    return read_table(spark, dictionary)

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, so that it means the same from anywhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path is a single file rather than a folder."""
     file_system, location = _locate(spark, path)

@@ -1,7 +1,8 @@
 """Reading, replacing and publishing tables.
 
 A table is named by a path (anything with a slash) or by a catalog name. A *location* is a folder
-that holds one Parquet table per name, as `<location>/<name>.parquet`.
+that holds one Parquet table per name, as `<location>/<name>.parquet`, or a schema of the catalog,
+written `catalog:<schema>`, whose tables may have any format.
 """
 
 from __future__ import annotations
@@ -19,16 +20,46 @@ from cartlens.sources.schemas import RAW_SCHEMAS
 
 Materialization = Literal["view", "cached_view", "table"]
 
+CATALOG = "catalog:"
+
 
 class MissingTableError(FileNotFoundError):
     """A job was started before all of its input tables existed."""
 
 
+def in_catalog(location: str) -> bool:
+    """Whether a location lies in the catalog rather than in a folder."""
+    return str(location).startswith(CATALOG)
+
+
 def table_path(location: str, name: str) -> str:
-    """Where the table `name` lies within a location."""
+    """The path or catalog name of the table `name` within a location."""
+    if in_catalog(location):
+        return f"{location.removeprefix(CATALOG)}.{name}"
     return f"{str(location).rstrip('/')}/{name}.parquet"
 
 
+def layer_location(target: str, layer: str) -> str:
+    """Where one layer of a target lies: in a subfolder, or in a schema with the target as prefix.
+
+    So `catalog:` has the schema `core`, and `catalog:test_` has `test_core`.
+    """
+    return f"{target}{layer}" if in_catalog(target) else f"{target}/{layer}"
+
+
+def prepare_location(spark: SparkSession, location: str, storage: str | None = None) -> None:
+    """Create a catalog schema unless it exists, optionally with its files in the folder `storage`."""
+    if in_catalog(location):
+        place = f" LOCATION {storage!r}" if storage else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(location.removeprefix(CATALOG))}{place}")
+
+
+def sql_name(table: str) -> str:
+    """A catalog name or Parquet path, quoted for a statement."""
+    parts = ["parquet", table] if _is_path(table) else table.split(".")
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
 def _is_path(table: str) -> bool:
     return "/" in table
 
@@ -89,6 +120,12 @@ def materialize(df: DataFrame, name: str, kind: Materialization) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def publish_view(spark: SparkSession, name: str, statement: str) -> DataFrame:
+    """Create or replace a view in the catalog, where it outlives the session, and return it."""
+    spark.sql(f"CREATE OR REPLACE VIEW {sql_name(name)} AS {statement}")
+    return spark.table(name)
+
+
 def read_raw_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One raw table with its declared columns and types, even if it was loaded with others."""
     stored, declared = read_table(spark, table_path(location, name)), RAW_SCHEMAS[name]
@@ -104,3 +141,9 @@ def read_raw(spark: SparkSession, location: str, *names: str) -> list[DataFrame]
     """Several raw tables, in the order asked for. Nothing is read unless all of them exist."""
     require_tables(spark, [table_path(location, name) for name in names])
     return map_concurrently(spark, lambda name: read_raw_table(spark, location, name), names)
+
+
+def copy_raw_tables(spark: SparkSession, source: str, target: str, names: Sequence[str]) -> None:
+    """Create or replace some raw tables in another location."""
+    tables = dict(zip(names, read_raw(spark, source, *names)))
+    map_concurrently(spark, lambda name: write_table(tables[name], table_path(target, name)), names)

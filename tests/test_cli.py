@@ -6,6 +6,8 @@ import pytest
 
 from cartlens.cli import main
 from cartlens.plans.mart.jobs import model_path
+from cartlens.sources.schemas import EXPORT_SCHEMAS
+from cartlens.streaming.runtime import StreamTarget
 from tests.support import assert_same_table, day, defined, order, review, rows_of, write_location
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -37,6 +39,26 @@ def test_the_mart_can_cover_another_period(spark, tmp_path):
     assert rows_of(stored, "month_end_date") == [(day("2020-02-29"),)]
 
 
+def test_a_refresh_of_another_period_passes_its_check_until_a_fact_is_emptied(spark, small, tmp_path):
+    records = {
+        "market_orders": "o,c,delivered,2020-02-29 10:00:00,,,,",
+        "order_reviews": "r,o,5,,,,",
+        "customers": "c,u,1,town,ZZ",
+    }
+    for name, schema in EXPORT_SCHEMAS.items():
+        (tmp_path / f"{name}.csv").write_text(f"{','.join(schema.names)}\n{records.get(name, '')}")
+    warehouse = f"{tmp_path}/warehouse"
+    period = ["--calendar-end", "2021-01-01", "--last-month", "2020-12-31"]
+    assert main(["refresh", str(tmp_path), small, warehouse, *period]) == 0
+    assert main(["check", f"{warehouse}/raw", "--state-lookup", small, *period]) == 0
+    assert main(["check", warehouse]) == 0
+
+    fact = model_path(f"{warehouse}/mart", "fct_orders_reviews")
+    no_rows = spark.read.parquet(fact).limit(0).toArrow()
+    spark.createDataFrame(no_rows).write.parquet(fact, mode="overwrite")
+    assert main(["check", warehouse]) == 1
+
+
 def test_from_landed_files_to_the_sales_report(spark, small, tmp_path):
     raw, tables = f"{tmp_path}/raw", f"{tmp_path}/tables"
     fact, report = f"{tmp_path}/fact", f"{tmp_path}/report"
@@ -49,7 +71,7 @@ def test_from_landed_files_to_the_sales_report(spark, small, tmp_path):
 
 def test_a_streaming_job_works_off_what_has_arrived(spark, small, tmp_path):
     assert main(["stream", "review_score_trend", small, str(tmp_path)]) == 0
-    stored = spark.read.parquet(f"{tmp_path}/review_score_trend.parquet")
+    stored = StreamTarget(spark, str(tmp_path)).read("review_score_trend")
     assert_same_table(stored, defined(small, "stream_review_score_trend"))
 
 

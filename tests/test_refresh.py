@@ -1,5 +1,7 @@
 """The whole batch run."""
 
+import pytest
+
 from cartlens.definitions import sql_definition
 from cartlens.plans.refresh import jobs
 from cartlens.plans.refresh.queries import full_refresh
@@ -45,6 +47,15 @@ def test_a_stopped_run_resumes_with_its_unfinished_stages(spark, awkward, tmp_pa
 
 def test_a_stopped_run_is_not_resumed_with_other_files(spark, awkward, tmp_path, stop_at):
     for stage in ("build_line_facts", "ingest_folder"):
-        new_folder = stage_tables(spark, awkward, ["sellers"])
+        new_folder = stage_tables(spark, awkward, EXPORT_SCHEMAS)
         with stop_at(jobs, stage):
             jobs.refresh_all(spark, new_folder, awkward, str(tmp_path))
+
+
+def test_a_partial_export_is_refused_before_anything_is_replaced(spark, small, awkward, tmp_path):
+    jobs.refresh_all(spark, stage_tables(spark, awkward, EXPORT_SCHEMAS), awkward, str(tmp_path))
+    stored = set(tmp_path.rglob("part-*"))
+    without_payments = stage_tables(spark, small, EXPORT_SCHEMAS.keys() - {"order_payments"})
+    with pytest.raises(FileNotFoundError, match="order_payments"):
+        jobs.refresh_all(spark, without_payments, awkward, str(tmp_path))
+    assert set(tmp_path.rglob("part-*")) == stored
