@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.labels import or_unknown
 from cartlens.operators.cleaning import union_all
-from cartlens.operators.joins import rows_without_match, skew_join
+from cartlens.operators.layout import rows_without_match, salted_join
 from cartlens.plans.changes.feed import UPDATE_ORDER, update_status
 from cartlens.plans.entities import CALLED_OFF, DELIVERED
 from cartlens.streaming.runtime import StreamTarget, drop_copies
@@ -42,7 +42,7 @@ def _with_verdict(updates: DataFrame, unknown_customers: DataFrame) -> DataFrame
         .otherwise(OK)
     )
     flags = unknown_customers.withColumn("is_unknown", F.lit(True))
-    flagged = skew_join(updates, flags, "customer_id", "left")
+    flagged = salted_join(updates, flags, "customer_id", "left")
     return flagged.select(*updates.columns, verdict.alias("verdict"))
 
 

@@ -43,25 +43,37 @@ def _deliveries(updates: DataFrame) -> DataFrame:
 
 
 def start_delivery_reviews(
-    target: StreamTarget, updates: DataFrame, reviews: DataFrame, within_days: int = 30
+    target: StreamTarget,
+    updates: DataFrame,
+    reviews: DataFrame,
+    within_days: int = 30,
+    salts: int = 4,
 ) -> list[StreamingQuery]:
     """Append each answer beside its order's delivery, whichever of the two arrives first.
 
     The join key includes the span of `within_days` in which the answer falls. A delivery waits in
-    its own span and the next, so an order with very many rows is spread over many keys, and rows
-    far apart in time are never compared.
+    its own span and the next, so rows far apart in time are never compared.
+
+    A stream cannot know which order will turn out hot. So each side deals its rows over `salts`
+    parts by their hash and visits every part of the other side. No state key then holds more than
+    that share of an order, at the price of as many times the state. A job must keep its `salts`.
     """
 
     def span(time: str) -> Column:
         return F.floor(F.unix_date(F.col(time).cast("date")) / within_days)
 
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        salted = rows.withColumn(own, F.pmod(F.hash(*rows.columns), F.lit(salts)))
+        return salted.withColumn(other, F.explode(F.lit(list(range(salts)))))
+
+    grid = ["delivery_salt", "answer_salt"]
     delivered_at, answered_at = F.col("delivered_at"), F.col("answered_at")
     reach = F.array(span("delivered_at"), span("delivered_at") + 1)
-    deliveries = _deliveries(updates).withColumn("span", F.explode(reach))
-    answers = _answers(reviews).withColumn("span", span("answered_at"))
+    deliveries = dealt(_deliveries(updates), *grid).withColumn("span", F.explode(reach))
+    answers = dealt(_answers(reviews), *grid[::-1]).withColumn("span", span("answered_at"))
     last_chance = delivered_at + F.make_dt_interval(F.lit(within_days))
     matches = (
-        deliveries.join(answers, ["order_id", "span"])
+        deliveries.join(answers, ["order_id", "span", *grid])
         .where(answered_at.between(delivered_at, last_chance))
         .select(
             "order_id",

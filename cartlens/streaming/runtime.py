@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlens.session import map_concurrently, session_settings
+from cartlens.session import cached, map_concurrently, session_settings
 from cartlens.sources import files
 from cartlens.sources.schemas import RAW_SCHEMAS
-from cartlens.sources.tables import require_tables, table_exists, table_path, write_table
+from cartlens.sources.tables import require_tables, table_path, write_table
 
 # Turns the rows of a batch into the rows of each table that a job writes.
 Outputs = Callable[[DataFrame], Mapping[str, DataFrame]]
@@ -93,7 +94,8 @@ class StreamTarget:
 
     def read(self, table: str) -> DataFrame:
         """The rows that one of the job's tables holds now."""
-        return self.spark.read.parquet(self.path(table)).drop("batch")
+        number, latest = self._versions(table)[-1]
+        return self.spark.read.parquet(latest if number else self.path(table)).drop("batch")
 
     def stash(self, name: str, rows: DataFrame) -> DataFrame:
         """Store some rows of a batch until the next one, and return them as an ordinary table.
@@ -116,7 +118,8 @@ class StreamTarget:
             def write_part(table: str) -> None:
                 write_table(parts[table], f"{self.path(table)}/batch={number}")
 
-            map_concurrently(self.spark, write_part, parts)
+            with cached(batch) if len(parts) > 1 else nullcontext():
+                map_concurrently(self.spark, write_part, parts)
 
         if not files.exists(self.spark, self._checkpoint_path(name)):
             write(self._no_rows(rows), 0)
@@ -127,12 +130,8 @@ class StreamTarget:
 
         This suits results whose size the calendar bounds.
         """
-
-        def replace(batch: DataFrame, _: int) -> None:
-            write_table(batch, self.path(table))
-
         self._create_if_missing(table, totals)
-        return self._start(table, totals, "complete", replace)
+        return self._start(table, totals, "complete", lambda batch, _: self._replace(table, batch))
 
     def accumulate(
         self,
@@ -153,7 +152,7 @@ class StreamTarget:
             summary = summarize(self.stash(f"{table}/batch", batch))
             if number > 0:
                 summary = combine(self._stashed(f"{table}/{(number - 1) % 2}", summary), summary)
-            write_table(present(self.stash(f"{table}/{number % 2}", summary)), self.path(table))
+            self._replace(table, present(self.stash(f"{table}/{number % 2}", summary)))
 
         self._create_if_missing(table, present(summarize(self._no_rows(rows))))
         return self._start(table, rows, "update", advance)
@@ -167,10 +166,21 @@ class StreamTarget:
         with session_settings(self.spark, _stream_settings(self.spark)):
             return writer.start(checkpointLocation=self._checkpoint_path(name))
 
+    def _versions(self, table: str) -> list[tuple[int, str]]:
+        """The number and folder of both versions of a replaced table, the older first; 0 if absent."""
+        folders = [f"{self.path(table)}/{name}" for name in ("version_a", "version_b")]
+        return sorted((files.read_note(self.spark, f"{x}/_number.json") or 0, x) for x in folders)
+
+    def _replace(self, table: str, rows: DataFrame) -> None:
+        """Overwrite the older version and then number it, so the table can be read throughout."""
+        (_, older), (number, _) = self._versions(table)
+        write_table(rows, older)
+        files.write_note(self.spark, f"{older}/_number.json", number + 1)
+
     def _create_if_missing(self, table: str, like: DataFrame) -> None:
         """Give a new table its columns, so that it can be read before the first batch."""
-        if not table_exists(self.spark, self.path(table)):
-            write_table(self._no_rows(like), self.path(table))
+        if not any(number for number, _ in self._versions(table)):
+            self._replace(table, self._no_rows(like))
 
     def _no_rows(self, like: DataFrame) -> DataFrame:
         return self.spark.createDataFrame([], like.schema).limit(0)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.dates import sales_week
 from cartlens.functions.money import cents_or_zero, from_cents, line_cents
-from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import salted_join
 from cartlens.plans.entities import dated_orders, product_categories, with_category
 from cartlens.session import map_concurrently
 from cartlens.sources import csv_files
@@ -84,7 +84,7 @@ def start_weekly_sales(
     )
 
     def summarize(lines: DataFrame) -> DataFrame:
-        return _add_up(with_category(skew_join(lines, weeks, "order_id"), categories))
+        return _add_up(with_category(salted_join(lines, weeks, "order_id"), categories, lines))
 
     def combine(so_far: DataFrame, new: DataFrame) -> DataFrame:
         return _add_up(so_far.unionByName(new))

@@ -12,7 +12,9 @@ from tests.awkward_data import awkward_tables
 from tests.support import (
     arrow_table,
     assert_same_table,
+    busiest_task_share,
     defined,
+    measured_work,
     order,
     raw,
     review,
@@ -137,6 +139,35 @@ def test_answers_match_for_thirty_days_even_if_they_arrive_first(target, tmp_pat
     assert matches == [("at once",), ("just in time",)]
 
 
+def test_the_answers_of_a_hot_order_are_spread_and_all_matched(spark, tmp_path):
+    target, numbers = StreamTarget(spark, f"{tmp_path}/target"), range(9000)
+    orders_of = ["0" if n % 3 == 0 else str(n % 200) for n in numbers]
+    arrive(tmp_path, "order_reviews", [review(str(n), orders_of[n], "4", "2018-08-11") for n in numbers])
+    deliveries = [update(n, "2018-08-10", order(str(n), None, "2018-08-10")) for n in range(200)]
+    arrive(tmp_path, "order_updates", deliveries)
+    (query,) = jobs.delivery_reviews(target, str(tmp_path))
+    with measured_work(spark, group=query.runId) as work:
+        wait_for([query])
+    matches = rows_of(target.read(reviews.DELIVERY_REVIEWS), "review_id")
+    assert matches == sorted((str(n),) for n in numbers)
+    assert busiest_task_share(work, fewest_rows=5000) < 0.2
+
+
+def test_a_live_table_stays_readable_while_its_next_version_is_written(target, tmp_path, monkeypatch):
+    seen, write_table = [], runtime.write_table
+
+    def write_in_two_steps(rows, path):
+        write_table(rows.limit(0), path)
+        seen.append(target.read(reviews.REVIEW_SCORE_TREND).count())
+        write_table(rows, path)
+
+    for answered in ("2018-03-01", "2018-08-01"):
+        arrive(tmp_path, "order_reviews", [review("r", "o", "2", answered)])
+        wait_for(jobs.review_score_trend(target, str(tmp_path)))
+        monkeypatch.setattr(runtime, "write_table", write_in_two_steps)
+    assert [*seen, target.read(reviews.REVIEW_SCORE_TREND).count()] == [4, 8]
+
+
 def test_a_job_with_an_interval_keeps_running(target, tmp_path):
     (tmp_path / "order_reviews.parquet").mkdir()
     target = StreamTarget(target.spark, target.location, interval="100 milliseconds")
