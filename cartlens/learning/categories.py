@@ -49,26 +49,38 @@ def _training_moments(listed: DataFrame, folds: int) -> DataFrame:
     )
 
 
-def _fit(categories: list[Row]) -> dict[str, np.ndarray]:
+def _pooled(moments: DataFrame) -> dict[int, Row]:
+    """Per fold, each feature's `means` overall and `variances` within all of its categories."""
+    means, variances = [], []
+    for index in range(_FEATURE_COUNT):
+        count, total, squares = (F.col("sums")[power * _FEATURE_COUNT + index] for power in range(3))
+        scatter = F.sum(squares - total * total / F.greatest(count, F.lit(1)))
+        freedom = F.sum(F.greatest(count - 1, F.lit(0)))
+        means.append(F.sum(total) / F.greatest(F.sum(count), F.lit(1)))
+        variances.append(F.greatest(scatter / F.greatest(freedom, F.lit(1)), F.lit(_MIN_VARIANCE)))
+    figures = F.array(*means).alias("means"), F.array(*variances).alias("variances")
+    return {row.fold: row for row in moments.groupBy("fold").agg(*figures).collect()}
+
+
+def _fit(categories: list[Row], pooled: Row) -> dict[str, np.ndarray]:
     """One bell curve per category and feature. Categories share their variances."""
     moments = np.array([row.sums for row in categories]).reshape(-1, 3, _FEATURE_COUNT)
-    counts, sums, squares = moments.transpose(1, 0, 2)
-    overall = sums.sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
-    means = np.where(counts > 0, sums / np.maximum(counts, 1), overall)
-    freedom = np.maximum(counts - 1, 0).sum(axis=0)
-    variances = (squares - means * sums).sum(axis=0) / np.maximum(freedom, 1)
+    counts, sums, _ = moments.transpose(1, 0, 2)
     return {
         "names": np.array([row.listed_category for row in categories], dtype=object),
         "log_priors": np.log([row.products for row in categories]),
-        "means": means,
-        "variances": np.maximum(variances, _MIN_VARIANCE),
+        "means": np.where(counts > 0, sums / np.maximum(counts, 1), pooled.means),
+        "variances": np.array(pooled.variances),
     }
 
 
-def _best_match(moments: list[Row]) -> Column:
-    """A product's likeliest of some categories, with its log-weight and that of all of them."""
-    by_fold = groupby(sorted(moments), lambda row: row.fold)
-    models = {fold: _fit(list(rows)) for fold, rows in by_fold}
+def _best_match(moments: list[Row], pooled: dict[int, Row]) -> Column:
+    """A product's likeliest of some categories, with its log-weight and that of all of them.
+
+    Ties go to the last name, as they do between passes.
+    """
+    by_fold = groupby(sorted(moments, reverse=True), lambda row: row.fold)
+    models = {fold: _fit(list(rows), pooled[fold]) for fold, rows in by_fold}
 
     @F.pandas_udf("weight double, name string, total double")
     def classify(fold: pd.Series, features: pd.Series) -> pd.DataFrame:
@@ -83,7 +95,7 @@ def _best_match(moments: list[Row]) -> Column:
                 + values @ (means / variances).T
                 - known @ (means**2 / variances + np.log(variances)).T / 2
                 - (values**2 / variances).sum(axis=1, keepdims=True) / 2
-            )
+            ).round(6)
             best = scores.max(axis=1)
             names[chosen], weights[chosen] = model["names"][scores.argmax(axis=1)], best
             totals[chosen] = best + np.log(np.exp(scores - best[:, None]).sum(axis=1))
@@ -105,7 +117,8 @@ def impute_product_category(
 
     Listed products are dealt into folds, and each fold is predicted by a model of the others. So no
     product sees its own label, and the listed ones measure the quality. Models are fitted from
-    sums. Tasks get about `categories_per_pass` categories at a time, and keep the best match.
+    sums. Tasks get about `categories_per_pass` categories at a time and keep the best match, which
+    bounds their memory and changes no result.
     """
     listed = F.col("product_category_name")
     fold = F.when(listed.isNull(), folds).otherwise(F.pmod(F.hash("product_id"), F.lit(folds)))
@@ -119,10 +132,12 @@ def impute_product_category(
     )
     examples = catalogue.where("listed_category IS NOT NULL")
     passes = examples.select("listed_category").distinct().count() // categories_per_pass + 1
+    moments = snapshot(_training_moments(examples, folds))
+    pooled = _pooled(moments)
 
     def best_of_pass(number: int) -> Column:
         is_due = F.pmod(F.hash("listed_category"), F.lit(passes)) == number
-        return _best_match(_training_moments(examples.where(is_due), folds).collect())
+        return _best_match(moments.where(is_due).collect(), pooled)
 
     matched = catalogue.withColumn("match", best_of_pass(0))
     for number in range(1, passes):

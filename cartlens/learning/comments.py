@@ -12,10 +12,9 @@ from cartlens.functions.labels import bucket_delivery_delay, is_low_score, or_un
 from cartlens.functions.parsing import is_clean_score
 from cartlens.functions.text import distinct_terms
 from cartlens.learning import DEFAULT_CUTOFF
-from cartlens.learning.themes import find_themes
+from cartlens.learning.themes import NO_THEME, find_themes
 from cartlens.operators.cleaning import dedupe_by_key
-from cartlens.operators.joins import skew_join
-from cartlens.operators.ranking import first_n
+from cartlens.operators.layout import salted_join
 from cartlens.plans.entities import delivered_orders
 from cartlens.plans.insights.satisfaction import complaint_terms
 from cartlens.sources.scratch import snapshot
@@ -68,40 +67,41 @@ def review_text_sentiment(reviews: DataFrame, cutoff: date = DEFAULT_CUTOFF) ->
     words = comments.where(F.col("created") >= cutoff).withColumn("term", F.explode_outer("terms"))
     evidence = F.coalesce(F.sum("weight"), F.lit(0)) / _UNITS_PER_LOGIT
     return (
-        skew_join(words, weights, "term", "left")
+        salted_join(words, weights, "term", "left")
         .groupBy(*_KEY, "is_negative")
         .agg((1 / (1 + F.exp(-evidence) / odds)).alias("negative_probability"))
     )
 
 
-def complaint_topics(
-    reviews: DataFrame, orders: DataFrame, max_themes: int = 8, vocabulary_size: int = 5000
-) -> DataFrame:
+def complaint_topics(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Group the comments of bad reviews into themes, and give each theme's share of them.
 
     Shares are per month of the review and punctuality of its order, which is 'N/A' if the order
-    was not delivered. Themes are built from the commonest words that mark bad reviews beyond
-    chance, which keeps filler out in any language. A comment without such words has theme 0.
+    was not delivered. Themes are built from all words that mark bad reviews beyond chance, which
+    keeps filler out in any language. A comment without such words has theme 0.
     """
     expected = F.try_divide("low_count", "lift")
     is_significant = F.col("low_count") - expected >= _MIN_DEVIATIONS * F.sqrt(expected)
     marks = complaint_terms(reviews).where((F.col("lift") >= _MIN_LIFT) & is_significant)
-    commonest = first_n(marks, [F.desc("low_count"), "term"], vocabulary_size)
-    complaints = snapshot(_comments(reviews).where("is_negative"))
-    themes = find_themes(complaints, "terms", [row.term for row in commonest.collect()], max_themes)
+    negative = _comments(reviews).where("is_negative")
+    complaints = snapshot(negative.withColumn("text", F.monotonically_increasing_id()))
+    words = complaints.select("text", F.explode("terms").alias("term"))
+    words = snapshot(salted_join(words, marks.select("term"), "term", "left_semi"))
+    themes = find_themes(words)
 
     punctuality = bucket_delivery_delay(delay_days()).alias("delivery_status")
     outcomes = delivered_orders(orders).select("order_id", punctuality)
-    themed = complaints.withColumn("theme_id", themes.theme_of("terms"))
-    peers = Window.partitionBy("month_end_date", "delivery_status")
+    themed = complaints.join(themes.assign(words), "text", "left").fillna({"theme_id": NO_THEME})
+    peers = ["month_end_date", "delivery_status"]
+    share = F.col("review_count") / F.sum("review_count").over(Window.partitionBy(*peers))
     return (
-        skew_join(themed, outcomes, "order_id", "left")
+        salted_join(themed, outcomes, "order_id", "left", complaints)
         .groupBy(
             month_end("created").alias("month_end_date"),
             or_unknown("delivery_status").alias("delivery_status"),
             "theme_id",
-            F.get(F.lit(themes.descriptions()), F.col("theme_id") - 1).alias("theme_terms"),
         )
         .agg(F.count("*").alias("review_count"))
-        .withColumn("share", F.col("review_count") / F.sum("review_count").over(peers))
+        .join(themes.descriptions(), "theme_id", "left")
+        .select(*peers, "theme_id", "theme_terms", "review_count", share.alias("share"))
     )

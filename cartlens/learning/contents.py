@@ -1,4 +1,4 @@
-"""What an order holds, as one row of model inputs."""
+"""What an order holds, as model inputs."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions import ColumnOrName, as_column
+from cartlens.functions.money import from_cents, to_cents
 from cartlens.operators.cleaning import merge_by_key
-from cartlens.operators.joins import skew_join
-from cartlens.operators.layout import KeyLayout
+from cartlens.operators.layout import KeyLayout, measure_keys
 
 
 def log_scale(amount: ColumnOrName) -> Column:
@@ -17,28 +17,34 @@ def log_scale(amount: ColumnOrName) -> Column:
     return F.when(amount < 0, 0.0).otherwise(F.log1p(amount))
 
 
-def with_contents(merged_orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each order's size and value, and the seller and product of its first line.
+def with_parcels(merged_orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per order and *parcel*, which is its lines of one seller and category.
 
-    An order without lines stays, with nulls.
+    Each has the parcel's weight and the whole order's size and value. Every line counts, wherever
+    it stands in its order. An order without lines has one row, with nulls.
     """
-    position = F.col("order_item_id")
-    line = F.struct(position.isNull().alias("unnumbered"), position, "seller_id", "product_id")
-    contents = (
-        KeyLayout.measure("order_id", items)
-        .distinct(items)
-        .groupBy("order_id")
-        .agg(
-            F.min(line).alias("first"),
-            log_scale(F.count("*")).alias("log_lines"),
-            log_scale(F.sum("price")).alias("log_price"),
-            log_scale(F.avg("freight_value")).alias("log_freight"),
-        )
-        .select("*", "first.seller_id", "first.product_id")
-        .drop("first")
+    lines = items.where("order_id IS NOT NULL")
+    by_order, by_product = measure_keys({"order_id": [lines], "product_id": [lines]}, with_nulls=True)
+    listings = products.select("product_id", "product_category_name", "product_weight_g")
+    listed = by_product.join(by_order.thin_out(lines), merge_by_key(listings, "product_id"), "left")
+    parcel = ["order_id", "seller_id", "product_category_name"]
+    amounts = {
+        "lines": F.count("*"),
+        "price": F.sum(to_cents("price")),
+        "freight": F.sum(to_cents("freight_value")),
+        "freighted": F.count("freight_value"),
+    }
+    parcels = (
+        by_order.distinct(listed)
+        .groupBy(*parcel)
+        .agg(F.sum("product_weight_g").alias("grams"), *[x.alias(n) for n, x in amounts.items()])
     )
-    listings = products.select(
-        "product_id", "product_category_name", log_scale("product_weight_g").alias("log_weight")
+    totalled = by_order.with_totals(parcels, **{f"all_{name}": F.sum(name) for name in amounts})
+    described = totalled.select(
+        *parcel,
+        log_scale("grams").alias("log_weight"),
+        log_scale("all_lines").alias("log_lines"),
+        log_scale(from_cents("all_price")).alias("log_price"),
+        log_scale(F.try_divide(from_cents("all_freight"), "all_freighted")).alias("log_freight"),
     )
-    filled = merged_orders.join(contents, "order_id", "left")
-    return skew_join(filled, merge_by_key(listings, "product_id"), "product_id", "left")
+    return KeyLayout("order_id", by_order.is_even).left_join_many(merged_orders, described)

@@ -9,36 +9,45 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.dates import delay_days, delivery_days, purchase_date
 from cartlens.learning import DEFAULT_CUTOFF
-from cartlens.learning.contents import log_scale, with_contents
+from cartlens.learning.contents import log_scale, with_parcels
 from cartlens.learning.linear import Design, LinearModel
-from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import salted_join
 from cartlens.plans.insights.geography import locate, with_route, zip_centroids
 from cartlens.sources.scratch import snapshot
 
-# The tables that `describe_purchases` takes after the orders.
-PURCHASE_SOURCES = ("order_items", "customers", "sellers", "products", "geolocation")
+# The raw tables that `describe_purchases` takes.
+PURCHASE_SOURCES = (
+    "market_orders",
+    "order_items",
+    "customers",
+    "sellers",
+    "products",
+    "geolocation",
+)
 
 _IDS = ["seller_id", "customer_state", "purchase_month"]
 # Tracking distance and promise too lets the model tell a slow seller from a remote one.
 _TRACKED = ["log_days", "root_distance", "log_promise"]
 _NUMBERS = ["log_promise", "root_distance", "same_state", "log_lines", "log_freight", "log_weight"]
-_LONGEST_PREDICTION_DAYS = 365
+# Beyond this, a power of e is no longer a finite number.
+_LARGEST_EXPONENT = 709
 
 
 def describe_purchases(
     merged_orders: DataFrame,
+    orders: DataFrame,
     items: DataFrame,
     customers: DataFrame,
     sellers: DataFrame,
     products: DataFrame,
     geolocation: DataFrame,
 ) -> DataFrame:
-    """Add to each order what is known when it is bought. No order is lost for lack of a match."""
+    """Each order's parcels, with what is known at purchase. No order is lost for lack of a match."""
     centroids = snapshot(zip_centroids(geolocation))
     destinations = locate(customers, "customer", centroids)
     origins = locate(sellers, "seller", centroids)
-    filled = with_contents(merged_orders, items, products)
-    addressed = skew_join(filled, destinations, "customer_id", "left")
+    filled = with_parcels(merged_orders, items, products)
+    addressed = salted_join(filled, destinations, "customer_id", "left", orders)
     promise = F.datediff("order_estimated_delivery_date", "order_purchase_timestamp")
     return with_route(addressed.drop("customer_id", "product_id"), origins, items).withColumns(
         {
@@ -61,23 +70,24 @@ def train_delivery_days(purchases: DataFrame, cutoff: date = DEFAULT_CUTOFF) ->
 
     They are learned on a log scale, which aims at the typical time rather than the mean.
     """
-    design = Design("log_days", False, _NUMBERS, _IDS, _TRACKED)
+    design = Design("log_days", False, _NUMBERS, _IDS, _TRACKED, key="order_id")
     return LinearModel.fit(design, _completed_before(purchases, cutoff))
 
 
-def score_delivery_days(model: LinearModel, purchases: DataFrame) -> DataFrame:
-    """Add `predicted_days`."""
-    days = F.least(F.greatest(F.expm1("predicted_days"), F.lit(0)), F.lit(_LONGEST_PREDICTION_DAYS))
-    return model.predict(purchases, "predicted_days").withColumn("predicted_days", days)
+def score_delivery_days(model: LinearModel, purchases: DataFrame, *kept: str) -> DataFrame:
+    """Each order's id, any `kept` columns and its `predicted_days`."""
+    log_days = F.least(F.greatest("predicted_days", F.lit(0)), F.lit(_LARGEST_EXPONENT))
+    scored = model.predict(purchases, "predicted_days", *kept)
+    return scored.withColumn("predicted_days", F.expm1(log_days))
 
 
 def train_late_delivery(purchases: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> LinearModel:
     """Learn which orders miss their promised day, from those that had arrived before `cutoff`."""
     known = _completed_before(purchases, cutoff).withColumn("late", (delay_days() > 0).cast("int"))
-    design = Design("late", True, _NUMBERS, _IDS, _TRACKED)
+    design = Design("late", True, _NUMBERS, _IDS, _TRACKED, key="order_id")
     return LinearModel.fit(design, known.where("late IS NOT NULL"))
 
 
-def score_late_delivery(model: LinearModel, purchases: DataFrame) -> DataFrame:
-    """Add `late_probability`."""
-    return model.predict(purchases, "late_probability")
+def score_late_delivery(model: LinearModel, purchases: DataFrame, *kept: str) -> DataFrame:
+    """Each order's id, any `kept` columns and its `late_probability`."""
+    return model.predict(purchases, "late_probability", *kept)

@@ -1,13 +1,15 @@
 """Forecasts of each category's weekly sales.
 
 A forecast is the median of the category's recent weeks, which a mispriced line cannot move, grown
-at the whole market's recent rate. How many weeks count as recent is chosen by a backtest.
+at the whole market's recent rate. How many weeks count as recent, for the level and for the rate, is
+chosen by backtests, from a single week up to the whole history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from statistics import fmean, linear_regression
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,31 +22,42 @@ from cartlens.sources.scratch import snapshot
 LAST_KNOWN_WEEK = date(2018, 7, 6)
 
 _FRIDAY = 4
-_WINDOWS = (1, 2, 4, 8, 13, 26)
-_MAX_WEEKLY_GROWTH = 0.03
 
 
-def _market_growth(weeks: DataFrame, origin: int) -> float:
-    """The weekly growth of all categories together, relative to their recent mean."""
-    recent = weeks.where(F.col("week").between(origin - max(_WINDOWS) + 1, origin))
-    totals = recent.groupBy("week").agg(F.sum("value").alias("value"))
-    growth = totals.agg(F.try_divide(F.regr_slope("value", "week"), F.avg("value"))).first()[0]
-    return max(-_MAX_WEEKLY_GROWTH, min(growth or 0.0, _MAX_WEEKLY_GROWTH))
+def _doublings(first: int, limit: int) -> list[int]:
+    """`first`, and twice the number before for as long as that is below `limit`."""
+    return [first] + (_doublings(2 * first, limit) if first < limit else [])
 
 
-def _forecasts(weeks: DataFrame, origin: int, horizon: int, windows: Sequence[int]) -> DataFrame:
-    """The weeks after `origin`, each with one `forecast` per window from what was known then."""
-    window, ahead = F.col("window"), F.col("week") - origin
+def _market_growth(market: Mapping[int, float], origin: int, span: int) -> float:
+    """The weekly growth of all categories together over `span` weeks, relative to their mean."""
+    recent = {week: value for week, value in market.items() if origin - span < week <= origin}
+    if len(recent) < 2 or (mean := fmean(recent.values())) <= 0:
+        return 0.0
+    return linear_regression(list(recent), list(recent.values())).slope / mean
+
+
+def _forecasts(
+    weeks: DataFrame, rates: Mapping[int, list[float]], horizon: int, windows: Sequence[int]
+) -> DataFrame:
+    """The weeks after each origin, with a `forecast` per `window` and per rate of that origin.
+
+    `trend` numbers the rates. Each forecast uses only what was known at its origin.
+    """
+    window, ahead = F.col("window"), F.col("week") - F.col("origin")
+    seen_from = weeks.withColumn("origin", F.explode(F.lit(list(rates))))
     levels = (
-        weeks.withColumn("window", F.explode(F.lit(list(windows))))
+        seen_from.withColumn("window", F.explode(F.lit(list(windows))))
         .where((ahead <= 0) & (ahead > -window))
-        .groupBy("category", "window")
+        .groupBy("category", "origin", "window")
         .agg(F.median("value").alias("level"), F.avg("week").alias("centre"))
     )
-    growth = 1 + _market_growth(weeks, origin) * (F.col("week") - F.col("centre"))
+    own_rates = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))[F.col("origin")]
+    growth = 1 + F.col("rate") * (F.col("week") - F.col("centre"))
     return (
-        weeks.where(ahead.between(1, horizon))
-        .join(levels, "category")
+        seen_from.where(ahead.between(1, horizon))
+        .join(levels, ["category", "origin"])
+        .select("*", F.posexplode(own_rates).alias("trend", "rate"))
         .withColumn("forecast", F.greatest(F.col("level") * growth, F.lit(0.0)))
     )
 
@@ -58,23 +71,27 @@ def forecast_category_sales(
     week = (F.datediff("period_end_date", F.lit(last_known_week)) / DAYS_PER_WEEK).cast("int")
     sales = category_values(report, WEEKLY).select("category", week, "total_value")
     sales = snapshot(sales.toDF("category", "week", "value"))
-    first_needed = F.greatest(F.min("week"), F.lit(1 - horizon - max(_WINDOWS)))
     weeks = snapshot(
         sales.where("week <= 0")
         .groupBy("category")
-        .agg(F.sequence(first_needed, F.lit(horizon)).alias("weeks"))
+        .agg(F.sequence(F.min("week"), F.lit(horizon)).alias("weeks"))
         .select("category", F.explode("weeks").alias("week"))
         .join(sales, ["category", "week"], "left")
         .fillna(0)
     )
-
+    # The calendar bounds these totals.
+    market = dict(weeks.where("week <= 0").groupBy("week").agg(F.round(F.sum("value"), 2)).collect())
+    spans = _doublings(1, len(market))
+    origins = [-back for back in _doublings(horizon, len(market) // 2)]
+    rates = {origin: [_market_growth(market, origin, span) for span in spans] for origin in origins}
     errors = (
-        _forecasts(weeks, -horizon, horizon, _WINDOWS)
-        .groupBy("window")
+        _forecasts(weeks, rates, horizon, spans)
+        .groupBy("window", "trend")
         .agg(F.round(F.sum(F.abs(F.col("forecast") - F.col("value"))), 2).alias("error"))
     )
-    best = errors.orderBy("error", "window").first()
-    return _forecasts(weeks, 0, horizon, [best.window if best else min(_WINDOWS)]).select(
+    window, trend, _ = errors.orderBy("error", "trend", "window").first() or (1, 0, None)
+    rate = _market_growth(market, 0, spans[trend])
+    return _forecasts(weeks, {0: [rate]}, horizon, [window]).select(
         "category",
         F.date_add(F.lit(last_known_week), F.col("week") * DAYS_PER_WEEK).alias("period_end_date"),
         F.col("value").alias("actual_value"),

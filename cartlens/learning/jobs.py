@@ -20,9 +20,9 @@ _LATE_MODEL = "late_delivery"
 
 def arrived_purchases(spark: SparkSession, source: str) -> DataFrame:
     """The source's delivered orders that have both of their times, described for the models."""
-    orders, *others = read_raw(spark, source, "market_orders", *delivery.PURCHASE_SOURCES)
+    orders, *others = read_raw(spark, source, *delivery.PURCHASE_SOURCES)
     arrived = dated_orders(orders).where("order_delivered_customer_date IS NOT NULL")
-    return delivery.describe_purchases(arrived, *others)
+    return delivery.describe_purchases(arrived, orders, *others)
 
 
 def train_delivery_models(
@@ -40,9 +40,9 @@ def score_new_orders(
     """Store the expected days and the risk of lateness of every order bought from `since` on."""
     days_model = LinearModel.load(spark, f"{model_folder}/{_DAYS_MODEL}")
     late_model = LinearModel.load(spark, f"{model_folder}/{_LATE_MODEL}")
-    orders, *others = read_raw(spark, source, "market_orders", *delivery.PURCHASE_SOURCES)
+    orders, *others = read_raw(spark, source, *delivery.PURCHASE_SOURCES)
     recent = merge_by_key(orders, "order_id").where(purchase_date() >= since)
-    scored = delivery.score_delivery_days(days_model, delivery.describe_purchases(recent, *others))
-    scored = delivery.score_late_delivery(late_model, scored)
-    scores = scored.select("order_id", "predicted_days", "late_probability")
-    return write_table(scores, output_table)
+    purchases = snapshot(delivery.describe_purchases(recent, orders, *others))
+    days = delivery.score_delivery_days(days_model, purchases)
+    risks = delivery.score_late_delivery(late_model, purchases)
+    return write_table(days.join(risks, "order_id"), output_table)

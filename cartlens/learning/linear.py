@@ -3,6 +3,9 @@
 Ids are too many for one coefficient each. Each id is described instead by how its past rows
 deviated from the overall means. Those records are a table that is joined to the rows, so only the
 few coefficients are ever held in one place.
+
+An example may have several rows, like an order with several sellers. It is then described by the
+mean and the greatest of each feature over all of them.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import measure_keys
 from cartlens.sources import files
 from cartlens.sources.scratch import snapshot
 from cartlens.sources.tables import read_table, table_path, write_table
@@ -27,13 +30,17 @@ _RIDGE_PENALTY = 1e-3
 
 @dataclass(frozen=True)
 class Design:
-    """What a model learns: its `label`, from `numbers` and from each id's record on `tracked`."""
+    """What a model learns: its `label`, from `numbers` and from each id's record on `tracked`.
+
+    Rows with the same `key` are one example. Without a key, each row is one.
+    """
 
     label: str
     is_binary: bool
     numbers: list[str]
     ids: list[str]
     tracked: list[str]
+    key: str | None = None
 
 
 @dataclass(frozen=True)
@@ -48,16 +55,20 @@ class LinearModel:
 
     @classmethod
     def fit(cls, design: Design, training: DataFrame) -> LinearModel:
-        """Learn from rows whose label is not null. They are read three times."""
+        """Learn from rows whose label is not null. They are read four times."""
         measured = list(dict.fromkeys([design.label, *design.numbers, *design.tracked]))
         label_varies, *averages = training.agg(
             F.min(design.label) < F.max(design.label), *map(F.avg, measured)
         ).first()
         means = {name: average or 0.0 for name, average in zip(measured, averages)}
         deviations = [F.sum(_deviation(name, means)).alias(name) for name in design.tracked]
+        example = [design.key] if design.key else []
+        sightings = training.unpivot([*example, *design.tracked], design.ids, "id_column", "id")
+        if example:
+            once = [F.avg(name).alias(name) for name in design.tracked]
+            sightings = sightings.groupBy(*example, "id_column", "id").agg(*once)
         records = snapshot(
-            training.unpivot(design.tracked, design.ids, "id_column", "id")
-            .where("id IS NOT NULL")
+            sightings.where("id IS NOT NULL")
             .groupBy("id_column", "id")
             .agg(F.struct(F.count("*").alias("rows"), *deviations).alias("record"))
         )
@@ -65,39 +76,42 @@ class LinearModel:
         if not label_varies:
             return model
 
-        rows, features = model._describe(training, leave_own_row_out=True)
-        examples = rows.select(
-            F.col(design.label).alias("label"),
-            array_to_vector(F.array(*features)).alias("features"),
+        examples = model._describe(training, [design.label], leave_own_row_out=True).select(
+            F.col(design.label).alias("label"), array_to_vector(F.col("features")).alias("features")
         )
         learner = LogisticRegression if design.is_binary else LinearRegression
-        fitted = learner(regParam=_RIDGE_PENALTY, tol=1e-4).fit(examples)
+        fitted = learner(regParam=_RIDGE_PENALTY, tol=1e-4).fit(snapshot(examples))
         coefficients = fitted.coefficients.toArray().tolist()
         return replace(model, intercept=fitted.intercept, coefficients=coefficients)
 
-    def _describe(self, df: DataFrame, leave_own_row_out: bool) -> tuple[DataFrame, list[Column]]:
-        """Join the ids' records. A training row must not see itself in them."""
+    def _describe(self, df: DataFrame, kept: list[str], leave_own_row_out: bool) -> DataFrame:
+        """Each example's `features`. One that is learned from must not see itself in the records."""
         features = [_deviation(name, self.means) for name in self.design.numbers]
-        for column in self.design.ids:
-            records = self.records.where(F.col("id_column") == column).select("id", "record")
-            df = skew_join(df, records.toDF(column, f"_{column}_record"), column, "left")
-            record = F.col(f"_{column}_record")
+        for layout in measure_keys(dict.fromkeys(self.design.ids, [df]), with_nulls=True):
+            records = self.records.where(F.col("id_column") == layout.key).select("id", "record")
+            df = layout.join(df, records.toDF(layout.key, f"_{layout.key}_record"), "left")
+            record = F.col(f"_{layout.key}_record")
             for name in self.design.tracked:
                 total, rows = record[name], record["rows"] + _PRIOR_ROWS
                 if leave_own_row_out:
                     total, rows = total - _deviation(name, self.means), rows - 1
                 features.append(F.coalesce(total / rows, F.lit(0.0)))
-        return df, features
-
-    def predict(self, df: DataFrame, output: str) -> DataFrame:
-        """Add the expected label, which for a binary one is its probability."""
-        if not self.coefficients:
-            return df.withColumn(output, F.lit(self.intercept))
-        rows, features = self._describe(df, leave_own_row_out=False)
-        terms = (weight * feature for weight, feature in zip(self.coefficients, features))
+        if self.design.key is None:
+            return df.select(*kept, F.array(*features).alias("features"))
+        pooled = F.array(*[pool(feature) for feature in features for pool in (F.avg, F.max)])
+        return df.groupBy(self.design.key, *kept).agg(pooled.alias("features"))
+
+    def predict(self, df: DataFrame, output: str, *kept: str) -> DataFrame:
+        """Each example's key and expected label, which for a binary one is its probability.
+
+        Columns that are the same in all rows of an example can be `kept` beside them.
+        """
+        examples = self._describe(df, list(kept), leave_own_row_out=False)
+        terms = (weight * F.col("features")[n] for n, weight in enumerate(self.coefficients))
         margin = sum(terms, F.lit(self.intercept))
-        expected = 1 / (1 + F.exp(-margin)) if self.design.is_binary else margin
-        return rows.select(*df.columns, expected.alias(output))
+        is_logistic = self.design.is_binary and self.coefficients
+        expected = 1 / (1 + F.exp(-margin)) if is_logistic else margin
+        return examples.withColumn(output, expected).drop("features")
 
     def save(self, path: str) -> None:
         """Store the model in a folder, replacing an earlier one."""

@@ -33,16 +33,18 @@ def predict_delivery_days(spark: SparkSession, source: str) -> DataFrame:
     """The predicted and the actual delivery days of the orders bought since the cutoff."""
     purchases = snapshot(arrived_purchases(spark, source))
     model = _as_saved(spark, delivery.train_delivery_days(purchases))
-    scored = delivery.score_delivery_days(model, purchases.where(purchase_date() >= DEFAULT_CUTOFF))
-    return scored.select("order_id", delivery_days().alias("actual_days"), "predicted_days")
+    recent = purchases.where(purchase_date() >= DEFAULT_CUTOFF)
+    recent = recent.withColumn("actual_days", delivery_days())
+    return delivery.score_delivery_days(model, recent, "actual_days")
 
 
 def predict_late_delivery(spark: SparkSession, source: str) -> DataFrame:
     """The predicted risk and the fact of lateness of the orders bought since the cutoff."""
     purchases = snapshot(arrived_purchases(spark, source).where(delay_days().isNotNull()))
     model = _as_saved(spark, delivery.train_late_delivery(purchases))
-    scored = delivery.score_late_delivery(model, purchases.where(purchase_date() >= DEFAULT_CUTOFF))
-    return scored.select("order_id", (delay_days() > 0).alias("is_late"), "late_probability")
+    recent = purchases.where(purchase_date() >= DEFAULT_CUTOFF)
+    recent = recent.withColumn("is_late", delay_days() > 0)
+    return delivery.score_late_delivery(model, recent, "is_late")
 
 
 def predict_low_review(spark: SparkSession, source: str) -> DataFrame:

@@ -9,18 +9,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import purchase_date
 from cartlens.learning import DEFAULT_CUTOFF
 from cartlens.operators.joins import skew_join
-from cartlens.operators.layout import KeyLayout
+from cartlens.operators.layout import KeyLayout, salted_join
 from cartlens.operators.running import running_totals
 from cartlens.plans.entities import dated_orders, lines_of, with_buyer
 from cartlens.sources.scratch import snapshot
 
 _BUYER = "customer_unique_id"
+# How many groups a buyer can be in. Chosen on the purchases before the default cutoff alone.
+HASHES = 8
 # The group that every buyer is in, whose list is the ranking by popularity.
 EVERYONE = 0
 # Every other group starts with this many members who bought nothing, which tames small groups.
@@ -33,11 +35,11 @@ def purchase_history(
     orders: DataFrame, customers: DataFrame, items: DataFrame, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The buyer and the products of every order that was bought before `cutoff`."""
-    bought = with_buyer(dated_orders(orders).where(purchase_date() < cutoff), customers)
+    bought = with_buyer(dated_orders(orders).where(purchase_date() < cutoff), customers, orders)
     return lines_of(bought, items.select("order_id", "product_id")).select(_BUYER, "product_id")
 
 
-def buyer_groups(owned: DataFrame, hashes: int = 8) -> DataFrame:
+def buyer_groups(owned: DataFrame, hashes: int = HASHES) -> DataFrame:
     """Each buyer of some distinct purchases, with the `size` of their history and their `groups`.
 
     Each hash function picks one of the buyer's products, which names a group. Two buyers get the
@@ -53,11 +55,15 @@ def _memberships(buyers: DataFrame) -> DataFrame:
     return buyers.withColumn("group", F.explode("groups")).drop("groups")
 
 
-def _list_pages(owned: DataFrame, buyers: DataFrame) -> DataFrame:
+def _page_name(number: Column) -> Column:
+    return F.concat_ws("/", "group", number)
+
+
+def _list_pages(owned: DataFrame, buyers: DataFrame, by_buyer: KeyLayout) -> DataFrame:
     """Each group's products by the share of its members who bought them, cut into pages."""
     is_everyone = F.col("group") == EVERYONE
     bought = (
-        _memberships(skew_join(owned, buyers, _BUYER))
+        _memberships(by_buyer.join(owned, buyers))
         .groupBy("group", "product_id")
         .agg(F.count("*").alias("bought"))
         .where(is_everyone | (F.col("bought") > 1))
@@ -70,12 +76,12 @@ def _list_pages(owned: DataFrame, buyers: DataFrame) -> DataFrame:
     entries = scores.withColumn("entries", F.lit(1))
     ranked = running_totals(entries, ["group"], [F.desc("score"), "product_id"], ["entries"])
     place = F.col("running_entries")
-    return ranked.groupBy("group", F.ceil(place / _PAGE_SIZE).alias("page")).agg(
+    return ranked.groupBy(_page_name(F.ceil(place / _PAGE_SIZE)).alias("page")).agg(
         F.collect_list(F.struct(place.alias("place"), "product_id", "score")).alias("entries")
     )
 
 
-def recommend_products(history: DataFrame, offers: int = 10) -> DataFrame:
+def recommend_products(history: DataFrame, offers: int = 10, hashes: int = HASHES) -> DataFrame:
     """Each buyer's best `offers` among the products that they have not bought.
 
     A product's score is the greatest share of its buyers in any of the buyer's groups, or among all
@@ -86,19 +92,23 @@ def recommend_products(history: DataFrame, offers: int = 10) -> DataFrame:
     plus the size of the buyer's history.
     """
     owned = snapshot(history.select(_BUYER, "product_id").dropna().distinct())
-    buyers = snapshot(buyer_groups(owned))
+    buyers, by_buyer = snapshot(buyer_groups(owned, hashes)), KeyLayout.measure(_BUYER, owned)
     depth = F.col("size") + offers
-    pages = F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE_SIZE)))
-    wanted = _memberships(buyers).withColumn("page", pages)
-    found = skew_join(wanted, _list_pages(owned, buyers), ["group", "page"])
+    numbers = F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE_SIZE)))
+    wanted = _memberships(buyers).withColumn("page", numbers)
+    wanted = wanted.withColumn("page", _page_name(F.col("page")))
+    pages = snapshot(_list_pages(owned, buyers, by_buyer))
+    # Every buyer reads the first page of the best sellers, which is a single row of bounded size.
+    is_front = F.col("page") == f"{EVERYONE}/1"
+    front = wanted.where(is_front).join(F.broadcast(pages.where(is_front)), "page")
+    found = front.unionByName(salted_join(wanted.where(~is_front), pages, "page"))
 
     # What a buyer owns joins their candidates with an infinite score, which marks it for removal.
     candidates = found.select("*", F.inline("entries")).where(F.col("place") <= depth)
     marked = owned.withColumn("score", F.lit(float("inf")))
     rank = F.row_number().over(Window.partitionBy(_BUYER).orderBy(F.desc("score"), "product_id"))
     return (
-        KeyLayout.measure(_BUYER, owned)
-        .gather(candidates.select(marked.columns).unionByName(marked))
+        by_buyer.gather(candidates.select(marked.columns).unionByName(marked))
         .groupBy(_BUYER, "product_id")
         .agg(F.max("score").alias("score"))
         .where("score <= 1")

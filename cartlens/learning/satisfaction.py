@@ -11,12 +11,12 @@ from cartlens.functions import ColumnOrName
 from cartlens.functions.dates import delay_days, delivery_days, purchase_date
 from cartlens.functions.labels import is_low_score, or_unknown
 from cartlens.learning import DEFAULT_CUTOFF
-from cartlens.learning.contents import log_scale, with_contents
+from cartlens.learning.contents import log_scale, with_parcels
 from cartlens.learning.linear import Design, LinearModel
 from cartlens.operators.cleaning import union_all
-from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import KeyLayout, measure_keys
 from cartlens.operators.regression import AdditiveEffects, fit_additive_effects
-from cartlens.plans.entities import dated_orders, with_score
+from cartlens.plans.entities import dated_orders, order_scores, with_score
 from cartlens.session import map_concurrently
 from cartlens.sources.scratch import snapshot
 
@@ -26,6 +26,7 @@ _LOW_REVIEW = Design(
     numbers=["late", "log_days_late", "log_days", "log_lines", "log_price", "log_freight"],
     ids=["seller_id", "product_category_name"],
     tracked=["review_score", "late"],
+    key="order_id",
 )
 _DISTANCE_BAND_KM = 250
 _NORMAL_QUANTILE_975 = 1.959964
@@ -46,11 +47,10 @@ def predict_low_review(
         "log_days_late": log_scale(delay_days()),
         "log_days": log_scale(delivery_days()),
     }
-    rows = snapshot(with_contents(reviewed, items, products).withColumns(performance))
+    rows = snapshot(with_parcels(reviewed, items, products).withColumns(performance))
     model = LinearModel.fit(_LOW_REVIEW, rows.where(purchase_date() < cutoff))
-    return model.predict(rows.where(purchase_date() >= cutoff), "low_probability").select(
-        "order_id", is_low_score("review_score").alias("is_low"), "low_probability"
-    )
+    recent = rows.where(purchase_date() >= cutoff).withColumn("is_low", F.col("low") == 1)
+    return model.predict(recent, "low_probability", "is_low")
 
 
 def _pairing(one: ColumnOrName, other: ColumnOrName) -> Column:
@@ -64,12 +64,12 @@ def _points_lost(residuals: DataFrame, estimate: str) -> DataFrame:
     A seller's orders are not independent, so the standard error is clustered by seller.
     """
     late, score = F.col("late_residual"), F.col("review_score_residual")
-    xy, xx = F.col("xy"), F.col("xx")
+    xy, xx, share = F.col("xy"), F.col("xx"), F.col("share")
     sellers = residuals.groupBy("seller_id").agg(
-        F.count("*").alias("orders"),
-        F.sum("late").alias("late_orders"),
-        F.sum(late * score).alias("xy"),
-        F.sum(late * late).alias("xx"),
+        F.sum(share).alias("orders"),
+        F.sum(share * F.col("late")).alias("late_orders"),
+        F.sum(share * late * score).alias("xy"),
+        F.sum(share * late * late).alias("xx"),
     )
     # With nothing but floating-point noise left of lateness, there is nothing to compare.
     information = F.when(F.sum(xx) > 1e-6, F.sum(xx))
@@ -78,8 +78,8 @@ def _points_lost(residuals: DataFrame, estimate: str) -> DataFrame:
     margin = _NORMAL_QUANTILE_975 * F.col("standard_error")
     return sellers.agg(
         F.lit(estimate).alias("estimate"),
-        F.coalesce(F.sum("orders"), F.lit(0)).alias("order_count"),
-        F.coalesce(F.sum("late_orders"), F.lit(0)).alias("late_orders"),
+        F.zeroifnull(F.round(F.sum("orders")).cast("long")).alias("order_count"),
+        F.zeroifnull(F.round(F.sum("late_orders")).cast("long")).alias("late_orders"),
         (-slope).alias("points_lost"),
         (F.sqrt(F.abs(scatter)) / information).alias("standard_error"),
     ).withColumns(
@@ -93,32 +93,38 @@ def late_delivery_effect(purchases: DataFrame, reviews: DataFrame, sweeps: int =
     A careless seller is both late and badly rated, so the plain difference overstates the cost. The
     adjusted estimate compares orders of the same seller and category, and allows for each pairing
     of purchase month and distance band. It is a regression with two sets of fixed effects, which
-    are taken out of both the score and lateness first. `purchases` are from `describe_purchases`.
+    are taken out of both the score and lateness first.
+
+    `purchases` are from `describe_purchases`. Each parcel is an observation, weighted so that every
+    order counts once.
     """
     band = F.floor(F.col("distance_km") / _DISTANCE_BAND_KM).cast("string")
-    rows = snapshot(
-        with_score(purchases, reviews)
-        .select(
+    parcels = snapshot(
+        purchases.select(
+            "order_id",
             "seller_id",
-            "review_score",
             (delay_days() > 0).cast("int").alias("late"),
             _pairing("seller_id", "product_category_name").alias("shop"),
             _pairing("purchase_month", band).alias("conditions"),
-        )
-        .where("late IS NOT NULL")
+        ).where("late IS NOT NULL")
     )
+    by_order = KeyLayout.measure("order_id", parcels)
+    scored = by_order.join(by_order.with_totals(parcels, parcels=F.count("*")), order_scores(reviews))
+    rows = snapshot(scored.withColumn("share", 1 / F.col("parcels")))
+    layouts = measure_keys({"conditions": [rows], "shop": [rows]})
 
     def explain(value: str) -> AdditiveEffects:
-        return fit_additive_effects(rows, value, "conditions", "shop", sweeps, shrinkage=0)
+        factors = [layout.key for layout in layouts]
+        return fit_additive_effects(rows, value, *factors, sweeps, shrinkage=0, weight="share")
 
     values = ["late", "review_score"]
     plain = adjusted = rows
     for value, fit in zip(values, map_concurrently(rows.sparkSession, explain, values)):
         residual = F.col(value) - fit.mean
         plain = plain.withColumn(f"{value}_residual", residual)
-        for factor, effects in {"conditions": fit.first, "shop": fit.second}.items():
-            effect = effects.select(factor, F.col("effect").alias(f"{value}_{factor}"))
-            adjusted = skew_join(adjusted, effect, factor)
-            residual -= F.col(f"{value}_{factor}")
+        for layout, effects in zip(layouts, (fit.first, fit.second)):
+            effect = effects.select(layout.key, F.col("effect").alias(f"{value}_{layout.key}"))
+            adjusted = layout.join(adjusted, effect)
+            residual -= F.col(f"{value}_{layout.key}")
         adjusted = adjusted.withColumn(f"{value}_residual", residual)
     return union_all([_points_lost(plain, "unadjusted"), _points_lost(adjusted, "adjusted")])

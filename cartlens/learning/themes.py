@@ -1,8 +1,8 @@
 """Finding themes in short texts, with a mixture of word distributions (Nigam et al., 2000).
 
-A comment of a few words is about one thing, so each text gets one theme. Tasks weigh their texts
-against the current themes and add up word counts; only those sums, whose size the vocabulary
-bounds, are gathered to form the next themes.
+A comment of a few words is about one thing, so each text gets one theme. How much each theme uses
+each word is a table that is joined to the texts, so the vocabulary has no limit. Only a few numbers
+per theme are ever gathered.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -11,104 +11,156 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.operators.layout import KeyLayout
+from cartlens.operators.ranking import first_n
+from cartlens.sources.scratch import round_snapshots, snapshot
+
 NO_THEME = 0
 _SMOOTHING = 0.5
+# The numbers of themes that are tried first. Larger ones follow for as long as the largest wins.
+_FIRST_SIZES = range(1, 9)
 
 
 @dataclass(frozen=True)
 class Themes:
-    """How many `texts` each theme has, and how many of them use each word (`uses`, by word)."""
+    """Per theme: how many `texts` and `words` it has, and by `term` how many texts use it (`uses`)."""
 
-    vocabulary: Sequence[str]
+    uses: DataFrame
     texts: np.ndarray
-    uses: np.ndarray
-
-    def _word_shares(self) -> np.ndarray:
-        return (self.uses + _SMOOTHING) / (self.uses + _SMOOTHING).sum(axis=0)
-
-    def scorer(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """A self-contained function for tasks, which weighs a batch of word lists.
-
-        It gives each text's log-likelihood per theme, and the text and word of each known word.
-        """
-        vocabulary, log_shares = list(self.vocabulary), np.log(self._word_shares())
-        log_sizes = np.log(self.texts + _SMOOTHING)
-
-        def score(terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            found = pc.index_in(terms.flatten(), pa.array(vocabulary, terms.type.value_type))
-            rows = pc.list_parent_indices(terms).filter(found.is_valid()).to_numpy()
-            words = found.drop_null().to_numpy()
-            evidence = [np.bincount(rows, theme[words], len(terms)) for theme in log_shares.T]
-            return np.transpose(evidence) + log_sizes, rows, words
+    words: np.ndarray
+    vocabulary_size: int
+    by_term: KeyLayout
+
+    def evidence(self, words: DataFrame) -> DataFrame:
+        """Each `text` with its `terms`, and per theme the sum of their log uses (`logs`)."""
+        logs = self.uses.select("term", F.transform("uses", lambda x: F.log(x + _SMOOTHING)))
+        sums = [F.sum(F.col("logs")[theme]) for theme in range(len(self.texts))]
+        return (
+            self.by_term.join(words, logs.toDF("term", "logs"))
+            .groupBy("text")
+            .agg(F.collect_list("term").alias("terms"), F.array(*sums).alias("logs"))
+        )
+
+    def scorer(self) -> Callable[[pa.Array, pa.Array], np.ndarray]:
+        """A self-contained function that turns `evidence` into log-likelihoods per theme."""
+        log_words = np.log(self.words + _SMOOTHING * self.vocabulary_size)
+        log_texts = np.log(self.texts + _SMOOTHING)
+
+        def score(terms: pa.Array, logs: pa.Array) -> np.ndarray:
+            sums = logs.flatten().to_numpy().reshape(len(terms), len(log_texts))
+            return sums - np.outer(terms.value_lengths().to_numpy(), log_words) + log_texts
 
         return score
 
-    def theme_of(self, terms: str) -> Column:
-        """A text's likeliest theme, counted from 1; 0 if it has no word of the vocabulary."""
+    def assign(self, words: DataFrame) -> DataFrame:
+        """Each `text` with its likeliest `theme_id`, counted from 1."""
         score = self.scorer()
 
         @F.arrow_udf("int")
-        def likeliest(batch: pa.Array) -> pa.Array:
-            scores, rows, _ = score(batch)
-            has_words = np.bincount(rows, minlength=len(batch)) > 0
-            return pa.array(np.where(has_words, scores.argmax(axis=1) + 1, NO_THEME), pa.int32())
-
-        return likeliest(terms)
-
-    def descriptions(self, length: int = 8) -> list[str]:
-        """For each theme, its commonest words."""
-        ranking = np.argsort(-self._word_shares().round(9), axis=0, kind="stable")[:length]
-        return [" ".join(self.vocabulary[word] for word in theme) for theme in ranking.T]
-
-
-def _reestimate(texts: DataFrame, themes: Themes, rivals: list[slice]) -> tuple[Themes, np.ndarray]:
+        def likeliest(terms: pa.Array, logs: pa.Array) -> pa.Array:
+            return pa.array(score(terms, logs).round(9).argmax(axis=1) + 1, pa.int32())
+
+        return self.evidence(words).select("text", likeliest("terms", "logs").alias("theme_id"))
+
+    def descriptions(self, length: int = 8) -> DataFrame:
+        """Each `theme_id` with its commonest words, `theme_terms`."""
+        commonest_first = Window.partitionBy("theme_id").orderBy(F.round("uses", 6).desc(), "term")
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "term"))).term
+        return (
+            self.uses.select("term", F.posexplode("uses").alias("place", "uses"))
+            .where(F.col("uses") >= _SMOOTHING)
+            .withColumn("theme_id", F.col("place") + 1)
+            .withColumn("rank", F.row_number().over(commonest_first))
+            .where(F.col("rank") <= length)
+            .groupBy("theme_id")
+            .agg(F.array_join(in_order, " ").alias("theme_terms"))
+        )
+
+
+def _expected_counts(words: DataFrame, themes: Themes, rivals: list[slice]) -> DataFrame:
     """One step of expectation-maximization for rival models that lie side by side in `themes`.
 
-    Also returns each theme's part of its model's log-likelihood.
+    Gives each term's new `uses`. Three more rows hold a `total` per theme instead: its texts, its
+    words, and its part of its model's log-likelihood.
     """
-    score, shape = themes.scorer(), (len(themes.vocabulary) + 2, len(themes.texts))
+    score, width = themes.scorer(), len(themes.texts)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
         for batch in batches:
-            scores, rows, words = score(batch[0])
-            has_words = np.bincount(rows, minlength=len(batch)) > 0
+            scores = score(batch["terms"], batch["logs"])
+            likelihood = np.empty_like(scores)
             for model in rivals:
-                likelihood = np.logaddexp.reduce(scores[:, model], axis=1, keepdims=True)
-                weights = np.exp(scores[:, model] - likelihood)
-                sums[0, model] += (weights * likelihood)[has_words].sum(axis=0)
-                sums[1, model] += weights[has_words].sum(axis=0)
-                np.add.at(sums[2:, model], words, weights[rows])
-        yield pa.record_batch({"cell": np.arange(sums.size), "amount": sums.ravel()})
-
-    parts = texts.mapInArrow(add_up, "cell long, amount double")
-    cells, amounts = parts.groupBy("cell").agg(F.sum("amount")).toArrow().columns
-    sums = np.zeros(shape)
-    sums.flat[cells.to_numpy()] = amounts.to_numpy()
-    return Themes(themes.vocabulary, sums[1], sums[2:]), sums[0]
-
-
-def find_themes(
-    df: DataFrame, terms: str, vocabulary: Sequence[str], max_themes: int = 8, steps: int = 10
+                likelihood[:, model] = np.logaddexp.reduce(scores[:, model], axis=1, keepdims=True)
+            weights = np.exp(scores - likelihood)
+            found = pc.dictionary_encode(batch["terms"].flatten())
+            rows, places = pc.list_parent_indices(batch["terms"]).to_numpy(), found.indices.to_numpy()
+            uses = np.transpose([np.bincount(places, theme[rows]) for theme in weights.T])
+            totals = [amounts.sum(axis=0) for amounts in (weights, uses, weights * likelihood)]
+            yield pa.record_batch(
+                {
+                    "term": pa.concat_arrays([pa.nulls(3, found.dictionary.type), found.dictionary]),
+                    "total": ["texts", "words", "likelihood", *[None] * len(uses)],
+                    "uses": pa.array([*totals, *uses], pa.list_(pa.float64())),
+                }
+            )
+
+    sums = F.array(*[F.sum(F.col("uses")[theme]) for theme in range(width)])
+    parts = themes.evidence(words).mapInArrow(add_up, "term string, total string, uses array<double>")
+    return parts.groupBy("term", "total").agg(sums.alias("uses"))
+
+
+def _best_model(
+    words: DataFrame, neutral: Themes, leaders: Sequence[str], sizes: Sequence[int], steps: int
 ) -> Themes:
-    """Fit themes to a column of word lists, which is read `steps` times.
+    """Fit models of several sizes in the same passes, and pick one by the information criterion."""
+    rivals = [slice(end - size, end) for size, end in zip(sizes, np.cumsum(sizes))]
+    # Each model starts with one neutral theme; its others each favour one of the leading words.
+    favourites = [[None, *leaders, *[None] * size][:size] for size in sizes]
+    favourites, lean = sum(favourites, []), neutral.vocabulary_size / 4
+    leanings = F.array(*[F.when(F.col("term") == word, lean).otherwise(0.0) for word in favourites])
+    uses = neutral.uses.select("term", leanings.alias("uses"))
+    totals = {"texts": np.ones(len(favourites)), "words": lean * np.not_equal(favourites, None)}
 
-    `vocabulary` lists the words that count, commonest first.
+    def themes_of(uses: DataFrame, chosen: np.ndarray | slice = slice(None)) -> Themes:
+        counts = totals["texts"][chosen], totals["words"][chosen]
+        return Themes(uses, *counts, neutral.vocabulary_size, neutral.by_term)
 
-    Models of every size up to `max_themes` are fitted in the same passes. The Bayesian information
-    criterion picks one, so a theme is split only where the texts support that.
-    """
-    sizes = np.arange(1, max_themes + 1)
-    rivals = [slice(end - size, end) for size, end in zip(sizes, sizes.cumsum())]
-    # Each model starts with one neutral theme; its others each favour one of the leading words.
-    leanings = np.hstack([np.eye(len(vocabulary), size, k=1) for size in sizes])
-    themes = Themes(vocabulary, np.ones(sizes.sum()), leanings * len(vocabulary) / 4)
+    store_round = round_snapshots(words.sparkSession)
     for _ in range(steps):
-        themes, likelihoods = _reestimate(df.select(terms), themes, rivals)
-    cost_per_theme = len(vocabulary) * np.log1p(themes.texts[0]) / 2
-    best = max(rivals, key=lambda model: (likelihoods[model] - cost_per_theme).sum())
-    by_size = best.start + np.argsort(-themes.texts[best], kind="stable")
-    return Themes(vocabulary, themes.texts[by_size], themes.uses[:, by_size])
+        counts = store_round(_expected_counts(words, themes_of(uses), rivals))
+        totals = {row.total: np.array(row.uses) for row in counts.where("term IS NULL").collect()}
+        uses = counts.where("term IS NOT NULL")
+    cost_per_theme = neutral.vocabulary_size * np.log1p(totals["texts"][rivals[0]].sum()) / 2
+    best = max(rivals, key=lambda model: (totals["likelihood"][model] - cost_per_theme).sum())
+    by_size = best.start + np.argsort(-totals["texts"][best].round(6), kind="stable")
+    own_uses = F.array(*[F.col("uses")[theme] for theme in by_size.tolist()])
+    return themes_of(uses.select("term", own_uses.alias("uses")), by_size)
+
+
+def find_themes(words: DataFrame, steps: int = 10) -> Themes:
+    """Fit themes to a stored table of each `text` and its distinct `term`s.
+
+    The Bayesian information criterion decides how many there are, so a theme is split only where
+    the texts support that. Themes start from the words that are most often a text's commonest.
+    """
+    by_term = KeyLayout.measure("term", words)
+    counts = snapshot(words.groupBy("term").agg(F.array(F.count("*") * 1.0).alias("uses")))
+    themes = neutral = Themes(counts, np.ones(1), np.ones(1), counts.count(), by_term)
+    leading = (
+        by_term.join(words, counts)
+        .groupBy("text")
+        .agg(F.max_by("term", F.struct("uses", "term")).alias("term"))
+        .groupBy("term")
+        .count()
+    )
+    sizes = _FIRST_SIZES
+    while neutral.vocabulary_size:
+        leaders = [row.term for row in first_n(leading, [F.desc("count"), "term"], sizes[-1]).collect()]
+        themes = _best_model(words, neutral, leaders, sizes, steps)
+        if len(themes.texts) < sizes[-1]:
+            break
+        sizes = range(sizes[-1], 2 * sizes[-1] + 1, sizes[-1] // 4)
+    return themes

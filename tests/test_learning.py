@@ -1,6 +1,7 @@
 """Learned models beat their baselines on held-out rows, and cope with any input."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -18,6 +19,8 @@ from tests.support import (
     at,
     day,
     defined,
+    line,
+    order,
     raw,
     review,
     rows_of,
@@ -104,6 +107,30 @@ def test_held_out_orders_are_all_scored_without_their_outcome(
     assert_same_table(altered.select([0, 2]), result.select([0, 2]))
 
 
+def test_the_position_of_a_line_changes_no_prediction_and_no_estimate(spark, awkward, tmp_path):
+    tables = awkward_tables(seed=1)
+    tables["order_items"] = [
+        {**row, "order_item_id": row.get("order_item_id") and -row["order_item_id"]}
+        for row in tables["order_items"]
+    ]
+    reordered = write_location(tmp_path, **tables)
+    for query in (queries.predict_delivery_days, queries.late_delivery_effect):
+        assert_same_table(query(spark, reordered), query(spark, awkward))
+
+
+def test_a_slow_second_seller_and_deliveries_of_well_over_a_year_are_learned(spark, tmp_path):
+    orders, items = [], []
+    for n in range(220):
+        bought = at("2016-01-01") if n < 200 else CUTOFF
+        seller, days = ("slow", 700) if n % 2 else ("quick", 500)
+        orders.append(order(str(n), str(bought), str(bought + timedelta(days))))
+        items += [line(str(n), seller="first"), line(str(n), position=2, seller=seller)]
+    nothing = dict.fromkeys(["customers", "sellers", "products", "geolocation"], [])
+    source = write_location(tmp_path, market_orders=orders, order_items=items, **nothing)
+    result = frame(queries.predict_delivery_days(spark, source))
+    assert len(result) == 20 and np.allclose(result.predicted_days, result.actual_days, rtol=0.02)
+
+
 def test_saved_models_score_orders_that_have_not_arrived(spark, small, tmp_path):
     jobs.train_delivery_models(spark, small, f"{tmp_path}/models")
     scores = jobs.score_new_orders(
@@ -174,6 +201,27 @@ def test_themes_separate_different_complaints(spark):
     assert wordless == (day("2018-03-31"), "N/A", NO_THEME, None, 1, 1.0)
 
 
+def test_every_marking_word_counts_and_themes_are_as_many_as_the_comments_show(spark):
+    # These comments are made up: twelve complaints in four words each, and 6,000 rarer words.
+    def word(number):
+        return f"translate(string({number}), '0123456789', 'abcdefghij')"
+
+    own_words = [word(f"10000 + id % 12 * 4 + {place}") for place in range(4)]
+    own_words += [word(f"id % 1200 + {1200 * place}") for place in range(5)]
+    reviews = spark.range(60_000).selectExpr(
+        "string(id) AS review_id",
+        "'o' AS order_id",
+        "IF(id < 24000, '1', '5') AS review_score",
+        f"IF(id < 24000, concat_ws(' ', {', '.join(own_words)}), 'good') AS review_comment_message",
+        "make_timestamp_ntz(2018, 1 + id % 12, 1, 0, 0, 0) AS review_creation_date",
+    )
+    lone = [review("lone", "o", "1", message="jjj", created="2019-01-01")]
+    reviews = reviews.unionByName(raw(spark, "order_reviews", lone), allowMissingColumns=True)
+    result = frame(comments.complaint_topics(reviews, raw(spark, "market_orders", [])))
+    assert sorted(result.review_count) == [1] + [2000] * 12
+    assert set(result.theme_id) == set(range(1, 13))
+
+
 def test_one_theme_goes_with_late_deliveries(spark, large):
     result = frame(queries.complaint_topics(spark, large))
     shares = result.groupby(["month_end_date", "delivery_status"], dropna=False).share.sum()
@@ -214,6 +262,16 @@ def test_forecast_ignores_the_future_and_a_mispriced_week(spark):
     assert (result[result.category == "gone"].forecast_value == 0).all()
 
 
+def test_forecast_follows_steep_growth(spark):
+    rows = [
+        (forecast.LAST_KNOWN_WEEK + timedelta(weeks=n - 19), "WEEKLY", "rising", "All", 100.0 * n)
+        for n in range(28)
+    ]
+    columns = ["period_end_date", "frequency", "category", "seller", "total_value"]
+    result = frame(forecast.forecast_category_sales(spark.createDataFrame(rows, columns)))
+    assert len(result) == 8 and np.allclose(result.forecast_value, result.actual_value)
+
+
 def test_categories_are_recognized_from_measurements(spark, large):
     result = frame(queries.impute_product_category(spark, large))
     listed = result.dropna(subset="listed_category")
@@ -246,6 +304,22 @@ def test_every_category_can_be_predicted_however_many_there_are(spark):
     assert result.confidence.between(0.99, 1).all()
 
 
+def test_overlapping_categories_get_the_same_predictions_in_any_number_of_passes(spark):
+    chance = random.Random(1)
+    rows = [
+        {
+            "product_id": f"p{n}",
+            "product_category_name": f"c{n % 12}",
+            "product_weight_g": chance.lognormvariate(n % 12 / 4, 0.1 + n % 12 / 5),
+            "product_length_cm": chance.lognormvariate(n % 3, 1) if n % 4 else None,
+        }
+        for n in range(600)
+    ]
+    products = raw(spark, "products", [*rows, {"product_id": "tied between all"}])
+    in_passes = categories.impute_product_category(products, categories_per_pass=4)
+    assert_same_table(in_passes, categories.impute_product_category(products))
+
+
 def test_no_category_is_suggested_without_examples(spark):
     products = raw(spark, "products", [{"product_id": "p", "product_weight_g": -1.0}])
     assert rows_of(categories.impute_product_category(products)) == [("p", None, None, 0.0)]
