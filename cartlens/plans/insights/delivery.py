@@ -77,6 +77,35 @@ def _open_spans(orders: DataFrame) -> DataFrame:
     )
 
 
+def delivery_survival(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per purchase month and state, the share of orders delivered within each number of days.
+
+    Medians of delivered orders flatter recent months, whose slow orders are still on their way.
+    Here an order that has not arrived by the latest purchase day counts as waiting for as long as
+    it has been, and `delivered_share` is the Kaplan-Meier estimate. Negative durations are left out.
+    """
+    spans = with_customer_state(_open_spans(orders), customers, orders)
+    counts = snapshot(spans.groupBy("customer_state", "opened", "closed").count())
+    count, has_arrived = F.col("count"), F.col("closed") <= F.col("cutoff")
+    delivered, waiting = F.col("delivered_orders"), F.col("waiting_orders")
+    group = ["month_end_date", "customer_state"]
+    in_order = Window.partitionBy(*group).orderBy("elapsed_days")
+    at_risk = F.sum(delivered + waiting).over(Window.partitionBy(*group).orderBy(F.desc("elapsed_days")))
+    still_waiting = F.product(1 - delivered / F.col("orders_at_risk")).over(in_order)
+    return (
+        counts.withColumn("cutoff", counts.agg(F.max("opened")).scalar())
+        .withColumn("elapsed_days", F.datediff(F.least("closed", "cutoff"), "opened"))
+        .where("elapsed_days >= 0")
+        .groupBy(month_end("opened").alias("month_end_date"), "customer_state", "elapsed_days")
+        .agg(
+            F.sum(F.when(has_arrived, count).otherwise(0)).alias("delivered_orders"),
+            F.sum(F.when(has_arrived, 0).otherwise(count)).alias("waiting_orders"),
+        )
+        .select(*group, "elapsed_days", at_risk.alias("orders_at_risk"), delivered, waiting)
+        .withColumn("delivered_share", 1 - still_waiting)
+    )
+
+
 def open_order_backlog(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """For every day and state, the orders still on their way and those already overdue.
 
@@ -100,7 +129,7 @@ def open_order_backlog(orders: DataFrame, customers: DataFrame) -> DataFrame:
         change(closed, -ever_open, -ever_overdue),
     )
     balances = snapshot(
-        with_customer_state(_open_spans(orders), customers)
+        with_customer_state(_open_spans(orders), customers, orders)
         .select("customer_state", "opened", F.inline(changes))
         .where("day IS NOT NULL")
         .groupBy("customer_state", "day")
@@ -138,7 +167,7 @@ def delivery_time_effects(
     """How many delivery days each seller and each destination state adds to the overall mean."""
     timed = delivered_orders(orders).withColumn("days", delivery_days()).where("days IS NOT NULL")
     parcels = items.select("order_id", "seller_id").dropna()
-    observations = lines_of(with_customer_state(timed, customers), parcels)
+    observations = lines_of(with_customer_state(timed, customers, orders), parcels)
     fit = fit_additive_effects(observations, "days", "seller_id", "customer_state", sweeps)
     return union_all(
         effects.toDF("label", "observation_count", "effect_days").select(

@@ -86,6 +86,11 @@ def fulfilment_stage_times(spark: SparkSession, source: str) -> DataFrame:
     return delivery.fulfilment_stage_times(*read_raw(spark, source, "market_orders"))
 
 
+def delivery_survival(spark: SparkSession, source: str) -> DataFrame:
+    """The share of orders delivered within each number of days, counting those still waiting."""
+    return delivery.delivery_survival(*read_raw(spark, source, "market_orders", "customers"))
+
+
 def open_order_backlog(spark: SparkSession, source: str) -> DataFrame:
     """Open and overdue orders for every day and state."""
     return delivery.open_order_backlog(*read_raw(spark, source, "market_orders", "customers"))
@@ -151,8 +156,8 @@ def complaint_terms(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_distinct_buyers(spark: SparkSession, source: str) -> DataFrame:
     """An estimate of the different buyers per period and category."""
-    *sales_sources, customers = read_raw(spark, source, *SALES_SOURCES, "customers")
-    return estimates.approx_distinct_buyers(sold_lines(*sales_sources), customers)
+    orders, *others, customers = read_raw(spark, source, *SALES_SOURCES, "customers")
+    return estimates.approx_distinct_buyers(sold_lines(orders, *others), customers, orders)
 
 
 def approx_price_quantiles(spark: SparkSession, source: str) -> DataFrame:

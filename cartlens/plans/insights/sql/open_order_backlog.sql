@@ -1,18 +1,7 @@
--- uses: customer_profiles
-WITH kept AS (
-    SELECT
-        min(customer_id) AS customer_id,
-        min(order_purchase_timestamp)::DATE AS opened,
-        min(order_delivered_customer_date)::DATE AS closed,
-        min(order_estimated_delivery_date)::DATE AS promised
-    FROM market_orders
-    WHERE order_id IS NOT NULL
-    GROUP BY order_id
-    HAVING count(*) FILTER (order_status IN ('canceled', 'unavailable')) = 0
-),
-open_days AS (
+-- uses: customer_profiles, standing_orders
+WITH open_days AS (
     SELECT *, opened + unnest(range(least(closed, last_purchase + 1) - opened))::INT AS backlog_date
-    FROM (SELECT *, max(opened) OVER () AS last_purchase FROM kept)
+    FROM standing_orders
 )
 SELECT
     backlog_date,

@@ -119,3 +119,9 @@ def monthly_sales_trend(spark: SparkSession, source: str) -> DataFrame:
     """Each category's orders, value, growth and rank by purchase month."""
     tables = read_raw(spark, source, "market_orders", "order_items", "products", "category_names")
     return trends.monthly_sales_trend(*tables)
+
+
+def sales_change_drivers(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each category's monthly change is due to volume, price, range and freight."""
+    tables = read_raw(spark, source, "market_orders", "order_items", "products", "category_names")
+    return trends.sales_change_drivers(*tables)

@@ -5,7 +5,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_end, sales_week
-from cartlens.functions.money import from_cents, line_cents, to_cents
+from cartlens.functions.money import (
+    cents_or_zero,
+    from_cents,
+    line_cents,
+    rounded_quotient,
+    to_cents,
+)
 from cartlens.operators.ranking import first_n, top_k_groups, top_k_series
 from cartlens.operators.timeseries import (
     DAYS_PER_WEEK,
@@ -101,14 +107,78 @@ def seller_weekly_series(orders: DataFrame, items: DataFrame) -> DataFrame:
     return rolling_average(filled, "total_value", series, week)
 
 
+def _monthly_lines(
+    orders: DataFrame, items: DataFrame, products: DataFrame, category_names: DataFrame
+) -> DataFrame:
+    """The distinct lines of delivered orders, with their `category` and purchase month."""
+    lines = lines_of(dated_orders(orders), items).withColumn("month_end_date", month_end())
+    return with_category(lines, product_categories(products, category_names), raw_items=items)
+
+
+def sales_change_drivers(
+    orders: DataFrame, items: DataFrame, products: DataFrame, category_names: DataFrame
+) -> DataFrame:
+    """Split each category's change in value from the month before into five effects that add up.
+
+    For a product that sold in both months, the change in units at the earlier mean price is due to
+    volume, rounded to the cent, and the rest to price. Other products have started or stopped
+    selling. Freight is an effect of its own. Lines without a product id count as one product.
+    """
+    month = "month_end_date"
+
+    def sales(period: Column, when: str) -> Column:
+        figures = {side: F.when(F.lit(side == when), F.col("sold")) for side in ("now", "before")}
+        return F.struct(period.alias(month), *[value.alias(side) for side, value in figures.items()])
+
+    sold = F.struct(
+        F.count("*").alias("units"),
+        F.sum(cents_or_zero("price")).alias("revenue"),
+        F.sum(cents_or_zero("freight_value")).alias("freight"),
+    )
+    both_months = F.array(sales(F.col(month), "now"), sales(month_end(F.date_add(month, 1)), "before"))
+    now, before = F.col("now"), F.col("before")
+    at_earlier_price = (now.units - before.units).cast("decimal(12, 0)") * before.revenue
+    volume = rounded_quotient(at_earlier_price, before.units).cast("long")
+    effects = {
+        "volume_effect": volume,
+        "price_effect": now.revenue - before.revenue - volume,
+        "started_effect": F.when(before.isNull(), now.revenue),
+        "stopped_effect": F.when(now.isNull(), -before.revenue),
+        "freight_effect": F.zeroifnull(now.freight) - F.zeroifnull(before.freight),
+    }
+    changes = (
+        _monthly_lines(orders, items, products, category_names)
+        .groupBy("category", "product_id", month)
+        .agg(sold.alias("sold"))
+        .select("category", "product_id", F.inline(both_months))
+        .groupBy("category", "product_id", month)
+        .agg(F.max(now).alias("now"), F.max(before).alias("before"))
+        .groupBy("category", month)
+        .agg(*[F.sum(cents).alias(name) for name, cents in effects.items()])
+    )
+    # A category's last row is the month after its last sale, which is not reported.
+    following = F.lead(month).over(Window.partitionBy("category").orderBy(month))
+    return (
+        add_empty_periods(changes, ["category"], month, "month")
+        .withColumn("following", following)
+        .where("following IS NOT NULL")
+        .fillna(0)
+        .select(
+            "category",
+            month,
+            from_cents(sum(map(F.col, effects))).alias("value_change"),
+            *[from_cents(name).alias(name) for name in effects],
+        )
+    )
+
+
 def monthly_sales_trend(
     orders: DataFrame, items: DataFrame, products: DataFrame, category_names: DataFrame
 ) -> DataFrame:
     """Each category by purchase month: distinct orders, value, running total, growth and rank."""
-    lines = lines_of(dated_orders(orders), items)
     sold = (
-        with_category(lines, product_categories(products, category_names), raw_items=items)
-        .groupBy("category", month_end().alias("month_end_date"))
+        _monthly_lines(orders, items, products, category_names)
+        .groupBy("category", "month_end_date")
         .agg(F.count_distinct("order_id").alias("order_count"), F.sum(line_cents()).alias("cents"))
     )
     history = Window.partitionBy("category").orderBy("month_end_date")
@@ -150,7 +220,8 @@ def weekly_sales_anomalies(
         F.when(judged, from_cents(F.stddev_samp(cents).over(before))).alias("baseline_stddev"),
     )
     z_score = F.try_divide(F.col("total_value") - F.col("baseline_mean"), "baseline_stddev")
-    return baselines.withColumn("z_score", z_score).where(F.abs("z_score") > threshold)
+    # Floating-point error must not lift a week that lies exactly at the threshold over it.
+    return baselines.withColumn("z_score", z_score).where(F.round(F.abs("z_score"), 10) > threshold)
 
 
 def category_sales_smoothing(
