@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm.frames import look_up, store, unused_name, without_keys
+from cartlens.llm.frames import look_up, per_document, store, unused_name, without_keys
 from cartlens.llm.texts import Texts, hash_lists, records, text_function
 from cartlens.llm.token_groups import TokenGroupMatrix
 from cartlens.operators.graph import connected_components
@@ -162,8 +162,9 @@ class JaccardJoin:
             partial(_open_sets, width=width, percent=percent),
             "n_shingles long, digest binary, shingles array<long>",
         )
+        private = per_document(_private_counts(docs, width, percent))
         rows = store(
-            look_up(docs, F.col("doc_id"), store(_private_counts(docs, width, percent)), "private")
+            look_up(docs, F.col("doc_id"), private, "private")
             .select("doc_id", open_sets("text", "private").alias("set"))
             .select("doc_id", "set.*")
         )
