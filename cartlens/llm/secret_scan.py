@@ -77,15 +77,21 @@ def _matches(text: Column, detector: Detector) -> Column:
     return F.when(text.rlike(detector.pattern), described).otherwise(F.array())
 
 
-def _candidates(scanned: DataFrame) -> DataFrame:
+def _candidates(scanned: DataFrame, is_certain: Column) -> DataFrame:
+    """The matches with their `start` and `end`. A tentative one yields to a certain one there."""
     so_far = Window.partitionBy("row", "kind").orderBy("place")
+    same_span = Window.partitionBy("row", "start", "end")
+    matches = F.posexplode("matches").alias("place", "match")
     return (
-        scanned.select("row", "repository", "owner", F.posexplode("matches").alias("place", "match"))
-        .select("*", "match.*")
+        scanned.select("row", "repository", "owner", matches)
+        .select("row", "repository", "owner", "place", "match.*")
+        .repartition("row")
         .withColumn("end", F.sum("advance").over(so_far))
         .where("is_candidate")
         .withColumn("start", F.col("end") - F.col("length"))
-        .drop("match", "advance", "length", "is_candidate")
+        .withColumn("is_covered", F.bool_or(is_certain).over(same_span))
+        .where(is_certain | ~F.col("is_covered"))
+        .drop("advance", "length", "is_candidate", "is_covered")
     )
 
 
@@ -135,7 +141,8 @@ def scan_secrets(
     scanned = store(
         rows.withColumns({"matches": matches, "row": F.monotonically_increasing_id()}).drop("text")
     )
-    candidates = store(_candidates(scanned))
+    is_certain = F.col("kind").isin([x.kind for x in detectors if not x.tentative])
+    candidates = store(_candidates(scanned, is_certain))
     owners, repositories = F.col("n_owners"), F.col("n_repositories")
     verdict = (
         F.when((owners >= example_owners) & (repositories >= example_repositories), "example")
@@ -143,13 +150,12 @@ def scan_secrets(
         .when(owners == 1, "live")
         .otherwise("shared")
     )
-    certain = [detector.kind for detector in detectors if not detector.tentative]
     finding = F.struct("start", "place", "end", "kind", "fingerprint", repositories, owners, "verdict")
     in_order = F.transform(F.sort_array(F.collect_list(finding)), lambda x: x.dropFields("place"))
     findings = (
         skew_join(candidates, ownership(candidates), "fingerprint")
         .withColumn("verdict", verdict)
-        .where(F.col("kind").isin(certain) | (F.col("verdict") == "live"))
+        .where(is_certain | (F.col("verdict") == "live"))
         .groupBy("row")
         .agg(in_order.alias("findings"))
     )

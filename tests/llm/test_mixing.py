@@ -75,7 +75,7 @@ def test_rates_are_one_exponential_tilt_that_meets_the_target(spark, max_copies,
 
 
 def test_the_mix_holds_the_planned_copies_under_any_partitioning(spark):
-    rows = sized({"a": 100, "b": 100, "c": 200})
+    rows = sized({"a": 100, "b": 100, "c": 100})
     plan = rows_of(plan_copies(documents(spark, rows, 1), TRAINING_MIX), "doc_id", "copies")
     mixed = mix_sources(documents(spark, rows[::-1], 7), TRAINING_MIX)
     assert {copies for _, copies in plan} == {0, 1, 2}
