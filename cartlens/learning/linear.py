@@ -26,6 +26,9 @@ from cartlens.sources.tables import read_table, table_path, write_table
 # Every id starts with this many rows at the overall mean, which tames rare ids.
 _PRIOR_ROWS = 3
 _RIDGE_PENALTY = 1e-3
+# A training example is described by the records of the other folds. Leaving out just the example
+# itself would let the model read its label from how the records differ from their total.
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -61,22 +64,12 @@ class LinearModel:
             F.min(design.label) < F.max(design.label), *map(F.avg, measured)
         ).first()
         means = {name: average or 0.0 for name, average in zip(measured, averages)}
-        deviations = [F.sum(_deviation(name, means)).alias(name) for name in design.tracked]
-        example = [design.key] if design.key else []
-        sightings = training.unpivot([*example, *design.tracked], design.ids, "id_column", "id")
-        if example:
-            once = [F.avg(name).alias(name) for name in design.tracked]
-            sightings = sightings.groupBy(*example, "id_column", "id").agg(*once)
-        records = snapshot(
-            sightings.where("id IS NOT NULL")
-            .groupBy("id_column", "id")
-            .agg(F.struct(F.count("*").alias("rows"), *deviations).alias("record"))
-        )
+        records = _id_records(design, means, training)
         model = cls(design, means, records, intercept=means[design.label], coefficients=[])
         if not label_varies:
             return model
 
-        examples = model._describe(training, [design.label], leave_own_row_out=True).select(
+        examples = model._describe(training, [design.label], _fold(design)).select(
             F.col(design.label).alias("label"), array_to_vector(F.col("features")).alias("features")
         )
         learner = LogisticRegression if design.is_binary else LinearRegression
@@ -84,18 +77,14 @@ class LinearModel:
         coefficients = fitted.coefficients.toArray().tolist()
         return replace(model, intercept=fitted.intercept, coefficients=coefficients)
 
-    def _describe(self, df: DataFrame, kept: list[str], leave_own_row_out: bool) -> DataFrame:
-        """Each example's `features`. One that is learned from must not see itself in the records."""
+    def _describe(self, df: DataFrame, kept: list[str], fold: Column) -> DataFrame:
+        """Each example's `features`, from the records that leave out its `fold`."""
         features = [_deviation(name, self.means) for name in self.design.numbers]
         for layout in measure_keys(dict.fromkeys(self.design.ids, [df]), with_nulls=True):
             records = self.records.where(F.col("id_column") == layout.key).select("id", "record")
             df = layout.join(df, records.toDF(layout.key, f"_{layout.key}_record"), "left")
-            record = F.col(f"_{layout.key}_record")
-            for name in self.design.tracked:
-                total, rows = record[name], record["rows"] + _PRIOR_ROWS
-                if leave_own_row_out:
-                    total, rows = total - _deviation(name, self.means), rows - 1
-                features.append(F.coalesce(total / rows, F.lit(0.0)))
+            record = F.col(f"_{layout.key}_record")[fold]
+            features += [F.coalesce(record[name], F.lit(0.0)) for name in self.design.tracked]
         if self.design.key is None:
             return df.select(*kept, F.array(*features).alias("features"))
         pooled = F.array(*[pool(feature) for feature in features for pool in (F.avg, F.max)])
@@ -106,7 +95,7 @@ class LinearModel:
 
         Columns that are the same in all rows of an example can be `kept` beside them.
         """
-        examples = self._describe(df, list(kept), leave_own_row_out=False)
+        examples = self._describe(df, list(kept), F.lit(_FOLDS))
         terms = (weight * F.col("features")[n] for n, weight in enumerate(self.coefficients))
         margin = sum(terms, F.lit(self.intercept))
         is_logistic = self.design.is_binary and self.coefficients
@@ -139,3 +128,28 @@ class LinearModel:
 
 def _deviation(name: str, means: dict[str, float]) -> Column:
     return F.coalesce(F.col(name) - means[name], F.lit(0.0))
+
+
+def _fold(design: Design) -> Column:
+    identity = [design.key] if design.key else [*design.numbers, *design.ids, *design.tracked]
+    return F.pmod(F.hash(*identity), F.lit(_FOLDS))
+
+
+def _id_records(design: Design, means: dict[str, float], training: DataFrame) -> DataFrame:
+    """Per id, the mean deviations of its examples: without each fold in turn, and last with all."""
+    example = ["fold", design.key] if design.key else ["fold"]
+    sightings = training.withColumn("fold", _fold(design)).unpivot(
+        [*example, *design.tracked], design.ids, "id_column", "id"
+    )
+    if design.key:
+        once = [F.avg(name).alias(name) for name in design.tracked]
+        sightings = sightings.groupBy(*example, "id_column", "id").agg(*once)
+
+    def without(fold: int) -> Column:
+        counts = F.col("fold") != fold
+        totals = {name: F.sum(F.when(counts, _deviation(name, means))) for name in design.tracked}
+        rows = F.count_if(counts) + _PRIOR_ROWS
+        return F.struct(*[(total / rows).alias(name) for name, total in totals.items()])
+
+    records = F.array(*map(without, range(_FOLDS + 1))).alias("record")
+    return snapshot(sightings.where("id IS NOT NULL").groupBy("id_column", "id").agg(records))

@@ -35,23 +35,19 @@ class Themes:
     by_term: KeyLayout
 
     def evidence(self, words: DataFrame) -> DataFrame:
-        """Each `text` with its `terms`, and per theme the sum of their log uses (`logs`)."""
-        logs = self.uses.select("term", F.transform("uses", lambda x: F.log(x + _SMOOTHING)))
-        sums = [F.sum(F.col("logs")[theme]) for theme in range(len(self.texts))]
-        return (
-            self.by_term.join(words, logs.toDF("term", "logs"))
-            .groupBy("text")
-            .agg(F.collect_list("term").alias("terms"), F.array(*sums).alias("logs"))
-        )
+        """Each `text` with a list of its terms and their uses, as `evidence`."""
+        held = F.collect_list(F.struct("term", "uses")).alias("evidence")
+        return self.by_term.join(words, self.uses).groupBy("text").agg(held)
 
-    def scorer(self) -> Callable[[pa.Array, pa.Array], np.ndarray]:
+    def scorer(self) -> Callable[[pa.Array], np.ndarray]:
         """A self-contained function that turns `evidence` into log-likelihoods per theme."""
         log_words = np.log(self.words + _SMOOTHING * self.vocabulary_size)
         log_texts = np.log(self.texts + _SMOOTHING)
 
-        def score(terms: pa.Array, logs: pa.Array) -> np.ndarray:
-            sums = logs.flatten().to_numpy().reshape(len(terms), len(log_texts))
-            return sums - np.outer(terms.value_lengths().to_numpy(), log_words) + log_texts
+        def score(evidence: pa.Array) -> np.ndarray:
+            uses = evidence.flatten().field("uses").flatten().to_numpy().reshape(-1, len(log_texts))
+            starts = evidence.offsets.to_numpy()[:-1] - evidence.offsets[0].as_py()
+            return np.add.reduceat(np.log(uses + _SMOOTHING) - log_words, starts) + log_texts
 
         return score
 
@@ -60,10 +56,10 @@ class Themes:
         score = self.scorer()
 
         @F.arrow_udf("int")
-        def likeliest(terms: pa.Array, logs: pa.Array) -> pa.Array:
-            return pa.array(score(terms, logs).round(9).argmax(axis=1) + 1, pa.int32())
+        def likeliest(evidence: pa.Array) -> pa.Array:
+            return pa.array(score(evidence).round(9).argmax(axis=1) + 1, pa.int32())
 
-        return self.evidence(words).select("text", likeliest("terms", "logs").alias("theme_id"))
+        return self.evidence(words).select("text", likeliest("evidence").alias("theme_id"))
 
     def descriptions(self, length: int = 8) -> DataFrame:
         """Each `theme_id` with its commonest words, `theme_terms`."""
@@ -90,13 +86,14 @@ def _expected_counts(words: DataFrame, themes: Themes, rivals: list[slice]) -> D
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = score(batch["terms"], batch["logs"])
+            evidence = batch["evidence"]
+            scores = score(evidence)
             likelihood = np.empty_like(scores)
             for model in rivals:
                 likelihood[:, model] = np.logaddexp.reduce(scores[:, model], axis=1, keepdims=True)
             weights = np.exp(scores - likelihood)
-            found = pc.dictionary_encode(batch["terms"].flatten())
-            rows, places = pc.list_parent_indices(batch["terms"]).to_numpy(), found.indices.to_numpy()
+            found = pc.dictionary_encode(evidence.flatten().field("term"))
+            rows, places = pc.list_parent_indices(evidence).to_numpy(), found.indices.to_numpy()
             uses = np.transpose([np.bincount(places, theme[rows]) for theme in weights.T])
             totals = [amounts.sum(axis=0) for amounts in (weights, uses, weights * likelihood)]
             yield pa.record_batch(
@@ -107,7 +104,7 @@ def _expected_counts(words: DataFrame, themes: Themes, rivals: list[slice]) -> D
                 }
             )
 
-    sums = F.array(*[F.sum(F.col("uses")[theme]) for theme in range(width)])
+    sums = F.expr(f"array({', '.join(f'sum(uses[{theme}])' for theme in range(width))})")
     parts = themes.evidence(words).mapInArrow(add_up, "term string, total string, uses array<double>")
     return parts.groupBy("term", "total").agg(sums.alias("uses"))
 

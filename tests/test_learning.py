@@ -12,7 +12,7 @@ from cartlens.definitions import sql_definition
 from cartlens.learning import categories, comments, forecast, hubs, jobs, queries, recommendations
 from cartlens.learning.linear import Design, LinearModel
 from cartlens.learning.satisfaction import late_delivery_effect
-from cartlens.learning.themes import NO_THEME
+from cartlens.learning.themes import NO_THEME, find_themes
 from tests.awkward_data import awkward_tables
 from tests.support import (
     assert_same_table,
@@ -201,25 +201,26 @@ def test_themes_separate_different_complaints(spark):
     assert wordless == (day("2018-03-31"), "N/A", NO_THEME, None, 1, 1.0)
 
 
-def test_every_marking_word_counts_and_themes_are_as_many_as_the_comments_show(spark):
-    # These comments are made up: twelve complaints in four words each, and 6,000 rarer words.
-    def word(number):
-        return f"translate(string({number}), '0123456789', 'abcdefghij')"
-
-    own_words = [word(f"10000 + id % 12 * 4 + {place}") for place in range(4)]
-    own_words += [word(f"id % 1200 + {1200 * place}") for place in range(5)]
-    reviews = spark.range(60_000).selectExpr(
+def test_six_thousand_marking_words_leave_no_complaint_without_a_theme(spark):
+    # These comments are made up: each complaint is one of 6,000 words.
+    word = "translate(string(id % 6000), '0123456789', 'abcdefghij')"
+    reviews = spark.range(160_000).selectExpr(
         "string(id) AS review_id",
-        "'o' AS order_id",
-        "IF(id < 24000, '1', '5') AS review_score",
-        f"IF(id < 24000, concat_ws(' ', {', '.join(own_words)}), 'good') AS review_comment_message",
-        "make_timestamp_ntz(2018, 1 + id % 12, 1, 0, 0, 0) AS review_creation_date",
+        "string(id) AS order_id",
+        "IF(id < 30000, '1', '5') AS review_score",
+        f"IF(id < 30000, {word}, 'good') AS review_comment_message",
+        "TIMESTAMP_NTZ '2018-01-01' AS review_creation_date",
     )
-    lone = [review("lone", "o", "1", message="jjj", created="2019-01-01")]
-    reviews = reviews.unionByName(raw(spark, "order_reviews", lone), allowMissingColumns=True)
-    result = frame(comments.complaint_topics(reviews, raw(spark, "market_orders", [])))
-    assert sorted(result.review_count) == [1] + [2000] * 12
-    assert set(result.theme_id) == set(range(1, 13))
+    result = comments.complaint_topics(reviews, raw(spark, "market_orders", []))
+    assert rows_of(result, "theme_id", "review_count") == [(1, 30_000)]
+
+
+def test_there_are_as_many_themes_as_the_texts_show(spark):
+    terms = "explode(transform(sequence(0, 3), n -> string(id % 12 * 4 + n))) AS term"
+    words = spark.range(600).selectExpr("id AS text", terms)
+    assigned = rows_of(find_themes(words, steps=3).assign(words))
+    assert len({(text % 12, theme) for text, theme in assigned}) == 12
+    assert {theme for _, theme in assigned} == set(range(1, 13))
 
 
 def test_one_theme_goes_with_late_deliveries(spark, large):
