@@ -24,7 +24,9 @@ from cartlens.llm.texts import pieces
 _OPEN, _BODY, _CLOSE = MARKERS = ("<turn>", "<text>", "</turn>")
 _TURN = re.compile(f"{_OPEN}(.*?){_BODY}(.*?){_CLOSE}\n", re.DOTALL)
 _CONVERSATION = ["tree_id", "branch"]
-_DIGEST = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_DIGEST = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
 _DIGESTS_PER_BATCH = 4096
 
 
@@ -62,8 +64,9 @@ def format_conversations(
     """
     segment = [*_CONVERSATION, "segment"]
     so_far = Window.partitionBy(*segment).orderBy("position")
-    written = F.concat(F.lit(_OPEN), escape(F.col("role")), F.lit(_BODY), "text", F.lit(f"{_CLOSE}\n"))
-    end = F.sum(F.length("written")).over(so_far) - len(f"{_CLOSE}\n")
+    role, closing = escape(F.col("role")), f"{_CLOSE}\n"
+    written = F.concat(F.lit(_OPEN), role, F.lit(_BODY), "text", F.lit(closing))
+    end = F.sum(F.length("written")).over(so_far) - len(closing)
     span = F.struct((end - F.col("length")).alias("start"), end.alias("end"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "written"))).written
     return (
@@ -125,5 +128,5 @@ def read_back(conversations: DataFrame) -> DataFrame:
         while some := list(islice(rows, _DIGESTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    in_order = conversations.repartition(*_CONVERSATION).sortWithinPartitions(*_CONVERSATION, "segment")
-    return in_order.mapInArrow(digests, schema)
+    together = conversations.repartition(*_CONVERSATION)
+    return together.sortWithinPartitions(*_CONVERSATION, "segment").mapInArrow(digests, schema)

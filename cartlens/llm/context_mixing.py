@@ -76,17 +76,21 @@ class Predictors:
         return (eights >> np.uint64(8 * (7 - order)))[is_gram], bounds
 
     def slots(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the eight bits of each gram's byte: every predictor's slot, the bits before, the bit."""
-        path = ((grams & np.uint64(255)).astype(np.uint32) | 256) >> np.uint32(range(7, -1, -1))[:, None]
-        before = path >> 1
-        contexts = [(grams >> np.uint64(8)) % np.uint64(256**k) + np.uint64(256**k) for k in self.orders]
-        hashes = scramble(np.array(contexts)).astype(np.uint32)
+        """For the eight bits of each gram's byte: each predictor's slot, the bits before, the bit.
+
+        The bits before follow a leading 1, which tells how many they are.
+        """
+        byte, context = (grams & np.uint64(255)).astype(np.uint32), grams >> np.uint64(8)
+        so_far = (byte | 256) >> np.arange(8, dtype=np.uint32)[::-1, None]
+        before, bits = so_far >> 1, (so_far & 1).astype(np.uint8)
+        tops = np.array([[256**order] for order in self.orders], np.uint64)
+        hashes = scramble(context & (tops - np.uint64(1)) | tops).astype(np.uint32)
         slots = (hashes[:, None, :] + before) * np.uint32(0x9E3779B1) >> (32 - self.table_bits)
-        return slots.reshape(len(self.orders), -1), before.ravel(), (path & 1).astype(np.uint8).ravel()
+        return slots.reshape(len(self.orders), -1), before.ravel(), bits.ravel()
 
 
 def _inputs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From the zero and one counts of each predictor and bit: their log odds, and the bit's gate."""
+    """From the zero and one counts of each predictor and bit: their log odds, and the gates."""
     zeros, ones = counts[..., 0], counts[..., 1]
     gate = np.arange(8).repeat(zeros.shape[1] // 8)
     for seen in zeros[-2:] + ones[-2:]:
@@ -121,7 +125,8 @@ def _count_bits(grams: DataFrame, predictors: Predictors) -> np.ndarray:
         table = np.zeros(size, dtype)
         for batch in batches:
             for cells, counts in zip(batch["cells"], batch["counts"]):
-                table[np.frombuffer(cells.as_buffer(), "<u4")] += np.frombuffer(counts.as_buffer(), "<f4")
+                places = np.frombuffer(cells.as_buffer(), "<u4")
+                table[places] += np.frombuffer(counts.as_buffer(), "<f4")
         return table
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +170,8 @@ def _learn_online(
         seen = times * np.array([bits, 1 - bits, chance, 1 - chance])
         outcomes += _sum_by(_map_cells(before, log_odds), seen, _MAP_CELLS)
 
-        products = (inputs[:, None] * inputs).reshape(width**2, -1) * (times * chance * (1 - chance))
+        doubt = times * chance * (1 - chance)
+        products = (inputs[:, None] * inputs).reshape(width**2, -1) * doubt
         curvature += _sum_by(gate, products, _GATES).T.reshape(curvature.shape)
         gradient = _sum_by(gate, inputs * (times * (bits - chance)), _GATES).T
         step = np.linalg.solve(curvature, gradient[..., None])[..., 0]

@@ -39,7 +39,8 @@ def loser_tree_merge(runs: Sequence[Iterator[Item]], key: Callable[[Item], Any])
         advance(run)
     winners, losers = [0] * count + list(range(count)), [0] * count
     for node in range(count - 1, 0, -1):
-        winners[node], losers[node] = sorted(winners[2 * node : 2 * node + 2], key=ranks.__getitem__)
+        rivals = winners[2 * node : 2 * node + 2]
+        winners[node], losers[node] = sorted(rivals, key=ranks.__getitem__)
 
     winner = winners[1] if count else None
     while count and heads[winner] is not _EXHAUSTED:
@@ -146,10 +147,9 @@ def merge_sort(
                 columns = [[part] * len(some), places, pa.array(entries, entry_type)]
                 yield pa.record_batch(columns, ["part", "place", "entry"])
 
+    block = f"part int, after string, run long, start long, is_last boolean, rows array<{row_type}>"
     ordered = store(
-        rows.mapInArrow(
-            cut, f"part int, after string, run long, start long, is_last boolean, rows array<{row_type}>"
-        )
+        rows.mapInArrow(cut, block)
         .repartitionById(ranges, "part")
         .sortWithinPartitions("part", "after", "run", "start")
         .mapInArrow(merge, f"part long, place long, entry {row_type}")

@@ -26,7 +26,8 @@ def word_count() -> Column:
 
 def document_key() -> Column:
     """Tells documents apart even where `doc_id` is null or repeats with another text."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("digest"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -90,7 +90,7 @@ def _open_sets(column: pa.Array, private: pa.Array, width: int, percent: int) ->
 
 
 def _weighted_tokens(classes: DataFrame) -> DataFrame:
-    """Per `class_key` and `token` that it shares, its `weight` in shingles and who else holds it."""
+    """Per `class_key` and `token` that it shares, its `weight` in shingles and who holds it."""
     held = classes.select("class_key", F.explode("shingles").alias("shingle"))
     shared = (
         held.groupBy("shingle")
@@ -118,6 +118,7 @@ def _token_sets(classes: DataFrame, percent: int) -> DataFrame:
     size, weight = F.col("n_shingles"), F.col("weight")
     commonest_first = Window.partitionBy("class_key").orderBy(F.desc("holders"), "token")
     reached = F.col("reached")
+    in_commoner_half = 2 * (reached - weight) < size
     return (
         _weighted_tokens(classes)
         .join(classes.select("class_key", "class_id", "n_shingles"), "class_key")
@@ -126,7 +127,7 @@ def _token_sets(classes: DataFrame, percent: int) -> DataFrame:
         .agg(
             F.collect_list(F.struct("token", weight)).alias("tokens"),
             F.collect_list(F.when(100 * reached >= percent * size, F.col("token"))).alias("prefix"),
-            F.max_by("first_holder", F.when(2 * (reached - weight) < size, reached)).alias("family"),
+            F.max_by("first_holder", F.when(in_commoner_half, reached)).alias("family"),
         )
         .where(F.size("prefix") > 0)
     )
@@ -179,7 +180,8 @@ class JaccardJoin:
         membership = skew_join(
             sizes.where(is_open), classes.select("digest", "class_id"), "digest"
         ).unionByName(sizes.where(~is_open).withColumn("class_id", F.col("doc_id")))
-        return cls(membership.drop("digest"), store(_token_sets(classes, percent)), percent, group_size)
+        sets = store(_token_sets(classes, percent))
+        return cls(membership.drop("digest"), sets, percent, group_size)
 
     def _matrix(self, sets: DataFrame, family: Column, is_connected: Column) -> TokenGroupMatrix:
         family = F.struct(family.alias("id"), is_connected.alias("is_connected"))
@@ -214,7 +216,8 @@ class JaccardJoin:
         """Links that join the components of `sets`. A large component is a family of its own."""
         sets = _with_component(sets, roots).withColumn("class_id", F.col("component_id"))
         large = sets.groupBy("class_id").count().where(F.col("count") > self.group_size)
-        sets, is_large = store(skew_join(sets, large, "class_id", "left")), F.col("count").isNotNull()
+        sets = store(skew_join(sets, large, "class_id", "left"))
+        is_large = F.col("count").isNotNull()
         family = F.when(is_large, F.col("class_id")).otherwise(F.col("family"))
         matrix = self._matrix(sets, family, is_large)
         return matrix.spanning_links(matrix.tiles())

@@ -33,7 +33,7 @@ def lines() -> Column:
 
 
 def _occurrences(docs: DataFrame, min_length: int) -> DataFrame:
-    """The `document`, `position` and 128-bit hash, in two halves, of each line that is long enough."""
+    """The `document`, `position` and both halves of a 128-bit hash of each long enough line."""
     line = F.col("line")
     # The fast `lower` would also change letters beyond A to Z, so it gets plain ASCII only.
     key = F.when(F.length(line) == F.octet_length(line), F.lower(line)).otherwise(
@@ -137,7 +137,9 @@ def with_kept_lines(docs: DataFrame, bitmaps: DataFrame, name: str) -> DataFrame
     return marked.withColumn(name, F.filter(lines(), stays))
 
 
-def remove_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: int = 5) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_length: int = 40, min_documents: int = 5
+) -> DataFrame:
     """Every document, without the lines that `keep_bitmaps` drops. A null text stays null."""
     kept = unused_name(docs, "kept_lines")
     marked = with_kept_lines(docs, keep_bitmaps(docs, min_length, min_documents), kept)

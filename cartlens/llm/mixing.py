@@ -5,7 +5,7 @@ The distributions nearest to those that meet every source's word target are expo
 them, by the document's size times one multiplier per source. The multipliers minimize a convex
 dual, which Newton's method solves for all sources at once. The mean copies are then rounded.
 
-All of it runs inside the JVM, and only single numbers are collected, however many sources there are.
+All of it runs inside the JVM, and sources stay distributed however many there are.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ class Recipe:
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add `target`, raising the words per unit of weight until no more sources reach their limit."""
+    """Add `target`, raising the words per unit of weight until no more sources become full."""
     weight, limit = F.col("weight"), F.col("source_size") * float(recipe.max_copies)
     level, full = 0.0, None
     while True:
@@ -87,9 +87,9 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _rate(size: Column, multiplier: Column, recipe: Recipe) -> Column:
-    """The mean copies under the tilt. A document without words is not tilted."""
+    """The mean copies under the tilt. A document without words gets none."""
     odds_against = (recipe.max_copies - 1) * F.exp(-multiplier * size**recipe.length_power)
-    return F.when(size > 0, recipe.max_copies / (1 + odds_against)).otherwise(1.0)
+    return F.when(size > 0, recipe.max_copies / (1 + odds_against)).otherwise(0.0)
 
 
 def _newton_step(cells: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -118,7 +118,8 @@ def _newton_step(cells: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFr
     gap = F.ln(F.try_divide(target * (limit - reached), reached * (limit - target)))
     step = F.try_divide(gap * reached * (limit - reached), limit * F.col("moments.slope"))
     is_inside = (multiplier + step > low) & (multiplier + step < high)
-    moved = F.when(solved, multiplier).when(is_inside, multiplier + step).otherwise((low + high) / 2)
+    middle = (low + high) / 2
+    moved = F.when(solved, multiplier).when(is_inside, multiplier + step).otherwise(middle)
     return (
         look_up(sources, F.col("source"), moments, "moments")
         .withColumns({"multiplier": moved, "low": low, "high": high, "solved": solved})
@@ -179,7 +180,8 @@ def _with_cuts(sized: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFram
 
 def _draw(recipe: Recipe) -> Column:
     """A number between 0 and 1 that depends on nothing but the document and the seed."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), 12) + 0.5) / 2**52
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), 12)
+    return (bits + 0.5) / 2**52
 
 
 def _sizes(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -207,7 +209,7 @@ def plan_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     `source_size` and `target` are those of its `source`, where null is a source of its own. The
     copies miss a target by at most half the words at one of 4,096 priorities: about half a
-    document in a small source. A document without words keeps one copy. Repeated rows each count,
+    document in a small source. A document without words gets no copy. Repeated rows each count,
     and get the same copies. The result does not depend on partitioning.
     """
     sized, size, plan = _sizes(docs, recipe), F.col("size"), F.col("plan")

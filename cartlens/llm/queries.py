@@ -33,7 +33,7 @@ def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Per document, how many of its lines go as boilerplate, and a digest of the text that stays."""
+    """Per document, how many lines go as boilerplate, and a digest of the text that stays."""
     docs = _documents(spark, location).select("doc_id", "text")
     n_lines = F.size(lines()).cast("long")
     return with_kept_lines(docs, keep_bitmaps(docs), "kept").select(

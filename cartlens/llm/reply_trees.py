@@ -76,7 +76,7 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
 
 
 def _ranked_leaves(rounds: list[DataFrame], branches: int) -> DataFrame:
-    answered = rounds[0].where("up IS NOT NULL").select("tree", F.col("up").alias("node")).distinct()
+    answered = rounds[0].select("tree", F.col("up").alias("node")).dropna().distinct()
     rooted = union_all(done.where("up IS NULL") for done in rounds)
     best_first = Window.partitionBy("tree").orderBy(F.desc("path_score"), F.desc("depth"), "node")
     return (
@@ -102,7 +102,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     for number, jumps in enumerate(rounds[:-1]):
         jumps = jumps.where("up IS NOT NULL").select(*_NODE, "up")
         earlier = {"node": F.col("up"), "depth": F.col("depth") - 2**number}
-        found.append(store(skew_join(union_all(found), jumps, _NODE).withColumns(earlier).drop("up")))
+        reached = skew_join(union_all(found), jumps, _NODE)
+        found.append(store(reached.withColumns(earlier).drop("up")))
     return skew_join(union_all(found), nodes, _NODE).select(
         "tree.tree_id",
         "branch",

@@ -37,7 +37,7 @@ class Detector:
 DETECTORS = (
     Detector(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -61,7 +61,7 @@ def _matches(text: Column, detector: Detector) -> Column:
     pattern = F.lit(detector.pattern)
 
     def describe(gap: Column, match: Column) -> Column:
-        value = F.regexp_extract(match, detector.pattern, detector.group) if detector.group else match
+        value = F.regexp_extract(match, detector.pattern, detector.group)
         found = F.struct(
             F.lit(detector.kind).alias("kind"),
             (F.length(gap) + F.length(match)).alias("advance"),
@@ -150,7 +150,8 @@ def scan_secrets(
         .when(owners == 1, "live")
         .otherwise("shared")
     )
-    finding = F.struct("start", "place", "end", "kind", "fingerprint", repositories, owners, "verdict")
+    details = "kind", "fingerprint", repositories, owners, "verdict"
+    finding = F.struct("start", "place", "end", *details)
     in_order = F.transform(F.sort_array(F.collect_list(finding)), lambda x: x.dropFields("place"))
     findings = (
         skew_join(candidates, ownership(candidates), "fingerprint")

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 # Texts are worked on in pieces of about this size, which keeps the arrays in the CPU's cache.
 _PIECE_BYTES = 1 << 20
-# A task hands its counts on to Spark whenever it holds this many.
-_TALLY_ENTRIES = 1 << 21
 
 CHARACTER_CLASSES = ("lower", "upper", "digit", "space", "stop", "punctuation", "symbol", "control")
 LOWER, UPPER, DIGIT, SPACE, STOP, PUNCTUATION, SYMBOL, CONTROL = range(len(CHARACTER_CLASSES))
@@ -189,10 +187,13 @@ def text_function(
     return F.arrow_udf(on_batch, returns)
 
 
-def count_features(docs: DataFrame, features: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+def count_features(
+    docs: DataFrame, features: Callable[[pa.Array], np.ndarray], most_held: int = 1 << 21
+) -> DataFrame:
     """How often each 64-bit `feature` of the texts occurs, as `count`.
 
-    Tasks add up their own counts first, so a frequent feature leaves a task only a few times.
+    A task adds up its own counts, and hands them on whenever it holds `most_held` of them. So a
+    frequent feature leaves it only a few times.
     """
 
     def merged(parts: list[pa.Table]) -> list[pa.RecordBatch]:
@@ -206,7 +207,7 @@ def count_features(docs: DataFrame, features: Callable[[pa.Array], np.ndarray])
             for cut in pieces(batch["text"], 2 * _PIECE_BYTES):
                 found, counts = np.unique(features(batch["text"][cut]), return_counts=True)
                 parts.append(pa.table({"feature": found.view(np.int64), "count": counts}))
-                if sum(map(len, parts)) >= _TALLY_ENTRIES:
+                if sum(map(len, parts)) >= most_held:
                     yield from merged(parts)
                     parts = []
         yield from merged(parts) if parts else ()

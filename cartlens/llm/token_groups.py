@@ -41,7 +41,8 @@ class _Members:
     def of(cls, group: pa.ListScalar) -> _Members:
         ids, sizes, held = group.values.flatten()
         tokens, weights = (field.to_numpy() for field in held.flatten().flatten())
-        return cls(ids.to_numpy(), sizes.to_numpy(), owners(held.offsets.to_numpy()), tokens, weights)
+        owner = owners(held.offsets.to_numpy())
+        return cls(ids.to_numpy(), sizes.to_numpy(), owner, tokens, weights)
 
     def matrix(self, tokens: np.ndarray) -> np.ndarray:
         """The weight of each of some sorted tokens in each set."""
@@ -52,7 +53,9 @@ class _Members:
         return weights
 
 
-def qualifying_queries(bounds: np.ndarray, sizes: np.ndarray, least: int, percent: int) -> np.ndarray:
+def qualifying_queries(
+    bounds: np.ndarray, sizes: np.ndarray, least: int, percent: int
+) -> np.ndarray:
     """The queries whose overlap with a union allows a link to a member of size `least` or more."""
     return np.flatnonzero(100 * bounds >= percent * (sizes + np.maximum(least - bounds, 0)))
 

@@ -82,7 +82,7 @@ class TokenLedger:
         """
         version = self.version() if version is None else version
         if version == 0:
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{_TOTALS}>>")))
+            return self.spark.createDataFrame([], _TOTALS).limit(0)
         if not (note := self._note(version)):
             raise LookupError(f"The ledger has no version {version}")
         return self.spark.read.schema(_TOTALS).parquet(f"{self.folder}/{note['table']}")

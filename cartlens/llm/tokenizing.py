@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -56,7 +56,7 @@ def byte_pair_tokenizer(spark: SparkSession, ranks_file: str, pattern: str = _PI
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         entries = map(bytes.split, vocabulary.value.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        encoder = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        encoder = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         for texts in batches:
             parts = (_parts(text.as_py() or "") for text in texts)
             counts = [sum(len(encoder.encode_ordinary(part)) for part in own) for own in parts]

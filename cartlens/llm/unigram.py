@@ -65,39 +65,37 @@ class UnigramModel:
         """
         is_frequent = F.col("count") >= self.frequent_from
         head = self.vocabulary.where(is_frequent).toArrow()
-        # A token's gain is how much likelier it is than an unknown one, which the last 0 stands for.
+        # A token's gain is how much likelier it is than an unknown one. That has the last entry.
         gains = np.append(np.log10(1 + head["count"].to_numpy() / _SMOOTHING), 0)
-        frequent = docs.sparkSession.sparkContext.broadcast((pd.Index(head["feature"].to_numpy()), gains))
+        head_index = pd.Index(head["feature"].to_numpy())
+        frequent = docs.sparkSession.sparkContext.broadcast((head_index, gains))
 
         def look_up(column: pa.Array) -> pa.Array:
             tokens, (index, known_gains) = _tokens(column), frequent.value
             places = index.get_indexer(tokens.hashes.view(np.int64))
-            is_rare = places < 0
+            is_rare, owner = places < 0, owners(tokens.bounds)
             return records(
                 n_tokens=tokens.counts,
                 gain=segment_sums(known_gains[places], tokens.bounds),
-                rare=hash_lists(tokens.hashes[is_rare], owners(tokens.bounds)[is_rare], len(column)),
+                rare=hash_lists(tokens.hashes[is_rare], owner[is_rare], len(column)),
             )
 
         found = text_function(look_up, "n_tokens long, gain double, rare array<long>")("text")
-        carried = F.struct("*", F.monotonically_increasing_id().alias("text_number")).dropFields("text")
-        rows = store(docs.select(carried.alias("given"), found.alias("found")))
-        number = F.col("given.text_number")
-        rare = rows.select(number.alias("number"), F.explode("found.rare").alias("feature"))
+        given = F.struct("*").dropFields("text").alias("given")
+        number = F.monotonically_increasing_id().alias("number")
+        rows = store(docs.select(number, given, found.alias("found")))
+        rare = rows.select("number", F.explode("found.rare").alias("feature"))
+        gain = F.log10(1 + F.col("count") / _SMOOTHING)
         tail = (
             skew_join(rare, self.vocabulary.where(~is_frequent), "feature")
             .groupBy("number")
-            .agg(F.count("*").alias("known"), F.sum(F.log10(1 + F.col("count") / _SMOOTHING)).alias("gain"))
+            .agg(F.count("*").alias("known"), F.sum(gain).alias("gain"))
         )
         unknown = -math.log10(self.n_tokens / _SMOOTHING + self.n_distinct + 1)
-        n_tokens = F.col("found.n_tokens")
-        return (
-            rows.join(tail, number == F.col("number"), "left")
-            .select(
-                "given.*",
-                n_tokens,
-                (n_tokens - F.size("found.rare") + F.zeroifnull("known")).alias("n_known"),
-                (n_tokens * unknown + F.col("found.gain") + F.zeroifnull("gain")).alias("base_score"),
-            )
-            .drop("text_number")
+        n_tokens, all_gains = F.col("found.n_tokens"), F.col("found.gain") + F.zeroifnull("gain")
+        return rows.join(tail, "number", "left").select(
+            "given.*",
+            n_tokens,
+            (n_tokens - F.size("found.rare") + F.zeroifnull("known")).alias("n_known"),
+            (n_tokens * unknown + all_gains).alias("base_score"),
         )

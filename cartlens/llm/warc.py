@@ -30,6 +30,7 @@ from cartlens.llm.warc_records import (
     unpack_records,
 )
 from cartlens.operators.joins import skew_join
+from cartlens.sources import files
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # A record must have a target and a date. These stand in for missing ones.
@@ -98,7 +99,8 @@ def _pack_page(page: dict, level: int) -> bytes:
         fields["WARC-Refers-To-Date"] = original["date"]
         fields["Refers-To-Page-ID"] = original["page_id"]
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
-    return pack_record(fields, message("HTTP/1.1 200 OK", http, b"" if original else payload), level)
+    block = message("HTTP/1.1 200 OK", http, b"" if original else payload)
+    return pack_record(fields, block, level)
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
@@ -121,9 +123,10 @@ def write_archives(
     response's row are responses too. Null html is empty, and spaces and controls in a URL are
     percent-encoded. Without the timestamp `captured_at`, a page is dated 1970.
 
-    `folder` is an absolute path or a URI. Every attempt of a task writes under new names, so the
-    returned list, and not the folder, says which files make up the result.
+    Every attempt of a task writes under new names, so the returned list, and not the folder, says
+    which files make up the result.
     """
+    folder = files.absolute(pages.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[cut] for batch in batches for cut in pieces(batch["payload"]))
@@ -137,7 +140,7 @@ def write_archives(
                     count, size = count + 1, size + stream.write(record)
                     if size >= archive_bytes:
                         break
-            entry = {"archive": f"{folder.rstrip('/')}/{name}", "n_records": count, "n_bytes": size}
+            entry = {"archive": f"{folder}/{name}", "n_records": count, "n_bytes": size}
             yield pa.RecordBatch.from_pylist([entry])
 
     records = _records(pages, captured_at, min_revisit_bytes)
@@ -206,8 +209,9 @@ def url_key(url: Column) -> Column:
     Scheme, user, `www.`, default ports and fragment are dropped, parameters are sorted and all is
     in lower case. A null URL gives the empty key.
     """
-    pattern = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)(:[0-9]+)?/?([^?#]*)\??([^#]*)"
-    host, port, path, query = (F.regexp_extract(F.lower(url), pattern, part) for part in (1, 2, 3, 4))
+    dropped = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?"
+    pattern = dropped + r"([^/?#:]*)(:[0-9]+)?/?([^?#]*)\??([^#]*)"
+    host, port, path, query = (F.regexp_extract(F.lower(url), pattern, n) for n in (1, 2, 3, 4))
     parameters = F.array_join(F.sort_array(F.split(query, "&")), "&")
     key = F.concat(
         F.array_join(F.reverse(F.split(host, r"\.")), ","),

@@ -64,8 +64,9 @@ def test_leaks_are_those_that_aligning_every_pair_finds(scattered):
 def test_layout_hides_nothing_even_at_the_end_of_a_long_text(spark):
     item = "Größe of the café: 12 metres, or so they say in the old town"
     disguised = "GRÖẞE\nOF “THE” CAFÉ — 12 metres or so | they say in the old town!!"
-    leaks = find_leaks(documents(spark, [(1, f"{prose(1, 40_000)} {disguised}")]), items(spark, [(7, item)]))
-    assert rows_of(leaks) == [(1, 7, 26, 1.0, 40_000, 40_013)]
+    docs = documents(spark, [(1, f"{prose(1, 40_000)} {disguised}")])
+    leaks = find_leaks(docs, items(spark, [(7, item)]))
+    assert rows_of(leaks) == [(1, 7, 28, 1.0, 40_000, 40_014)]
 
 
 def test_a_template_that_all_items_share_is_no_leak_but_a_much_copied_item_is(spark):

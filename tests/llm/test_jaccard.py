@@ -11,8 +11,17 @@ import pytest
 from cartlens.llm.jaccard import JaccardJoin, remove_near_duplicates
 from cartlens.llm.queries import near_duplicate_components
 from cartlens.llm.token_groups import TokenGroupMatrix, qualifying_queries
-from tests.llm.corpus import ascii_lower, defined, documents, edited, odd_rows, prose, table, words_of
-from tests.support import assert_same_table, rows_of
+from tests.llm.corpus import (
+    ascii_lower,
+    defined,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    table,
+    words_of,
+)
+from tests.support import assert_same_table, losing_executors, rows_of
 
 COLUMNS = ["doc_id", "n_shingles", "component_id", "class_id"]
 
@@ -57,9 +66,10 @@ def test_components_match_the_definition(scattered, seed, group_size):
     assert_same_table(components.select(COLUMNS), defined(table(rows), "near_duplicate_components"))
 
 
-def test_the_given_documents_match_the_definition(spark, medium):
+def test_the_given_documents_match_the_definition_despite_lost_executors(spark, medium):
     expected = defined(pq.read_table(f"{medium}/documents.parquet"), "near_duplicate_components")
-    assert_same_table(near_duplicate_components(spark, medium), expected)
+    with losing_executors(spark):
+        assert_same_table(near_duplicate_components(spark, medium), expected)
 
 
 def test_a_flood_of_near_copies_opens_groups_in_proportion_to_its_size(spark, monkeypatch):

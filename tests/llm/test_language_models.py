@@ -64,8 +64,9 @@ def test_the_query_learns_from_the_training_fold_alone(scattered, location):
     assert_same_table(again.where("doc_id < 2000 OR doc_id IS NULL"), result)
 
 
-@pytest.mark.parametrize("training, most_frequent", [(TRAINING[:9], 0), (TRAINING[:9], 20), ([], 20)])
-def test_the_baseline_is_the_same_however_much_of_it_is_broadcast(spark, training, most_frequent):
+@pytest.mark.parametrize("count, most_frequent", [(9, 0), (9, 20), (0, 20)])
+def test_the_baseline_is_the_same_however_much_of_it_is_broadcast(spark, count, most_frequent):
+    training = TRAINING[:count]
     model = UnigramModel.train(documents(spark, training), most_frequent)
     columns, rows = ["doc_id", "n_tokens", "n_known", "base_score"], TRAINING[5:15] + odd_rows()
     scores = model.score(documents(spark, rows)).select(columns)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from cartlens.llm.line_dedup import keep_bitmaps, remove_repeated_lines
 from cartlens.llm.queries import deduplicated_lines
 from tests.llm.corpus import defined, documents, odd_rows, prose, table
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, losing_executors, rows_of
 
 FOOTER = "all rights reserved by the café's owners"
 
@@ -59,6 +59,7 @@ def test_hot_lines_and_odd_rows_match_the_definition(scattered, location):
     assert (900, 1, 0, hashlib.sha256(b"").hexdigest()) in rows_of(result)
 
 
-def test_the_given_documents_match_the_definition(spark, medium):
+def test_the_given_documents_match_the_definition_despite_lost_executors(spark, medium):
     expected = defined(pq.read_table(f"{medium}/documents.parquet"), "deduplicated_lines")
-    assert_same_table(deduplicated_lines(spark, medium), expected)
+    with losing_executors(spark):
+        assert_same_table(deduplicated_lines(spark, medium), expected)

@@ -79,4 +79,5 @@ def test_the_mix_holds_the_planned_copies_under_any_partitioning(spark):
     plan = rows_of(plan_copies(documents(spark, rows, 1), TRAINING_MIX), "doc_id", "copies")
     mixed = mix_sources(documents(spark, rows[::-1], 7), TRAINING_MIX)
     assert {copies for _, copies in plan} == {0, 1, 2}
-    assert rows_of(mixed, "doc_id", "copy") == [(n, k + 1) for n, copies in plan for k in range(copies)]
+    expected = [(doc_id, n + 1) for doc_id, copies in plan for n in range(copies)]
+    assert rows_of(mixed, "doc_id", "copy") == expected

@@ -47,20 +47,20 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_columns(scattered, loca
     assert rows_of(docs.select("copy_").distinct()) == [(1,), (2,)]
 
 
-@pytest.mark.parametrize(
-    "query",
-    [corpus_pipeline.run, queries.secret_spans, queries.language_model_scores],
-    ids=lambda query: query.__name__,
-)
+def test_the_command_stores_an_empty_corpus_for_an_empty_table(spark, location, tmp_path):
+    folder = location(documents=with_extra_columns([]), benchmark=BENCHMARK)
+    corpus_pipeline.main([folder, f"{tmp_path}/corpus"])
+    assert spark.read.parquet(f"{tmp_path}/corpus").collect() == []
+
+
+@pytest.mark.parametrize("query", [queries.secret_spans, queries.language_model_scores])
 def test_an_empty_table_gives_an_empty_result(spark, location, query):
     folder = location(documents=with_extra_columns([]), benchmark=BENCHMARK)
     assert query(spark, folder).collect() == []
 
 
 @pytest.mark.parametrize(
-    "query",
-    [queries.deduplicated_lines, queries.secret_spans, queries.source_mix],
-    ids=lambda query: query.__name__,
+    "query", [queries.deduplicated_lines, queries.secret_spans, queries.source_mix]
 )
 def test_no_python_runs_on_the_executors(spark, small, monkeypatch, query):
     steps = []

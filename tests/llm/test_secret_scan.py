@@ -10,8 +10,12 @@ from cartlens.llm.secret_scan import scan_secrets
 from tests.llm.corpus import documents, odd_rows
 from tests.support import rows_of
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-KINDS = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+NAMES = "password|passwd|secret|token|api_?key"
+KINDS = {
+    "assign": (rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "access": ("AKIA[A-Z0-9]+", 0, 20),
+    "hex": ("[0-9a-f]+", 0, 24),
+}
 
 
 def made_up_key(seed):

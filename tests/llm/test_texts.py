@@ -7,9 +7,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartlens.llm import texts
 from cartlens.llm.texts import CHARACTER_CLASSES, Texts, count_features, pieces
-from tests.llm.corpus import ascii_lower, documents, odd_rows, words_of
+from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, words_of
 
 PARTS = ["a", "A", "é", "É", "😀", "\x00", " ", "\n", "\x0c", "\x1c", " ", "abcdefgh", "z" * 31]
 BATCHES = st.lists(st.none() | st.lists(st.sampled_from(PARTS)).map("".join), min_size=1)
@@ -44,7 +43,8 @@ def test_pieces_cover_a_batch_without_cutting_a_text():
 
 
 def test_feature_counts_are_complete_when_a_task_hands_them_on_in_parts(spark):
-    rows = [(1, " ".join(map(str, range(texts._TALLY_ENTRIES + 5))))] * 2 + odd_rows()
-    counts = count_features(documents(spark, rows, 1), lambda x: Texts.of(x).words().hashes)
-    expected = Counter(Counter(word for row in rows for word in words_of(row[1])).values())
-    assert dict(counts.groupBy("count").agg({"*": "count"}).collect()) == expected
+    rows = [(n, prose(n)) for n in range(50)] + odd_rows()
+    docs = documents(spark, rows)
+    counts = count_features(docs, lambda column: Texts.of(column).words().hashes, most_held=3000)
+    expected = Counter(word for row in rows for word in words_of(row[1]))
+    assert sorted(counts.toArrow()["count"].to_pylist()) == sorted(expected.values())

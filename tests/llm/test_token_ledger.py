@@ -4,7 +4,6 @@ import base64
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from cartlens.llm.token_ledger import (
     LedgerError,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.external_sort import loser_tree_merge, merge_sort
 from cartlens.llm.queries import archived_pages
-from cartlens.llm.warc import capture_index, read_archives, url_key, write_archives
+from cartlens.llm.warc import capture_index, read_archives, write_archives
 from cartlens.llm.warc_records import DamagedArchiveError, pack_record, unpack_records
 from tests.support import rows_of
 
@@ -55,7 +55,8 @@ def test_every_payload_comes_back_and_can_be_read_at_its_offset(spark, tmp_path)
     assert archives.count() > 2
     html = {page_id: (text or "").encode() for page_id, _, text in PAGES}
     for row in read_archives(archives, with_payloads=True).collect():
-        record = gzip.decompress(Path(row.archive).read_bytes()[row.offset :][: row.length])
+        archive = Path(row.archive.removeprefix("file:")).read_bytes()
+        record = gzip.decompress(archive[row.offset : row.offset + row.length])
         assert record.startswith(f"WARC/1.1\r\nWARC-Type: {row.record_type}\r\n".encode())
         assert row.payload == (html[row.page_id] if row.record_type == "response" else None)
         assert record.endswith(b"\r\n\r\n" + (row.payload or b"") + b"\r\n\r\n")
@@ -97,6 +98,7 @@ def test_many_runs_in_small_blocks_merge_into_one_order(spark):
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     keys = ["".join(draw.choices("ab￿😀", k=draw.randrange(6))) for _ in range(3000)]
     rows = session.createDataFrame(pa.table({"key": keys, "row": range(3000)})).repartition(3)
-    merged = rows_of(merge_sort(rows, F.col("key"), run_rows=200, block_rows=3), "position", "key", "row")
+    ordered = merge_sort(rows, F.col("key"), run_rows=200, block_rows=3)
+    merged = rows_of(ordered, "position", "key", "row")
     assert [row[:2] for row in merged] == list(enumerate(sorted(keys)))
     assert sorted((row, key) for _, key, row in merged) == list(enumerate(keys))
