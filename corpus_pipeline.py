@@ -2,10 +2,14 @@
 
 Each stage takes the session, the documents that the one before kept and the location of the tables.
 All but the last return the columns they were given; the last adds the number of each copy.
+
+Run it with `python corpus_pipeline.py SOURCE OUTPUT_TABLE`.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,9 @@ from cartlens.llm.line_dedup import remove_repeated_lines
 from cartlens.llm.mixing import mix_sources
 from cartlens.llm.quality import keep_prose
 from cartlens.llm.queries import TRAINING_MIX
-from cartlens.sources.tables import read_table, table_path
+from cartlens.session import build_session
+from cartlens.sources.scratch import temporary_scratch
+from cartlens.sources.tables import read_table, table_path, write_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Build the corpus, and remove the intermediate results afterwards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training corpus.")
+    parser.add_argument("source", help="location of the tables documents and benchmark")
+    parser.add_argument("output_table", help="path or catalog name of the table to replace")
+    options, spark = parser.parse_args(arguments), build_session("corpus-pipeline")
+    with temporary_scratch(spark):
+        write_table(run(spark, options.source), options.output_table)
+
+
+if __name__ == "__main__":
+    main()
