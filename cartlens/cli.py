@@ -70,7 +70,8 @@ def _sales_report(spark: SparkSession, options: Options) -> None:
     sales.build_sales_report(spark, options.fact_table, options.output_table, options.zero_fill)
 
 
-def _period(options: Options, usual: mart.ReportingPeriod = mart.ReportingPeriod()) -> mart.ReportingPeriod:
+def _period(options: Options, usual: mart.ReportingPeriod | None = None) -> mart.ReportingPeriod:
+    usual = usual or mart.ReportingPeriod()
     given = {field.name: getattr(options, field.name) for field in fields(usual)}
     return replace(usual, **{name: day for name, day in given.items() if day})
 
@@ -90,7 +91,8 @@ def _review_mart(spark: SparkSession, options: Options) -> None:
 
 def _publish(spark: SparkSession, options: Options) -> None:
     """Build the sales tables and the mart from loaded tables, in layers sales, staging and core."""
-    _warn_of_failures(publish_warehouse(spark, options.source, options.destination, _period(options)))
+    report = publish_warehouse(spark, options.source, options.destination, _period(options))
+    _warn_of_failures(report)
 
 
 def _check(spark: SparkSession, options: Options) -> int:

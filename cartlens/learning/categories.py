@@ -53,7 +53,7 @@ def _pooled(moments: DataFrame) -> dict[int, Row]:
     """Per fold, each feature's `means` overall and `variances` within all of its categories."""
     means, variances = [], []
     for index in range(_FEATURE_COUNT):
-        count, total, squares = (F.col("sums")[power * _FEATURE_COUNT + index] for power in range(3))
+        count, total, squares = (F.col("sums")[n * _FEATURE_COUNT + index] for n in range(3))
         scatter = F.sum(squares - total * total / F.greatest(count, F.lit(1)))
         freedom = F.sum(F.greatest(count - 1, F.lit(0)))
         means.append(F.sum(total) / F.greatest(F.sum(count), F.lit(1)))

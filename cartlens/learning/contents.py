@@ -24,7 +24,8 @@ def with_parcels(merged_orders: DataFrame, items: DataFrame, products: DataFrame
     it stands in its order. An order without lines has one row, with nulls.
     """
     lines = items.where("order_id IS NOT NULL")
-    by_order, by_product = measure_keys({"order_id": [lines], "product_id": [lines]}, with_nulls=True)
+    keys = {"order_id": [lines], "product_id": [lines]}
+    by_order, by_product = measure_keys(keys, with_nulls=True)
     listings = products.select("product_id", "product_category_name", "product_weight_g")
     listed = by_product.join(by_order.thin_out(lines), merge_by_key(listings, "product_id"), "left")
     parcel = ["order_id", "seller_id", "product_category_name"]

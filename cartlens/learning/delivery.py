@@ -42,7 +42,7 @@ def describe_purchases(
     products: DataFrame,
     geolocation: DataFrame,
 ) -> DataFrame:
-    """Each order's parcels, with what is known at purchase. No order is lost for lack of a match."""
+    """Each order's parcels, with what is known at purchase. None is lost for lack of a match."""
     centroids = snapshot(zip_centroids(geolocation))
     destinations = locate(customers, "customer", centroids)
     origins = locate(sellers, "seller", centroids)

@@ -1,8 +1,8 @@
 """Forecasts of each category's weekly sales.
 
 A forecast is the median of the category's recent weeks, which a mispriced line cannot move, grown
-at the whole market's recent rate. How many weeks count as recent, for the level and for the rate, is
-chosen by backtests, from a single week up to the whole history.
+at the whole market's recent rate. How many weeks count as recent, for the level and for the rate,
+is chosen by backtests, from a single week up to the whole history.
 """
 
 from __future__ import annotations
@@ -80,7 +80,8 @@ def forecast_category_sales(
         .fillna(0)
     )
     # The calendar bounds these totals.
-    market = dict(weeks.where("week <= 0").groupBy("week").agg(F.round(F.sum("value"), 2)).collect())
+    totals = weeks.where("week <= 0").groupBy("week").agg(F.round(F.sum("value"), 2))
+    market = dict(sorted(totals.collect()))
     spans = _doublings(1, len(market))
     origins = [-back for back in _doublings(horizon, len(market) // 2)]
     rates = {origin: [_market_growth(market, origin, span) for span in spans] for origin in origins}

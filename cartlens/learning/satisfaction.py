@@ -109,7 +109,8 @@ def late_delivery_effect(purchases: DataFrame, reviews: DataFrame, sweeps: int =
         ).where("late IS NOT NULL")
     )
     by_order = KeyLayout.measure("order_id", parcels)
-    scored = by_order.join(by_order.with_totals(parcels, parcels=F.count("*")), order_scores(reviews))
+    counted = by_order.with_totals(parcels, parcels=F.count("*"))
+    scored = by_order.join(counted, order_scores(reviews))
     rows = snapshot(scored.withColumn("share", 1 / F.col("parcels")))
     layouts = measure_keys({"conditions": [rows], "shop": [rows]})
 

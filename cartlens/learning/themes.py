@@ -26,7 +26,7 @@ _FIRST_SIZES = range(1, 9)
 
 @dataclass(frozen=True)
 class Themes:
-    """Per theme: how many `texts` and `words` it has, and by `term` how many texts use it (`uses`)."""
+    """Per theme: its number of `texts` and `words`, and how many of its texts use each `term`."""
 
     uses: DataFrame
     texts: np.ndarray
@@ -93,19 +93,21 @@ def _expected_counts(words: DataFrame, themes: Themes, rivals: list[slice]) -> D
                 likelihood[:, model] = np.logaddexp.reduce(scores[:, model], axis=1, keepdims=True)
             weights = np.exp(scores - likelihood)
             found = pc.dictionary_encode(evidence.flatten().field("term"))
-            rows, places = pc.list_parent_indices(evidence).to_numpy(), found.indices.to_numpy()
+            terms, places = found.dictionary, found.indices.to_numpy()
+            rows = pc.list_parent_indices(evidence).to_numpy()
             uses = np.transpose([np.bincount(places, theme[rows]) for theme in weights.T])
             totals = [amounts.sum(axis=0) for amounts in (weights, uses, weights * likelihood)]
             yield pa.record_batch(
                 {
-                    "term": pa.concat_arrays([pa.nulls(3, found.dictionary.type), found.dictionary]),
+                    "term": pa.concat_arrays([pa.nulls(len(totals), terms.type), terms]),
                     "total": ["texts", "words", "likelihood", *[None] * len(uses)],
                     "uses": pa.array([*totals, *uses], pa.list_(pa.float64())),
                 }
             )
 
     sums = F.expr(f"array({', '.join(f'sum(uses[{theme}])' for theme in range(width))})")
-    parts = themes.evidence(words).mapInArrow(add_up, "term string, total string, uses array<double>")
+    schema = "term string, total string, uses array<double>"
+    parts = themes.evidence(words).mapInArrow(add_up, schema)
     return parts.groupBy("term", "total").agg(sums.alias("uses"))
 
 
@@ -155,7 +157,8 @@ def find_themes(words: DataFrame, steps: int = 10) -> Themes:
     )
     sizes = _FIRST_SIZES
     while neutral.vocabulary_size:
-        leaders = [row.term for row in first_n(leading, [F.desc("count"), "term"], sizes[-1]).collect()]
+        commonest = first_n(leading, [F.desc("count"), "term"], sizes[-1])
+        leaders = [row.term for row in commonest.collect()]
         themes = _best_model(words, neutral, leaders, sizes, steps)
         if len(themes.texts) < sizes[-1]:
             break

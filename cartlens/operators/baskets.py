@@ -89,7 +89,7 @@ def _pairs_by_companions(members: DataFrame) -> DataFrame:
 
 
 def _basket_pairs(crowded: DataFrame) -> DataFrame:
-    """Each `first` and `second` basket of the items that meet fewer others there than in `reach`."""
+    """Each `first` and `second` basket of the items that meet fewer than `reach` others there."""
     sides = (crowded.withColumnRenamed("basket", side) for side in _BASKET_PAIR)
     pairs = snapshot(block_join(*sides, ["item", "reach"]).where("first < second"))
     cheaper = (

@@ -182,18 +182,20 @@ class KeyLayout:
         on_right = frozenset().union(*self.hot[1:] if splits_right else ())
         if not on_left | on_right:
             return left, right, [self.key]
-        key, salts = F.col(self.key), min(_SALTS_PER_TASK * _task_count(left.sparkSession), _MOST_SALTS)
+        key = F.col(self.key)
+        salts = min(_SALTS_PER_TASK * _task_count(left.sparkSession), _MOST_SALTS)
 
         def is_in(values: frozenset) -> Column:
-            return F.coalesce(key.isin(*values - {None}), F.lit(False)) | (key.isNull() & (None in values))
+            return F.when(key.isNull(), None in values).otherwise(key.isin(*values - {None}))
 
         on_both = F.when(is_in(on_left & on_right), math.isqrt(salts))
-        rows, columns = (on_both.when(is_in(hot), salts).otherwise(1) for hot in (on_left, on_right))
+        rows, columns = (on_both.when(is_in(x), salts).otherwise(1) for x in (on_left, on_right))
         own = F.col("_salt")
         across = F.sequence(own * columns, (own + 1) * columns - 1)
         down = F.sequence(own, rows * columns - 1, columns)
+        right = right.where(key.isNotNull())
         left = left.withColumn("_salt", _own_salt(left, self.key, rows))
-        right = right.where(key.isNotNull()).withColumn("_salt", _own_salt(right, self.key, columns))
+        right = right.withColumn("_salt", _own_salt(right, self.key, columns))
         return (
             left.withColumn("_salt", F.explode(across)),
             right.withColumn("_salt", F.explode(down)),
@@ -236,13 +238,13 @@ def rows_without_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
 
 
 def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join of distinct rows whose keys may have many rows on both sides. It reads both twice.
+    """An inner join of distinct rows, each side read twice, whose keys may be large on both sides.
 
     Adaptive execution goes by the size of a join's input, so it would leave all the pairs of such a
     key to one task. Here they are cut into blocks, which are dealt over all tasks.
     """
     sides = ["_left", "_right"]
-    marked = union_all(df.select(*keys, F.lit(1).alias(side)) for df, side in zip((left, right), sides))
+    marked = union_all(df.select(*keys, F.lit(1).alias(x)) for df, x in zip((left, right), sides))
     blocks = [F.ceil(F.count(side) / _BLOCK_ROWS).alias(side) for side in sides]
     grids = snapshot(marked.groupBy(*keys).agg(*blocks).where("_left * _right > 1"))
     if grids.isEmpty():

@@ -27,7 +27,8 @@ def open_line_facts(spark: SparkSession, source: str, target: str) -> Partitione
     if not table.exists():
         exported, *others, category_names = read_raw(spark, source, *SALES_SOURCES)
         layouts = by_order, _ = measure_sales_keys(exported, *others)
-        table.create(order_line_facts(by_order.distinct(exported), *others, category_names, layouts))
+        distinct = by_order.distinct(exported)
+        table.create(order_line_facts(distinct, *others, category_names, layouts))
     return table
 
 

@@ -47,7 +47,7 @@ def merge_updates(table: PartitionedTable, updates: DataFrame) -> DataFrame:
     months = table.locate(incoming, incoming)
     stored = table.read().where(is_any_of(_MONTH, months))
     by_order = KeyLayout.measure("order_id", stored, with_nulls=True)
-    touched, untouched = (by_order.join(stored, incoming, how) for how in ("left_semi", "left_anti"))
+    touched, untouched = (by_order.join(stored, incoming, how) for how in ("semi", "anti"))
     changes = snapshot(winning_updates(touched.unionByName(incoming)))
     table.replace(months, untouched.unionByName(changes))
     return changes

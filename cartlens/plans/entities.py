@@ -70,8 +70,13 @@ def with_category(
     return joined.withColumn("category", or_unknown("category"))
 
 
-def with_customer_state(orders: DataFrame, customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
-    """Add each order's `customer_state` as written, or 'N/A'. Hot ids of `raw_orders` are salted."""
+def with_customer_state(
+    orders: DataFrame, customers: DataFrame, raw_orders: DataFrame
+) -> DataFrame:
+    """Add each order's `customer_state` as written, or 'N/A'.
+
+    Hot customers are looked for in the `raw_orders` that the orders stem from, and salted.
+    """
     states = merge_by_key(customers.select("customer_id", "customer_state"), "customer_id")
     joined = salted_join(orders, states, "customer_id", "left", raw_orders)
     return joined.withColumn("customer_state", or_unknown("customer_state"))
@@ -79,7 +84,8 @@ def with_customer_state(orders: DataFrame, customers: DataFrame, raw_orders: Dat
 
 def with_buyer(orders: DataFrame, customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Add the person behind each order, `customer_unique_id`. Orders without one drop out."""
-    people = merge_by_key(customers.select("customer_id", "customer_unique_id").dropna(), "customer_id")
+    records = customers.select("customer_id", "customer_unique_id").dropna()
+    people = merge_by_key(records, "customer_id")
     return salted_join(orders, people, "customer_id", scan=raw_orders)
 
 

@@ -82,7 +82,7 @@ def delivery_survival(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Medians of delivered orders flatter recent months, whose slow orders are still on their way.
     Here an order that has not arrived by the latest purchase day counts as waiting for as long as
-    it has been, and `delivered_share` is the Kaplan-Meier estimate. Negative durations are left out.
+    it has been. `delivered_share` is the Kaplan-Meier estimate. Negative durations are left out.
     """
     spans = with_customer_state(_open_spans(orders), customers, orders)
     counts = snapshot(spans.groupBy("customer_state", "opened", "closed").count())
@@ -90,7 +90,8 @@ def delivery_survival(orders: DataFrame, customers: DataFrame) -> DataFrame:
     delivered, waiting = F.col("delivered_orders"), F.col("waiting_orders")
     group = ["month_end_date", "customer_state"]
     in_order = Window.partitionBy(*group).orderBy("elapsed_days")
-    at_risk = F.sum(delivered + waiting).over(Window.partitionBy(*group).orderBy(F.desc("elapsed_days")))
+    longest_first = Window.partitionBy(*group).orderBy(F.desc("elapsed_days"))
+    at_risk = F.sum(delivered + waiting).over(longest_first)
     still_waiting = F.product(1 - delivered / F.col("orders_at_risk")).over(in_order)
     return (
         counts.withColumn("cutoff", counts.agg(F.max("opened")).scalar())

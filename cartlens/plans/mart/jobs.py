@@ -126,7 +126,8 @@ def review_facts(spark: SparkSession, source: str) -> DataFrame:
 
 def facts_and_customers(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, KeyLayout]:
     """What the mart's summaries start from: review fact, staged customers and their layout."""
-    orders, reviews, customers = read_raw(spark, source, "market_orders", "order_reviews", "customers")
+    tables = "market_orders", "order_reviews", "customers"
+    orders, reviews, customers = read_raw(spark, source, *tables)
     keys = {"order_id": [orders, reviews], "customer_id": [orders, customers]}
     by_order, by_customer = measure_keys(keys, with_nulls=True)
     rows = _review_facts(orders, reviews, by_order)
@@ -156,7 +157,9 @@ def publish(spark: SparkSession, target: str, models: Mapping[str, DataFrame]) -
     return dict(zip(models, map_concurrently(spark, publish_model, models)))
 
 
-def _publish_views(spark: SparkSession, source: str, target: str, period: ReportingPeriod) -> Models:
+def _publish_views(
+    spark: SparkSession, source: str, target: str, period: ReportingPeriod
+) -> Models:
     """Publish the staging models, once it is certain that their sources can be read."""
     models = staging_models(spark, source)
     source = source if in_catalog(source) else files.absolute(spark, source)
@@ -166,8 +169,8 @@ def _publish_views(spark: SparkSession, source: str, target: str, period: Report
         return publish(spark, target, models)
     for layer in MART_LAYERS:
         prepare_location(spark, layer_location(target, layer))
-    statements = staging_statements(source)
-    return {name: publish_view(spark, model_path(target, name), statements[name]) for name in models}
+    statements = staging_statements(source).items()
+    return {name: publish_view(spark, model_path(target, name), sql) for name, sql in statements}
 
 
 def evaluate_once(spark: SparkSession, views: Models) -> Models:
@@ -183,11 +186,11 @@ def review_fact_of(models: Models, period: ReportingPeriod) -> DataFrame:
 
 def summaries_of(models: Models) -> Models:
     """The two facts that sum up a review fact."""
-    inputs = models["fct_reviews"], models["stg_customers"]
+    inputs, states = (models["fct_reviews"], models["stg_customers"]), models["dim_states"]
     layout = KeyLayout.measure("customer_id", *inputs, with_nulls=True)
     return {
         "fct_orders_reviews": facts.fct_orders_reviews(*inputs, layout),
-        "fct_state_distribution": facts.fct_state_distribution(*inputs, models["dim_states"], layout),
+        "fct_state_distribution": facts.fct_state_distribution(*inputs, states, layout),
     }
 
 
@@ -229,8 +232,9 @@ def open_mart(spark: SparkSession, target: str) -> Models:
     """The models of a published mart as they are now, without any that have gone missing."""
     if not is_mart(spark, target):
         raise MissingTableError(f"No mart was published to {target}")
-    stored = [model for model in LAYOUT if table_exists(spark, model_path(target, model))]
-    tables = map_concurrently(spark, lambda name: read_table(spark, model_path(target, name)), stored)
+    paths = {model: model_path(target, model) for model in LAYOUT}
+    stored = [model for model, path in paths.items() if table_exists(spark, path)]
+    tables = map_concurrently(spark, lambda model: read_table(spark, paths[model]), stored)
     note = _read_note(spark, target)
     return dict(zip(stored, tables)) | (staging_models(spark, note["source"]) if note else {})
 
@@ -241,14 +245,16 @@ def check_review_mart(
     state_lookup: str | None = None,
     period: ReportingPeriod = ReportingPeriod(),
 ) -> DataFrame:
-    """Run every check on the mart that a source location would give, without publishing anything."""
+    """Run every check on the mart that a source location would give, publishing nothing."""
     models = {"dim_states": read_states(spark, state_lookup or source)}
     models |= evaluate_once(spark, staging_models(spark, source))
     dates = dimensions.dim_dates(spark, period.calendar_start, period.calendar_end)
-    orders = facts.reported_orders(models["stg_orders"], dates, period.first_month, period.last_month)
+    months = period.first_month, period.last_month
+    orders = facts.reported_orders(models["stg_orders"], dates, *months)
     # The satisfaction fact is only checked for rows, and has some if a reported order has a review.
     reviewed = referenced_keys(orders, "order_id", models["stg_reviews"], "order_id")
-    return quality_report(models | {"fct_orders_reviews": reviewed.where("has_parent")}, MART_CHECKS)
+    models["fct_orders_reviews"] = reviewed.where("has_parent")
+    return quality_report(models, MART_CHECKS)
 
 
 def model_inventory(models: Mapping[str, DataFrame]) -> DataFrame:

@@ -14,7 +14,8 @@ from cartlens.sources.tables import sql_name, table_path
 
 
 def _typed(source: str, table: str) -> str:
-    casts = (f"try_cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in RAW_SCHEMAS[table])
+    types = {field.name: field.dataType.simpleString() for field in RAW_SCHEMAS[table]}
+    casts = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in types.items())
     return f"(SELECT {', '.join(casts)} FROM {sql_name(table_path(source, table))})"
 
 
@@ -26,6 +27,7 @@ def _first_per_key(rows: str, key: str, order_by: Sequence[str]) -> str:
 
 def staging_statements(source: str) -> dict[str, str]:
     """Each staging model's query on the raw tables of a source location."""
+    customers, reviews = _typed(source, "customers"), _typed(source, "order_reviews")
     address = ["customer_zip_code_prefix", "customer_city", "customer_state"]
     answer = ["review_score", "review_creation_date", "review_answer_timestamp"]
     score = f"if(review_score RLIKE r'{PADDED_INTEGER}', try_cast(review_score AS bigint), NULL)"
@@ -40,10 +42,10 @@ def staging_statements(source: str) -> dict[str, str]:
         "stg_customers": f"""
             SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city,
                 '{STATE_CODE_PREFIX}' || customer_state AS customer_state
-            FROM {_first_per_key(_typed(source, "customers"), "customer_id, customer_unique_id", address)}""",
+            FROM {_first_per_key(customers, "customer_id, customer_unique_id", address)}""",
         "stg_reviews": f"""
             SELECT review_id, order_id, {score} AS review_score,
                 CASE {score} {wordings} ELSE '{NO_REVIEW}' END AS review_score_desc,
                 review_creation_date, review_answer_timestamp
-            FROM {_first_per_key(_typed(source, "order_reviews"), "review_id, order_id", answer)}""",
+            FROM {_first_per_key(reviews, "review_id, order_id", answer)}""",
     }

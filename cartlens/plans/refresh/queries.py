@@ -12,7 +12,13 @@ from cartlens.plans.refresh.jobs import refresh_all
 from cartlens.sources.landing import stage_tables
 from cartlens.sources.schemas import EXPORT_SCHEMAS
 from cartlens.sources.scratch import scratch_path
-from cartlens.sources.tables import CATALOG, layer_location, prepare_location, read_table, write_table
+from cartlens.sources.tables import (
+    CATALOG,
+    layer_location,
+    prepare_location,
+    read_table,
+    write_table,
+)
 
 
 def full_refresh(spark: SparkSession, source: str) -> DataFrame:

@@ -127,15 +127,16 @@ def sales_change_drivers(
     month = "month_end_date"
 
     def sales(period: Column, when: str) -> Column:
-        figures = {side: F.when(F.lit(side == when), F.col("sold")) for side in ("now", "before")}
-        return F.struct(period.alias(month), *[value.alias(side) for side, value in figures.items()])
+        figures = [F.when(F.lit(x == when), F.col("sold")).alias(x) for x in ("now", "before")]
+        return F.struct(period.alias(month), *figures)
 
     sold = F.struct(
         F.count("*").alias("units"),
         F.sum(cents_or_zero("price")).alias("revenue"),
         F.sum(cents_or_zero("freight_value")).alias("freight"),
     )
-    both_months = F.array(sales(F.col(month), "now"), sales(month_end(F.date_add(month, 1)), "before"))
+    next_month = month_end(F.date_add(month, 1))
+    both_months = F.array(sales(F.col(month), "now"), sales(next_month, "before"))
     now, before = F.col("now"), F.col("before")
     at_earlier_price = (now.units - before.units).cast("decimal(12, 0)") * before.revenue
     volume = rounded_quotient(at_earlier_price, before.units).cast("long")

@@ -83,13 +83,14 @@ class PartitionedTable:
     def locate(self, keys: DataFrame, arriving: DataFrame) -> set[date | None]:
         """The partitions that may hold some keys, and those that their `arriving` rows belong in.
 
-        No partition is read. The arriving rows are indexed now, ahead of their write, since an entry
-        too many is harmless after a stop and a missing one is not.
+        No partition is read. The arriving rows are indexed now, ahead of their write, since an
+        entry too many is harmless after a stop and a missing one is not.
         """
         buckets = [row[0] for row in keys.select(self._bucket()).distinct().collect()]
         entries = self._index_entries(arriving)
         index = self.spark.read.schema(entries.schema).parquet(self._index)
-        known = snapshot(index.where(F.col("bucket").isin(buckets)).join(keys, self.key, "left_semi"))
+        nearby = index.where(F.col("bucket").isin(buckets))
+        known = snapshot(nearby.join(keys, self.key, "left_semi"))
         self._add_to_index(entries.subtract(known))
         return distinct_dates(known.union(entries), self.partition_by)
 

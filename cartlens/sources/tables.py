@@ -48,7 +48,7 @@ def layer_location(target: str, layer: str) -> str:
 
 
 def prepare_location(spark: SparkSession, location: str, storage: str | None = None) -> None:
-    """Create a catalog schema unless it exists, optionally with its files in the folder `storage`."""
+    """Create a catalog schema unless it exists, optionally with its files in `storage`."""
     if in_catalog(location):
         place = f" LOCATION {storage!r}" if storage else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(location.removeprefix(CATALOG))}{place}")

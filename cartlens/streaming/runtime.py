@@ -167,7 +167,7 @@ class StreamTarget:
             return writer.start(checkpointLocation=self._checkpoint_path(name))
 
     def _versions(self, table: str) -> list[tuple[int, str]]:
-        """The number and folder of both versions of a replaced table, the older first; 0 if absent."""
+        """The number, or 0, and the folder of both versions of a table; the older comes first."""
         folders = [f"{self.path(table)}/{name}" for name in ("version_a", "version_b")]
         return sorted((files.read_note(self.spark, f"{x}/_number.json") or 0, x) for x in folders)
 

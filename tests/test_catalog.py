@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 
 from cartlens.cli import main
 from cartlens.plans.mart import jobs
@@ -19,7 +18,7 @@ LAYOUT = jobs.LAYOUT | dict.fromkeys(["order_line_facts", "sales_analysis"], ("s
 DEFINED_MODELS = LAYOUT.keys() - {"dim_dates"}
 
 
-def test_another_session_finds_views_that_follow_their_sources_and_tables_that_do_not(spark, awkward):
+def test_another_session_finds_views_that_follow_their_sources_and_stored_tables(spark, awkward):
     prepare_location(spark, "catalog:shop")
     for name in WAREHOUSE_SOURCES:
         write_table(read_raw_table(spark, awkward, name), f"shop.{name}", format="orc")
@@ -43,7 +42,8 @@ def test_another_session_finds_views_that_follow_their_sources_and_tables_that_d
 
 
 def test_the_data_dictionary_describes_every_column(spark, awkward):
-    names = {"date32[day]": "date", "int32": "int", "int64": "bigint", "timestamp[us]": "timestamp_ntz"}
+    names = {"date32[day]": "date", "timestamp[us]": "timestamp_ntz"}
+    names |= {"int32": "int", "int64": "bigint"}
     expected = []
     for model in DEFINED_MODELS:
         table, (layer, kind) = defined(awkward, model), LAYOUT[model]
@@ -52,8 +52,8 @@ def test_the_data_dictionary_describes_every_column(spark, awkward):
             expected.append((layer, model, kind, name, position, *figures))
     dictionary = warehouse_catalog(spark, awkward)
     assert rows_of(dictionary.where("model != 'dim_dates'")) == sorted(expected)
-    calendar = rows_of(dictionary.where("model = 'dim_dates'"), "data_type", "row_count", "null_values")
-    assert Counter(calendar) == {("date", 973, 0): 21, ("bigint", 973, 0): 11, ("string", 973, 0): 6}
+    calendar = Counter(row[5:] for row in rows_of(dictionary.where("model = 'dim_dates'")))
+    assert calendar == {("date", 973, 0): 21, ("bigint", 973, 0): 11, ("string", 973, 0): 6}
 
 
 def test_the_audit_counts_the_rows_that_updates_have_left_behind(scattered, awkward, tmp_path):
@@ -64,6 +64,7 @@ def test_the_audit_counts_the_rows_that_updates_have_left_behind(scattered, awkw
         compared = [x for x in defined(awkward, fact).column_names if x != "median_delivery_days"]
         stored, fresh = (Counter(rows_of(defined(x, fact), *compared)) for x in (awkward, current))
         for kind, rows in {"missing_rows": fresh - stored, "stale_rows": stored - fresh}.items():
-            expected.append((f"{fact}.all.{kind}", "warn", rows.total(), "warn" if rows else "pass"))
+            status = "warn" if rows else "pass"
+            expected.append((f"{fact}.all.{kind}", "warn", rows.total(), status))
     assert any(failures for _, _, failures, _ in expected[17:])
     assert rows_of(published_mart_audit(scattered, awkward)) == sorted(expected)

@@ -39,7 +39,7 @@ def test_the_mart_can_cover_another_period(spark, tmp_path):
     assert rows_of(stored, "month_end_date") == [(day("2020-02-29"),)]
 
 
-def test_a_refresh_of_another_period_passes_its_check_until_a_fact_is_emptied(spark, small, tmp_path):
+def test_another_period_passes_its_check_until_a_fact_is_emptied(spark, small, tmp_path):
     records = {
         "market_orders": "o,c,delivered,2020-02-29 10:00:00,,,,",
         "order_reviews": "r,o,5,,,,",

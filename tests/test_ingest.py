@@ -173,7 +173,8 @@ def test_a_failed_table_is_retried_without_reloading_the_others(spark, tmp_path)
 @pytest.mark.parametrize("is_bundled", [True, False])
 def test_a_file_with_swapped_columns_fails_its_own_table_only(spark, tmp_path, is_bundled):
     def load(name, *seller_files):
-        rows = landed("sellers", *seller_files) + landed("category_names", f"{CATEGORIES}\n{name},x")
+        rows = landed("sellers", *seller_files)
+        rows += landed("category_names", f"{CATEGORIES}\n{name},x")
         if is_bundled:
             stage_landing_files(raw(spark, "landing_files", rows), f"{tmp_path}/{name}")
         for row in [] if is_bundled else rows:

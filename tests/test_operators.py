@@ -181,7 +181,7 @@ def test_basket_operators_with_large_overlapping_baskets(scattered):
 def test_the_pairs_of_one_key_are_dealt_over_all_tasks(spark):
     rows = spark.range(2100).selectExpr("IF(id < 2000, -1, id % 50) AS key", "id")
     pairs = block_join(rows.toDF("key", "one"), rows.toDF("key", "other"), ["key"])
-    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.col("one") * F.col("other")))
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(one * other)"))
     _, sizes, products = zip(*tasks.collect())
     assert sum(sizes) == 2000**2 + 50 * 4 > 4 * max(sizes)
     assert sum(products) == sum(range(2000)) ** 2 + sum((4050 + 2 * n) ** 2 for n in range(50))

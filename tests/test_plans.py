@@ -140,7 +140,8 @@ def test_no_task_gets_a_fifth_of_the_rows_for_a_hot_or_null_key(probing, skewed,
 
 
 def test_the_best_sellers_are_no_hot_key_among_the_offers(probing):
-    history = probing.range(20_000).selectExpr("string(id) customer_unique_id", "string(id % 500) product_id")
+    purchase = "string(id) AS customer_unique_id", "string(id % 500) AS product_id"
+    history = probing.range(20_000).selectExpr(*purchase)
     with measured_work(probing) as work:
         assert len(recommend_products(history).toArrow()) == 200_000
     assert busiest_task_share(work, fewest_rows=5000) < 0.2

@@ -142,7 +142,8 @@ def test_answers_match_for_thirty_days_even_if_they_arrive_first(target, tmp_pat
 def test_the_answers_of_a_hot_order_are_spread_and_all_matched(spark, tmp_path):
     target, numbers = StreamTarget(spark, f"{tmp_path}/target"), range(9000)
     orders_of = ["0" if n % 3 == 0 else str(n % 200) for n in numbers]
-    arrive(tmp_path, "order_reviews", [review(str(n), orders_of[n], "4", "2018-08-11") for n in numbers])
+    answers = [review(str(n), orders_of[n], "4", "2018-08-11") for n in numbers]
+    arrive(tmp_path, "order_reviews", answers)
     deliveries = [update(n, "2018-08-10", order(str(n), None, "2018-08-10")) for n in range(200)]
     arrive(tmp_path, "order_updates", deliveries)
     (query,) = jobs.delivery_reviews(target, str(tmp_path))
@@ -153,7 +154,7 @@ def test_the_answers_of_a_hot_order_are_spread_and_all_matched(spark, tmp_path):
     assert busiest_task_share(work, fewest_rows=5000) < 0.2
 
 
-def test_a_live_table_stays_readable_while_its_next_version_is_written(target, tmp_path, monkeypatch):
+def test_a_table_stays_readable_while_its_next_version_is_written(target, tmp_path, monkeypatch):
     seen, write_table = [], runtime.write_table
 
     def write_in_two_steps(rows, path):

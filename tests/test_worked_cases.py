@@ -113,7 +113,10 @@ def test_a_rating_counts_after_its_answer_and_is_recent_for_exactly_90_days(spar
         spark,
         market_orders=[order(time, time) for time in times],
         order_items=[line(name) for name in ("rated", *times)],
-        order_reviews=[review("r", "rated", "1", times[0]), review("s", "rated", "4", "2018-03-01")],
+        order_reviews=[
+            review("first", "rated", "1", times[0]),
+            review("second", "rated", "4", "2018-03-01"),
+        ],
     )
     figures = [row[3:] for row in rows_of(sellers.seller_rating_at_purchase(*inputs))]
     assert figures == [(0, None, None), (2, 2.5, 2.5), (2, 2.5, 4.0)]
@@ -137,7 +140,8 @@ def test_an_order_is_open_until_its_delivery_day_and_overdue_after_its_promised_
 
 
 def test_waiting_orders_stay_at_risk_until_the_latest_purchase_day(spark):
-    result = delivery.delivery_survival(*tables(spark, market_orders=WAITING, customers=people("c")))
+    inputs = tables(spark, market_orders=WAITING, customers=people("c"))
+    result = delivery.delivery_survival(*inputs)
     assert rows_of(result) == [
         (JANUARY, "AA", 0, 4, 1, 1, 0.25),
         (JANUARY, "AA", 2, 2, 0, 1, 0.25),
@@ -233,7 +237,8 @@ def test_a_handover_exactly_at_the_latest_limit_leaves_the_delay_to_the_carrier(
 def test_the_safe_promise_is_kept_by_exactly_nineteen_of_twenty_orders(spark):
     orders = [order(str(n), "2017-12-31", f"2018-01-{n:02}", "2018-01-15") for n in range(1, 21)]
     inputs = tables(spark, market_orders=orders, customers=people("c"))
-    assert rows_of(lateness.delivery_promise_accuracy(*inputs)) == [("AA", 20, 15.0, 10.5, 0.25, 19)]
+    result = lateness.delivery_promise_accuracy(*inputs)
+    assert rows_of(result) == [("AA", 20, 15.0, 10.5, 0.25, 19)]
 
 
 def test_a_buyer_returns_within_exactly_180_days(spark):
