@@ -25,6 +25,7 @@ from cartlens.llm.texts import Texts, hash_lists, records, text_function
 from cartlens.llm.token_groups import TokenGroupMatrix
 from cartlens.operators.graph import connected_components
 from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import salted_join
 
 # To prove a document alone, this many times the shingles that it may lack in a partner are counted.
 _WITNESS_MARGIN = 1.4
@@ -177,11 +178,11 @@ class JaccardJoin:
             .withColumn("class_key", F.monotonically_increasing_id())
         )
         sizes = rows.drop("shingles")
-        membership = skew_join(
+        membership = salted_join(
             sizes.where(is_open), classes.select("digest", "class_id"), "digest"
         ).unionByName(sizes.where(~is_open).withColumn("class_id", F.col("doc_id")))
         sets = store(_token_sets(classes, percent))
-        return cls(membership.drop("digest"), sets, percent, group_size)
+        return cls(store(membership.drop("digest")), sets, percent, group_size)
 
     def _matrix(self, sets: DataFrame, family: Column, is_connected: Column) -> TokenGroupMatrix:
         family = F.struct(family.alias("id"), is_connected.alias("is_connected"))
@@ -214,9 +215,9 @@ class JaccardJoin:
 
     def _links_across(self, sets: DataFrame, roots: DataFrame) -> DataFrame:
         """Links that join the components of `sets`. A large component is a family of its own."""
-        sets = _with_component(sets, roots).withColumn("class_id", F.col("component_id"))
+        sets = store(_with_component(sets, roots).withColumn("class_id", F.col("component_id")))
         large = sets.groupBy("class_id").count().where(F.col("count") > self.group_size)
-        sets = store(skew_join(sets, large, "class_id", "left"))
+        sets = salted_join(sets, store(large), "class_id", "left")
         is_large = F.col("count").isNotNull()
         family = F.when(is_large, F.col("class_id")).otherwise(F.col("family"))
         matrix = self._matrix(sets, family, is_large)
@@ -224,7 +225,7 @@ class JaccardJoin:
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = look_up(rows, F.col("class_id"), roots, "component_id")
+    rooted = salted_join(rows, roots.toDF("class_id", "component_id"), "class_id", "left")
     return rooted.withColumn("component_id", F.coalesce("component_id", "class_id"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.frames import look_up, store, unused_name, word_count
+from cartlens.operators.layout import broadcast_if_small
 from cartlens.operators.running import cumulative_ranking
 
 # Adds `weight` to a table of `source` and `source_size`.
@@ -156,8 +157,9 @@ def _with_cuts(sized: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFram
     """Add the last priority that is rounded up, placed to bring each source nearest its target."""
     size = F.col("size")
     rate = _rate(size, F.col("multiplier"), recipe)
+    multipliers = broadcast_if_small(sources.select("source", "multiplier"))
     queues = (
-        look_up(sized, F.col("source"), sources.select("source", "multiplier"), "multiplier")
+        look_up(sized, F.col("source"), multipliers, "multiplier")
         .groupBy("source", _priority(rate, F.col("draw")).alias("priority"))
         .agg(F.sum(size).alias("words"), F.sum(size * F.floor(rate)).alias("sure"))
         .withColumn("place", F.when(F.col("priority").isNotNull(), F.struct("priority", "words")))
@@ -196,7 +198,7 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     targets = _targets(store(recipe.weights(sizes)), recipe)
     sources = _with_cuts(sized, _solve_dual(cells, targets, recipe), recipe)
     settings = F.struct("source_size", "target", "multiplier", "cut")
-    return store(sources.select("source", settings.alias("plan")))
+    return broadcast_if_small(store(sources.select("source", settings.alias("plan"))))
 
 
 def _copies(size: Column, draw: Column, plan: Column, recipe: Recipe) -> Column:

@@ -29,6 +29,7 @@ from cartlens.llm.texts import (
     segment_sums,
     text_function,
 )
+from cartlens.operators.layout import broadcast_if_small
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
@@ -173,7 +174,7 @@ def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     of junk moves them. The row with a null `lang` holds the character shares of the whole corpus.
     """
     docs = docs.select("lang", "text")
-    common = store(_common_words(docs, rules))
+    common = broadcast_if_small(store(_common_words(docs, rules)))
     profile = text_function(_profiles, _PROFILE)("text", "lang", "common")
     bins = {"characters": len(CHARACTER_CLASSES), "words": rules.common_words + 1}
 
@@ -264,7 +265,7 @@ def _with_verdict(
         state.character_distance.alias("character_distance"),
         state.word_distance.alias("word_distance"),
     )
-    judged = look_up(docs, F.col("lang"), by_language, name)
+    judged = look_up(docs, F.col("lang"), broadcast_if_small(by_language), name)
     for step in (measured, compared, verdict):
         # As above: each step is computed once, however often the next one refers to it.
         judged = judged.withColumn(name, F.explode(F.array(step)))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.frames import store, whole_text
-from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import salted_join
 
 
 @dataclass(frozen=True)
@@ -154,7 +154,7 @@ def scan_secrets(
     finding = F.struct("start", "place", "end", *details)
     in_order = F.transform(F.sort_array(F.collect_list(finding)), lambda x: x.dropFields("place"))
     findings = (
-        skew_join(candidates, ownership(candidates), "fingerprint")
+        salted_join(candidates, ownership(candidates), "fingerprint")
         .withColumn("verdict", verdict)
         .where(is_certain | (F.col("verdict") == "live"))
         .groupBy("row")

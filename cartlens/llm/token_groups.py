@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cartlens.llm.frames import store
 from cartlens.llm.texts import owners
 from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import broadcast_if_small
 
 # A set with more tokens than this takes up several places in its group.
 _TOKENS_PER_PLACE = 512
@@ -115,8 +116,9 @@ class TokenGroupMatrix:
         """
         places = F.sum(F.ceil(F.size("tokens") / _TOKENS_PER_PLACE))
         parts = sets.groupBy("family").agg(F.ceil(places / group_size).alias("parts"))
+        split_families = broadcast_if_small(store(parts.where("parts > 1")))
         members = (
-            skew_join(sets, store(parts.where("parts > 1")), "family", "left")
+            skew_join(sets, split_families, "family", "left")
             .fillna(1, ["parts"])
             .withColumn("part", F.pmod(F.xxhash64("class_key"), "parts"))
         )

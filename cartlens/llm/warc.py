@@ -29,7 +29,7 @@ from cartlens.llm.warc_records import (
     parse_message,
     unpack_records,
 )
-from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import broadcast_if_small, salted_join
 from cartlens.sources import files
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -75,7 +75,8 @@ def _records(pages: DataFrame, captured_at: Column | None, min_revisit_bytes: in
         .drop("copies")
     )
     original = F.when(F.col("original") != identity, F.col("original"))
-    return look_up(rows, F.col("digest"), originals, "original").withColumn("original", original)
+    marked = look_up(rows, F.col("digest"), broadcast_if_small(originals), "original")
+    return marked.withColumn("original", original)
 
 
 def _header_safe(url: str) -> str:
@@ -242,7 +243,7 @@ def capture_index(captures: DataFrame) -> DataFrame:
         .agg(F.min("position").alias("first"), F.count("*").alias("n_captures"))
         .where("n_captures > 1")
     )
-    return skew_join(ordered, store(histories), "url_key", "left").select(
+    return salted_join(ordered, store(histories), "url_key", "left").select(
         *ordered.columns,
         (F.zeroifnull(F.col("position") - F.col("first")) + 1).alias("capture_number"),
         F.coalesce("n_captures", F.lit(1)).alias("n_captures"),

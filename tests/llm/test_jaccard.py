@@ -11,6 +11,7 @@ import pytest
 from cartlens.llm.jaccard import JaccardJoin, remove_near_duplicates
 from cartlens.llm.queries import near_duplicate_components
 from cartlens.llm.token_groups import TokenGroupMatrix, qualifying_queries
+from cartlens.session import HOT_KEY_ROWS
 from tests.llm.corpus import (
     ascii_lower,
     defined,
@@ -21,7 +22,13 @@ from tests.llm.corpus import (
     table,
     words_of,
 )
-from tests.support import assert_same_table, losing_executors, rows_of
+from tests.support import (
+    assert_same_table,
+    busiest_task_share,
+    losing_executors,
+    measured_work,
+    rows_of,
+)
 
 COLUMNS = ["doc_id", "n_shingles", "component_id", "class_id"]
 
@@ -87,6 +94,16 @@ def test_a_flood_of_near_copies_opens_groups_in_proportion_to_its_size(spark, mo
     assert sum(opened) < 2000
 
 
+def test_a_flood_of_exact_copies_is_not_one_tasks_work(scattered):
+    scattered.conf.set(HOT_KEY_ROWS, "500")
+    rows = [(n, "copied" if n % 3 == 1 else f"text {n}") for n in range(6000)]
+    docs = documents(scattered, rows, partitions=8)
+    with measured_work(scattered) as work:
+        components = rows_of(JaccardJoin.of(docs).components(), "doc_id", "component_id")
+    assert components == [(n, 1 if n % 3 == 1 else n) for n in range(6000)]
+    assert busiest_task_share(work, fewest_rows=1500) < 0.2
+
+
 def test_a_group_is_opened_only_if_its_union_allows_a_link():
     bounds, sizes = np.array([74, 75, 75, 60]), np.array([100, 100, 75, 60])
     assert qualifying_queries(bounds, sizes, least=75, percent=75).tolist() == [1, 2, 3]
