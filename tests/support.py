@@ -107,10 +107,10 @@ def update(update_id, changed, state, received=None, deleted=False):
     return {"update_id": update_id, **times, "is_deleted": deleted, **state}
 
 
-def run_sql(location, sql):
-    """Run DuckDB SQL over the raw tables that a location holds."""
+def run_sql(location, sql, tables=RAW_SCHEMAS):
+    """Run DuckDB SQL over those of the tables that a location holds."""
     with duckdb.connect() as database:
-        for name in RAW_SCHEMAS:
+        for name in tables:
             path = Path(location, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
