@@ -22,7 +22,7 @@ from cartlens.sources.scratch import snapshot
 
 _BUYER = "customer_unique_id"
 # How many groups a buyer can be in. Chosen on the purchases before the default cutoff alone.
-HASHES = 8
+HASHES = 16
 # The group that every buyer is in, whose list is the ranking by popularity.
 EVERYONE = 0
 # Every other group starts with this many members who bought nothing, which tames small groups.

@@ -227,11 +227,6 @@ def salted_join(
     return replace(layout, is_even=False).join(rows, lookup, how)
 
 
-def rows_with_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Rows whose key occurs in `other`, however often it does."""
-    return salted_join(df, other.select(key).distinct(), key, "left_semi").select(df.columns)
-
-
 def rows_without_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Rows whose key is null or does not occur in `other`."""
     return salted_join(df, other.select(key).distinct(), key, "left_anti").select(df.columns)

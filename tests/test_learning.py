@@ -355,7 +355,8 @@ def test_recommendations_equal_scoring_every_product(scattered, awkward):
             [history[other] for other in history if group in groups[other]]
             for group in set(groups[buyer]) - {recommendations.EVERYONE}
         ]
-        assert 1 <= len(circles) <= 8 and all(set.intersection(*circle) for circle in circles)
+        assert 1 <= len(circles) <= recommendations.HASHES
+        assert all(set.intersection(*circle) for circle in circles)
 
         def score(product, circles=circles):
             counts = [(sum(product in one for one in circle), len(circle)) for circle in circles]
