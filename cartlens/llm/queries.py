@@ -58,20 +58,20 @@ def near_duplicate_components(spark: SparkSession, location: str) -> DataFrame:
 def secret_spans(spark: SparkSession, location: str) -> DataFrame:
     """Per document, the secrets found by pattern, and `spans` of those and of all live ones.
 
-    A span reads `kind:start:end`. One of kind `live` is added wherever ownership marks a string as
-    a working credential. `base_sha256` is the digest of the spans without those.
+    A span reads `kind:start:end` and covers a whole match. One of kind `live` is added for each
+    value that ownership marks as a working credential. `base_sha256` is the digest without those.
     """
     kinds = [detector.kind for detector in DETECTORS if not detector.tentative]
 
     def spans(kind: str, rank: int) -> Column:
-        field = "verdict" if kind == "live" else "kind"
+        field, start = ("verdict", "value_start") if kind == "live" else ("kind", "start")
         return F.transform(
             F.filter("findings", lambda found: found[field] == kind),
             lambda found: F.struct(
-                found.start.alias("start"),
+                found[start].alias("start"),
                 F.lit(rank).alias("rank"),
                 found.end.alias("end"),
-                F.concat_ws(":", F.lit(kind), found.start, found.end).alias("label"),
+                F.concat_ws(":", F.lit(kind), found[start], found.end).alias("label"),
             ),
         )
 

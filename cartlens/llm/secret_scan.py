@@ -21,7 +21,7 @@ from cartlens.operators.layout import salted_join
 
 @dataclass(frozen=True)
 class Detector:
-    """A pattern whose `group`, which must end the match, is a candidate if it is long enough.
+    """A pattern whose `group`, which must end the match, holds a value of `min_length` or more.
 
     Matches are leftmost and do not overlap. The candidates of a `tentative` detector are too
     unspecific to report unless their ownership marks them as live.
@@ -65,7 +65,8 @@ def _matches(text: Column, detector: Detector) -> Column:
         found = F.struct(
             F.lit(detector.kind).alias("kind"),
             (F.length(gap) + F.length(match)).alias("advance"),
-            F.length(value).alias("length"),
+            F.length(match).alias("length"),
+            F.length(value).alias("value_length"),
             (F.length(value) >= detector.min_length).alias("is_candidate"),
             F.sha2(value, 256).alias("fingerprint"),
             _looks_live(value).alias("looks_live"),
@@ -78,9 +79,9 @@ def _matches(text: Column, detector: Detector) -> Column:
 
 
 def _candidates(scanned: DataFrame, is_certain: Column) -> DataFrame:
-    """The matches with their `start` and `end`. A tentative one yields to a certain one there."""
+    """The matches with their places. A tentative one yields to a certain one of the same value."""
     so_far = Window.partitionBy("row", "kind").orderBy("place")
-    same_span = Window.partitionBy("row", "start", "end")
+    same_span = Window.partitionBy("row", "value_start", "end")
     matches = F.posexplode("matches").alias("place", "match")
     return (
         scanned.select("row", "repository", "owner", matches)
@@ -89,9 +90,10 @@ def _candidates(scanned: DataFrame, is_certain: Column) -> DataFrame:
         .withColumn("end", F.sum("advance").over(so_far))
         .where("is_candidate")
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("value_start", F.col("end") - F.col("value_length"))
         .withColumn("is_covered", F.bool_or(is_certain).over(same_span))
         .where(is_certain | ~F.col("is_covered"))
-        .drop("advance", "length", "is_candidate", "is_covered")
+        .drop("advance", "length", "value_length", "is_candidate", "is_covered")
     )
 
 
@@ -120,8 +122,9 @@ def scan_secrets(
 ) -> DataFrame:
     """One row per input row: `doc_id` and its `findings`, by start and then by detector.
 
-    A finding has its `kind`, its `start` and exclusive `end` in code points, the SHA-256
-    `fingerprint` of the value, `n_repositories`, `n_owners` and a `verdict`:
+    A finding has its `kind`, the `start` and exclusive `end` of its match in code points, and the
+    `value_start` from which on the match is the secret itself. That value has a SHA-256
+    `fingerprint`, `n_repositories`, `n_owners` and a `verdict`:
 
     - `example`: at least `example_owners` owners hold it, in `example_repositories` repositories;
     - `weak`: it is not that widely copied, but does not look generated;
@@ -151,7 +154,7 @@ def scan_secrets(
         .otherwise("shared")
     )
     details = "kind", "fingerprint", repositories, owners, "verdict"
-    finding = F.struct("start", "place", "end", *details)
+    finding = F.struct("start", "place", "value_start", "end", *details)
     in_order = F.transform(F.sort_array(F.collect_list(finding)), lambda x: x.dropFields("place"))
     findings = (
         salted_join(candidates, ownership(candidates), "fingerprint")

@@ -24,7 +24,7 @@ def made_up_key(seed):
 
 def by_pattern(text):
     spans = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, group, shortest)) in enumerate(KINDS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -68,5 +68,9 @@ def test_ownership_separates_examples_from_live_credentials(spark):
 def test_a_string_of_no_known_kind_is_reported_only_with_a_single_owner(spark, location):
     own, copied = "zq_9fK2mX7pL4vB8nR3tY6w", "zq_1aS5dF9gH3jK7lZ2xC4v"
     rows = [(n, f"é {copied} {own * (n == 0)}", "en", f"owner{n}") for n in range(5)]
+    rows.append((9, f'token = "{made_up_key(9)}"'))
     result = secret_spans(spark, location(documents=rows)).where("spans != ''")
-    assert rows_of(result, "doc_id", "spans") == [(0, "live:26:49")]
+    assert rows_of(result, "doc_id", "spans") == [
+        (0, "live:26:49"),
+        (9, "assign:0:49,hex:9:49,live:9:49"),
+    ]
