@@ -83,9 +83,11 @@ class PartitionedTable:
     def locate(self, keys: DataFrame, arriving: DataFrame) -> set[date | None]:
         """The partitions that may hold some keys, and those that their `arriving` rows belong in.
 
-        No partition is read. The arriving rows are indexed now, ahead of their write, since an
-        entry too many is harmless after a stop and a missing one is not.
+        No partition is read, unless the table lacks its index. The arriving rows are indexed now,
+        ahead of their write: after a stop an entry too many is harmless, and a missing one is not.
         """
+        if not files.exists(self.spark, f"{self._index}/_SUCCESS"):
+            self._add_to_index(self._index_entries(self.read()))
         buckets = [row[0] for row in keys.select(self._bucket()).distinct().collect()]
         entries = self._index_entries(arriving)
         index = self.spark.read.schema(entries.schema).parquet(self._index)
@@ -116,9 +118,13 @@ class PartitionedTable:
         staged = write_table(rows.select(schema.names), self._staged_rows)
         emptied = set(partitions) - distinct_dates(staged, self.partition_by)
         folders = [_NULL_PARTITION if day is None else day.isoformat() for day in emptied]
+        folders = [name for name in folders if files.exists(self.spark, self._partition(name))]
         files.write_note(self.spark, self._pending_note, {"emptied": sorted(folders)})
         self._apply_pending(schema)
 
+    def _partition(self, folder: str) -> str:
+        return f"{self.path}/{self.partition_by}={folder}"
+
     def _schema(self) -> StructType:
         stored = files.read_note(self.spark, self._schema_note)
         if stored is None:
@@ -139,5 +145,5 @@ class PartitionedTable:
         )
         no_rows = staged.drop(self.partition_by).limit(0)
         for folder in pending["emptied"]:
-            write_table(no_rows, f"{self.path}/{self.partition_by}={folder}")
+            write_table(no_rows, self._partition(folder))
         files.write_note(self.spark, self._pending_note, None)
