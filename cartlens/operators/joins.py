@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.session import hot_key_rows
@@ -17,6 +17,18 @@ from cartlens.session import hot_key_rows
 _SALTED_KEYS = 10_000
 
 
+def key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that is the same on both sides wherever a join finds them equal.
+
+    Equal numbers of different widths hash differently, so such keys are widened first.
+    """
+    ours, theirs = dict(left.dtypes), dict(right.dtypes)
+    if all(ours.get(key) == theirs.get(key) for key in keys):
+        return F.hash(*keys)
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return F.hash(*[F.col(field.name).cast(field.dataType) for field in common])
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -31,8 +43,8 @@ def skew_join(
     In an outer, semi or anti join only the left side can be split, so give `right` one row per key.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
-    left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
+    hashed = key_hash(left, right, keys)
+    left, right = left.withColumn("_key_hash", hashed), right.withColumn("_key_hash", hashed)
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.operators.cleaning import union_all
-from cartlens.operators.joins import left_join_many, skew_join
+from cartlens.operators.joins import key_hash, left_join_many, skew_join
 from cartlens.session import hot_key_rows
 from cartlens.sources.scratch import snapshot
 
@@ -156,12 +156,14 @@ class KeyLayout:
         """Remove exact copies early, but only if there may be a flood of them."""
         return df if self.is_even else df.distinct()
 
-    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join. A side that was not measured has one row per key."""
+    def join(
+        self, left: DataFrame, right: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """An inner, left, semi or anti join. A side that was not measured has few rows per key."""
         if self.is_even:
-            return left.join(right, self.key, how)
+            return left.join(right, [self.key, *also_on], how)
         left, right, keys = self._salted(left, right, splits_right=how == "inner")
-        return skew_join(left, right, keys, how).drop("_salt")
+        return skew_join(left, right, [*keys, *also_on], how).drop("_salt")
 
     def left_join_many(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """A left join in which either side may hold very many rows of one key."""
@@ -215,16 +217,24 @@ class KeyLayout:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", scan: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    scan: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a table with one row per key, salting the keys that are hot among the rows.
+    """Join rows to a table with few rows per key, salting the keys that are hot among the rows.
 
     That includes null where the join keeps it. If the rows are costly to compute, give the `scan`
-    that they stem from to look in.
+    that they stem from to look in. A list of columns, of any types, is probed by its hash.
     """
     probed = rows if scan is None else scan
+    key, also_on = (on, ()) if isinstance(on, str) else ("_keys", on)
+    if also_on:
+        hashed = key_hash(rows, lookup, also_on)
+        rows, lookup, probed = (df.withColumn(key, hashed) for df in (rows, lookup, probed))
     layout = KeyLayout.measure(key, probed, with_nulls=how in ("left", "left_anti"))
-    return replace(layout, is_even=False).join(rows, lookup, how)
+    return replace(layout, is_even=False).join(rows, lookup, how, also_on).drop("_keys")
 
 
 def rows_without_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
@@ -257,7 +267,12 @@ def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return dealt(left, *sides).join(dealt(right, *sides[::-1]), [*keys, *sides]).drop(*sides)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a table for broadcasting if its rows, written out, are measured as small."""
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a table's rows, written out, are measured as few enough bytes to broadcast."""
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(lookup) if (size or 0) <= _BROADCAST_BYTES else lookup
+    return (size or 0) <= _BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table for broadcasting if it `is_small`."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartlens.learning.recommendations import recommend_products
 from cartlens.operators import quantiles
 from cartlens.operators.joins import left_join_many
-from cartlens.operators.layout import KeyLayout
+from cartlens.operators.layout import KeyLayout, salted_join
 from cartlens.plans.insights import queries as insights
 from cartlens.plans.insights.products import products_bought_together
 from cartlens.plans.mart import jobs as mart
@@ -83,6 +83,22 @@ def test_salting_spreads_exact_copies(probing):
     assert largest_task_share(salted) < 0.2 < 0.3 < largest_task_share(copies.join(lookup, "key"))
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_key_of_several_columns_is_salted(probing, hot_key):
+    keys = ["key", "label"]
+    rows = keyed(probing, hot_key).selectExpr("*", "string(key % 2) AS label")
+    lookup = probing.range(30_000).selectExpr("id AS key", "string(id % 3) AS label", "-id AS r")
+    salted = salted_join(rows, lookup, keys, "left")
+    assert rows_of(salted) == rows_of(rows.join(lookup, keys, "left"))
+    assert largest_task_share(salted) < 0.2
+
+
+@pytest.mark.parametrize("on", ["key", ["key"]])
+def test_equal_keys_of_different_widths_match(probing, on):
+    rows, lookup = probing.range(3).selectExpr("int(id) AS key"), probing.range(3).toDF("key")
+    assert rows_of(salted_join(rows, lookup, on)) == [(0,), (1,), (2,)]
+
+
 def test_a_flood_that_compresses_to_one_tiny_file_is_found_and_spread(probing):
     rows, lookup = snapshot(keyed(probing, "7").coalesce(1)), probing.range(30_000).toDF("key")
     assert largest_task_share(KeyLayout.measure("key", rows).join(rows, lookup)) < 0.2
