@@ -20,6 +20,7 @@ from cartlens.llm.alignment import MATCH, best_alignment
 from cartlens.llm.frames import document_key, store, without_keys
 from cartlens.llm.texts import DIGIT, Texts, Words, hash_lists, owners, records, text_function
 from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import salted_join
 
 # A passage is aligned with an item once this many seeds have hit.
 _HITS_NEEDED = 2
@@ -39,8 +40,9 @@ class LeakRules:
 
     An alignment earns 2 for an equal word and loses 1 for a changed, added or missing one. It is a
     leak from `min_similarity` of the item's full score on: at 0.5 that is half the item verbatim,
-    or all of it with every third word changed. The score of `sure_words` equal words is always
-    enough, and less than that of `fewest_words` only if the item is there verbatim.
+    or all of it with a third of its words changed. The score of `sure_words` equal words is always
+    enough, and less than that of `fewest_words` only if the item is there verbatim. A copy is
+    aligned only if it keeps two seeds, so changing exactly every third word calls for shorter ones.
 
     A seed is rare if at most `max_seed_items` items hold it, and most of its words are in no more
     than `common_word_share` of the items. An item always keeps the rarer half of its seeds. Rarity
@@ -89,7 +91,7 @@ def _rare_seeds(items: DataFrame, rules: LeakRules) -> DataFrame:
 
     def with_holders(rows: DataFrame, name: str) -> DataFrame:
         holders = rows.groupBy(name).agg(F.count_distinct("item").alias(f"{name}_holders"))
-        return skew_join(rows, holders, name)
+        return salted_join(rows, holders, name)
 
     is_common = F.col("word_holders") > max(rules.common_word_share * items.count(), 2)
     of_item = Window.partitionBy("item")
@@ -186,8 +188,8 @@ def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     passages = _passages(docs, seeds, rules.seed_words)
     hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "hits")).alias("seed", "hit"))
     length, skipped, score = F.col("length"), F.col("skipped"), F.col("alignment.score")
-    pairs = (
-        skew_join(hits, seeds, "seed")
+    pairs = store(
+        salted_join(hits, seeds, "seed")
         .groupBy("passage", "item", length)
         .agg(
             F.count("*").alias("n_seeds"),
@@ -205,7 +207,7 @@ def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     share = F.least(rules.min_similarity * length, F.lit(rules.sure_words))
     needed = MATCH * F.greatest(share, F.least(length, F.lit(rules.fewest_words)))
     return (
-        skew_join(stretches, items.select("item", "item_id", "words"), "item")
+        salted_join(stretches, items.select("item", "item_id", "words"), "item", scan=pairs)
         # The generator keeps Spark from aligning once more for the filter.
         .withColumn("alignment", F.explode(F.array(align("words", "stretch"))))
         .where(score >= needed)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import KeyLayout, is_small, salted_join
 from cartlens.session import session_settings
 from cartlens.sources.scratch import snapshot
 
@@ -12,6 +14,9 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# How many frequent keys are broadcast at most, and with how few rows a key is never one of them.
+_MOST_FREQUENT_KEYS = 1 << 14
+_RARE_KEY_ROWS = 16
 
 
 def whole_text() -> Column:
@@ -49,27 +54,66 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def per_document(table: DataFrame) -> DataFrame:
-    """Store a narrow table that grows with the corpus, for joining it to the texts.
-
-    It is never broadcast. Each task hashes its own part of it, which spares the texts a sort.
-    """
-    return store(table).hint("shuffle_hash")
-
-
 def look_up(df: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """Add the column `name` from a `table` of two columns: a unique key and its value.
 
-    A null key finds the null key; an absent one gives null. Spark broadcasts the table if it
-    measures it as small. Otherwise both sides are shuffled, and it can split a hot key.
+    A null key finds the null key; an absent one gives null. No key may be hot in `df`, unless the
+    table is broadcast. Where one can be, use `look_up_group` or `look_up_document`.
     """
     their_key = unused_name(df, f"{name}_key")
     matches = key.eqNullSafe(F.col(their_key))
     return df.join(table.toDF(their_key, name), matches, "left").drop(their_key)
 
 
-def without_keys(df: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """The rows whose key is not in the one column of `keys`."""
-    their_key = unused_name(df, "unwanted")
-    unwanted = per_document(keys.distinct()).toDF(their_key)
-    return df.join(unwanted, key == F.col(their_key), "left_anti")
+def _salted_look_up(df: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
+    """Wrapping the key lets null match itself, and wrapping the row keeps its names apart."""
+    rows = df.select(F.struct(key.alias("value")).alias("key"), F.struct("*").alias("row"))
+    values = table.toDF("value", "found").select(F.struct("value").alias("key"), "found")
+    return salted_join(rows, values, ["key"], "left").select("row.*", F.col("found").alias(name))
+
+
+def look_up_group(df: DataFrame, key: str, table: DataFrame, name: str) -> DataFrame:
+    """`look_up` by a column of which one value may hold any share of the rows, such as a source.
+
+    The stored `table` is broadcast if it is measured as small. Otherwise hot values are salted.
+    """
+    if is_small(table):
+        return look_up(df, F.col(key), F.broadcast(table), name)
+    return _salted_look_up(df, F.col(key), table.hint("shuffle_hash"), name)
+
+
+def look_up_document(docs: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
+    """`look_up` in a narrow table that grows with the corpus, by a key that includes `doc_id`.
+
+    The table is stored and never broadcast. Each task hashes its own part of it, which spares the
+    texts a sort. If very many rows have one id, or none, they are salted.
+    """
+    is_even = KeyLayout.measure("doc_id", docs.select("doc_id"), with_nulls=True).is_even
+    join = look_up if is_even else _salted_look_up
+    return join(docs, key, store(table).hint("shuffle_hash"), name)
+
+
+def split_by_keys(docs: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is in the one column of `keys`, and the others. Null is never in it."""
+    name = unused_name(docs, "listed")
+    marked = look_up_document(docs, key, keys.dropna().distinct().select("*", F.lit(True)), name)
+    is_listed = F.col(name).isNotNull()
+    return marked.where(is_listed).drop(name), marked.where(~is_listed).drop(name)
+
+
+def without_keys(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose key is null or not in the one column of `keys`."""
+    return split_by_keys(docs, key, keys)[1]
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, key: str, count: str) -> DataFrame:
+    """An inner join to a stored table of fixed width, which has the `count` of rows of each key.
+
+    This suits rows with thousands of hot keys, too many to salt. Only so many keys can each hold a
+    given share of the rows, so those are broadcast and their rows stay put. `rows` is read twice.
+    """
+    total = counted.agg(F.sum(count)).first()[0] or 0
+    is_frequent = F.col(count) > max(total / _MOST_FREQUENT_KEYS, _RARE_KEY_ROWS)
+    frequent = F.broadcast(counted.where(is_frequent))
+    others = skew_join(rows.join(frequent, key, "left_anti"), counted.where(~is_frequent), key)
+    return rows.join(frequent, key).unionByName(others)

@@ -20,11 +20,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm.frames import look_up, per_document, store, unused_name, without_keys
+from cartlens.llm.frames import (
+    join_counted,
+    look_up_document,
+    split_by_keys,
+    store,
+    unused_name,
+    without_keys,
+)
 from cartlens.llm.texts import Texts, hash_lists, records, text_function
 from cartlens.llm.token_groups import TokenGroupMatrix
 from cartlens.operators.graph import connected_components
-from cartlens.operators.joins import skew_join
 from cartlens.operators.layout import salted_join
 
 # To prove a document alone, this many times the shingles that it may lack in a partner are counted.
@@ -103,7 +109,7 @@ def _weighted_tokens(classes: DataFrame) -> DataFrame:
         .where("holders > 1")
     )
     return (
-        skew_join(held, store(shared), "shingle")
+        join_counted(held, store(shared), "shingle", "holders")
         .groupBy("class_key", "holders", "first_holder", "token")
         .agg(F.count("*").alias("weight"))
     )
@@ -164,9 +170,9 @@ class JaccardJoin:
             partial(_open_sets, width=width, percent=percent),
             "n_shingles long, digest binary, shingles array<long>",
         )
-        private = per_document(_private_counts(docs, width, percent))
+        private = _private_counts(docs, width, percent)
         rows = store(
-            look_up(docs, F.col("doc_id"), private, "private")
+            look_up_document(docs, F.col("doc_id"), private, "private")
             .select("doc_id", open_sets("text", "private").alias("set"))
             .select("doc_id", "set.*")
         )
@@ -243,9 +249,6 @@ def remove_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -
         return kept
     rank = unused_name(docs, "rank")
     versions = Window.partitionBy(doc_id).orderBy("text", F.to_json(F.struct("*")))
-    firsts = (
-        kept.join(repeated, "doc_id", "left_semi")
-        .withColumn(rank, F.row_number().over(versions))
-        .where(F.col(rank) == 1)
-    )
-    return without_keys(kept, doc_id, repeated).unionByName(firsts.drop(rank))
+    several, single = split_by_keys(kept, doc_id, repeated)
+    firsts = several.withColumn(rank, F.row_number().over(versions)).where(F.col(rank) == 1)
+    return single.unionByName(firsts.drop(rank))

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from cartlens.llm.frames import (
     WHITE_SPACE,
     document_key,
-    look_up,
-    per_document,
+    look_up_document,
     shuffle_partitions,
     store,
     unused_name,
@@ -133,7 +132,7 @@ def with_kept_lines(docs: DataFrame, bitmaps: DataFrame, name: str) -> DataFrame
         bits = F.coalesce(F.try_element_at(keep, F.shiftright(position, 6)), F.lit(-1))
         return F.getbit(bits, position % 64) == 1
 
-    marked = look_up(docs, document_key(), per_document(bitmaps), name)
+    marked = look_up_document(docs, document_key(), bitmaps, name)
     return marked.withColumn(name, F.filter(lines(), stays))
 
 

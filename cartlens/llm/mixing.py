@@ -16,8 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.frames import look_up, store, unused_name, word_count
-from cartlens.operators.layout import broadcast_if_small
+from cartlens.llm.frames import look_up, look_up_group, store, unused_name, word_count
 from cartlens.operators.running import cumulative_ranking
 
 # Adds `weight` to a table of `source` and `source_size`.
@@ -157,9 +156,8 @@ def _with_cuts(sized: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFram
     """Add the last priority that is rounded up, placed to bring each source nearest its target."""
     size = F.col("size")
     rate = _rate(size, F.col("multiplier"), recipe)
-    multipliers = broadcast_if_small(sources.select("source", "multiplier"))
     queues = (
-        look_up(sized, F.col("source"), multipliers, "multiplier")
+        look_up_group(sized, "source", sources.select("source", "multiplier"), "multiplier")
         .groupBy("source", _priority(rate, F.col("draw")).alias("priority"))
         .agg(F.sum(size).alias("words"), F.sum(size * F.floor(rate)).alias("sure"))
         .withColumn("place", F.when(F.col("priority").isNotNull(), F.struct("priority", "words")))
@@ -198,7 +196,7 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     targets = _targets(store(recipe.weights(sizes)), recipe)
     sources = _with_cuts(sized, _solve_dual(cells, targets, recipe), recipe)
     settings = F.struct("source_size", "target", "multiplier", "cut")
-    return broadcast_if_small(store(sources.select("source", settings.alias("plan"))))
+    return store(sources.select("source", settings.alias("plan")))
 
 
 def _copies(size: Column, draw: Column, plan: Column, recipe: Recipe) -> Column:
@@ -215,7 +213,7 @@ def plan_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     and get the same copies. The result does not depend on partitioning.
     """
     sized, size, plan = _sizes(docs, recipe), F.col("size"), F.col("plan")
-    return look_up(sized, F.col("source"), _plan(sized, recipe), "plan").select(
+    return look_up_group(sized, "source", _plan(sized, recipe), "plan").select(
         "doc_id",
         "source",
         "size",
@@ -236,7 +234,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     copies = _copies(F.col(own)["size"], F.col(own).draw, F.col(copy), recipe)
     numbers = F.slice(F.lit(list(range(1, recipe.max_copies + 1))), 1, copies.cast("int"))
     return (
-        look_up(docs, F.col("source"), _plan(_sizes(docs, recipe), recipe), copy)
+        look_up_group(docs, "source", _plan(_sizes(docs, recipe), recipe), copy)
         # The generator has the words counted once, however often the copies refer to them.
         .withColumn(own, F.explode(F.array(measures)))
         .withColumn(copy, F.explode(numbers))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm.frames import look_up, store, unused_name
+from cartlens.llm.frames import look_up, look_up_group, store, unused_name
 from cartlens.llm.texts import (
     CHARACTER_CLASSES,
     Texts,
@@ -29,7 +29,6 @@ from cartlens.llm.texts import (
     segment_sums,
     text_function,
 )
-from cartlens.operators.layout import broadcast_if_small
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
@@ -174,7 +173,7 @@ def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     of junk moves them. The row with a null `lang` holds the character shares of the whole corpus.
     """
     docs = docs.select("lang", "text")
-    common = broadcast_if_small(store(_common_words(docs, rules)))
+    common = store(_common_words(docs, rules))
     profile = text_function(_profiles, _PROFILE)("text", "lang", "common")
     bins = {"characters": len(CHARACTER_CLASSES), "words": rules.common_words + 1}
 
@@ -189,7 +188,7 @@ def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
     own_and_overall = F.array_distinct(F.array("lang", F.lit(None)))
     shares = (
-        look_up(docs, F.col("lang"), common, "common")
+        look_up_group(docs, "lang", common, "common")
         # The generator keeps Spark from running the function once more for the filter.
         .select("lang", F.explode(F.array(profile)).alias("profile"))
         .where(~_fails_base_rules(F.col("profile"), rules))
@@ -265,7 +264,7 @@ def _with_verdict(
         state.character_distance.alias("character_distance"),
         state.word_distance.alias("word_distance"),
     )
-    judged = look_up(docs, F.col("lang"), broadcast_if_small(by_language), name)
+    judged = look_up_group(docs, "lang", by_language, name)
     for step in (measured, compared, verdict):
         # As above: each step is computed once, however often the next one refers to it.
         judged = judged.withColumn(name, F.explode(F.array(step)))
@@ -293,6 +292,6 @@ def judge_quality(
 def keep_prose(
     docs: DataFrame, rules: QualityRules = QualityRules(), references: DataFrame | None = None
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps. No text is shuffled."""
+    """The rows that `judge_quality` keeps. No text is shuffled while the references are small."""
     verdict = unused_name(docs, "verdict")
     return _with_verdict(docs, references, rules, verdict).where(F.col(verdict).kept).drop(verdict)

@@ -2,7 +2,8 @@
 
 A message has a `tree_id`, a `message_id`, the `parent_id` it answers, a `role`, a `text` and a
 `score`. Paths are followed by pointer doubling: each self-join doubles the distance covered, so a
-thread of a thousand messages takes ten of them. Only ids and scores take part in these joins.
+thread of a thousand messages takes ten of them. Only ids and scores take part in these joins, and
+a message with a flood of replies or descendants is salted.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from cartlens.llm.frames import store
 from cartlens.operators.cleaning import union_all
 from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import salted_join
 from cartlens.operators.running import running_totals
 
 _NODE = ["tree", "node"]
@@ -56,7 +58,7 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
     has only cycles left.
     """
     parents = nodes.select("tree", F.col("node").alias("up"), F.col("node").alias("known"))
-    first = skew_join(nodes, parents, ["tree", "up"], "left").select(
+    first = salted_join(nodes, parents, ["tree", "up"], "left").select(
         *_NODE, F.col("known").alias("up"), F.lit(1).cast("long").alias("depth"), "points"
     )
     rounds = [store(first)]
@@ -66,7 +68,7 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
             return rounds
         latest = union_all([*(done.where("up IS NULL") for done in rounds[:-1]), rounds[-1]])
         above = latest.toDF("tree", "up", "further", "more_depth", "more_points")
-        doubled = skew_join(rounds[-1].where("up IS NOT NULL"), above, ["tree", "up"]).select(
+        doubled = salted_join(rounds[-1].where("up IS NOT NULL"), above, ["tree", "up"]).select(
             *_NODE,
             F.col("further").alias("up"),
             (F.col("depth") + F.col("more_depth")).alias("depth"),

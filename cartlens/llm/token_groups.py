@@ -13,19 +13,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.frames import store
+from cartlens.llm.frames import look_up_group, store
 from cartlens.llm.texts import owners
 from cartlens.operators.joins import skew_join
-from cartlens.operators.layout import broadcast_if_small
 
 # A set with more tokens than this takes up several places in its group.
 _TOKENS_PER_PLACE = 512
 # Overlaps are multiplied out over this many tokens at a time, which bounds the matrices.
 _TOKENS_PER_PRODUCT = 4096
 _LINKS_PER_BATCH = 1 << 16
+# The first group of a large family is copied once for this many of its groups, up to a limit.
+_GROUPS_PER_LANE = 8
+_MOST_LANES = 4096
 
 
 @dataclass(frozen=True)
@@ -98,6 +100,12 @@ def _stars(links: np.ndarray) -> np.ndarray:
     return np.column_stack([ids[root], ids])[ids[root] != ids]
 
 
+def _lanes() -> Column:
+    """Over how many tasks a group is searched. All of a family's groups ask its first one."""
+    for_first = F.least(F.ceil(F.col("parts") / _GROUPS_PER_LANE), F.lit(_MOST_LANES))
+    return F.when(F.col("part") == 0, for_first).otherwise(1)
+
+
 @dataclass(frozen=True)
 class TokenGroupMatrix:
     """Sets in groups. A group is one `part` of a `family`, and a large family has many `parts`."""
@@ -116,14 +124,13 @@ class TokenGroupMatrix:
         """
         places = F.sum(F.ceil(F.size("tokens") / _TOKENS_PER_PLACE))
         parts = sets.groupBy("family").agg(F.ceil(places / group_size).alias("parts"))
-        split_families = broadcast_if_small(store(parts.where("parts > 1")))
         members = (
-            skew_join(sets, split_families, "family", "left")
+            look_up_group(sets, "family", store(parts.where("parts > 1")), "parts")
             .fillna(1, ["parts"])
             .withColumn("part", F.pmod(F.xxhash64("class_key"), "parts"))
         )
         groups = (
-            members.groupBy("family", "part")
+            members.groupBy("family", "part", "parts")
             .agg(F.collect_list(F.struct("class_id", "n_shingles", "tokens")).alias("members"))
             .withColumn("union", F.array_distinct(F.flatten("members.tokens").token))
             .withColumn("least_size", F.array_min("members.n_shingles"))
@@ -133,23 +140,27 @@ class TokenGroupMatrix:
     def tiles(self, first_groups_only: bool = False) -> DataFrame:
         """The pairs of groups whose families meet in a prefix token, each pair once.
 
-        Tokens are listed per family and not per set, so near copies add no rows to the join.
+        Tokens are listed per family and not per set, so near copies add no rows to the join. Of
+        two families the larger is searched, and the tiles on its first group are dealt to `lane`s.
         """
         postings = self.members.select(F.explode("prefix").alias("token"), "family", "parts")
         postings = store(postings.distinct())
         family, asking = F.col("family"), F.col("query_family")
+        is_smaller = F.expr("(query_parts AS parts, query_family AS family) < (parts, family)")
         last_part = F.when(family == asking, F.col("query_part")).otherwise(F.col("parts") - 1)
         parts = F.sequence(F.lit(0), last_part)
         if first_groups_only:
             parts = F.when(F.col("query_part") == 0, parts).otherwise(F.lit([0]))
         return (
             skew_join(postings.toDF("token", "query_family", "query_parts"), postings, "token")
-            .where((asking < family) | ((asking == family) & ~family.is_connected))
+            .where(is_smaller | ((asking == family) & ~family.is_connected))
             .drop("token")
             .distinct()
             .withColumn("query_part", F.explode(F.sequence(F.lit(0), F.col("query_parts") - 1)))
             .repartition("query_family", "query_part", "family")
-            .select("query_family", "query_part", "family", F.explode(parts).alias("part"))
+            .withColumn("part", F.explode(parts))
+            .withColumn("lane", F.col("query_part") % _lanes())
+            .select("query_family", "query_part", "family", "part", "lane")
         )
 
     def links(self, tiles: DataFrame) -> DataFrame:
@@ -178,9 +189,10 @@ class TokenGroupMatrix:
 
         asking, searched = ["query_family", "query_part"], ["family", "part"]
         queries = self.groups.select(*searched, "members").toDF(*asking, "queries")
+        copies = self.groups.withColumn("lane", F.explode(F.sequence(F.lit(0), _lanes() - 1)))
         is_own = F.expr("query_family = family AND query_part = part")
         return (
-            skew_join(skew_join(tiles, queries, asking), self.groups, searched)
+            skew_join(skew_join(tiles, queries, asking), copies, [*searched, "lane"])
             .select("queries", "union", "least_size", "members", is_own.alias("is_own"))
             .mapInArrow(search, ", ".join(f"{name} long" for name in columns))
         )

@@ -22,7 +22,7 @@ from cartlens.llm.texts import (
     segment_sums,
     text_function,
 )
-from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import salted_join
 
 _SMOOTHING = 0.5
 _END = np.uint64(0)
@@ -60,8 +60,8 @@ class UnigramModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace each row's `text` by `n_tokens`, `n_known` and `base_score`, its log10 chance.
 
-        Frequent tokens are looked up where the text lies. The others, none of which is a hot key
-        in the training texts, are joined with the rest of the vocabulary.
+        Frequent tokens are looked up where the text lies. The others are joined with the rest of
+        the vocabulary, and salted if they flood the scored texts although training hardly saw them.
         """
         is_frequent = F.col("count") >= self.frequent_from
         head = self.vocabulary.where(is_frequent).toArrow()
@@ -87,7 +87,7 @@ class UnigramModel:
         rare = rows.select("number", F.explode("found.rare").alias("feature"))
         gain = F.log10(1 + F.col("count") / _SMOOTHING)
         tail = (
-            skew_join(rare, self.vocabulary.where(~is_frequent), "feature")
+            salted_join(rare, self.vocabulary.where(~is_frequent), "feature")
             .groupBy("number")
             .agg(F.count("*").alias("known"), F.sum(gain).alias("gain"))
         )

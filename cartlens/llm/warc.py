@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartlens.llm.external_sort import merge_sort
-from cartlens.llm.frames import look_up, shuffle_partitions, store
+from cartlens.llm.frames import look_up_group, shuffle_partitions, store
 from cartlens.llm.texts import pieces
 from cartlens.llm.warc_records import (
     DamagedArchiveError,
@@ -29,7 +29,7 @@ from cartlens.llm.warc_records import (
     parse_message,
     unpack_records,
 )
-from cartlens.operators.layout import broadcast_if_small, salted_join
+from cartlens.operators.layout import salted_join
 from cartlens.sources import files
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -75,8 +75,7 @@ def _records(pages: DataFrame, captured_at: Column | None, min_revisit_bytes: in
         .drop("copies")
     )
     original = F.when(F.col("original") != identity, F.col("original"))
-    marked = look_up(rows, F.col("digest"), broadcast_if_small(originals), "original")
-    return marked.withColumn("original", original)
+    return look_up_group(rows, "digest", originals, "original").withColumn("original", original)
 
 
 def _header_safe(url: str) -> str:

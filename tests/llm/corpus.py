@@ -17,7 +17,7 @@ SYLLABLES = {"en": "th er on an re he ing ed st ou".split(), "de": "sch ü en ge
 # Names that the operators use for working columns, which a caller's table may have too.
 CLASHING_NAMES = (
     "Verdict verdict_key profile common kept_lines line position key document count rank copy "
-    "measures size plan digest private unwanted row matches owner words found given"
+    "measures size plan digest private unwanted row matches owner words found given listed value _salt"
 ).split()
 
 

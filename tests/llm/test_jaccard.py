@@ -80,10 +80,10 @@ def test_the_given_documents_match_the_definition_despite_lost_executors(spark,
 
 
 def test_a_flood_of_near_copies_opens_groups_in_proportion_to_its_size(spark, monkeypatch):
-    opened, search = [], TokenGroupMatrix.spanning_links
+    opened, search = Counter(), TokenGroupMatrix.spanning_links
 
     def counting(matrix, tiles):
-        opened.append(tiles.count())
+        opened.update(tiles.select("family", "part", "lane").collect())
         return search(matrix, tiles)
 
     monkeypatch.setattr(TokenGroupMatrix, "spanning_links", counting)
@@ -91,7 +91,9 @@ def test_a_flood_of_near_copies_opens_groups_in_proportion_to_its_size(spark, mo
     components = JaccardJoin.of(documents(spark, rows), group_size=10).components()
     assert Counter(rows_of(components, "component_id")) == {(0,): 2000}
     # 200 groups have 20,100 pairs.
-    assert sum(opened) < 2000
+    assert opened.total() < 2000
+    # They all ask the first group, but not in one task.
+    assert max(opened.values()) < 40
 
 
 def test_a_flood_of_exact_copies_is_not_one_tasks_work(scattered):
