@@ -25,6 +25,8 @@ Weighting = Callable[[DataFrame], DataFrame]
 _MOST_NEWTON_STEPS = 100
 # How finely the cut between rounding up and down is placed. It bounds what a source gathers.
 _PRIORITIES = 4096
+# A document with over this share of its source is rounded on its own, so a source has under 100.
+_HEAVY_SHARE = 0.01
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
@@ -142,40 +144,68 @@ def _solve_dual(cells: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFra
     raise ArithmeticError("The multipliers of the mix did not converge")
 
 
-def _priority(rate: Column, draw: Column) -> Column:
-    """The place in the queue for one more copy, as in Pareto sampling; null for a whole rate.
+def _place(size: Column, draw: Column, source: Column, recipe: Recipe) -> Column:
+    """A document's place in its source's queue for one more copy; null if its rate is whole.
 
-    A document falls in the front half with a chance equal to the fraction of its rate.
+    Its priority is drawn as in Pareto sampling: it falls in the front half with a chance equal to
+    the fraction of its rate. Heavy documents have negative places, longest first, from which the
+    priority is the remainder.
     """
-    fraction = rate - F.floor(rate)
+    fraction = _rate(size, source.multiplier, recipe) % 1
     against, in_favour = draw * (1 - fraction), fraction * (1 - draw)
-    return F.when(fraction > 0, F.floor(_PRIORITIES * F.try_divide(against, against + in_favour)))
+    drawn = F.floor(_PRIORITIES * F.try_divide(against, against + in_favour))
+    lead = F.when(size > _HEAVY_SHARE * source.source_size, size * _PRIORITIES).otherwise(0)
+    return F.when(fraction > 0, F.least(drawn, F.lit(_PRIORITIES - 1)) - lead)
 
 
-def _with_cuts(sized: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add the last priority that is rounded up, placed to bring each source nearest its target."""
-    size = F.col("size")
-    rate = _rate(size, F.col("multiplier"), recipe)
-    queues = (
-        look_up_group(sized, "source", sources.select("source", "multiplier"), "multiplier")
-        .groupBy("source", _priority(rate, F.col("draw")).alias("priority"))
-        .agg(F.sum(size).alias("words"), F.sum(size * F.floor(rate)).alias("sure"))
-        .withColumn("place", F.when(F.col("priority").isNotNull(), F.struct("priority", "words")))
-        .groupBy("source")
-        .agg(F.sum("sure").alias("sure"), F.sort_array(F.collect_list("place")).alias("places"))
-        .select("source", F.struct("sure", "places"))
-    )
+def _serve(so_far: Column, waiting: Column) -> Column:
+    """Decide the next place of a queue, given the words still `missing` and those `left` in it.
 
-    def state(missing: Column, cut: Column) -> Column:
-        return F.struct(missing.alias("missing"), cut.cast("long").alias("cut"))
+    A heavy document follows its draw, unless the rest of the queue could not make up for that; if
+    so chosen it is `raised`. The light ones are rounded up to the `cut` that comes nearest.
+    """
+    missing, words, place = so_far.missing, waiting.words, waiting.place
+    left, is_heavy = so_far.left - words, place < 0
+    shortfall, excess = (F.greatest(gap, F.lit(0.0)) for gap in (missing - left, words - missing))
+    is_drawn = F.pmod(place, F.lit(_PRIORITIES)) < _PRIORITIES // 2
+    is_raised = is_heavy & F.when(shortfall == excess, is_drawn).otherwise(shortfall > excess)
+    return F.struct(
+        F.when(is_heavy & ~is_raised, missing).otherwise(missing - words).alias("missing"),
+        left.alias("left"),
+        F.when(is_raised, F.array_append(so_far.raised, place))
+        .otherwise(so_far.raised)
+        .alias("raised"),
+        F.when(~is_heavy & (2 * missing > words), place).otherwise(so_far.cut).alias("cut"),
+    )
 
-    def serve(so_far: Column, place: Column) -> Column:
-        cut = F.when(2 * so_far.missing > place.words, place.priority).otherwise(so_far.cut)
-        return state(so_far.missing - place.words, cut)
 
-    nobody = state(F.col("target") - F.col("queue.sure"), F.lit(-1))
-    cut = F.aggregate("queue.places", nobody, serve).cut
-    return look_up(sources, F.col("source"), queues, "queue").withColumn("cut", cut).drop("queue")
+def _with_rounding(sized: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add the `rounding` that brings each source near its target: the outcome of its queue."""
+    size, tilt = F.col("size"), F.col("tilt")
+    tilts = sources.select("source", F.struct("multiplier", "source_size"))
+    sure = size * F.floor(_rate(size, tilt.multiplier, recipe))
+    queues = (
+        look_up_group(sized, "source", tilts, "tilt")
+        .groupBy("source", _place(size, F.col("draw"), tilt, recipe).alias("place"))
+        .agg(F.sum(size).alias("words"), F.sum(sure).alias("sure"))
+        .withColumn("waiting", F.when(F.col("place").isNotNull(), F.struct("place", "words")))
+        .groupBy("source")
+        .agg(
+            F.struct(
+                F.sum("sure").alias("sure"),
+                F.zeroifnull(F.sum("waiting.words")).alias("words"),
+                F.sort_array(F.collect_list("waiting")).alias("places"),
+            )
+        )
+    )
+    nobody = F.struct(
+        (F.col("target") - F.col("queue.sure")).alias("missing"),
+        F.col("queue.words").alias("left"),
+        F.array().cast("array<long>").alias("raised"),
+        F.lit(-1).cast("long").alias("cut"),
+    )
+    queued = look_up(sources, F.col("source"), queues, "queue")
+    return queued.withColumn("rounding", F.aggregate("queue.places", nobody, _serve))
 
 
 def _draw(recipe: Recipe) -> Column:
@@ -194,23 +224,25 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     cells = store(sized.groupBy("source", "size").count())
     sizes = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
     targets = _targets(store(recipe.weights(sizes)), recipe)
-    sources = _with_cuts(sized, _solve_dual(cells, targets, recipe), recipe)
-    settings = F.struct("source_size", "target", "multiplier", "cut")
+    sources = _with_rounding(sized, _solve_dual(cells, targets, recipe), recipe)
+    settings = F.struct("source_size", "target", "multiplier", "rounding.raised", "rounding.cut")
     return store(sources.select("source", settings.alias("plan")))
 
 
 def _copies(size: Column, draw: Column, plan: Column, recipe: Recipe) -> Column:
-    rate = _rate(size, plan.multiplier, recipe)
-    return F.floor(rate) + F.when(_priority(rate, draw) <= plan.cut, 1).otherwise(0)
+    place = _place(size, draw, plan, recipe)
+    is_raised = F.when(place < 0, F.array_contains(plan.raised, place)).otherwise(place <= plan.cut)
+    return F.floor(_rate(size, plan.multiplier, recipe)) + F.when(is_raised, 1).otherwise(0)
 
 
 def plan_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per input row: its `size` in words, its tilted `rate` and its whole `copies`.
 
     `source_size` and `target` are those of its `source`, where null is a source of its own. The
-    copies miss a target by at most half the words at one of 4,096 priorities: about half a
-    document in a small source. A document without words gets no copy. Repeated rows each count,
-    and get the same copies. The result does not depend on partitioning.
+    copies miss a target by at most half the words at one of 4,096 priorities. In a small source
+    that is half a document, and mostly a short one, as the long ones are rounded first. A document
+    without words gets no copy. Repeated rows each count, and get the same copies. The result does
+    not depend on partitioning.
     """
     sized, size, plan = _sizes(docs, recipe), F.col("size"), F.col("plan")
     return look_up_group(sized, "source", _plan(sized, recipe), "plan").select(

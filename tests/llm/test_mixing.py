@@ -56,6 +56,15 @@ def test_targets_are_reshared_and_met(scattered, location):
         assert miss <= max(row.size for row in groups[name]) / 2 + 1e-6
 
 
+def test_short_documents_make_up_for_the_rounding_of_one_that_is_half_its_source(spark):
+    sizes = [2000, *range(10, 200, 10)]
+    rows = [(n, "w " * sizes[n % 20], "en", f"site{n // 20}") for n in range(400)]
+    recipe = Recipe(named_weights({}, default=1), budget=0.7)
+    # The longest document with under a hundredth of its source has 30 words; half may be missed.
+    for own in by_source(plan_copies(documents(spark, rows), recipe).collect()).values():
+        assert sum(row.copies * row.size for row in own) == pytest.approx(own[0].target, abs=15)
+
+
 @pytest.mark.parametrize("max_copies, length_power", [(2, 1.0), (6, 1.0), (4, 0.0)])
 def test_rates_are_one_exponential_tilt_that_meets_the_target(spark, max_copies, length_power):
     weights = named_weights({"up": 0.95 * max_copies, "down": 0.02, None: 1})
