@@ -12,7 +12,7 @@ with a `file_id` as an extra first column. Every reader here takes them like the
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,37 +69,39 @@ def scan_csv(
     only if its folder is named `file_id=<id>`. `rejected_record` holds the whole text of a record
     with too few or too many fields, and is null otherwise.
 
-    A stream skips each file's header. A batch keeps them for `check_headers`.
+    The headers are among the records, for `check_headers`.
     """
     tag = [FILE_ID] if _holds_bundles(path) else []
     fields = [T.StructField(name, T.StringType()) for name in (*tag, *columns, REJECTED_RECORD)]
     reader = spark.readStream if streaming else spark.read
-    settings = _SCAN_OPTIONS | options | {"header": str(streaming)}
-    records = reader.schema(T.StructType(fields)).options(**settings).csv(path)
+    records = reader.schema(T.StructType(fields)).options(**_SCAN_OPTIONS | options).csv(path)
 
     source_file, rejected = F.col("_metadata.file_path"), F.col(REJECTED_RECORD)
     if tag:
-        file_id, is_record = F.col(FILE_ID), (F.col(FILE_ID) != FILE_ID) | (not streaming)
+        file_id, is_record = F.col(FILE_ID), F.lit(True)
         rejected = F.regexp_replace(rejected, r"\A-?[0-9]+,", "")
     else:
         file_id = F.regexp_extract(source_file, rf"/{FILE_ID}=(-?[0-9]+)/[^/]+\z", 1)
         is_record = ~rejected.eqNullSafe("") & ~rejected.eqNullSafe("\r")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias(_PLACE)
     return records.where(is_record).select(
         source_file.alias(SOURCE_FILE),
         file_id.try_cast("long").alias(FILE_ID),
         *columns[:-1],
         F.nullif(F.regexp_replace(columns[-1], r"\r\z", ""), F.lit("")).alias(columns[-1]),
         rejected.alias(REJECTED_RECORD),
-        *([] if streaming else [place]),
+        F.col("_metadata.file_block_start").alias(_PLACE),
     )
 
 
-def check_headers(scan: DataFrame, path: str) -> DataFrame:
-    """The records of a batch scan of `path`, once each file's header is known to fit the columns.
+def check_headers(
+    scan: DataFrame, path: str, store: Callable[[DataFrame], DataFrame] = snapshot
+) -> DataFrame:
+    """The records of a scan of `path`, once each file's header is known to fit the columns.
 
     Columns are taken by position, so a file that lists them in another order would load wrong
     figures. It raises a `HeaderError` instead. Case, padding and a byte order mark do not matter.
+
+    A stream checks batch by batch, and can `store` each batch's row per file in the same place.
     """
     columns = _value_columns(scan)
 
@@ -116,8 +118,9 @@ def check_headers(scan: DataFrame, path: str) -> DataFrame:
         refuse(scan.where(is_header & ~fits & ~is_blank))
         return scan.where(~is_header).drop(_PLACE)
 
+    scan = scan.withColumn(_PLACE, F.struct(_PLACE, F.monotonically_increasing_id()))
     first_record = F.min(_PLACE).alias(_PLACE), F.min_by(fits, _PLACE).alias("fits")
-    headers = snapshot(scan.groupBy(SOURCE_FILE).agg(*first_record))
+    headers = store(scan.groupBy(SOURCE_FILE).agg(*first_record))
     refuse(headers.where("NOT fits"))
     # Only the records that read like a header take part in the join.
     lookalikes = scan.where(fits).join(headers, [SOURCE_FILE, _PLACE], "left_anti")

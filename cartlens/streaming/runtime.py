@@ -106,20 +106,21 @@ class StreamTarget:
         write_table(rows, self._stash_path(name))
         return self._stashed(name, rows)
 
-    def append(self, name: str, rows: DataFrame, outputs: Outputs) -> StreamingQuery:
-        """Append each batch's `outputs` to their tables.
+    def append(
+        self, name: str, rows: DataFrame, outputs: Outputs, cache: bool = False
+    ) -> StreamingQuery:
+        """Append each batch's `outputs` to their tables. Set `cache` if they read it repeatedly.
 
         Every batch has a folder of its own in each table, which a replay overwrites.
         """
 
         def write(batch: DataFrame, number: int) -> None:
-            parts = outputs(batch)
-
-            def write_part(table: str) -> None:
-                write_table(parts[table], f"{self.path(table)}/batch={number}")
+            def write_part(part: tuple[str, DataFrame]) -> None:
+                table, own_rows = part
+                write_table(own_rows, f"{self.path(table)}/batch={number}")
 
-            with cached(batch) if len(parts) > 1 else nullcontext():
-                map_concurrently(self.spark, write_part, parts)
+            with cached(batch) if cache else nullcontext():
+                map_concurrently(self.spark, write_part, outputs(batch).items())
 
         if not files.exists(self.spark, self._checkpoint_path(name)):
             write(self._no_rows(rows), 0)

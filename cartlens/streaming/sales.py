@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,18 +31,21 @@ def start_csv_ingest(
 ) -> list[StreamingQuery]:
     """Append each CSV file that lands in `folder` to a raw table, exactly once.
 
-    Malformed records go to the table `<table>_rejected`.
+    Malformed records go to the table `<table>_rejected`. A file with a wrong header stops the job
+    before its batch is written; once the file is corrected, a restart loads that batch.
     """
     schema, limit = EXPORT_SCHEMAS[table], {"maxBytesPerTrigger": str(max_batch_bytes)}
+    stash_headers = partial(target.stash, f"{table}/headers")
 
-    def sort_out(records: DataFrame) -> dict[str, DataFrame]:
+    def sort_out(batch: DataFrame) -> dict[str, DataFrame]:
+        records = csv_files.check_headers(batch, folder, stash_headers)
         return {
             table: csv_files.accepted_records(records, schema, csv_files.FILE_ID),
             f"{table}_rejected": csv_files.rejected_records(records),
         }
 
     arriving = csv_files.scan_csv(target.spark, folder, schema.names, streaming=True, **limit)
-    return [target.append(f"{table}_ingest", arriving, sort_out)]
+    return [target.append(f"{table}_ingest", arriving, sort_out, cache=True)]
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

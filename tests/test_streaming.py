@@ -105,6 +105,21 @@ def test_each_csv_file_is_loaded_once_despite_a_stop(target, tmp_path, stop_at):
     assert target.read("order_items_rejected").count() == sum(map(sum, audit)) > 0
 
 
+def test_a_csv_file_with_swapped_columns_is_loaded_only_once_corrected(target, tmp_path):
+    (folder := tmp_path / "landing").mkdir()
+
+    def land_and_load(last_columns, last_values):
+        header = f"seller_id,seller_zip_code_prefix,{last_columns}"
+        (folder / "sellers.csv").write_bytes(f"{header}\r\ns,01,{last_values}\r\n".encode())
+        wait_for(sales.start_csv_ingest(target, str(folder), "sellers"))
+
+    with pytest.raises(Exception, match="The header is not .*sellers.csv"):
+        land_and_load("seller_state,seller_city", "AA,town")
+    assert target.read("sellers").isEmpty()
+    land_and_load("seller_city,seller_state", "town,AA")
+    assert rows_of(target.read("sellers")) == [(None, "s", "01", "town", "AA")]
+
+
 def test_an_order_becomes_overdue_without_an_update_and_leaves_when_delivered(target, tmp_path):
     waiting = order("o", promised="2018-08-10", status="shipped")
     steps = [
