@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import KeyLayout, measure_keys
 from cartlens.sources.scratch import round_snapshots
 
 
@@ -13,18 +13,18 @@ def _least_neighbours(edges: DataFrame, end: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, by_low: KeyLayout) -> DataFrame:
     """Move each edge's low end on to that node's own least neighbour."""
-    return skew_join(edges, _least_neighbours(edges, "low"), "low", "left").select(
+    return by_low.join(edges, _least_neighbours(edges, "low"), "left").select(
         "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, by_high: KeyLayout) -> DataFrame:
     """Tie a node's smaller neighbours to the least of them, instead of to the node."""
     is_least = F.col("low") == F.col("least")
     return (
-        skew_join(edges, _least_neighbours(edges, "high"), "high")
+        by_high.join(edges, _least_neighbours(edges, "high"))
         .select(
             F.when(is_least, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("least").alias("low"),
@@ -41,11 +41,13 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     Alternates the two star operations of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), until every component is a star. The edges never grow in number, a chain takes
     about as many passes as its length has binary digits, and no node's neighbours are gathered.
+    Hubs form as the passes go on, so each pass looks for them anew and salts their edges.
     """
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     snapshot = round_snapshots(links.sparkSession)
     edges = snapshot(links.where(F.col(one) != F.col(other)).select(*ends).distinct())
     while True:
-        edges = snapshot(_small_star(_large_star(edges.select("high", "low"))))
+        by_low, by_high = measure_keys({"low": [edges], "high": [edges]})
+        edges = snapshot(_small_star(_large_star(edges.select("high", "low"), by_low), by_high))
         if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
