@@ -118,14 +118,17 @@ def _weighted_tokens(classes: DataFrame) -> DataFrame:
 def _token_sets(classes: DataFrame, percent: int) -> DataFrame:
     """The classes that may have a link, as the token-group matrix takes them.
 
-    With shingles ordered rarest first, two similar sets meet within their `prefix`. A class's
-    `family` is the first holder of its median shingle, which is neither one of its own edits nor
-    boilerplate, so near copies mostly agree on it.
+    With shingles ordered rarest first, two similar sets meet within their `prefix`. They share no
+    more than what follows from the token where they first meet, which bounds the `largest_partner`
+    for that token. A class's `family` is the first holder of its median shingle, which is neither
+    one of its own edits nor boilerplate, so near copies mostly agree on it.
     """
     size, weight = F.col("n_shingles"), F.col("weight")
     commonest_first = Window.partitionBy("class_key").orderBy(F.desc("holders"), "token")
     reached = F.col("reached")
     in_commoner_half = 2 * (reached - weight) < size
+    largest_partner = F.expr(f"reached * {100 + percent} DIV {percent}") - size
+    meeting = F.struct("token", largest_partner.alias("largest_partner"))
     return (
         _weighted_tokens(classes)
         .join(classes.select("class_key", "class_id", "n_shingles"), "class_key")
@@ -133,7 +136,7 @@ def _token_sets(classes: DataFrame, percent: int) -> DataFrame:
         .groupBy("class_key", "class_id", "n_shingles")
         .agg(
             F.collect_list(F.struct("token", weight)).alias("tokens"),
-            F.collect_list(F.when(100 * reached >= percent * size, F.col("token"))).alias("prefix"),
+            F.collect_list(F.when(100 * reached >= percent * size, meeting)).alias("prefix"),
             F.max_by("first_holder", F.when(in_commoner_half, reached)).alias("family"),
         )
         .where(F.size("prefix") > 0)

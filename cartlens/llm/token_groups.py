@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cartlens.llm.frames import look_up_group, store
 from cartlens.llm.texts import owners
 from cartlens.operators.joins import skew_join
+from cartlens.operators.layout import block_join
 
 # A set with more tokens than this takes up several places in its group.
 _TOKENS_PER_PLACE = 512
@@ -119,15 +120,24 @@ class TokenGroupMatrix:
         """Group sets of weighted `tokens` by their `family`, about `group_size` to a group.
 
         Each has a unique `class_key`, the `class_id` to report, its size `n_shingles`, and a
-        `prefix` of tokens in which it meets every similar set. A family that `is_connected` is
-        not searched for links within itself.
+        `prefix` of tokens in which it meets every similar set, each with the size of the
+        `largest_partner` that it can first meet there. A family that `is_connected` is not searched
+        for links within itself. Its smallest set has the least to differ by, and so joins its first
+        group.
         """
         places = F.sum(F.ceil(F.size("tokens") / _TOKENS_PER_PLACE))
-        parts = sets.groupBy("family").agg(F.ceil(places / group_size).alias("parts"))
+        split = F.struct(
+            F.ceil(places / group_size).alias("parts"),
+            F.min_by("class_key", "n_shingles").alias("smallest"),
+        )
+        splits = store(sets.groupBy("family").agg(split.alias("split")).where("split.parts > 1"))
+        is_smallest = F.col("class_key") == F.col("split.smallest")
+        part = F.when(is_smallest, 0).otherwise(F.pmod(F.xxhash64("class_key"), "parts"))
         members = (
-            look_up_group(sets, "family", store(parts.where("parts > 1")), "parts")
-            .fillna(1, ["parts"])
-            .withColumn("part", F.pmod(F.xxhash64("class_key"), "parts"))
+            look_up_group(sets, "family", splits, "split")
+            .withColumn("parts", F.coalesce("split.parts", F.lit(1)))
+            .withColumn("part", part)
+            .drop("split")
         )
         groups = (
             members.groupBy("family", "part", "parts")
@@ -137,25 +147,38 @@ class TokenGroupMatrix:
         )
         return cls(members, store(groups), percent)
 
-    def tiles(self, first_groups_only: bool = False) -> DataFrame:
-        """The pairs of groups whose families meet in a prefix token, each pair once.
+    def _meetings(self) -> DataFrame:
+        """The pairs of families that meet in a prefix token at sizes which allow a link.
 
-        Tokens are listed per family and not per set, so near copies add no rows to the join. Of
-        two families the larger is searched, and the tiles on its first group are dealt to `lane`s.
+        Tokens are listed per family and not per set, so near copies add no rows to the join. A
+        token that many families hold is joined in blocks. The family with fewer parts asks.
         """
-        postings = self.members.select(F.explode("prefix").alias("token"), "family", "parts")
-        postings = store(postings.distinct())
-        family, asking = F.col("family"), F.col("query_family")
+        postings = store(
+            self.members.select("family", "parts", "n_shingles", F.inline("prefix"))
+            .groupBy("token", "family", "parts")
+            .agg(F.min("n_shingles").alias("least"), F.max("largest_partner").alias("allowed"))
+        )
+        queries = postings.toDF("token", *(f"query_{name}" for name in postings.columns[1:]))
         is_smaller = F.expr("(query_parts AS parts, query_family AS family) < (parts, family)")
-        last_part = F.when(family == asking, F.col("query_part")).otherwise(F.col("parts") - 1)
+        return (
+            block_join(queries, postings, ["token"])
+            .where("query_least <= allowed AND least <= query_allowed")
+            .where(is_smaller | F.expr("query_family = family AND NOT family.is_connected"))
+            .select("query_family", "query_parts", "family", "parts")
+            .distinct()
+        )
+
+    def tiles(self, first_groups_only: bool = False) -> DataFrame:
+        """The pairs of groups whose families may hold a link, each pair once.
+
+        The tiles on the first group of a large family are dealt to `lane`s.
+        """
+        last_part = F.expr("IF(query_family = family, query_part, parts - 1)")
         parts = F.sequence(F.lit(0), last_part)
         if first_groups_only:
             parts = F.when(F.col("query_part") == 0, parts).otherwise(F.lit([0]))
         return (
-            skew_join(postings.toDF("token", "query_family", "query_parts"), postings, "token")
-            .where(is_smaller | ((asking == family) & ~family.is_connected))
-            .drop("token")
-            .distinct()
+            self._meetings()
             .withColumn("query_part", F.explode(F.sequence(F.lit(0), F.col("query_parts") - 1)))
             .repartition("query_family", "query_part", "family")
             .withColumn("part", F.explode(parts))

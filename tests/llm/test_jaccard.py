@@ -79,14 +79,37 @@ def test_the_given_documents_match_the_definition_despite_lost_executors(spark,
         assert_same_table(near_duplicate_components(spark, medium), expected)
 
 
-def test_a_flood_of_near_copies_opens_groups_in_proportion_to_its_size(spark, monkeypatch):
-    opened, search = Counter(), TokenGroupMatrix.spanning_links
+@pytest.fixture
+def opened(monkeypatch):
+    """Counts the tiles on each copy of a group while components are searched."""
+    counts, search = Counter(), TokenGroupMatrix.spanning_links
 
     def counting(matrix, tiles):
-        opened.update(tiles.select("family", "part", "lane").collect())
+        counts.update(tiles.select("family", "part", "lane").collect())
         return search(matrix, tiles)
 
     monkeypatch.setattr(TokenGroupMatrix, "spanning_links", counting)
+    return counts
+
+
+@pytest.mark.parametrize("fewest_own_words, most_linked_words", [(21, 0), (15, 25)])
+def test_pages_of_one_template_open_groups_in_proportion_to_their_number(
+    spark, opened, fewest_own_words, most_linked_words
+):
+    # Pages share 120 shingles, so two link if they have at most 40 words of their own together.
+    template = [f"template{n}" for n in range(124)]
+    own_words = [fewest_own_words, *(21 + n % 20 for n in range(1, 2000))]
+    rows = [
+        (n, " ".join([*template, *(f"{n}-{word}" for word in range(count))]))
+        for n, count in enumerate(own_words)
+    ]
+    components = JaccardJoin.of(documents(spark, rows), group_size=10).components()
+    expected = [(n, 0 if count <= most_linked_words else n) for n, count in enumerate(own_words)]
+    assert rows_of(components, "doc_id", "component_id") == expected
+    assert opened.total() <= 200
+
+
+def test_a_flood_of_near_copies_opens_groups_in_proportion_to_its_size(spark, opened):
     rows = [(n, edited(prose(5, 200), n, 2)) for n in range(2000)]
     components = JaccardJoin.of(documents(spark, rows), group_size=10).components()
     assert Counter(rows_of(components, "component_id")) == {(0,): 2000}
