@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators.joins import skew_join
 from cartlens.operators.layout import KeyLayout, is_small, salted_join
 from cartlens.session import session_settings
 from cartlens.sources.scratch import snapshot
@@ -106,14 +107,23 @@ def without_keys(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     return split_by_keys(docs, key, keys)[1]
 
 
-def join_counted(rows: DataFrame, counted: DataFrame, key: str, count: str) -> DataFrame:
+def join_counted(
+    rows: DataFrame,
+    counted: DataFrame,
+    key: str,
+    count: str,
+    condense: Callable[[DataFrame], DataFrame] = lambda frequent: frequent,
+) -> DataFrame:
     """An inner join to a stored table of fixed width, which has the `count` of rows of each key.
 
     This suits rows with thousands of hot keys, too many to salt. Only so many keys can each hold a
-    given share of the rows, so those are broadcast and their rows stay put. `rows` is read twice.
+    given share of the rows, so those are broadcast and their rows stay put. No other key is hot, so
+    a plain join serves the rest. `rows` is read twice.
+
+    Where one frequent key can stand for several, `condense` merges their entries ahead of the join.
     """
     total = counted.agg(F.sum(count)).first()[0] or 0
     is_frequent = F.col(count) > max(total / _MOST_FREQUENT_KEYS, _RARE_KEY_ROWS)
-    frequent = F.broadcast(counted.where(is_frequent))
-    others = skew_join(rows.join(frequent, key, "left_anti"), counted.where(~is_frequent), key)
-    return rows.join(frequent, key).unionByName(others)
+    frequent, rare = counted.where(is_frequent), counted.where(~is_frequent)
+    others = rows.join(F.broadcast(frequent), key, "left_anti").join(rare, key)
+    return rows.join(F.broadcast(condense(frequent)), key).unionByName(others)

@@ -97,7 +97,16 @@ def _open_sets(column: pa.Array, private: pa.Array, width: int, percent: int) ->
 
 
 def _weighted_tokens(classes: DataFrame) -> DataFrame:
-    """Per `class_key` and `token` that it shares, its `weight` in shingles and who holds it."""
+    """Per `class_key` and `token` that it shares, its `weight` in shingles and who holds it.
+
+    A class holds all shingles of a token or none, so one of them stands for a frequent token. A
+    passage that many classes share then costs each of them one row, however long it is.
+    """
+    token, weight = ["holders", "first_holder", "token"], F.sum("weight").alias("weight")
+
+    def one_per_token(shingles: DataFrame) -> DataFrame:
+        return shingles.groupBy(*token).agg(F.min("shingle").alias("shingle"), weight)
+
     held = classes.select("class_key", F.explode("shingles").alias("shingle"))
     shared = (
         held.groupBy("shingle")
@@ -108,10 +117,11 @@ def _weighted_tokens(classes: DataFrame) -> DataFrame:
         )
         .where("holders > 1")
     )
+    counted = store(shared).withColumn("weight", F.lit(1))
     return (
-        join_counted(held, store(shared), "shingle", "holders")
-        .groupBy("class_key", "holders", "first_holder", "token")
-        .agg(F.count("*").alias("weight"))
+        join_counted(held, counted, "shingle", "holders", one_per_token)
+        .groupBy("class_key", *token)
+        .agg(weight)
     )
 
 
@@ -123,21 +133,28 @@ def _token_sets(classes: DataFrame, percent: int) -> DataFrame:
     for that token. A class's `family` is the first holder of its median shingle, which is neither
     one of its own edits nor boilerplate, so near copies mostly agree on it.
     """
-    size, weight = F.col("n_shingles"), F.col("weight")
+    size = F.col("n_shingles")
     commonest_first = Window.partitionBy("class_key").orderBy(F.desc("holders"), "token")
-    reached = F.col("reached")
-    in_commoner_half = 2 * (reached - weight) < size
-    largest_partner = F.expr(f"reached * {100 + percent} DIV {percent}") - size
-    meeting = F.struct("token", largest_partner.alias("largest_partner"))
+
+    def meeting(held: Column) -> Column:
+        both_sizes = F.call_function("div", held.reached * (100 + percent), F.lit(percent))
+        return F.struct(held.token.alias("token"), (both_sizes - size).alias("largest_partner"))
+
+    prefix = F.filter("held", lambda held: 100 * held.reached >= percent * size)
+    commoner_half = F.filter("held", lambda held: 2 * (held.reached - held.weight) < size)
+    tokens = F.transform("held", lambda held: held.dropFields("reached", "first_holder"))
+    sizes = classes.select("class_key", "class_id", "n_shingles")
     return (
         _weighted_tokens(classes)
-        .join(classes.select("class_key", "class_id", "n_shingles"), "class_key")
-        .withColumn("reached", F.sum(weight).over(commonest_first))
-        .groupBy("class_key", "class_id", "n_shingles")
-        .agg(
-            F.collect_list(F.struct("token", weight)).alias("tokens"),
-            F.collect_list(F.when(100 * reached >= percent * size, meeting)).alias("prefix"),
-            F.max_by("first_holder", F.when(in_commoner_half, reached)).alias("family"),
+        .withColumn("reached", F.sum("weight").over(commonest_first))
+        .groupBy("class_key")
+        .agg(F.collect_list(F.struct("reached", "first_holder", "token", "weight")).alias("held"))
+        .join(sizes, "class_key")
+        .select(
+            *sizes.columns,
+            tokens.alias("tokens"),
+            F.transform(prefix, meeting).alias("prefix"),
+            F.array_max(commoner_half).first_holder.alias("family"),
         )
         .where(F.size("prefix") > 0)
     )

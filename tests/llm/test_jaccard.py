@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from cartlens.llm.jaccard import JaccardJoin, remove_near_duplicates
+from cartlens.llm.jaccard import JaccardJoin, _token_sets, remove_near_duplicates
 from cartlens.llm.queries import near_duplicate_components
 from cartlens.llm.token_groups import TokenGroupMatrix, qualifying_queries
 from cartlens.session import HOT_KEY_ROWS
@@ -25,6 +25,7 @@ from tests.llm.corpus import (
 from tests.support import (
     assert_same_table,
     busiest_task_share,
+    joined_rows,
     losing_executors,
     measured_work,
     rows_of,
@@ -119,6 +120,21 @@ def test_a_flood_of_near_copies_opens_groups_in_proportion_to_its_size(spark, op
     assert max(opened.values()) < 40
 
 
+@pytest.mark.parametrize("n_classes", [500, 2000])
+def test_a_passage_that_many_classes_share_is_joined_once_for_each(scattered, n_classes):
+    classes = scattered.range(n_classes).selectExpr(
+        "id AS class_key",
+        "id AS class_id",
+        "201L AS n_shingles",
+        "array_append(sequence(-200L, -1L), id) AS shingles",
+    )
+    sets = _token_sets(classes, 75)
+    # One row finds a class's token, and one its size.
+    assert joined_rows(sets) == 2 * n_classes
+    found = sets.select("class_id", "tokens.weight", "prefix.largest_partner", "family")
+    assert rows_of(found) == [(n, [200], [265], 0) for n in range(n_classes)]
+
+
 def test_a_flood_of_exact_copies_is_not_one_tasks_work(scattered):
     scattered.conf.set(HOT_KEY_ROWS, "500")
     rows = [(n, "copied" if n % 3 == 1 else f"text {n}") for n in range(6000)]

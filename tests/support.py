@@ -159,6 +159,22 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def joined_rows(df):
+    """How many rows all joins of a result make together."""
+
+    def below(node):
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if "Join" in name else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def measured_work(spark, group=None):
     """Count the `jobs` of a block, and per stage the rows that each task has `read` from a shuffle.
