@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators.checks import Check, Tables, quality_report
+from cartlens.operators.layout import KeyLayout
 from cartlens.plans.mart import jobs
 from cartlens.plans.mart.dimensions import dim_dates
 from cartlens.plans.mart.quality import MART_CHECKS
@@ -42,20 +43,44 @@ def audit_review_mart(
     """
     period = period or jobs.published_period(spark, target)
     models = jobs.open_mart(spark, target)
+    if source := jobs.published_source(spark, target):
+        with jobs.staged_by_key(spark, source) as (staged, by_order):
+            return snapshot(_audit(spark, models | staged, period, state_lookup, by_order))
+    # The catalog's views may have been redefined or dropped, so they are read as they stand.
     models |= jobs.evaluate_once(spark, {x: models[x] for x in jobs.STAGING if x in models})
+    return _audit(spark, models, period, state_lookup)
+
+
+def _audit(
+    spark: SparkSession,
+    models: jobs.Models,
+    period: jobs.ReportingPeriod,
+    state_lookup: str | None,
+    by_order: KeyLayout | None = None,
+) -> DataFrame:
+    """If the staged rows lie by order, so does the fresh review fact: only the stored one moves."""
+    lies_by_order = by_order is not None and by_order.is_even
 
     @cache
     def afresh() -> jobs.Models:
         fresh = models | {"dim_dates": dim_dates(spark, period.calendar_start, period.calendar_end)}
         if state_lookup:
             fresh["dim_states"] = jobs.read_states(spark, state_lookup)
-        fresh["fct_reviews"] = snapshot(jobs.review_fact_of(fresh, period))
+        rows = jobs.review_fact_of(fresh, period, by_order)
+        fresh["fct_reviews"] = rows if lies_by_order else snapshot(rows)
         return fresh | jobs.summaries_of(fresh)
 
+    @cache
+    def surpluses(fact: str) -> DataFrame:
+        fresh, stored = (side[fact].drop(_NOT_COMPARED) for side in (afresh(), models))
+        if lies_by_order and fact == "fct_reviews":
+            stored = by_order.gather(stored)
+        return snapshot(row_surplus(fresh, stored).groupBy("surplus").count())
+
     def comparison(fact: str, kind: str, sign: int) -> Check:
-        def unmatched(published: Tables) -> DataFrame:
-            rows = row_surplus(*(side[fact].drop(_NOT_COMPARED) for side in (afresh(), published)))
-            return rows.select((sign * F.col("surplus")).alias("copies")).where("copies > 0")
+        def unmatched(_: Tables) -> DataFrame:
+            copies = sign * F.col("surplus") * F.col("count")
+            return surpluses(fact).select(copies.alias("copies")).where("copies > 0")
 
         return Check(f"{fact}.all.{kind}", "warn", unmatched, weight="copies")
 

@@ -6,7 +6,8 @@ a note of their source, from which `open_mart` derives them again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -20,7 +21,7 @@ from cartlens.operators.profiling import table_shape
 from cartlens.plans.mart import dimensions, facts, staging
 from cartlens.plans.mart.quality import MART_CHECKS
 from cartlens.plans.mart.views import staging_statements
-from cartlens.session import map_concurrently
+from cartlens.session import cached, map_concurrently
 from cartlens.sources import files
 from cartlens.sources.csv_files import load_seed
 from cartlens.sources.schemas import STATE_LOOKUP
@@ -178,10 +179,44 @@ def evaluate_once(spark: SparkSession, views: Models) -> Models:
     return dict(zip(views, map_concurrently(spark, snapshot, views.values())))
 
 
-def review_fact_of(models: Models, period: ReportingPeriod) -> DataFrame:
+@contextmanager
+def staged_by_key(spark: SparkSession, source: str) -> Iterator[tuple[Models, KeyLayout]]:
+    """A location's staging models, evaluated once for a block, and their layout by order.
+
+    Each is shuffled by order or by customer and then cached. Unlike a stored copy, the cache keeps
+    that partitioning, so no join or check on the key shuffles the model again. A model whose key
+    is hot has no such partitioning to keep, and is stored.
+    """
+    tables = "market_orders", "order_reviews", "customers"
+    orders, reviews, customers = read_raw(spark, source, *tables)
+    keys = {"order_id": [orders, reviews], "customer_id": [customers]}
+    by_order, by_customer = measure_keys(keys, with_nulls=True)
+    inputs = {
+        "stg_orders": (orders, by_order),
+        "stg_customers": (customers, by_customer),
+        "stg_reviews": (reviews, by_order),
+    }
+
+    def evaluate(model: str) -> DataFrame:
+        raw, layout = inputs[model]
+        rows = STAGING[model][1](layout.gather(raw))
+        if not layout.is_even:
+            return snapshot(rows)
+        caches.enter_context(cached(rows))
+        # Spark plans with a cache's partitioning only once the cache is filled.
+        rows.count()
+        return rows
+
+    with ExitStack() as caches:
+        yield dict(zip(inputs, map_concurrently(spark, evaluate, inputs))), by_order
+
+
+def review_fact_of(
+    models: Models, period: ReportingPeriod, by_order: KeyLayout | None = None
+) -> DataFrame:
     """The review fact that some staging models and a calendar give."""
     inputs = [models[name] for name in ("stg_orders", "stg_reviews", "dim_dates")]
-    return facts.fct_reviews(*inputs, period.first_month, period.last_month)
+    return facts.fct_reviews(*inputs, period.first_month, period.last_month, by_order)
 
 
 def summaries_of(models: Models) -> Models:
@@ -209,10 +244,11 @@ def build_review_mart(
     views = _publish_views(spark, source, target, period)
     dates = dimensions.dim_dates(spark, period.calendar_start, period.calendar_end)
     built = publish(spark, target, {"dim_states": states, "dim_dates": dates})
-    built |= evaluate_once(spark, views)
-    built |= publish(spark, target, {"fct_reviews": review_fact_of(built, period)})
-    built |= publish(spark, target, summaries_of(built))
-    return built | views, write_table(quality_report(built, MART_CHECKS), report_path(target))
+    with staged_by_key(spark, source) as (staged, by_order):
+        built |= staged
+        built |= publish(spark, target, {"fct_reviews": review_fact_of(built, period, by_order)})
+        built |= publish(spark, target, summaries_of(built))
+        return built | views, write_table(quality_report(built, MART_CHECKS), report_path(target))
 
 
 def is_mart(spark: SparkSession, target: str) -> bool:
@@ -228,6 +264,11 @@ def published_period(spark: SparkSession, target: str) -> ReportingPeriod:
     return ReportingPeriod(**{name: date.fromisoformat(day) for name, day in bounds.items()})
 
 
+def published_source(spark: SparkSession, target: str) -> str | None:
+    """The location that the views of a mart in a folder read; none for anything else."""
+    return (_read_note(spark, target) or {}).get("source")
+
+
 def open_mart(spark: SparkSession, target: str) -> Models:
     """The models of a published mart as they are now, without any that have gone missing."""
     if not is_mart(spark, target):

@@ -12,7 +12,15 @@ from cartlens.plans.refresh.catalog import WAREHOUSE_SOURCES
 from cartlens.plans.refresh.queries import warehouse_catalog
 from cartlens.sources.tables import prepare_location, read_raw_table, write_table
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_table, defined, rows_of, write_location
+from tests.support import (
+    assert_same_table,
+    defined,
+    measured_work,
+    order,
+    review,
+    rows_of,
+    write_location,
+)
 
 LAYOUT = jobs.LAYOUT | dict.fromkeys(["order_line_facts", "sales_analysis"], ("sales", "table"))
 DEFINED_MODELS = LAYOUT.keys() - {"dim_dates"}
@@ -68,3 +76,36 @@ def test_the_audit_counts_the_rows_that_updates_have_left_behind(scattered, awkw
             expected.append((f"{fact}.all.{kind}", "warn", rows.total(), status))
     assert any(failures for _, _, failures, _ in expected[17:])
     assert rows_of(published_mart_audit(scattered, awkward)) == sorted(expected)
+
+
+def test_building_and_auditing_shuffle_each_staged_table_once(spark, tmp_path):
+    session, ids = spark.newSession(), list(map(str, range(3000)))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    orders = [order(n, "2017-03-01", "2017-03-05", "2017-03-09", customer=n) for n in ids]
+    unnamed = order(None, "2017-03-01", customer="0")
+    source = write_location(
+        tmp_path / "raw",
+        market_orders=[*orders, unnamed],
+        order_reviews=[review(n, n, "5") for n in ids],
+        customers=[{"customer_id": n, "customer_unique_id": n} for n in ids],
+        state_lookup=[],
+    )
+    mart, caches = str(tmp_path / "mart"), spark.sparkContext._jsc.getPersistentRDDs
+    cached_before = set(caches())
+    with measured_work(session) as building:
+        models, _ = jobs.build_review_mart(session, source, mart)
+
+    repeated = models["fct_reviews"].where("order_id IN ('0', '10')")
+    repeated.write.parquet(jobs.model_path(mart, "fct_reviews"), "append")
+    changed = orders[2] | {"order_delivered_customer_date": None}
+    write_location(source, market_orders=[changed, *orders[3:], unnamed, unnamed])
+    with measured_work(session) as auditing:
+        failures = dict(rows_of(audit_review_mart(session, mart), "check_name", "failures"))
+    assert failures["fct_reviews.all.missing_rows"] == 1
+    assert failures["fct_reviews.all.stale_rows"] == 5
+    assert failures["stg_reviews.order_id.relationship"] == 2
+    assert failures["stg_orders.customer_id.relationship"] == 0
+    # Three tables, three checked keys and the facts of two summaries; then the stored fact too.
+    assert sum(map(sum, building.read)) < 8.5 * len(ids)
+    assert sum(map(sum, auditing.read)) < 9.5 * len(ids)
+    assert set(caches()) <= cached_before
