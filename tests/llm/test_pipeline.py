@@ -5,9 +5,9 @@ import pyarrow.compute as pc
 import pytest
 
 import corpus_pipeline
-from cartlens.llm import frames, queries
+from cartlens.llm import frames, jaccard, queries
 from cartlens.sources.scratch import snapshot
-from tests.llm.corpus import CLASHING_NAMES, edited, odd_rows, prose, table
+from tests.llm.corpus import CLASHING_NAMES, documents, edited, odd_rows, prose, table
 from tests.support import rows_of
 
 FOOTER = "a footer that is long enough to count as a repeated line"
@@ -47,6 +47,20 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_columns(scattered, loca
     assert rows_of(docs.select("copy_").distinct()) == [(1,), (2,)]
 
 
+def test_a_passage_that_all_documents_share_is_looked_up_once_for_each(spark, monkeypatch):
+    looked_up = []
+
+    def counting(*arguments):
+        rows = frames.join_counted(*arguments)
+        looked_up.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(jaccard, "join_counted", counting)
+    docs = documents(spark, [(n, f"{prose(1, 200)} {n}") for n in range(300)])
+    assert rows_of(corpus_pipeline.near_duplicates(spark, docs, ""), "doc_id") == [(0,)]
+    assert looked_up == [300]
+
+
 def test_the_command_stores_an_empty_corpus_for_an_empty_table(spark, location, tmp_path):
     folder = location(documents=with_extra_columns([]), benchmark=BENCHMARK)
     corpus_pipeline.main([folder, f"{tmp_path}/corpus"])
